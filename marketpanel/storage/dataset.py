@@ -1,7 +1,7 @@
 """Plain Parquet datasets that are written and replaced one partition at a time."""
 
 import hashlib
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +21,13 @@ BY_MONTH: Layout = {"year": "year(date)", "month": "month(date)"}
 
 # Opening a file costs the same however small it is, so even a small write should use all cores.
 _PARALLEL_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+# On a mounted folder Hadoop would put a checksum file beside every file. Parquet has its own.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+# Spark lists up to this many folders directly, and starts a job with a task each for more.
+_FEW_FOLDERS = 32
 
 
 def by_hash(column: str, buckets: int) -> Layout:
@@ -31,7 +38,7 @@ def by_hash(column: str, buckets: int) -> Layout:
 def save_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Store `frame` as the unpartitioned table `name` in `folder`, and return what is stored."""
     path = f"{folder}/{name}"
-    frame.write.mode("overwrite").parquet(path)
+    frame.write.mode("overwrite").options(**_NO_CHECKSUM_FILES).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(files.escape(path))
 
 
@@ -72,8 +79,7 @@ class Dataset:
 
     def is_in(self, partitions: Collection[Partition]) -> Column:
         """Whether a row falls into one of `partitions`."""
-        name = F.concat_ws("/", *map(F.expr, self.layout.values()))
-        return name.isin(["/".join(map(str, partition)) for partition in partitions])
+        return _is_among(self.layout.values(), partitions)
 
     def version(self) -> str:
         """A token that changes with every write, as Spark never reuses a file name."""
@@ -87,6 +93,8 @@ class Dataset:
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of `partitions`; no other file is opened. Absent partitions give no rows."""
         stored = sorted(self.partitions().intersection(partitions))
+        if len(stored) > _FEW_FOLDERS:
+            return self.read().where(_is_among(self.layout.keys(), stored))
         reader = self.spark.read.schema(self._stored_schema())
         if stored:
             reader = reader.option("basePath", self.path)
@@ -122,7 +130,7 @@ class Dataset:
             self.write(rows)
             return
         stage = files.OwnedFolder(self.spark, f"{self.path}/_staged", "rewrite")
-        self._conformed(rows).write.parquet(f"{stage.path}/rows")
+        save_table(self._conformed(rows), stage.path, "rows")
         files.touch(self.spark, f"{stage.path}/complete")
         self.replace(partitions, self._staged_rows(stage.path))
         files.touch(self.spark, f"{stage.path}/applied")
@@ -161,7 +169,7 @@ class Dataset:
         return self._conformed(rows).withColumns(derived).hint("rebalance", *self.layout)
 
     def _save(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.mode(mode).options(partitionOverwriteMode="dynamic", **_NO_CHECKSUM_FILES)
         with configured(rows.sparkSession, _PARALLEL_WRITE):
             writer.partitionBy(*self.layout).parquet(self.path)
 
@@ -185,3 +193,8 @@ class Dataset:
     def _partition_at(self, folder: str) -> Partition:
         levels = folder.split("/")[-len(self.layout) :]
         return tuple(int(level.partition("=")[2]) for level in levels)
+
+
+def _is_among(expressions: Iterable[str], partitions: Collection[Partition]) -> Column:
+    name = F.concat_ws("/", *map(F.expr, expressions))
+    return name.isin(["/".join(map(str, partition)) for partition in partitions])
