@@ -8,11 +8,50 @@ from pyspark.sql import functions as F
 
 from marketpanel.market import Market
 from marketpanel.operators import deliveries, joins, membership, periods, reshape, returns
-from marketpanel.schemas import BAR_KEY, DELIVERY_ORDER, FACTOR_PANEL, FACTORS, MEASURES, RETURNS
+from marketpanel.schemas import (
+    BAR_KEY,
+    BARS,
+    DELIVERY_ORDER,
+    FACTOR_PANEL,
+    FACTORS,
+    MEASURES,
+    RETURNS,
+)
 from marketpanel.sources.inputs import Inputs
 from marketpanel.sources.quote_files import parse_quote_files, vendor_bars
 
 
+def drop_empty_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery that has at least one finite measure, with the other measures as nulls."""
+    return deliveries.drop_empty_bars(deliveries.null_non_finite(Inputs(spark, data_dir).price_bars()))
+
+
+def filter_date_range(
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.date = dt.date(2010, 1, 1),
+    end: dt.date = dt.date(2024, 8, 9),
+) -> DataFrame:
+    """The current bars from `start` up to but excluding `end`; the bounds reach the scan."""
+    return periods.filter_dates(Market(spark, data_dir).bars(), start, end).select(*BARS.names)
+
+
+def restrict_to_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current bars of the tickers that are on any index list today."""
+    market = Market(spark, data_dir)
+    return joins.restrict_to_universe(market.bars(), market.members()).select(*BARS.names)
+
+
+def returns_multi_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's geometric mean return of the close over the six horizons."""
+    return Market(spark, data_dir).returns().select(*BAR_KEY, *RETURNS)
+
+
+def join_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each daily return beside the five factors of the same date, null where there are none."""
+    return Market(spark, data_dir).panel().select(*BAR_KEY, "return_1", *FACTORS)
+
+
 def wide_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watch list's wide frames as one row per download, date and ticker."""
     bars = reshape.columns_to_bars(Inputs(spark, data_dir).prices_wide())

@@ -7,10 +7,10 @@ Credentials belong in the cluster's Hadoop configuration.
 from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpanel.plans.journal import Journal
+from marketpanel.plans.journal import Journal, read_manifest
 from marketpanel.storage.dataset import Dataset
 from marketpanel.storage.zones import PROCESSED, UNPROCESSED, Zone
 
@@ -34,7 +34,7 @@ def publish_zones(
     pending = [
         (zone_name, name, zone[name])
         for zone_name, zone in ((PROCESSED, processed), (UNPROCESSED, unprocessed))
-        for name in _names_to_publish(zone)
+        for name in _stored_names(zone)
     ]
     journal = journal or Journal.resume_or_start(spark, target, "publish")
     listings = []
@@ -44,13 +44,13 @@ def publish_zones(
         listings.append(_rows_by_file(zone_name, name, copy))
         if progress:
             progress(zone_name, name)
-    return journal.finish(_manifest(reduce(DataFrame.unionByName, listings)))
+    return journal.finish(_manifest(listings))
 
 
-def _names_to_publish(zone: Zone) -> list[str]:
+def _stored_names(zone: Zone) -> list[str]:
     if names := zone.stored_names():
         return names
-    raise FileNotFoundError(f"No dataset to publish in {zone.path}")
+    raise FileNotFoundError(f"No dataset is stored in {zone.path}")
 
 
 def _rows_by_file(zone_name: str, name: str, dataset: Dataset) -> DataFrame:
@@ -65,8 +65,9 @@ def _rows_by_file(zone_name: str, name: str, dataset: Dataset) -> DataFrame:
     )
 
 
-def _manifest(rows: DataFrame) -> DataFrame:
+def _manifest(listings: list[DataFrame]) -> DataFrame:
     """One row per file, counted at the target, so that it shows what really arrived."""
+    rows = reduce(DataFrame.unionByName, listings)
     return rows.groupBy("zone", "dataset", "year", "month", "path", "size_bytes").agg(
         F.count("*").alias("row_count"),
         F.min("date").alias("first_date"),
@@ -83,3 +84,23 @@ def summarize_manifest(manifest: DataFrame) -> DataFrame:
         F.count("*").alias("file_count"),
         F.sum("size_bytes").alias("size_bytes"),
     )
+
+
+def verify_lake(spark: SparkSession, target: str) -> DataFrame:
+    """The files at `target` that are 'missing', 'unexpected' or 'changed' since its manifest."""
+    manifest = read_manifest(spark, target)
+    zones = {name: Zone(spark, f"{target}/{name}") for name in (PROCESSED, UNPROCESSED)}
+    listings = [
+        _rows_by_file(zone_name, name, zone[name])
+        for zone_name, zone in zones.items()
+        for name in _stored_names(zone)
+    ]
+    contents = F.struct("size_bytes", "row_count")
+    found = _manifest(listings).select("path", contents.alias("found"))
+    compared = manifest.select("path", contents.alias("listed")).join(found, "path", "full")
+    problem = (
+        F.when(F.isnull("found"), "missing")
+        .when(F.isnull("listed"), "unexpected")
+        .when(F.col("found") != F.col("listed"), "changed")
+    )
+    return compared.select("path", problem.alias("problem")).dropna()

@@ -46,11 +46,10 @@ class DailyRefresh:
 
     def transform(self) -> None:
         """Build the processed zone's prices, returns and panel from the unprocessed zone."""
-        raw_prices, factors = self.unprocessed["prices"].read(), self.unprocessed["factors"].read()
-        prices = self.processed["prices"]
-        prices.write(drop_empty_bars(raw_prices))
+        prices, factors = self.processed["prices"], self.unprocessed["factors"]
+        prices.write(drop_empty_bars(self.unprocessed["prices"].read()))
         returns = build_returns(prices.read(), self.processed)
-        build_factor_panel(returns.read(), factors, self.processed, self.rescale_factors)
+        build_factor_panel(returns, factors, self.processed, self.rescale_factors)
 
     def load(self, journal: Journal | None = None, progress: Progress | None = None) -> DataFrame:
         """Publish both zones and return the manifest."""

@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.functions.numeric import percent_to_fraction
-from marketpanel.operators.deliveries import current_bars, lacks_key
+from marketpanel.operators.deliveries import current_bars, lacks_key, newest
 from marketpanel.operators.joins import attach_factors
-from marketpanel.operators.reshape import sheets_to_bars
+from marketpanel.operators.reshape import columns_to_bars, sheets_to_bars
 from marketpanel.operators.returns import with_returns
-from marketpanel.schemas import FACTORS
+from marketpanel.schemas import BAR_KEY, FACTORS
 from marketpanel.sources.factor_releases import daily_factors
+from marketpanel.sources.inherited_zone import MONTHLY_FACTORS, MONTHLY_PRICES, scan_zone
 from marketpanel.sources.inputs import Inputs
 from marketpanel.storage.dataset import Dataset
-from marketpanel.storage.scratch import cached
+from marketpanel.storage.scratch import materialize
 from marketpanel.storage.zones import Zone
 
 log = logging.getLogger(__name__)
@@ -43,26 +44,51 @@ def build_returns_from_deliveries(deliveries: DataFrame, zone: Zone) -> Dataset:
 
 
 def build_factor_panel(
-    returns: DataFrame, factors: DataFrame, zone: Zone, rescale_factors: bool = False
+    returns: Dataset | DataFrame,
+    factors: Dataset | DataFrame,
+    zone: Zone,
+    rescale_factors: bool = False,
 ) -> Dataset:
     """Store each row of `returns` beside the factors of its date.
 
+    Either input can be a stored dataset, which must exist, or the frame that computes it.
     `rescale_factors` divides the factors, already fractions, by 100 again, for consumers that
-    expect that scale. `factors` itself is never changed, so a rerun does not divide once more.
-    Raises `ValueError` if a date has several rows of factors, as they would multiply the panel.
+    expect that scale. Stored factors are never changed, so a rerun does not divide once more.
     """
+    if isinstance(returns, Dataset):
+        returns = returns.read()
+    if isinstance(factors, Dataset):
+        factors = _one_row_per_date(factors.read())
     if rescale_factors:
         factors = factors.withColumns({name: percent_to_fraction(F.col(name)) for name in FACTORS})
-    with cached(factors.select("date", *FACTORS)) as daily:
-        if repeated := daily.groupBy("date").count().where(F.col("count") > 1).first():
-            raise ValueError(f"The factors have {repeated['count']} rows for {repeated.date}")
-        zone["factor_panel"].write(attach_factors(returns, daily))
+    zone["factor_panel"].write(attach_factors(returns, factors))
     return zone["factor_panel"]
 
 
+def _one_row_per_date(factors: DataFrame) -> DataFrame:
+    """Check factors that were read from storage: a repeated date would multiply the panel."""
+    factors = materialize(factors)
+    if repeated := factors.groupBy("date").count().where(F.col("count") > 1).first():
+        raise ValueError(f"The factors have {repeated['count']} rows for {repeated.date}")
+    return factors
+
+
 def transform_zone(raw: Inputs, processed: Zone) -> Dataset:
     """Build prices, returns and the panel from the wide sheets and factor text in `raw`."""
     sheets, factors = raw.wide_sheets(), daily_factors(raw.factor_lines())
     prices = build_prices(sheets, processed)
-    returns = build_returns(prices.read(), processed)
-    return build_factor_panel(returns.read(), factors, processed)
+    return build_factor_panel(build_returns(prices.read(), processed), factors, processed)
+
+
+def transform_inherited_zone(
+    root: str,
+    processed: Zone,
+    price_entries: str = MONTHLY_PRICES,
+    factor_entries: str = MONTHLY_FACTORS,
+) -> Dataset:
+    """`transform_zone` for an inherited raw zone: wide price files, and factors as fractions."""
+    wide = scan_zone(processed.spark, root, entries=price_entries)
+    factors = _one_row_per_date(scan_zone(processed.spark, root, entries=factor_entries))
+    processed["prices"].write(newest(columns_to_bars(wide), BAR_KEY, ["entry"]))
+    returns = build_returns(processed["prices"].read(), processed)
+    return build_factor_panel(returns, factors, processed)

@@ -4,20 +4,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.operators.joins import join_members
+from marketpanel.operators.membership import current_members, point_in_time
 from marketpanel.schemas import BAR_KEY
 
 _BASE_LEVEL = 100
+# A daily move of this size or more is taken for a bad price or a split.
+_MAX_MOVE = 0.4
 
 
-def equal_weight_index(returns: DataFrame, members: DataFrame, max_move: float = 0.4) -> DataFrame:
-    """Each list's mean daily return, its breadth and the `level` chained from 100.
+def _plausible_returns(returns: DataFrame) -> DataFrame:
+    return returns.select(*BAR_KEY, "return_1").where(F.abs(F.round("return_1", 10)) < _MAX_MOVE)
 
-    A move of `max_move` or more is taken for a bad price or a split, and left out.
-    """
+
+def equal_weight_index(returns: DataFrame, members: DataFrame) -> DataFrame:
+    """Each list's mean plausible daily return, its breadth and the `level` chained from 100."""
     move = F.col("return_1")
-    plausible = returns.select(*BAR_KEY, move).where(F.abs(F.round(move, 10)) < max_move)
     days = (
-        join_members(plausible, members)
+        join_members(_plausible_returns(returns), members)
         .groupBy("list_id", "date")
         .agg(
             F.count("*").alias("member_count"),
@@ -30,6 +33,31 @@ def equal_weight_index(returns: DataFrame, members: DataFrame, max_move: float =
     return days.withColumn("level", _BASE_LEVEL * F.product(F.col("index_return") + 1).over(so_far))
 
 
+def survivorship_bias(returns: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per list and year, how much using today's members for all history distorts its return.
+
+    Both equal-weighted returns are compounded over the same days: those on which today's members
+    and the members of that day each have a plausible return.
+    """
+    plausible = _plausible_returns(returns)
+
+    def daily_mean(listed: DataFrame, name: str) -> DataFrame:
+        return listed.groupBy("list_id", "date").agg(F.avg("return_1").alias(name))
+
+    hindsight = daily_mean(join_members(plausible, current_members(snapshots)), "hindsight")
+    actual = daily_mean(point_in_time(plausible, snapshots), "actual")
+    years = (
+        hindsight.join(actual, ["list_id", "date"])
+        .groupBy("list_id", F.year("date").alias("year"))
+        .agg(
+            F.count("*").alias("day_count"),
+            (F.product(1 + F.col("hindsight")) - 1).alias("hindsight_return"),
+            (F.product(1 + F.col("actual")) - 1).alias("actual_return"),
+        )
+    )
+    return years.withColumn("bias", F.col("hindsight_return") - F.col("actual_return"))
+
+
 def addition_event_study(
     panel: DataFrame, spells: DataFrame, reach: int = 10, max_wait_days: int = 7
 ) -> DataFrame:

@@ -93,6 +93,12 @@ def equal_weight_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexes.equal_weight_index(market.returns(), market.members())
 
 
+def survivorship_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each index list's yearly return with today's members, beside that with its true members."""
+    market = Market(spark, data_dir)
+    return indexes.survivorship_bias(market.returns(), market.snapshots())
+
+
 def addition_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean market-adjusted return in the days around a ticker's addition to an index."""
     market = Market(spark, data_dir)

@@ -5,15 +5,18 @@ column names, `('Close', 'BRK.B')` for two-level columns, and a nanosecond times
 """
 
 import re
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpanel.functions.dates import calendar_date
 from marketpanel.storage import files
 
-# Monthly price entries. The digit leaves out the yearly `prices_and_five-factors.parquet`.
+# The monthly entries. The digit leaves out the yearly `prices_and_five-factors.parquet`.
 MONTHLY_PRICES = "*/prices_[0-9]*.parquet"
+MONTHLY_FACTORS = "*/five-factors_[0-9]*.parquet"
 
 _TWO_LEVEL_NAME = re.compile(r"\('(?P<measure>[^']*)', '(?P<ticker>[^']*)'\)")
 
@@ -33,15 +36,30 @@ def scan_zone(
         pattern = f"{files.escape(root)}/{entries}"
     if pattern is None:
         raise ValueError("Give a root folder or a pattern")
-    if not files.glob(spark, pattern):
+    matches = files.glob(spark, pattern)
+    if not matches:
         raise FileNotFoundError(f"Nothing matches {pattern}")
 
     # Spark refuses nanosecond timestamps unless this is set when the scan finally runs.
     spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    depth = matches[0].count("/")
+    try:
+        return _scan(spark, pattern, depth)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+    # pandas stores volumes as integers in one month and as floats in a month with gaps. Only a
+    # union reconciles those.
+    scans = (_scan(spark, files.escape(match), depth) for match in matches)
+    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), scans)
+
+
+def _scan(spark: SparkSession, pattern: str, depth: int) -> DataFrame:
+    """Read the entries that match `pattern`, whose full paths have `depth` slashes."""
     rows = spark.read.option("mergeSchema", "true").parquet(pattern)
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    entry = F.regexp_extract(path, r"^.*/(\d+/[^/]+)(?:/[^/]+)?\z", 1)
-    return normalize_dates(normalize_columns(rows.withColumn("entry", entry)))
+    entry = F.substring_index(F.substring_index("_metadata.file_path", "/", depth + 1), "/", -2)
+    unquoted = F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B")))
+    return normalize_dates(normalize_columns(rows.withColumn("entry", unquoted)))
 
 
 def normalize_columns(frame: DataFrame) -> DataFrame:
