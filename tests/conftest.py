@@ -61,3 +61,10 @@ def tiny_tasks(spark: SparkSession) -> Iterator[None]:
     """Treat every group of more than one row as too large for a task."""
     with configured(spark, {MAX_GROUP_ROWS_SETTING: "1"}):
         yield
+
+
+@pytest.fixture
+def no_automatic_broadcast(spark: SparkSession) -> Iterator[None]:
+    """Plan joins as if every table were large."""
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
