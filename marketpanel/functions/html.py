@@ -2,7 +2,7 @@
 
 Web pages are not XML, so `xpath` fails on them. The patterns here ignore the case of tag names,
 the order and quoting of attributes, and comments. A table nested in another is not understood,
-but no page makes them fail. Quantifiers are possessive so that long pages cannot overflow the
+but no page makes them fail. Repeated groups are possessive so that long pages cannot overflow the
 stack.
 """
 
@@ -17,10 +17,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One piece of a tag's inside. A quoted value is taken whole, since it may hold `>`.
-_TAG_PIECE = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^<>])"""
-_TAG_END = rf"(?:[^<>=]++|{_TAG_PIECE})*+>"
-_ANY_TAG = rf"</?[A-Za-z]{_TAG_END}"
-_NOT_CONTENT = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)(?=[\s>]).*?(?:</\1\s*>|\z))"
+_TAG_PIECE = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^<>])"""
+_TAG_END = rf"(?:[^<>=]+|{_TAG_PIECE})*+>"
+# What follows the `<` of a comment, script or style sheet. None of them is content.
+_HIDDEN = r"(?is:!--.*?(?:-->|\z)|(?:script|style)(?=[\s>]).*?(?:</(?:script|style)\s*>|\z))"
 
 # Entities end in a semicolon, but for some old names such as `&amp`, where the longest counts.
 _OLD_NAMES = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)
@@ -31,55 +31,57 @@ def _opening(tag: str) -> str:
     return rf"<(?i:{tag})(?=[\s/>]){_TAG_END}"
 
 
-def _up_to_closing(tag: str) -> str:
-    return rf"(?:[^<]++|<(?!/(?i:{tag})\s*>))*+"
+def _up_to(*tags: str) -> str:
+    """All markup before the next of `tags`."""
+    other_tag = rf"(?!(?i:{'|'.join(tags)})[\s/>])(?:/?[A-Za-z]{_TAG_END})?"
+    return f"(?:[^<]+|<(?:{_HIDDEN}|{other_tag}))*+"
 
 
-def table_data_rows(page: Column, table_class: str) -> Column:
-    """The markup of each data row of the first table whose class is exactly `table_class`.
+def table_column(page: Column, table_class: str, index: int = 0) -> Column:
+    """The markup of `td` number `index` in each data row of the first table of `table_class`.
 
-    The table's first row is its header, whatever it holds. Later rows count if they have a `td`.
+    The class must match exactly. The table's first row is its header, whatever it holds. Later
+    rows are data rows if they have a `td`; one that has too few gives the empty string.
     """
-    name = re.escape(table_class)
-    class_is = r"""(?<=[\s"'])(?i:class)\s*=\s*"""
-    opening = rf"""<(?i:table)\s(?:(?!{class_is}){_TAG_PIECE})*+{class_is}(?:"{name}"|'{name}')"""
-    content = F.regexp_replace(page, _NOT_CONTENT, "")
-    table = F.regexp_extract(content, f"{opening}{_TAG_END}({_up_to_closing('table')})", 1)
-    # Piece 0 is what precedes the first row, and piece 1 is the header.
-    pieces = F.split(table, _opening("tr"))
-    return F.filter(pieces, lambda row, index: (index > 1) & row.rlike(_opening("td")))
+    name, class_is = re.escape(table_class), r"""(?<=[\s"'])class\s*=\s*"""
+    table = rf"""table\s(?:(?!{class_is}){_TAG_PIECE})*+{class_is}(?-i:"{name}"|'{name}')"""
+    next_row = _up_to("tr", "/table") + _opening("tr")
+    first_cell = _up_to("td", "/table") + _opening("td")
+    next_cell = _up_to("td", "tr", "/table") + _opening("td")
+    content = _up_to("/?td", "/?tr", "/table")
 
-
-def cell_markup(row: Column, index: int) -> Column:
-    """The markup inside the row's `td` number `index`, counted from 0; null if it has none."""
-    cells = F.regexp_extract_all(row, F.lit(f"{_opening('td')}({_up_to_closing('td')})"))
-    return F.get(cells, index)
+    # The first match starts at the top of the page and each further one where the last ended. So
+    # the page is read once, and matching stops at the end of the table.
+    start = rf"\G(?:\A{_up_to(table)}{_opening(table)}{next_row}|(?!\A))"
+    pattern = f"{start}{next_row}{first_cell}(?:{next_cell * index}({content}))?"
+    return F.regexp_extract_all(page, F.lit(pattern))
 
 
 def plain_text(markup: Column) -> Column:
     """`markup` without tags and line feeds, entities decoded. Nothing is trimmed."""
-    return F.replace(decode_entities(F.regexp_replace(markup, _ANY_TAG, "")), F.lit("\n"))
+    text = F.regexp_replace(markup, f"<(?:{_HIDDEN}|/?[A-Za-z]{_TAG_END})", "")
+    return F.replace(decode_entities(text), F.lit("\n"))
 
 
 def decode_entities(text: Column) -> Column:
     """Decode named and numeric HTML entities, once. Unknown names stay as they are."""
-    pieces = F.split(text, "(?=&)")
     decoded = F.transform(
-        pieces, lambda piece: F.when(piece.startswith("&"), _decode_leading(piece)).otherwise(piece)
+        F.split(text, "&"),
+        lambda piece, index: F.when(index == 0, piece).otherwise(_decode_after_ampersand(piece)),
     )
     return F.array_join(decoded, "")
 
 
-def _decode_leading(piece: Column) -> Column:
+def _decode_after_ampersand(piece: Column) -> Column:
     def decoded_as(form: str, character: Callable[[Column], Column]) -> Column:
-        entity = F.regexp_extract(piece, f"^&({form})", 1)
-        return F.concat(character(entity), F.substr(piece, F.length(entity) + 2))
+        entity = F.regexp_extract(piece, f"^({form})", 1)
+        return F.concat(character(entity), F.substr(piece, F.length(entity) + 1))
 
     return F.coalesce(
         decoded_as(r"\w+;", partial(_lookup, html5)),
         decoded_as("|".join(_OLD_NAMES), partial(_lookup, {old: html5[old] for old in _OLD_NAMES})),
         decoded_as(r"#\d+;?|#[xX]\p{XDigit}+;?", _numbered_character),
-        piece,
+        F.concat(F.lit("&"), piece),
     )
 
 

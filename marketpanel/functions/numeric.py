@@ -22,6 +22,13 @@ def clipped(value: Column, low: Column | float, high: Column | float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def rounded(value: Column, decimals: int) -> Column:
+    """`value` rounded half away from zero. Spark's `round` takes a slow detour through text."""
+    scaled = value * 10.0**decimals
+    is_half = F.abs(scaled - F.rint(scaled)) == 0.5
+    return F.when(is_half, scaled + F.signum(scaled) / 2).otherwise(F.rint(scaled)) / 10.0**decimals
+
+
 def percent_to_fraction(value: Column) -> Column:
     """1.50 becomes 0.015."""
     return value / 100

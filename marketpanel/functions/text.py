@@ -1,6 +1,6 @@
-"""Strict parsing of numbers in vendor text. A bare cast would also accept `1e3` or `inf`."""
+"""Strict parsing of vendor text. A bare cast would also take `1e3` or `inf` for a number."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PLAIN_DECIMAL = r"-?\d++(?:\.\d++)?"
@@ -15,3 +15,12 @@ def parse_whole_number(text: Column) -> Column:
     """A plain decimal such as `12` or `12.0` as a bigint; null unless whole and within 64 bits."""
     digits = F.substring_index(text, ".", 1)
     return F.when(text.rlike(r"^-?\d++(?:\.0++)?\z"), digits.try_cast("bigint"))
+
+
+def with_parsed(frame: DataFrame, **columns: Column) -> DataFrame:
+    """Like `withColumns`, but each column is computed once per row however it is filtered on.
+
+    Spark copies an expression into every filter that mentions it, but not across a generator.
+    """
+    row = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return frame.select("*", F.inline(F.array(row)))

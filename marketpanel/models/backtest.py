@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions.dates import month_of
 from marketpanel.models.next_return import (
-    COEFFICIENTS,
     labelled_days,
+    model_table,
     moments_by_period,
     with_predictions,
 )
@@ -64,8 +64,7 @@ class WalkForward:
                 penalty = min(self.penalties, key=lambda p: _squared_error(training, validation, p))
                 coefficients = solve((training + validation)[None], penalty)[0]
                 fits.append((period, penalty, *coefficients.tolist()))
-        doubles = ", ".join(f"{name} double" for name in ("penalty", *COEFFICIENTS))
-        return days.sparkSession.createDataFrame(fits, f"period int, {doubles}")
+        return model_table(days.sparkSession, "period int, penalty double", fits)
 
     def trade(self, signals: DataFrame) -> DataFrame:
         """Each list's daily result. Its weights add up to 0, and their sizes to 1."""

@@ -1,8 +1,11 @@
 """Predicting a ticker's next daily return from its trailing returns and the day's factors."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from marketpanel.functions.numeric import clipped
 from marketpanel.models.linear import linear_score
@@ -40,6 +43,13 @@ def moments_by_period(days: DataFrame, period: Column) -> dict[int, np.ndarray]:
     return {key: moment_matrices(np.array(sums)) for key, sums in sorted(periods.collect())}
 
 
+def model_table(spark: SparkSession, labels: str, fits: list[tuple]) -> DataFrame:
+    """A table of `fits`, each the declared `labels` followed by the `COEFFICIENTS`."""
+    schema = StructType.fromDDL(", ".join([labels, *(f"{name} double" for name in COEFFICIENTS)]))
+    rows = pa.Table.from_pylist([dict(zip(schema.names, f)) for f in fits], to_arrow_schema(schema))
+    return spark.createDataFrame(rows, schema)
+
+
 def with_predictions(days: DataFrame, models: DataFrame, period: str) -> DataFrame:
     """Add the `prediction` of the model for each day's `period`; days without one fall out."""
     prediction = linear_score([F.col(name) for name in COEFFICIENTS], FEATURES)
@@ -64,7 +74,6 @@ def predict_next_returns(
         training_rows = int(sum(matrix[0, 0] for matrix in earlier))
         if training_rows >= min_training_rows:
             fits.append((year, training_rows, *solve(sum(earlier)[None], penalty)[0].tolist()))
-    doubles = ", ".join(f"{name} double" for name in COEFFICIENTS)
-    models = panel.sparkSession.createDataFrame(fits, f"year int, training_rows bigint, {doubles}")
+    models = model_table(panel.sparkSession, "year int, training_rows bigint", fits)
     predicted = with_predictions(days, save_table(models, folder, "coefficients"), "year")
     return predicted.select(*BAR_KEY, "prediction", "target", "training_rows")

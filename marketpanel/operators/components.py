@@ -8,7 +8,7 @@ minimum per node and a join, no task ever holds a node's neighbours.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketpanel.storage.scratch import materialize
+from marketpanel.storage.scratch import materialize_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
     links = links.where(F.col("high") != F.col("low"))
     while True:
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize_as_table(_small_star(_large_star(links)))
         if _is_forest_of_stars(links):
             break
     members = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
@@ -29,19 +29,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of each link to the least neighbour of that end, if it has a lesser one."""
-    least = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
-    moved = links.join(least, F.col("low") == F.col("node"), "left")
+    moved = _with_least_neighbour(links, "low")
     return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all of its lesser neighbours, to the least of them."""
-    least = links.groupBy("high").agg(F.min("low").alias("least"))
     other_end = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    moved = links.join(least, "high")
+    moved = _with_least_neighbour(links, "high")
     return moved.select(other_end.alias("high"), F.col("least").alias("low")).distinct()
 
 
+def _with_least_neighbour(links: DataFrame, end: str) -> DataFrame:
+    """Add the `least` of the lesser neighbours of each link's `end`, null if it has none."""
+    least = links.groupBy("high").agg(F.min("low")).toDF(end, "least")
+    # Spark splits a hub's links over many tasks only if both sides are shuffled just for the join.
+    return links.join(least.hint("rebalance"), end, "left")
+
+
 def _is_forest_of_stars(links: DataFrame) -> bool:
     """Whether every node that is the high end of a link has no other link."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.functions.numeric import finite
-from marketpanel.operators.ordered_groups import ordered_groups
+from marketpanel.operators.ordered_groups import SplitGroups, WholeGroups, groups_fit_tasks
 from marketpanel.schemas import BAR_KEY, DELIVERY_ORDER, MEASURES, PRICE_MEASURES
 
 
@@ -77,7 +77,11 @@ def bar_versions(deliveries: DataFrame) -> DataFrame:
     packed = usable_deliveries(deliveries).select(
         *BAR_KEY, *DELIVERY_ORDER, F.struct(*MEASURES).alias("bar")
     )
-    groups = ordered_groups(packed, BAR_KEY)
+    # A copy never opens a version, so copies need removing only where they would crowd a task.
+    if groups_fit_tasks(packed, BAR_KEY):
+        groups = WholeGroups()
+    else:
+        groups, packed = SplitGroups(), packed.distinct()
     compared = groups.shifted(packed, BAR_KEY, DELIVERY_ORDER, "bar", -1, "previous_bar")
     openings = compared.where(~F.col("bar").eqNullSafe(F.col("previous_bar"))).drop("previous_bar")
     closed = groups.shifted(openings, BAR_KEY, DELIVERY_ORDER, "fetched_at", 1, "valid_to")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketpanel.functions.dates import month_of
 from marketpanel.operators.joins import join_members
 from marketpanel.operators.ordered_groups import ordered_groups
-from marketpanel.sources.index_pages import PAGE_ORDER
+from marketpanel.sources.index_pages import PAGE_ORDER, listed_tickers
 from marketpanel.storage.scratch import materialize
 
 
@@ -41,7 +41,7 @@ def membership_spells(snapshots: DataFrame) -> DataFrame:
     if it starts on the list's first page.
     """
     pages = materialize(snapshots).where(F.size("tickers") > 0)
-    groups = ordered_groups(pages, ["list_id"])
+    groups = ordered_groups(listed_tickers(pages), ["list_id"])
     pages = groups.shifted(pages, ["list_id"], PAGE_ORDER, "tickers", -1, "previous")
     pages = groups.numbered(pages, ["list_id"], PAGE_ORDER)
 

@@ -3,12 +3,13 @@
 A window sorts each group in one task. That is the quickest way while groups are small, but a
 group such as "all tickers of one day" grows with the data. `ordered_groups` measures the groups
 and picks plain windows if all of them fit, or else a method that spreads each over many tasks.
-Both give the same rows. Group keys and ordering columns must not be null.
+Both give the same rows. Keys and values must not be null, and an `order` must be unique within
+its group.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.storage.scratch import materialize
@@ -98,13 +99,10 @@ def _running_totals(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column
 ) -> DataFrame:
     """Add the group's total `weight` as `group_size`, and its running total as `position`."""
-    # The row id parts even exact copies. Range bounds are sampled anew on every evaluation, so
-    # the slices are stored before they are used twice.
-    sliced = materialize(
-        frame.withColumn("_row", F.monotonically_increasing_id())
-        .repartitionByRange(*keys, *order, "_row")
-        .withColumn("_slice", F.spark_partition_id())
-    )
+    # Range bounds are sampled anew on every evaluation, so the slices are stored before being
+    # used twice.
+    spread = frame.repartitionByRange(*keys, *order)
+    sliced = materialize(spread.withColumn("_slice", F.spark_partition_id()))
     slices = Window.partitionBy(*keys).orderBy("_slice")
     offsets = (
         sliced.groupBy(*keys, "_slice")
@@ -118,27 +116,25 @@ def _running_totals(
     )
     so_far = (
         Window.partitionBy(*keys, "_slice")
-        .orderBy(*order, "_row")
+        .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
         sliced.join(offsets, [*keys, "_slice"])
         .withColumn("position", F.col("_offset") + F.sum(weight).over(so_far))
-        .drop("_row", "_slice", "_offset")
+        .drop("_slice", "_offset")
     )
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one group that a single task should have to handle."""
-    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
+def groups_fit_tasks(frame: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether every group of `frame` is small enough for a single task. Runs one count."""
+    limit = int(frame.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
+    return frame.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
 
 
 def ordered_groups(frame: DataFrame, keys: Sequence[str]) -> WholeGroups | SplitGroups:
-    """The method that suits the groups of `frame`, and any subgroups of them. Runs one count."""
-    oversized = frame.groupBy(*keys).count().where(
-        F.col("count") > max_group_rows(frame.sparkSession)
-    )
-    return WholeGroups() if oversized.isEmpty() else SplitGroups()
+    """The method that suits the groups of `frame`, and any subgroups of them."""
+    return WholeGroups() if groups_fit_tasks(frame, keys) else SplitGroups()
 
 
 def percentile_of_numbered(value: str, fraction: float) -> Column:

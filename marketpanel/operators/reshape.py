@@ -11,6 +11,7 @@ from marketpanel.functions.numeric import whole_number
 from marketpanel.operators.deliveries import drop_empty_bars, newest, null_non_finite
 from marketpanel.operators.joins import join_members
 from marketpanel.schemas import BAR_KEY, DELIVERY_ORDER, MEASURES
+from marketpanel.storage.scratch import materialize
 
 # The vendor's name for each measure.
 VENDOR_MEASURES = {
@@ -119,6 +120,7 @@ def bars_to_arrays(bars: DataFrame, rosters: DataFrame) -> DataFrame:
 
     `rosters` has one row per `list_id`. A roster comes from a single page, which bounds the row.
     """
+    rosters = materialize(rosters)
     slots = rosters.select("list_id", F.posexplode("tickers").alias("slot", "ticker"))
     present = (
         join_members(bars.select(*BAR_KEY, *MEASURES), slots)

@@ -5,40 +5,40 @@ from pyspark.sql import functions as F
 
 from marketpanel.operators.deliveries import current_bars, is_empty_bar, usable_deliveries
 from marketpanel.schemas import BAR_KEY, DELIVERIES, MEASURES
-from marketpanel.storage.dataset import BY_MONTH, BY_YEAR, Dataset, Partition
+from marketpanel.storage.dataset import BY_MONTH, BY_YEAR, Dataset, Layout, Partition
 from marketpanel.storage.scratch import materialize
 
 
 class PriceTable:
-    """The current bars by month in `<path>/bars`, each with the delivery that it came from.
+    """The current bars in `<path>/bars`, by month or by year, each with the delivery that it came from.
 
     Empty deliveries are remembered in `<path>/withdrawals`, so that an older delivery which
     arrives late cannot bring a withdrawn bar back.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.bars = Dataset(spark, f"{path}/bars", DELIVERIES, BY_MONTH).create()
+    def __init__(self, spark: SparkSession, path: str, layout: Layout = BY_MONTH):
+        self.bars = Dataset(spark, f"{path}/bars", DELIVERIES, layout).create()
         self._withdrawals = Dataset(spark, f"{path}/withdrawals", DELIVERIES, BY_YEAR)
 
     def merge(self, deliveries: DataFrame) -> set[Partition]:
-        """Insert, replace and delete bars, rewriting only the months that `deliveries` concern.
+        """Insert, replace and delete bars, rewriting only the periods that `deliveries` concern.
 
         The newest delivery always wins, so repeating a merge, or finishing one that stopped,
-        is safe. Returns those months.
+        is safe. Returns those periods.
         """
         self.bars.recover()
         incoming = usable_deliveries(deliveries).select(*DELIVERIES.names)
-        months = self.bars.partitions_of(incoming)
+        periods = self.bars.partitions_of(incoming)
         known = [
-            self.bars.read_partitions(months),
-            self._withdrawals.read_partitions({(year,) for year, _ in months}),
+            self.bars.read_partitions(periods),
+            self._withdrawals.read_partitions({period[:1] for period in periods}),
         ]
         candidates = incoming
         for stored in known:
             candidates = candidates.union(stored.select(*DELIVERIES.names))
         self._withdrawals.append(incoming.where(is_empty_bar()))
-        self.bars.rewrite(months, current_bars(candidates))
-        return months
+        self.bars.rewrite(periods, current_bars(candidates))
+        return periods
 
     def merge_and_compare(self, deliveries: DataFrame) -> DataFrame:
         """Merge, and return the whole table with each bar's `change`.

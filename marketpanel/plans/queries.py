@@ -4,6 +4,7 @@ Each runs its job into a new scratch folder and returns what was stored, which m
 To keep the output, call the job itself with your own zones.
 """
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from marketpanel.operators.periods import MonthRange
 from marketpanel.plans import ingest, maintenance, publish, transform, uploads
 from marketpanel.plans.price_table import PriceTable
 from marketpanel.plans.refresh import DailyRefresh
-from marketpanel.schemas import BAR_KEY, FACTORS
+from marketpanel.schemas import BAR_KEY, DELIVERIES, FACTORS
 from marketpanel.sources.inputs import Inputs
 from marketpanel.storage.dataset import save_table
 from marketpanel.storage.scratch import scratch_folder
@@ -107,7 +108,8 @@ def publish_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     market = Market(spark, data_dir)
     processed, unprocessed = Zone.in_scratch(spark, PROCESSED), Zone.in_scratch(spark, UNPROCESSED)
     processed["prices"].write(market.bars())
-    unprocessed["prices"].write(market.inputs.price_bars().dropna(subset="date"))
+    deliveries = market.inputs.price_bars().dropna(subset="date")
+    dataclasses.replace(unprocessed["prices"], schema=DELIVERIES).write(deliveries)
     unprocessed["factors"].write(market.factors())
     manifest = publish.publish_zones(processed, unprocessed, scratch_folder(spark, "lake"))
     return publish.summarize_manifest(manifest)

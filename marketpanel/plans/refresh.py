@@ -46,9 +46,10 @@ class DailyRefresh:
 
     def transform(self) -> None:
         """Build the processed zone's prices, returns and panel from the unprocessed zone."""
-        prices, factors = self.processed["prices"], self.unprocessed["factors"]
-        prices.write(drop_empty_bars(self.unprocessed["prices"].read()))
-        returns = build_returns(prices.read(), self.processed)
+        raw_prices, factors = self.unprocessed["prices"], self.unprocessed["factors"]
+        prices = self.processed["prices"]
+        prices.replace(raw_prices.partitions(), drop_empty_bars(raw_prices.read()))
+        returns = build_returns(prices, self.processed)
         build_factor_panel(returns, factors, self.processed, self.rescale_factors)
 
     def load(self, journal: Journal | None = None, progress: Progress | None = None) -> DataFrame:

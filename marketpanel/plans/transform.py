@@ -1,6 +1,7 @@
 """The transform stage: long prices, returns and the factor panel in the processed zone.
 
-Each job replaces the months or years that it has rows for and spares the others.
+Each job replaces the months or years that it has rows for and spares the others. If its input is a
+stored dataset, that must exist, and a month that was emptied there is emptied here too.
 """
 
 import logging
@@ -17,7 +18,7 @@ from marketpanel.schemas import BAR_KEY, FACTORS
 from marketpanel.sources.factor_releases import daily_factors
 from marketpanel.sources.inherited_zone import MONTHLY_FACTORS, MONTHLY_PRICES, scan_zone
 from marketpanel.sources.inputs import Inputs
-from marketpanel.storage.dataset import Dataset
+from marketpanel.storage.dataset import Dataset, Partition
 from marketpanel.storage.scratch import materialize
 from marketpanel.storage.zones import Zone
 
@@ -30,9 +31,10 @@ def build_prices(sheets: DataFrame, zone: Zone) -> Dataset:
     return zone["prices"]
 
 
-def build_returns(bars: DataFrame, zone: Zone) -> Dataset:
+def build_returns(bars: Dataset | DataFrame, zone: Zone) -> Dataset:
     """Store `bars`, which are unique per ticker and date, with their six trailing returns."""
-    zone["returns"].write(with_returns(bars))
+    rows, months = _rows_and_months(bars)
+    zone["returns"].replace(months, with_returns(rows))
     return zone["returns"]
 
 
@@ -55,16 +57,19 @@ def build_factor_panel(
     `rescale_factors` divides the factors, already fractions, by 100 again, for consumers that
     expect that scale. Stored factors are never changed, so a rerun does not divide once more.
     """
-    if isinstance(returns, Dataset):
-        returns = returns.read()
+    rows, months = _rows_and_months(returns)
     if isinstance(factors, Dataset):
         factors = _one_row_per_date(factors.read())
     if rescale_factors:
         factors = factors.withColumns({name: percent_to_fraction(F.col(name)) for name in FACTORS})
-    zone["factor_panel"].write(attach_factors(returns, factors))
+    zone["factor_panel"].replace({(year,) for year, _ in months}, attach_factors(rows, factors))
     return zone["factor_panel"]
 
 
+def _rows_and_months(source: Dataset | DataFrame) -> tuple[DataFrame, set[Partition]]:
+    return (source.read(), source.partitions()) if isinstance(source, Dataset) else (source, set())
+
+
 def _one_row_per_date(factors: DataFrame) -> DataFrame:
     """Check factors that were read from storage: a repeated date would multiply the panel."""
     factors = materialize(factors)
@@ -77,7 +82,7 @@ def transform_zone(raw: Inputs, processed: Zone) -> Dataset:
     """Build prices, returns and the panel from the wide sheets and factor text in `raw`."""
     sheets, factors = raw.wide_sheets(), daily_factors(raw.factor_lines())
     prices = build_prices(sheets, processed)
-    return build_factor_panel(build_returns(prices.read(), processed), factors, processed)
+    return build_factor_panel(build_returns(prices, processed), factors, processed)
 
 
 def transform_inherited_zone(
@@ -90,5 +95,4 @@ def transform_inherited_zone(
     wide = scan_zone(processed.spark, root, entries=price_entries)
     factors = _one_row_per_date(scan_zone(processed.spark, root, entries=factor_entries))
     processed["prices"].write(newest(columns_to_bars(wide), BAR_KEY, ["entry"]))
-    returns = build_returns(processed["prices"].read(), processed)
-    return build_factor_panel(returns, factors, processed)
+    return build_factor_panel(build_returns(processed["prices"], processed), factors, processed)

@@ -37,10 +37,9 @@ def with_reasons(deliveries: DataFrame) -> DataFrame:
 
 def validate_bars(deliveries: DataFrame, folder: str) -> DataFrame:
     """Split the deliveries into the tables `accepted` and `quarantine`, and return the latter."""
-    checked = with_reasons(deliveries)
-    is_sound = F.col("reasons") == ""
-    save_table(checked.where(is_sound).drop("reasons"), folder, "accepted")
-    return save_table(checked.where(~is_sound), folder, "quarantine")
+    breaks_a_rule = F.greatest(*_rules().values())
+    save_table(deliveries.where(~breaks_a_rule), folder, "accepted")
+    return save_table(with_reasons(deliveries.where(breaks_a_rule)), folder, "quarantine")
 
 
 def duplicate_keys(deliveries: DataFrame) -> DataFrame:
@@ -81,9 +80,17 @@ def distinct_estimates(deliveries: DataFrame) -> DataFrame:
             F.hll_sketch_agg(F.xxhash64(*BAR_KEY), _SKETCH_BITS).alias("bars"),
         )
     )
-    levels = months.rollup("year", "month").agg(
-        F.sum("rows").alias("row_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("tickers")).alias("ticker_estimate"),
-        F.hll_sketch_estimate(F.hll_union_agg("bars")).alias("bar_estimate"),
+    levels = months.select(
+        F.expr("stack(3, year, month, year, 0, 0, 0) AS (year, month)"), "rows", "tickers", "bars"
+    )
+    # The overall row is there even for a feed without rows.
+    overall = deliveries.sparkSession.sql("SELECT 0 AS year, 0 AS month, 0L AS rows")
+    return (
+        levels.unionByName(overall, allowMissingColumns=True)
+        .groupBy("year", "month")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("tickers", True)).alias("ticker_estimate"),
+            F.hll_sketch_estimate(F.hll_union_agg("bars", True)).alias("bar_estimate"),
+        )
     )
-    return levels.fillna(0, ["year", "month"])

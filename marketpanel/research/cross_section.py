@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.functions.dates import year_and_month
-from marketpanel.functions.numeric import clipped
+from marketpanel.functions.numeric import clipped, rounded
 from marketpanel.operators.ordered_groups import ordered_groups, percentile_of_numbered
 from marketpanel.operators.returns import known_daily_returns
 from marketpanel.schemas import BAR_KEY
@@ -18,7 +18,7 @@ def top_movers(returns: DataFrame, places: int = 10) -> DataFrame:
     """Each day's greatest gainers (`side` 'up') and losers ('down'). Ties go by ticker."""
     move = F.col("return_1")
     # Rounding keeps floating-point noise from parting returns that are really equal.
-    strongest = Window.partitionBy("date", "side").orderBy(F.round(F.abs(move), 10).desc(), "ticker")
+    strongest = Window.partitionBy("date", "side").orderBy(-rounded(F.abs(move), 10), "ticker")
     # Spark applies the limit before the shuffle too, so no task sorts a whole day.
     return (
         returns.where(move != 0)
@@ -56,7 +56,7 @@ def liquidity_rank(bars: DataFrame) -> DataFrame:
 def standard_scores(returns: DataFrame, signal: str = "return_21", tail: float = 0.01) -> DataFrame:
     """`signal` winsorized at each day's exact `tail` percentiles (`clipped`), and its `z_score`."""
     values = materialize(returns.select(*BAR_KEY, signal).where(F.isnotnull(signal)))
-    numbered = ordered_groups(values, ["date"]).numbered(values.drop("ticker"), ["date"], [signal])
+    numbered = ordered_groups(values, ["date"]).numbered(values, ["date"], [signal, "ticker"])
     limits = numbered.groupBy("date").agg(
         percentile_of_numbered(signal, tail).alias("low"),
         percentile_of_numbered(signal, 1 - tail).alias("high"),
@@ -78,8 +78,8 @@ def sector_returns(returns: DataFrame, sectors: DataFrame) -> DataFrame:
     """The mean and exact median daily return per sector. Tickers without one are 'unknown'."""
     group = ["sector", "date"]
     labelled = known_daily_returns(returns).join(sectors, "ticker", "left")
-    values = materialize(labelled.fillna({"sector": "unknown"}).select(*group, "return_1"))
-    numbered = ordered_groups(values, group).numbered(values, group, ["return_1"])
+    values = materialize(labelled.fillna({"sector": "unknown"}))
+    numbered = ordered_groups(values, group).numbered(values, group, ["return_1", "ticker"])
     return numbered.groupBy(*group).agg(
         F.count("*").alias("ticker_count"),
         F.avg("return_1").alias("mean_return"),

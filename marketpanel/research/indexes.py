@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketpanel.functions.numeric import rounded
 from marketpanel.operators.joins import join_members
 from marketpanel.operators.membership import current_members, point_in_time
 from marketpanel.schemas import BAR_KEY
@@ -13,7 +14,7 @@ _MAX_MOVE = 0.4
 
 
 def _plausible_returns(returns: DataFrame) -> DataFrame:
-    return returns.select(*BAR_KEY, "return_1").where(F.abs(F.round("return_1", 10)) < _MAX_MOVE)
+    return returns.select(*BAR_KEY, "return_1").where(rounded(F.abs("return_1"), 10) < _MAX_MOVE)
 
 
 def equal_weight_index(returns: DataFrame, members: DataFrame) -> DataFrame:

@@ -21,18 +21,36 @@ _QUANTILE_ACCURACY = 2000
 
 
 def rolling_volatility(returns: DataFrame, windows: tuple[int, ...] = (21, 63)) -> DataFrame:
-    """`volatility_<n>`: the annualized deviation of the last n daily returns, if all are known."""
+    """`volatility_<n>`: the annualized deviation of the last n daily returns, if all are known.
+
+    Spark adds up a sliding frame anew for every row. So only a short block of rows slides, and a
+    window combines the variance within its blocks with the variance between them.
+    """
     history = ticker_history()
-    # Unlike a null, a NaN is not skipped, so it voids the windows that hold it.
-    value = F.coalesce("return_1", F.lit(math.nan))
+    block_rows = max(rows for rows in range(1, 11) if math.gcd(*windows) % rows == 0)
+    block = history.rowsBetween(1 - block_rows, 0)
+    is_full = F.count("return_1").over(block) == block_rows
+    blocks = returns.select(
+        *BAR_KEY,
+        F.avg("return_1").over(block).alias("mean_0"),
+        F.when(is_full, F.var_pop("return_1").over(block)).alias("variance_0"),
+    ).withColumns(
+        {
+            f"{name}_{lag}": F.lag(f"{name}_0", lag).over(history)
+            for name in ("mean", "variance")
+            for lag in range(block_rows, max(windows), block_rows)
+        }
+    )
 
     def volatility(rows: int) -> Column:
-        deviation = F.stddev_samp(value).over(history.rowsBetween(1 - rows, 0))
-        is_full = F.row_number().over(history) >= rows
-        annualized = F.nanvl(deviation, F.lit(None)) * math.sqrt(TRADING_DAYS_PER_YEAR)
-        return F.when(is_full, annualized).alias(f"volatility_{rows}")
-
-    return returns.select(*BAR_KEY, *map(volatility, windows))
+        lags = range(0, rows, block_rows)
+        shifts = [F.col(f"mean_{lag}") - F.col("mean_0") for lag in lags]
+        within, drift = sum(F.col(f"variance_{lag}") for lag in lags), sum(shifts)
+        between = sum(shift * shift for shift in shifts) - drift * drift / len(lags)
+        variance = (within + between) * block_rows / (rows - 1)
+        return F.sqrt(TRADING_DAYS_PER_YEAR * variance).alias(f"volatility_{rows}")
+
+    return blocks.select(*BAR_KEY, *map(volatility, windows))
 
 
 def ewma_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame:

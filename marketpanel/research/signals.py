@@ -1,11 +1,13 @@
 """Do past returns tell which tickers will do better than others?"""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.functions.dates import year_and_month
-from marketpanel.functions.numeric import relative_change
-from marketpanel.operators.ordered_groups import ordered_groups
+from marketpanel.functions.numeric import relative_change, rounded
+from marketpanel.operators.ordered_groups import SplitGroups, groups_fit_tasks, ordered_groups
 from marketpanel.operators.periods import in_adjacent_month
 from marketpanel.operators.returns import ticker_history
 from marketpanel.schemas import HORIZONS
@@ -50,22 +52,56 @@ def signal_rank_correlation(
     returns: DataFrame, horizons: tuple[int, ...] = HORIZONS, min_tickers: int = 5
 ) -> DataFrame:
     """Per date and `horizon`, Spearman's correlation of that return with the next daily return."""
-    outcome = F.round(F.lead("return_1").over(ticker_history()), _RANKING_DECIMALS)
-    signals = [F.round(f"return_{lag}", _RANKING_DECIMALS).alias(str(lag)) for lag in horizons]
-    rows = materialize(
-        returns.select("date", outcome.alias("outcome"), *signals).where(F.isnotnull("outcome"))
+    followed = returns.withColumn("outcome", F.lead("return_1").over(ticker_history()))
+    sources = {"outcome": "outcome", **{str(lag): f"return_{lag}" for lag in horizons}}
+    values = [rounded(F.col(source), _RANKING_DECIMALS).alias(to) for to, source in sources.items()]
+    rows = materialize(followed.where(F.isnotnull("outcome")).select("date", *values))
+
+    sums = _rank_sums_by_day(rows) if groups_fit_tasks(rows, ["date"]) else _split_rank_sums(rows)
+    correlation = F.try_divide("xy", F.sqrt(F.col("xx") * F.col("yy")))
+    return sums.where(F.col("ticker_count") >= min_tickers).select(
+        "date",
+        F.col("horizon").cast("int"),
+        "ticker_count",
+        F.round(correlation, _RANKING_DECIMALS).alias("rank_correlation"),
     )
-    pairs = rows.unpivot(["date", "outcome"], None, "horizon", "signal").dropna(subset="signal")
-    pairs = pairs.withColumn("horizon", F.col("horizon").cast("int"))
 
-    group, groups = ["date", "horizon"], ordered_groups(rows, ["date"])
-    ranked = groups.ranked(groups.ranked(pairs, group, "signal"), group, "outcome")
-    # Rows below minus rows above is twice the distance of a tie's mean rank from the middle.
+
+def _split_rank_sums(rows: DataFrame) -> DataFrame:
+    """Per date and horizon, the sums of products of the signal's and the outcome's ranks.
+
+    Rows below minus rows above serves as the rank. It is centered, and ties share their mean.
+    """
+    group, groups = ["date", "horizon"], SplitGroups()
+    pairs = rows.unpivot(["date", "outcome"], None, "horizon", "signal").dropna(subset="signal")
+    ranked = groups.ranked(materialize(groups.ranked(pairs, group, "signal")), group, "outcome")
     x = (F.col("signal_below") - F.col("signal_above")).cast("double")
     y = (F.col("outcome_below") - F.col("outcome_above")).cast("double")
-    correlation = F.try_divide(F.sum(x * y), F.sqrt(F.sum(x * x) * F.sum(y * y)))
-    correlations = ranked.groupBy(*group).agg(
+    return ranked.groupBy(*group).agg(
         F.count("*").alias("ticker_count"),
-        F.round(correlation, _RANKING_DECIMALS).alias("rank_correlation"),
+        F.sum(x * x).alias("xx"),
+        F.sum(x * y).alias("xy"),
+        F.sum(y * y).alias("yy"),
+    )
+
+
+def _rank_sums_by_day(rows: DataFrame) -> DataFrame:
+    """`_split_rank_sums` for days that fit a task: one shuffle instead of twelve sorts per row."""
+
+    def ranks(values: np.ndarray) -> np.ndarray:
+        _, tie, sizes = np.unique(values, return_inverse=True, return_counts=True)
+        return (2.0 * sizes.cumsum() - sizes - len(values))[tie]
+
+    def rank_sums(day: pa.Table) -> pa.Table:
+        date, outcome, sums = day["date"][0].as_py(), day["outcome"].to_numpy(), []
+        for horizon in day.column_names[2:]:
+            signal = day[horizon].to_numpy()
+            known = ~np.isnan(signal)
+            x, y = ranks(signal[known]), ranks(outcome[known])
+            products = {"xx": x @ x, "xy": x @ y, "yy": y @ y}
+            sums.append({"date": date, "horizon": horizon, "ticker_count": len(x), **products})
+        return pa.Table.from_pylist(sums)
+
+    return rows.groupBy("date").applyInArrow(
+        rank_sums, "date date, horizon string, ticker_count bigint, xx double, xy double, yy double"
     )
-    return correlations.where(F.col("ticker_count") >= min_tickers)

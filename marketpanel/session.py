@@ -8,7 +8,9 @@ from pyspark.sql import SparkSession
 # No result depends on these. They only keep the jobs quick and their scratch space small.
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -24,10 +26,15 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply runtime settings to the actions inside the block, then put the old values back."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Apply runtime settings to the actions inside the block, then put the old values back.
+
+    A setting that already has its value is left to whoever set it, so that jobs which run side by
+    side in one session cannot make it permanent.
+    """
+    current = {key: spark.conf.get(key, None) for key in settings}
+    previous = {key: value for key, value in current.items() if value != settings[key]}
+    for key in previous:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions.dates import parse_date
 from marketpanel.functions.numeric import percent_to_fraction
-from marketpanel.functions.text import PLAIN_DECIMAL
+from marketpanel.functions.text import PLAIN_DECIMAL, with_parsed
 from marketpanel.operators.deliveries import newest
 from marketpanel.schemas import FACTORS
 
@@ -26,13 +26,13 @@ _RELEASE_ORDER = ("released_at", "release_id", "line_no")
 def _daily_lines(lines: DataFrame) -> DataFrame:
     """The lines that start with a day, with `fields`, `date` and a `reason` if they are damaged."""
     text = F.col("line_text")
-    reason = F.when(~text.rlike(_DAILY_LINE), "bad_values").when(F.isnull("date"), "bad_date")
-    return (
-        lines.where(text.rlike(_STARTS_WITH_DAY))
-        .withColumn("fields", F.split(F.regexp_replace(text, r"\s+", ""), ","))
-        .withColumn("date", parse_date(F.regexp_extract(text, r"\d{8}", 0)))
-        .withColumn("reason", reason)
+    split = with_parsed(
+        lines.where(text.rlike(_STARTS_WITH_DAY)),
+        day=F.regexp_extract(text, r"\d{8}", 0),
+        fields=F.when(text.rlike(_DAILY_LINE), F.split(text, ",")),
     )
+    reason = F.when(F.isnull("fields"), "bad_values").when(F.isnull("date"), "bad_date")
+    return with_parsed(split, date=parse_date(F.col("day"))).withColumn("reason", reason)
 
 
 def daily_factors(lines: DataFrame, start: dt.date = FACTOR_HISTORY_START) -> DataFrame:

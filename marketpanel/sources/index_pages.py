@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketpanel.functions.html import cell_markup, plain_text, table_data_rows
+from marketpanel.functions.html import plain_text, table_column
 
 # The class of the member table, and the places of its symbol and sector cells.
 MEMBER_TABLE_CLASS = "wikitable sortable"
@@ -15,8 +15,8 @@ PAGE_COLUMNS = ("page_id", "list_id", "fetched_at")
 PAGE_ORDER = ("fetched_at", "page_id")
 
 
-def _ticker(row: Column) -> Column:
-    return plain_text(cell_markup(row, _TICKER_CELL))
+def _cell_texts(table_class: str, cell: int) -> Column:
+    return F.transform(table_column(F.coalesce("html", F.lit("")), table_class, cell), plain_text)
 
 
 def parse_pages(pages: DataFrame, table_class: str = MEMBER_TABLE_CLASS) -> DataFrame:
@@ -24,8 +24,7 @@ def parse_pages(pages: DataFrame, table_class: str = MEMBER_TABLE_CLASS) -> Data
 
     The array is empty for error pages and pages with another layout.
     """
-    rows = table_data_rows(F.coalesce("html", F.lit("")), table_class)
-    return pages.select(*PAGE_COLUMNS, F.transform(rows, _ticker).alias("tickers"))
+    return pages.select(*PAGE_COLUMNS, _cell_texts(table_class, _TICKER_CELL).alias("tickers"))
 
 
 def listed_tickers(snapshots: DataFrame) -> DataFrame:
@@ -41,14 +40,11 @@ def pages_without_tickers(snapshots: DataFrame) -> DataFrame:
 
 def ticker_sectors(pages: DataFrame, table_class: str = MEMBER_TABLE_CLASS) -> DataFrame:
     """Each ticker's `sector`, from the topmost row that gives one on the newest page that does."""
-    rows = pages.select(
-        *PAGE_ORDER,
-        F.posexplode(table_data_rows(F.col("html"), table_class)).alias("position", "row"),
+    cells = F.arrays_zip(
+        _cell_texts(table_class, _TICKER_CELL).alias("ticker"),
+        _cell_texts(table_class, _SECTOR_CELL).alias("sector"),
     )
-    named = rows.select(
-        _ticker(F.col("row")).alias("ticker"),
-        F.trim(plain_text(cell_markup(F.col("row"), _SECTOR_CELL))).alias("sector"),
-        F.struct(*PAGE_ORDER, -F.col("position")).alias("recency"),
-    )
-    sector = F.max_by("sector", F.when(F.col("sector") != "", F.col("recency")))
-    return named.groupBy("ticker").agg(sector.alias("sector")).dropna(subset="sector")
+    rows = pages.select(*PAGE_ORDER, F.posexplode(cells).alias("position", "row"))
+    sector, recency = F.trim("row.sector"), F.struct(*PAGE_ORDER, -F.col("position"))
+    named = rows.where(sector != "").groupBy(F.col("row.ticker").alias("ticker"))
+    return named.agg(F.max_by(sector, recency).alias("sector"))

@@ -4,11 +4,13 @@ Every file has its own header, so columns are matched by name file by file. Spar
 would apply one header to all of them.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.functions.dates import parse_date
-from marketpanel.functions.text import parse_decimal, parse_whole_number
+from marketpanel.functions.text import parse_decimal, parse_whole_number, with_parsed
 from marketpanel.operators.deliveries import newest
 from marketpanel.schemas import BAR_KEY, MEASURES, PRICE_MEASURES, VENDOR_BARS
 
@@ -29,23 +31,17 @@ def parse_quote_files(quote_files: DataFrame) -> DataFrame:
     Line 1 stands for the file: it is always there and holds no values, and if it has a reason,
     the file is rejected and has no other lines.
     """
-    lines = _split_into_lines(quote_files).withColumn("fields", F.split("line_text", ","))
-    texts = lines.withColumns(
-        {f"{name}_text": F.trim(F.get("fields", F.col(f"{name}_place"))) for name in _PARSERS}
-    )
-    typed = texts.withColumns(
-        {name: parse(F.col(f"{name}_text")) for name, parse in _PARSERS.items()}
-    )
-    return typed.select(
-        *_FILE_COLUMNS, "line_no", *_PARSERS, _line_reason().alias("reason"), "line_text"
-    ).withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
+    lines = with_parsed(_split_into_lines(quote_files), fields=F.split("line_text", ","))
+    texts = {f"{name}_text": F.trim(F.get("fields", f"{name}_place")) for name in _PARSERS}
+    values = {name: parse(F.col(f"{name}_text")) for name, parse in _PARSERS.items()}
+    typed = with_parsed(lines.withColumns(texts), **values).withColumn("reason", _line_reason())
+    rejected_text = F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text")
+    return typed.select(*_FILE_COLUMNS, "line_no", *_PARSERS, "reason", rejected_text)
 
 
 def _split_into_lines(quote_files: DataFrame) -> DataFrame:
     """Each line with its file's header width and column places, -1 for an absent column."""
-    header = F.transform(
-        F.split(F.get("lines", 0), ","), lambda name: F.translate(F.lower(F.trim(name)), " ", "_")
-    )
+    header = F.transform(F.split(F.get("lines", 0), ","), _column_name)
     file_reason = (
         F.when(F.isnull("ticker"), "no_ticker")
         .when(F.isnull("body"), "no_body")
@@ -75,6 +71,10 @@ def _split_into_lines(quote_files: DataFrame) -> DataFrame:
     )
 
 
+def _column_name(heading: Column) -> Column:
+    return F.translate(F.trim(heading), f"{ascii_uppercase} ", f"{ascii_lowercase}_")
+
+
 def _line_reason() -> Column:
     reason = (
         F.when(_is_header(), F.col("file_reason"))

@@ -1,8 +1,10 @@
 """Plain Parquet datasets that are written and replaced one partition at a time."""
 
 import hashlib
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import repeat
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,7 +72,7 @@ class Dataset:
 
     def partitions(self) -> set[Partition]:
         """The partitions that are stored."""
-        folders = files.glob(self.spark, self._pattern(("*",) * len(self.layout)))
+        folders = files.glob(self.spark, self._pattern(repeat("*")))
         return {self._partition_at(folder) for folder in folders}
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
@@ -83,7 +85,7 @@ class Dataset:
 
     def version(self) -> str:
         """A token that changes with every write, as Spark never reuses a file name."""
-        return hashlib.sha256("\n".join(self._data_files()).encode()).hexdigest()
+        return hashlib.sha256("\n".join(self._data_files(self.partitions())).encode()).hexdigest()
 
     def read(self) -> DataFrame:
         """All rows. Raises `FileNotFoundError` if the dataset was never written."""
@@ -110,15 +112,18 @@ class Dataset:
 
     def replace(self, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Like `write`, but those of `partitions` that get no rows end up empty."""
-        before = self._data_files()
-        self.write(rows)
-        self._empty_unwritten(partitions, before)
+        with self._emptying_unwritten(partitions):
+            self.write(rows)
 
     def copy_from(self, source: "Dataset") -> None:
-        """Replace every partition that `source` has with its rows, without a shuffle."""
-        before = self._data_files()
-        self._save(source.read(), "overwrite")
-        self._empty_unwritten(source.partitions(), before)
+        """Replace every partition that `source` has with its rows, without a shuffle.
+
+        All stored columns are copied, even those that the schema does not declare.
+        """
+        partitions = source.partitions()
+        rows = self.spark.read.parquet(files.escape(source.path)) if partitions else source.read()
+        with self._emptying_unwritten(partitions):
+            self._save(rows, "overwrite")
 
     def rewrite(self, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Like `replace`, for `rows` that are computed from those very `partitions`.
@@ -173,21 +178,27 @@ class Dataset:
         with configured(rows.sparkSession, _PARALLEL_WRITE):
             writer.partitionBy(*self.layout).parquet(self.path)
 
-    def _empty_unwritten(self, partitions: Collection[Partition], before: list[str]) -> None:
-        """Empty those of `partitions` that still hold a file from `before` the write."""
-        survivors = set(before).intersection(self._data_files()) if before else ()
-        unwritten = {self._partition_at(path.rpartition("/")[0]) for path in survivors}
-        for partition in unwritten.intersection(partitions):
-            nothing = self.spark.read.schema(self.schema).parquet()
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{self._folder(partition)}")
-
-    def _data_files(self) -> list[str]:
-        return files.glob(self.spark, self._pattern(("*",) * len(self.layout)) + "/*.parquet")
-
-    def _folder(self, partition: tuple) -> str:
+    @contextmanager
+    def _emptying_unwritten(self, partitions: Collection[Partition]) -> Iterator[None]:
+        """Empty those of `partitions` whose files the write inside the block does not replace."""
+        stored = self.partitions().intersection(partitions)
+        old_files = set(self._data_files(stored))
+        yield
+        survivors = old_files.intersection(self._data_files(stored))
+        for partition in {self._partition_at(path.rpartition("/")[0]) for path in survivors}:
+            no_rows = self.spark.read.schema(self.schema).parquet()
+            save_table(no_rows, self.path, self._folder(partition))
+
+    def _data_files(self, partitions: Collection[Partition]) -> list[str]:
+        if not partitions:
+            return []
+        folders = ",".join(map(self._folder, partitions))
+        return files.glob(self.spark, f"{files.escape(self.path)}/{{{folders}}}/*.parquet")
+
+    def _folder(self, partition: Iterable[int | str]) -> str:
         return "/".join(f"{name}={value}" for name, value in zip(self.layout, partition))
 
-    def _pattern(self, partition: tuple) -> str:
+    def _pattern(self, partition: Iterable[int | str]) -> str:
         return f"{files.escape(self.path)}/{self._folder(partition)}"
 
     def _partition_at(self, folder: str) -> Partition:

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketpanel.storage.dataset import save_table
 from marketpanel.storage.files import OwnedFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -37,6 +38,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_as_table(frame: DataFrame) -> DataFrame:
+    """`materialize` for loops of joins.
+
+    A checkpoint inherits its plan's size estimate, which each join multiplies until planning
+    stalls. A table has its real size.
+    """
+    return save_table(frame, scratch_folder(frame.sparkSession, "table"), "rows")
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` on the executors for the actions in the block. Lost parts are recomputed."""

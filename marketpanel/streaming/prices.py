@@ -42,7 +42,7 @@ class PanelStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, factors: DataFrame):
         super().__init__(spark, folder)
-        self.prices = PriceTable(spark, f"{folder}/prices")
+        self.prices = PriceTable(spark, f"{folder}/prices", BY_YEAR)
         self.panel = Dataset(spark, f"{folder}/factor_panel", FACTOR_PANEL, BY_YEAR).create()
         self._factors = materialize(factors)
 

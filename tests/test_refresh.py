@@ -201,3 +201,13 @@ def test_publishing_delivers_every_row(spark, awkward_dir):
     expected = specified(awkward_dir, "published_months")
     assert len(found.merge(expected)) == len(found) == len(expected)
     assert (found[["file_count", "size_bytes"]] > 0).all(axis=None)
+
+
+def test_a_month_that_loses_all_its_bars_vanishes_downstream(spark, refresh):
+    refresh.unprocessed["factors"].create()
+    for december_close in (100.0, None):
+        bars = [delivery("A", "2023-12-29", december_close), delivery("A", "2024-01-03", 150.0)]
+        refresh.unprocessed["prices"].write(frame(spark, bars))
+        refresh.transform()
+    for name in ("prices", "returns", "factor_panel"):
+        assert tuples(refresh.processed[name].read(), "close") == [(150,)]

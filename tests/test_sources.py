@@ -26,6 +26,7 @@ def test_pages_give_their_tickers_as_written(spark):
     expected = {
         member_page("<a>AAA</a>\n", "BRK.B\n", " CCC", "AAA", ""): ["AAA", "BRK.B", " CCC", "AAA", ""],
         member_page('<a title="a > b">A</a>', "1 < 2", "A<!-- </td> -->B"): ["A", "1 < 2", "AB"],
+        member_page('<a title="</td><td>">A</a>', "<b title='<!--'>B</b>"): ["A", "B"],
         member_page("&lt;b&gt;", "&amp;amp;", "A&#10;B\r", "A&B"): ["<b>", "&amp;", "AB\r", "A&B"],
         f"<TABLE\nid=x title='>' Class = 'wikitable sortable' >{ROWS}</TABLE >": ["A"],
         f'<table class="wikitable sortable"><tr></tr><track>{ROWS}</table>': ["Symbol", "A"],

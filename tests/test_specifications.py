@@ -1,5 +1,7 @@
 """Every query that SQL can state returns exactly what its SQL does."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from marketpanel import catalog
@@ -34,9 +36,18 @@ def assert_matches_sql(spark, data_dir: str, name: str) -> None:
     assert_same_rows(QUERIES[name](spark, data_dir).toArrow(), expected)
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, awkward_dir, request) -> dict[str, Future]:
+    """The selected comparisons, run side by side, as each spends most of its time waiting."""
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    names = [test.callspec.params["name"] for test in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(assert_matches_sql, spark, awkward_dir, name) for name in names}
+
+
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_on_awkward_inputs(spark, awkward_dir, name):
-    assert_matches_sql(spark, awkward_dir, name)
+def test_on_awkward_inputs(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", READERS)

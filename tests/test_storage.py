@@ -1,11 +1,13 @@
 """Writing, replacing and recovering partitions, and where scratch data goes."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from marketpanel.schemas import DELIVERIES
 from marketpanel.session import configured
 from marketpanel.storage.dataset import Dataset
 from marketpanel.storage.scratch import CHECKPOINT_SETTING, scratch_folder
@@ -66,6 +68,13 @@ def test_an_emptied_month_is_emptied_in_a_copy_too(spark, prices, zone):
     assert closes(zone["prices"]) == closes(prices) == [(*DECEMBER, 1)]
 
 
+def test_a_copy_keeps_columns_that_the_schema_does_not_declare(spark, zone, tmp_path):
+    source = Zone(spark, str(tmp_path / "source"))["prices"]
+    replace(source, schema=DELIVERIES).write(frame(spark, [delivery("A", "2024-01-02", 1.0, 7)]))
+    zone["prices"].copy_from(source)
+    assert tuples(spark.read.parquet(zone["prices"].path), "fetch_id", "month") == [(7, 1)]
+
+
 def test_a_rewrite_leaves_nothing_behind(prices):
     prices.rewrite([JANUARY], prices.read_partitions([JANUARY]).withColumn("close", F.lit(5.0)))
     assert closes(prices) == [(*DECEMBER, 1), (*JANUARY, 5)]
