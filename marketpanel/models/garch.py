@@ -8,7 +8,7 @@ per b serves every a.
 import numpy as np
 from pyspark.sql import DataFrame
 
-from marketpanel.operators.histories import History, map_histories
+from marketpanel.operators.histories import Columns, History, map_histories
 from marketpanel.operators.returns import limited_daily_returns
 
 MAX_PERSISTENCE = 0.999
@@ -28,9 +28,9 @@ def fit_garch(returns: DataFrame, min_days: int = 250) -> DataFrame:
     They minimize `loss`, the mean of ln v + r^2 / v, which maximizes the Gaussian likelihood.
     """
 
-    def fit(history: History) -> History | None:
+    def fit(history: History) -> Columns | None:
         squares = history["return_1"] ** 2
-        if len(squares) < min_days or not squares.any():
+        if not squares.any():
             return None
         long_run = squares.mean()
         relative = squares / long_run
@@ -47,7 +47,7 @@ def fit_garch(returns: DataFrame, min_days: int = 250) -> DataFrame:
             "next_variance": [long_run * (1 + a * _surprises(relative, np.array([b]))[0, -1])],
         }
 
-    return map_histories(limited_daily_returns(returns), fit, _COLUMNS)
+    return map_histories(limited_daily_returns(returns), fit, _COLUMNS, min_days)
 
 
 def _surprises(squares: np.ndarray, decays: np.ndarray) -> np.ndarray:

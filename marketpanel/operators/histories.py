@@ -1,37 +1,66 @@
 """Handing each ticker's history to numpy, for recursions and fits that SQL cannot express.
 
-The rows must be unique per ticker and date, so that the calendar bounds what one task holds.
+The rows must be unique per ticker and date, so that the calendar bounds a history.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 History = Mapping[str, np.ndarray]
+Columns = Mapping[str, ArrayLike]
 
 
 def map_histories(
-    rows: DataFrame, function: Callable[[History], Mapping[str, ArrayLike] | None], columns: str
+    rows: DataFrame, function: Callable[[History], Columns | None], columns: str, min_rows: int = 1
 ) -> DataFrame:
-    """Call `function` with each ticker's columns in date order.
+    """Call `function` with the columns, in date order, of each ticker that has `min_rows` rows.
 
     It returns equally long arrays for the declared `columns`, or None for no rows. The result has
-    those columns after `ticker`.
+    those columns after `ticker`. Tickers travel many to a batch, because `applyInArrow` would spend
+    longer on sending a short history than on computing with it.
     """
     schema = StructType.fromDDL(f"ticker string, {columns}")
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema, outputs = to_arrow_schema(schema), schema.names[1:]
 
-    def apply(group: pa.Table) -> pa.Table:
-        ordered = group.drop_columns("ticker").sort_by("date")
-        result = function({name: ordered[name].to_numpy() for name in ordered.column_names})
-        if result is None:
-            return arrow_schema.empty_table()
-        tickers = pa.repeat(group["ticker"][0], len(next(iter(result.values()))))
-        return pa.table({"ticker": tickers, **result}, schema=arrow_schema)
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _with_whole_tickers(batches):
+            results = _results_by_first_row(batch, function, min_rows)
+            if results:
+                parts = [[result[name] for result in results.values()] for name in outputs]
+                tickers = batch["ticker"].take(np.repeat(list(results), list(map(len, parts[0]))))
+                yield pa.record_batch([tickers, *map(np.concatenate, parts)], schema=arrow_schema)
 
-    return rows.groupBy("ticker").applyInArrow(apply, schema)
+    # Spark skips this shuffle and sort if a window over the tickers has already done them.
+    return rows.repartition("ticker").sortWithinPartitions("ticker", "date").mapInArrow(apply, schema)
+
+
+def _with_whole_tickers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same sorted rows, in batches that never end in the middle of a ticker."""
+    unfinished = []
+    for batch in batches:
+        batch = pa.concat_batches([*unfinished, batch])
+        start_of_last = batch["ticker"].index(batch["ticker"][-1]).as_py()
+        yield batch[:start_of_last]
+        unfinished = [batch[start_of_last:]]
+    yield from unfinished
+
+
+def _results_by_first_row(
+    batch: pa.RecordBatch, function: Callable[[History], Columns | None], min_rows: int
+) -> dict[int, Columns]:
+    names = [name for name in batch.column_names if name != "ticker"]
+    arrays = {name: batch[name].to_numpy(zero_copy_only=False) for name in names}
+    ends = pc.run_end_encode(batch["ticker"]).run_ends.to_pylist()
+    results = {
+        start: function({name: values[start:end] for name, values in arrays.items()})
+        for start, end in zip([0, *ends], ends)
+        if end - start >= min_rows
+    }
+    return {start: result for start, result in results.items() if result is not None}

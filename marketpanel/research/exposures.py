@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions.dates import month_number, year_and_month
 from marketpanel.functions.numeric import clipped
-from marketpanel.operators.histories import History, map_histories
+from marketpanel.operators.histories import Columns, History, map_histories
 from marketpanel.operators.least_squares import (
     moments,
     pooled_moments,
@@ -109,17 +109,15 @@ def robust_factor_betas(
     `loss` is the mean loss at the minimum.
     """
 
-    def fit(history: History) -> History | None:
+    def fit(history: History) -> Columns:
         target = history["return_1"]
-        if len(target) < min_days:
-            return None
         design = np.column_stack([np.ones(len(target)), *(history[name] for name in FACTORS)])
         coefficients, loss = _huber_regression(design, target, threshold)
         named = dict(zip(_COEFFICIENTS, coefficients[:, None]))
         return {"day_count": [len(target)], **named, "loss": [loss]}
 
     doubles = ", ".join(f"{name} double" for name in (*_COEFFICIENTS, "loss"))
-    return map_histories(_usable_days(panel), fit, f"day_count bigint, {doubles}")
+    return map_histories(_usable_days(panel), fit, f"day_count bigint, {doubles}", min_days)
 
 
 def _huber_regression(

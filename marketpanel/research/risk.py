@@ -1,14 +1,14 @@
 """How much each ticker moves, and how much it can lose."""
 
 import math
+from itertools import accumulate
 
 import numpy as np
-import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketpanel.operators.histories import History, map_histories
+from marketpanel.operators.histories import Columns, History, map_histories
 from marketpanel.operators.returns import known_daily_returns, ticker_history
 from marketpanel.schemas import BAR_KEY, HORIZONS, TRADING_DAYS_PER_YEAR
 
@@ -56,9 +56,12 @@ def rolling_volatility(returns: DataFrame, windows: tuple[int, ...] = (21, 63))
 def ewma_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame:
     """Annualized volatility from an exponentially weighted mean of all squared returns so far."""
 
-    def track(history: History) -> History:
-        variance = pd.Series(history["return_1"] ** 2).ewm(alpha=1 - decay, adjust=False).mean()
-        return {"date": history["date"], "volatility": np.sqrt(TRADING_DAYS_PER_YEAR * variance)}
+    def update(variance: float, square: float) -> float:
+        return decay * variance + (1 - decay) * square
+
+    def track(history: History) -> Columns:
+        variances = np.fromiter(accumulate((history["return_1"] ** 2).tolist(), update), float)
+        return {"date": history["date"], "volatility": np.sqrt(TRADING_DAYS_PER_YEAR * variances)}
 
     return map_histories(known_daily_returns(returns), track, "date date, volatility double")
 
@@ -69,10 +72,8 @@ def value_at_risk(returns: DataFrame, window: int = 250, min_history: int = 100)
     A day is a `breach` if it lost more than the value at risk.
     """
 
-    def track(history: History) -> History | None:
+    def track(history: History) -> Columns:
         values = history["return_1"]
-        if len(values) <= min_history:
-            return None
         days = np.arange(min_history, len(values))
         tail_sizes = np.ceil(np.minimum(days, window) / 20).astype(int)
         # Row i holds the returns before day i. Infinity pads the early ones and sorts last.
@@ -90,7 +91,7 @@ def value_at_risk(returns: DataFrame, window: int = 250, min_history: int = 100)
         }
 
     columns = "date date, return_1 double, var_95 double, shortfall_95 double, breach boolean"
-    return map_histories(known_daily_returns(returns), track, columns)
+    return map_histories(known_daily_returns(returns), track, columns, min_history + 1)
 
 
 def max_drawdown(bars: DataFrame) -> DataFrame:

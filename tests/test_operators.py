@@ -2,7 +2,6 @@
 
 import math
 
-import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,6 +9,7 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from marketpanel.operators.deliveries import drop_empty_bars
+from marketpanel.operators.histories import map_histories
 from marketpanel.operators.joins import attach_factors, join_members
 from marketpanel.operators.ordered_groups import (
     SplitGroups,
@@ -21,6 +21,7 @@ from marketpanel.operators.periods import MonthRange
 from marketpanel.operators.reshape import bars_to_columns, columns_to_bars
 from marketpanel.operators.returns import with_returns
 from marketpanel.schemas import BARS, DAILY_FACTORS, MEASURES
+from marketpanel.session import configured
 from tests.support import day, delivery, frame, tuples, weekdays
 
 CLOSES = "ticker string, date date, close double"
@@ -107,6 +108,25 @@ def test_a_ticker_on_every_list_is_joined_by_many_tasks(spark):
     )
 
 
+def test_histories_arrive_whole_and_in_order_across_batches(spark):
+    lengths = {"A": 7, "B": 1, "C": 3, "D": 2, "": 6}
+    rows = [
+        (ticker, date, float(place))
+        for ticker, length in lengths.items()
+        for place, date in enumerate(weekdays("2024-01-01", length))
+    ]
+
+    def closes_unless_three(history):
+        return None if len(history["close"]) == 3 else {"closes": [str(history["close"].tolist())]}
+
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": "3", "spark.sql.shuffle.partitions": "1"}
+    with configured(spark, settings):
+        found = map_histories(frame(spark, rows[::-1], CLOSES), closes_unless_three, "closes string", 2)
+        assert dict(tuples(found)) == {
+            ticker: str(list(map(float, range(lengths[ticker])))) for ticker in ("A", "D", "")
+        }
+
+
 def test_month_ranges_cross_years():
     months = MonthRange((2023, 11), (2024, 1))
     assert list(months) == [(2023, 11), (2023, 12), (2024, 1)]

@@ -55,6 +55,11 @@ def test_members_are_never_broadcast_unchecked_and_are_salted(
     assert ["ticker", "_shard"] in shuffle_keys(plan)
 
 
+def test_fits_per_ticker_reuse_the_shuffle_of_the_returns(spark, sample_dir, plan_of):
+    plan = plan_of(research.value_at_risk(spark, sample_dir))
+    assert shuffle_keys(plan) == [["ticker", "date"], ["ticker"]]
+
+
 def test_top_movers_are_cut_before_the_shuffle(spark, sample_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(research.top_movers(spark, sample_dir))
 
