@@ -112,8 +112,8 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = add("refresh", _refresh, "inputs", "unprocessed", "processed", "target")
     as_date = {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"}
-    refresh.add_argument("--run-date", required=True, help="first day not to load", **as_date)
-    refresh.add_argument("--start", default=PRICE_HISTORY_START, help="first day to load", **as_date)
+    refresh.add_argument("--run-date", required=True, help="first day to leave out", **as_date)
+    refresh.add_argument("--start", default=PRICE_HISTORY_START, help="first day", **as_date)
     refresh.add_argument("--only", choices=["extract", "transform", "load"], help="run one stage")
     refresh.add_argument(
         "--rescale-factors", action="store_true", help="divide the panel's factors by 100 again"

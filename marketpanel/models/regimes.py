@@ -13,6 +13,8 @@ _MAX_STEPS = 100
 _SETTLED = 1e-4
 # The least variance of a standardized feature, which keeps a state from collapsing onto one day.
 _MIN_VARIANCE = 0.01
+# Any day may be an outlier of the other state. This keeps a single shock from being a regime.
+_OUTLIER_ODDS = 0.1
 _MIN_TICKERS = 3
 
 
@@ -59,8 +61,8 @@ def _with_stress_probability(days: pd.DataFrame) -> pd.DataFrame:
     known, values = features.notna().to_numpy(), features.fillna(0).to_numpy()
     transitions = np.array([[0.95, 0.05], [0.05, 0.95]])
     for _ in range(_MAX_STEPS):
-        fits = np.column_stack([_log_density(values, known, share) for share in (1 - stress, stress)])
-        likelihoods = np.exp(fits - fits.max(axis=1, keepdims=True)) + 1e-100
+        fits = np.column_stack([_log_density(values, known, odds) for odds in (1 - stress, stress)])
+        likelihoods = np.exp(fits - fits.max(axis=1, keepdims=True)) + _OUTLIER_ODDS
         previous, (stress, transitions) = stress, _smooth(likelihoods, transitions)
         if np.abs(stress - previous).max() < _SETTLED:
             break

@@ -6,7 +6,8 @@ WITH days AS (
   WINDOW history AS (PARTITION BY ticker ORDER BY date)
 )
 SELECT ticker, date, least(greatest(COLUMNS('^return_|mkt_rf|smb|hml|rmw|cma'), -0.2e0), 0.2e0),
-       CASE WHEN next_return IS NOT NULL THEN least(greatest(next_return, -0.2e0), 0.2e0) END AS target,
+       CASE WHEN next_return IS NOT NULL
+            THEN least(greatest(next_return, -0.2e0), 0.2e0) END AS target,
        target_date
 FROM days
 WHERE COLUMNS('^return_|mkt_rf|smb|hml|rmw|cma') IS NOT NULL

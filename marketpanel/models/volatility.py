@@ -25,13 +25,16 @@ from marketpanel.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-_FEATURES = ("log_month", "log_typical_move", "log_late_move", "log_quarter", "log_year", "log_life")
+_FEATURES = ("log_month", "log_typical", "log_month_end", "log_quarter", "log_year", "log_life")
 _ANNUALIZE = math.sqrt(TRADING_DAYS_PER_YEAR)
 # Added before taking logarithms, so that a frozen price does not become an extreme outlier.
 _FLOOR = 0.05
 _MIN_RETURNS_PER_MONTH = 10
 _MIN_TRAINING_MONTHS = 50
-_PENALTY = 1e-3
+_PENALTY = 2.0
+_PASSES = 3
+# Misses beyond this, in logarithms, count only linearly, as under Huber's loss.
+_USUAL_MISS = 0.15
 
 
 def _log(volatility: Column) -> Column:
@@ -48,8 +51,8 @@ def monthly_volatility(returns: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("returns"),
             F.sqrt(TRADING_DAYS_PER_YEAR * F.avg(move * move)).alias("this_month"),
-            _log(_ANNUALIZE * F.avg(F.sqrt(move)) ** 2).alias("log_typical_move"),
-            _log(_ANNUALIZE * F.sum(recency * move) / F.sum(recency)).alias("log_late_move"),
+            _log(_ANNUALIZE * F.avg(F.sqrt(move)) ** 2).alias("log_typical"),
+            _log(_ANNUALIZE * F.sum(recency * move) / F.sum(recency)).alias("log_month_end"),
         )
         .where(F.col("returns") >= _MIN_RETURNS_PER_MONTH)
         .withColumn("log_month", _log(F.col("this_month")))
@@ -57,8 +60,8 @@ def monthly_volatility(returns: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("ticker").orderBy(month_number(F.col("year"), F.col("month")))
     return months.withColumns(
         {
-            "log_quarter": F.avg("log_typical_move").over(so_far.rangeBetween(-2, 0)),
-            "log_year": F.avg("log_typical_move").over(so_far.rangeBetween(-11, 0)),
+            "log_quarter": F.avg("log_typical").over(so_far.rangeBetween(-2, 0)),
+            "log_year": F.avg("log_typical").over(so_far.rangeBetween(-11, 0)),
             "log_life": F.avg("log_month").over(so_far),
             "next_month": in_adjacent_month("this_month", 1),
         }
@@ -66,12 +69,22 @@ def monthly_volatility(returns: DataFrame) -> DataFrame:
 
 
 def fit_volatility(months: DataFrame) -> LinearModel:
-    """Fit rows of `monthly_volatility`. With too few, the model just repeats the current month."""
+    """Fit rows of `monthly_volatility`. With too few, the model just repeats the current month.
+
+    One bad price makes a whole month look wild, so each pass gives less weight to the months that
+    the pass before missed by far.
+    """
     training = months.where(F.isnotnull("next_month")).withColumn("goal", _log(F.col("next_month")))
-    count, sums = training.agg(F.count("*"), moments(_FEATURES, "goal")).first()
-    if count < _MIN_TRAINING_MONTHS:
-        return LinearModel(0.0, {"log_month": 1.0})
-    return LinearModel.of(solve(moment_matrices(np.array([sums])), _PENALTY)[0], _FEATURES)
+    model, weight = LinearModel(0.0, {"log_month": 1.0}), F.lit(1.0)
+    for _ in range(_PASSES):
+        weighted = training.withColumn("weight", weight)
+        count, sums = weighted.agg(F.count("*"), moments(_FEATURES, "goal", "weight")).first()
+        if count < _MIN_TRAINING_MONTHS:
+            break
+        (coefficients,) = solve(moment_matrices(np.array([sums])), _PENALTY / count)
+        model = LinearModel.of(coefficients, _FEATURES)
+        weight = _USUAL_MISS / F.greatest(F.abs(F.col("goal") - model.score()), F.lit(_USUAL_MISS))
+    return model
 
 
 def forecast(model: LinearModel) -> Column:

@@ -38,7 +38,8 @@ def map_histories(
                 yield pa.record_batch([tickers, *map(np.concatenate, parts)], schema=arrow_schema)
 
     # Spark skips this shuffle and sort if a window over the tickers has already done them.
-    return rows.repartition("ticker").sortWithinPartitions("ticker", "date").mapInArrow(apply, schema)
+    in_order = rows.repartition("ticker").sortWithinPartitions("ticker", "date")
+    return in_order.mapInArrow(apply, schema)
 
 
 def _with_whole_tickers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,14 +17,16 @@ from pyspark.sql import functions as F
 _SINGULAR = 1e-12
 
 
-def moments(features: Sequence[str], target: str) -> Column:
+def moments(features: Sequence[str], target: str, weight: str | None = None) -> Column:
     """An aggregate: the upper triangle of Z'Z, where Z has the columns 1, `features`, `target`.
 
-    The columns must not be null. The first element is the number of rows.
+    The columns must not be null. The first element is the number of rows, or their total `weight`.
     """
     variables = ["1d", *(f"`{name}`" for name in (*features, target))]
-    sums = [f"sum({left} * {right})" for left, right in combinations_with_replacement(variables, 2)]
-    return F.expr(f"array({', '.join(sums)})").alias("moments")
+    weighting = f" * `{weight}`" if weight else ""
+    pairs = combinations_with_replacement(variables, 2)
+    sums = ", ".join(f"sum({left} * {right}{weighting})" for left, right in pairs)
+    return F.expr(f"array({sums})").alias("moments")
 
 
 def pooled_moments(feature_count: int, window: WindowSpec) -> Column:

@@ -23,7 +23,8 @@ from marketpanel.sources.quote_files import parse_quote_files, vendor_bars
 
 def drop_empty_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery that has at least one finite measure, with the other measures as nulls."""
-    return deliveries.drop_empty_bars(deliveries.null_non_finite(Inputs(spark, data_dir).price_bars()))
+    delivered = deliveries.null_non_finite(Inputs(spark, data_dir).price_bars())
+    return deliveries.drop_empty_bars(delivered)
 
 
 def filter_date_range(
@@ -114,7 +115,8 @@ def adjusted_returns(
 
 def forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The returns that led up to each day beside those that followed it."""
-    return returns.with_forward_returns(Market(spark, data_dir).returns().select(*BAR_KEY, *RETURNS))
+    trailing = Market(spark, data_dir).returns().select(*BAR_KEY, *RETURNS)
+    return returns.with_forward_returns(trailing)
 
 
 def join_returns_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from marketpanel.sources.factor_releases import (
 from marketpanel.sources.index_pages import listed_tickers, pages_without_tickers, parse_pages
 from marketpanel.sources.quote_files import parse_quote_files, rejections, vendor_bars
 from marketpanel.storage.dataset import Dataset, save_table
-from marketpanel.storage.scratch import cached
+from marketpanel.storage.scratch import cached, materialize
 from marketpanel.storage.zones import Zone
 
 PRICE_HISTORY_START = dt.date(2010, 1, 1)
@@ -48,11 +48,11 @@ def ingest_prices(
     The run date itself is left out, as its session is not over. Empty bars stay. Today's members
     apply to all history; `operators.membership.point_in_time` avoids that survivorship bias.
     """
-    with cached(current_members(parse_pages(pages))) as members:
-        if members.isEmpty():
-            raise EmptyUniverseError("No index page gives any tickers")
-        latest = latest_deliveries(filter_dates(deliveries, start, run_date))
-        zone["prices"].write(restrict_to_universe(latest, members))
+    members = materialize(current_members(parse_pages(pages)))
+    if members.isEmpty():
+        raise EmptyUniverseError("No index page gives any tickers")
+    latest = latest_deliveries(filter_dates(deliveries, start, run_date))
+    zone["prices"].write(restrict_to_universe(latest, members))
     return zone["prices"]
 
 

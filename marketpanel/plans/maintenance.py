@@ -68,8 +68,8 @@ def update_returns(returns: Dataset, bars: DataFrame, new_deliveries: DataFrame)
         .when(F.isnull("new"), "deleted")
         .when(F.greatest(*moved), "updated")
     )
-    labelled = changes.select(*BAR_KEY, change.alias("change"), *(f"new.{name}" for name in RETURNS))
-    return labelled.where(F.isnotnull("change"))
+    reported = changes.withColumn("change", change).where(F.isnotnull("change"))
+    return reported.select(*BAR_KEY, "change", *(f"new.{name}" for name in RETURNS))
 
 
 def _differ(old: Column, new: Column) -> Column:

@@ -10,7 +10,7 @@ from marketpanel.storage.scratch import materialize
 
 
 class PriceTable:
-    """The current bars in `<path>/bars`, by month or by year, each with the delivery that it came from.
+    """The current bars in `<path>/bars`, by month or year, with the delivery that each came from.
 
     Empty deliveries are remembered in `<path>/withdrawals`, so that an older delivery which
     arrives late cannot bring a withdrawn bar back.

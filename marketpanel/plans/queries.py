@@ -92,7 +92,8 @@ def transform_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slice_month(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 3) -> DataFrame:
     """One month of the stored returns, read from that month's files alone."""
-    stored = transform.build_returns(Market(spark, data_dir).bars(), Zone.in_scratch(spark, PROCESSED))
+    zone = Zone.in_scratch(spark, PROCESSED)
+    stored = transform.build_returns(Market(spark, data_dir).bars(), zone)
     return stored.read_partitions([(year, month)]).drop("year", "month")
 
 
@@ -117,7 +118,8 @@ def publish_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """The factor panel that the whole daily refresh publishes."""
-    refresh = DailyRefresh.below(scratch_folder(spark, "refresh"), Inputs(spark, data_dir), run_date)
+    folder = scratch_folder(spark, "refresh")
+    refresh = DailyRefresh.below(folder, Inputs(spark, data_dir), run_date)
     refresh.run()
     return refresh.published(PROCESSED)["factor_panel"].read()
 

@@ -18,7 +18,8 @@ WITH cells AS (
   FROM cells
   GROUP BY ticker, sheet_time, fetch_id, fetched_at
   QUALIFY row_number() OVER (
-    PARTITION BY ticker, sheet_time::DATE ORDER BY fetched_at DESC, fetch_id DESC, sheet_time DESC) = 1
+    PARTITION BY ticker, sheet_time::DATE
+    ORDER BY fetched_at DESC, fetch_id DESC, sheet_time DESC) = 1
 )
 SELECT *, year(date)::INT AS year, month(date)::INT AS month
 FROM bars

@@ -57,7 +57,7 @@ def universe_coverage(
 
 
 def panel_completeness(panel: DataFrame) -> DataFrame:
-    """Per month, how many panel rows lack a close, returns or factors, and how many lack nothing."""
+    """Per month, the panel rows that lack a close, returns or factors, and the complete ones."""
     lacks_factors = F.isnull(F.coalesce(*FACTORS))
     is_complete = F.least(*map(F.isnotnull, ("close", *RETURNS, *FACTORS)))
     counts = {
@@ -74,7 +74,7 @@ def panel_completeness(panel: DataFrame) -> DataFrame:
 
 
 def reconcile_closes(bars: DataFrame, file_bars: DataFrame, tolerance: float = 0.005) -> DataFrame:
-    """Per ticker, the dates on which only one source has a close, and those on which they differ."""
+    """Per ticker, the dates on which only one source has a close, or on which they differ."""
 
     def closes(source: DataFrame, name: str) -> DataFrame:
         return source.where(F.isnotnull("close")).select(*BAR_KEY, F.col("close").alias(name))

@@ -67,7 +67,7 @@ def rolling_factor_betas(panel: DataFrame, months: int = 12, min_days: int = MIN
 
 
 def return_attribution(panel: DataFrame) -> DataFrame:
-    """Split each daily return into the ticker's alpha, a part `from_` each factor and a residual."""
+    """Split each daily return into alpha, a part `from_` each factor and a residual."""
     betas = factor_betas(panel).where(F.isnotnull("alpha"))
     parts = {f"from_{name}": F.col(f"beta_{name}") * F.col(name) for name in FACTORS}
     residual = F.col("return_1") - sum(parts.values(), F.col("alpha"))

@@ -95,7 +95,7 @@ def value_at_risk(returns: DataFrame, window: int = 250, min_history: int = 100)
 
 
 def max_drawdown(bars: DataFrame) -> DataFrame:
-    """Each ticker's deepest fall of the adjusted close, with its peak, trough and recovery dates."""
+    """Each ticker's deepest fall of the adjusted close, from peak to trough to recovery."""
     price, date, history = F.col("adj_close"), F.col("date"), ticker_history()
     whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_trough = (F.col("deepest") > 0) & (F.col("deepest") - F.col("drawdown") <= _TOLERANCE)

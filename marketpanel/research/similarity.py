@@ -39,7 +39,8 @@ def similar_tickers(
     may be about `tolerance` below that of the very best neighbours.
     """
     vectors = materialize(informative(yearly_vectors(returns)))
-    large_years = dict(vectors.groupBy("year").count().where(F.col("count") > exact_up_to).collect())
+    years = vectors.groupBy("year").count()
+    large_years = dict(years.where(F.col("count") > exact_up_to).collect())
     routed = vectors.withColumn("cells", F.array(F.lit(0)))
     if large_years:
         centers = _train_centers(vectors, large_years, tile_size)
@@ -78,7 +79,8 @@ def _train_centers(
         return pa.table({"year": sample["year"][:1], "centers": [centers.tobytes()]})
 
     shares = {y: _TRAINING_TICKERS_PER_CELL * cells[y] / n for y, n in ticker_counts.items()}
-    trained = _sample(vectors, shares).groupBy("year").applyInArrow(train, "year int, centers binary")
+    samples = _sample(vectors, shares).groupBy("year")
+    trained = samples.applyInArrow(train, "year int, centers binary")
     return {year: np.frombuffer(data).reshape(-1, DAYS_IN_YEAR) for year, data in trained.collect()}
 
 
@@ -105,8 +107,8 @@ def _search(seekers: DataFrame, residents: DataFrame, neighbors: int, tile_size:
 
     A crowded cell is cut along both its seekers and its residents.
     """
-    seekers = seekers.select("year", "ticker", "points", F.posexplode("cells").alias("visit", "cell"))
-    residents = residents.select("year", "ticker", "points", F.col("cells")[0].alias("cell"))
+    seekers = seekers.select("*", F.posexplode("cells").alias("visit", "cell")).drop("cells")
+    residents = residents.withColumn("cell", F.col("cells")[0]).drop("cells")
 
     def shards(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy("year", "cell").agg(F.ceil(F.count("*") / tile_size).alias(name))

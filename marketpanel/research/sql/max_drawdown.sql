@@ -9,7 +9,9 @@ WITH falls AS (
   SELECT * FROM falls
   QUALIFY max(drawdown) OVER (PARTITION BY ticker) BETWEEN 1e-300 AND drawdown + 1e-12
 ), troughs AS (
-  SELECT ticker, min(date) AS trough_date, arg_min(peak, date) AS lost_peak FROM deepest GROUP BY ALL
+  SELECT ticker, min(date) AS trough_date, arg_min(peak, date) AS lost_peak
+  FROM deepest
+  GROUP BY ALL
 )
 SELECT ticker, max(drawdown) AS max_drawdown,
        min(date) FILTER (adj_close = lost_peak AND date <= trough_date) AS peak_date, trough_date,

@@ -5,7 +5,8 @@ WITH days AS (
          round(lead(return_1) OVER (PARTITION BY ticker ORDER BY date), 12) AS outcome
   FROM daily_returns
 ), pairs AS (
-  SELECT date, unnest([1, 5, 10, 21, 42, 63]) AS horizon, round(unnest(signals), 12) AS signal, outcome
+  SELECT date, unnest([1, 5, 10, 21, 42, 63]) AS horizon,
+         round(unnest(signals), 12) AS signal, outcome
   FROM days
 ), ranked AS (
   SELECT date, horizon,
@@ -17,7 +18,8 @@ WITH days AS (
   WHERE signal IS NOT NULL AND outcome IS NOT NULL
 )
 SELECT date, horizon, count(*) AS ticker_count,
-       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN round(corr(x, y), 12) END AS rank_correlation
+       CASE WHEN min(x) < max(x) AND min(y) < max(y)
+            THEN round(corr(x, y), 12) END AS rank_correlation
 FROM ranked
 GROUP BY ALL
 HAVING count(*) >= 5

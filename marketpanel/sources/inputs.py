@@ -25,7 +25,7 @@ class Inputs:
         return self._read("wide_sheets", schemas.WIDE_SHEETS)
 
     def prices_wide(self) -> DataFrame:
-        """Wide downloads of a watch list. Its tickers are in the column names, so it is inferred."""
+        """Wide downloads of a watch list. The schema is inferred, as it names the tickers."""
         return self.spark.read.option("mergeSchema", "true").parquet(self._locate("prices_wide"))
 
     def quote_files(self) -> DataFrame:

@@ -3,7 +3,8 @@ WITH tables AS (
   SELECT page_id, list_id, fetched_at,
          regexp_extract(
            regexp_replace(html, '(?s)<!--.*?-->', '', 'g'),
-           '(?s)<(?i:table)[^>]*\s(?i:class)\s*=\s*["'']wikitable sortable["''][^>]*>(.*?)</(?i:table)>',
+           '(?s)<(?i:table)[^>]*\s(?i:class)\s*=\s*["'']wikitable sortable["''][^>]*>'
+             || '(.*?)</(?i:table)>',
            1) AS body
   FROM constituent_pages
 ), table_rows AS (

@@ -13,7 +13,8 @@ WITH files AS (
   SELECT *, fields[list_position(header, 'date')] AS day,
          list_transform(
            ['open', 'high', 'low', 'close', 'adj_close', 'volume'],
-           lambda name: nullif(nullif(nullif(fields[list_position(header, name)], ''), 'null'), 'NaN')
+           lambda name: nullif(nullif(nullif(
+             fields[list_position(header, name)], ''), 'null'), 'NaN')
          ) AS texts
   FROM split
 ), typed AS (
@@ -22,7 +23,8 @@ WITH files AS (
               WHEN regexp_matches(day, '^\d{4}-\d\d-\d\d') THEN try_strptime(day[:10], '%Y-%m-%d')
          END::DATE AS date,
          list_transform(texts[:5], lambda text: CASE
-           WHEN regexp_full_match(text, '-?\d+(\.\d+)?') THEN try_cast(text AS DOUBLE) END) AS prices,
+           WHEN regexp_full_match(text, '-?\d+(\.\d+)?') THEN try_cast(text AS DOUBLE)
+         END) AS prices,
          CASE WHEN regexp_full_match(texts[6], '-?\d+(\.0+)?')
               THEN try_cast(split_part(texts[6], '.', 1) AS BIGINT) END AS volume
   FROM picked

@@ -14,12 +14,13 @@ def parse_upload_logs(logs: DataFrame) -> DataFrame:
     """
     # The parser stops after the first value. Reaching the mark proves that no junk follows it.
     enclosed = F.concat(F.lit("["), "body", F.lit(f', "{_END_MARK}"]'))
+    uploaded = F.try_variant_get("document", "$[0].uploaded", "variant")
     parsed = logs.withColumn("document", F.try_parse_json(enclosed)).select(
         "log_id",
         "run_id",
         "saved_at",
-        F.try_variant_get("document", "$[0].uploaded", "array<string>").alias("paths"),
-        F.schema_of_variant(F.try_variant_get("document", "$[0].uploaded", "variant")).alias("kind"),
+        uploaded.try_cast("array<string>").alias("paths"),
+        F.schema_of_variant(uploaded).alias("kind"),
         F.try_variant_get("document", "$[1]", "string").alias("mark"),
     )
     readable = (

@@ -174,9 +174,9 @@ class Dataset:
         return self._conformed(rows).withColumns(derived).hint("rebalance", *self.layout)
 
     def _save(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.mode(mode).options(partitionOverwriteMode="dynamic", **_NO_CHECKSUM_FILES)
+        writer = rows.write.options(partitionOverwriteMode="dynamic", **_NO_CHECKSUM_FILES)
         with configured(rows.sparkSession, _PARALLEL_WRITE):
-            writer.partitionBy(*self.layout).parquet(self.path)
+            writer.mode(mode).partitionBy(*self.layout).parquet(self.path)
 
     @contextmanager
     def _emptying_unwritten(self, partitions: Collection[Partition]) -> Iterator[None]:

@@ -6,11 +6,13 @@ from pyspark.sql.types import StructType
 
 from marketpanel.functions.numeric import finite
 from marketpanel.storage.dataset import Dataset
-from marketpanel.storage.scratch import cached
+from marketpanel.storage.scratch import materialize
 from marketpanel.streaming.job import BatchLog, StreamJob
 
 _BY_YEAR_OF_ARRIVAL = {"year": "year(window_start)"}
-_ARRIVALS = "window_start timestamp_ntz, fetch_id bigint, ticker string, date date, no_close boolean"
+_ARRIVALS = (
+    "window_start timestamp_ntz, fetch_id bigint, ticker string, date date, no_close boolean"
+)
 _COUNTS = (
     "window_start timestamp_ntz, bar_count bigint, late_count bigint, "
     "max_delay int, no_close bigint"
@@ -62,13 +64,12 @@ class FeedMonitorStream(StreamJob):
         self.counts.recover()
         self.arrived.add(arrivals(batch), batch_id)
         hour = F.col("window_start")
-        with cached(arrivals(batch).select(hour).distinct()) as hours:
-            # The range lets Parquet skip older batches. The calendar bounds the broadcast.
-            bounds = hours.agg(F.min(hour).cast("string"), F.max(hour).cast("string")).first()
-            in_range = hour.between(*(F.lit(bound).cast("timestamp_ntz") for bound in bounds))
-            concerned = self.arrived.read().where(in_range)
-            concerned = concerned.join(F.broadcast(hours), "window_start", "left_semi")
-            self.counts.replace_keys(hours, hourly_counts(concerned))
+        hours = materialize(arrivals(batch).select(hour).distinct())
+        # The range lets Parquet skip older batches. The calendar bounds the broadcast.
+        bounds = hours.agg(F.min(hour).cast("string"), F.max(hour).cast("string")).first()
+        in_range = hour.between(*(F.lit(bound).cast("timestamp_ntz") for bound in bounds))
+        concerned = self.arrived.read().where(in_range).join(F.broadcast(hours), "window_start")
+        self.counts.replace_keys(hours, hourly_counts(concerned))
 
     def read(self) -> DataFrame:
         return self.counts.read().drop("year")

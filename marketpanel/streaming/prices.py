@@ -12,7 +12,7 @@ from marketpanel.plans.maintenance import resync
 from marketpanel.plans.price_table import PriceTable
 from marketpanel.schemas import BAR_KEY, DELIVERIES, FACTOR_PANEL
 from marketpanel.storage.dataset import BY_YEAR, Dataset, by_hash
-from marketpanel.storage.scratch import cached, materialize
+from marketpanel.storage.scratch import materialize
 from marketpanel.streaming.job import BatchLog, StreamJob
 
 _BOARD = (
@@ -77,12 +77,14 @@ class QuoteBoardStream(StreamJob):
         candidates = _quotes(recent, tickers).union(
             _quotes_on(shown).where(~self.prices.bars.is_in(months))
         )
-        with cached(_board_of(candidates)) as updated:
-            # If a ticker's second quote is now older than it was, one was withdrawn, and a quote
-            # that was not on the board may be next in line.
-            if not _fallen_back(shown, updated).isEmpty():
-                updated = _board_of(_quotes(self.prices.bars.read(), tickers))
-            self.board.replace_keys(tickers, updated)
+        updated = materialize(_board_of(candidates))
+        # If a ticker's second quote is now older than it was, one was withdrawn, and a quote that
+        # was not on the board may be next in line. Only those tickers need their history.
+        unsure = materialize(_fallen_back(shown, updated))
+        if not unsure.isEmpty():
+            looked_up = _board_of(_quotes(self.prices.bars.read(), unsure))
+            updated = updated.join(unsure, "ticker", "left_anti").unionByName(looked_up)
+        self.board.replace_keys(tickers, updated)
 
     def read(self) -> DataFrame:
         return self.board.read().drop("bucket")
@@ -116,4 +118,5 @@ def _board_of(quotes: DataFrame) -> DataFrame:
 def _fallen_back(shown: DataFrame, updated: DataFrame) -> DataFrame:
     earlier = shown.select("ticker", F.col("previous_date").alias("was")).dropna()
     compared = earlier.join(updated, "ticker", "left")
-    return compared.where(F.isnull("previous_date") | (F.col("previous_date") < F.col("was")))
+    is_older = F.isnull("previous_date") | (F.col("previous_date") < F.col("was"))
+    return compared.where(is_older).select("ticker")

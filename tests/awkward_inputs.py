@@ -56,7 +56,8 @@ def _price_bars(random: np.random.Generator, percents: np.ndarray) -> list[dict]
     rows = []
     # In code point order the full-width letter precedes the emoji; in UTF-16 order it follows.
     for ticker in ["AAA", "aaa", " AAA", "BRK-B", "CCC", "DDD", "EEE", "", "A\n", "Ｚ", "😀"]:
-        moves = percents[:, :5] @ random.normal(0.6, 0.5, 5) / 100 + random.normal(0, 0.01, len(DAYS))
+        explained = percents[:, :5] @ random.normal(0.6, 0.5, 5) / 100
+        moves = explained + random.normal(0, 0.01, len(DAYS))
         closes = (50 * np.cumprod(1 + moves)).round(2)
         kept = random.random(len(DAYS)) > 0.03
         rows += history(ticker, list(np.array(DAYS)[kept]), closes[kept])
@@ -119,7 +120,8 @@ def _factor_lines(percents: np.ndarray) -> list[tuple]:
 
 
 def _pages() -> list[tuple]:
-    with_sectors = """<!-- <table class="wikitable sortable"><tr></tr><tr><td>NO</td></tr></table> -->
+    with_sectors = """
+        <!-- <table class="wikitable sortable"><tr></tr><tr><td>NO</td></tr></table> -->
         <table class="wikitable"><tr></tr><tr><td>NO</td></tr></table>
         <TABLE id="m" CLASS='wikitable sortable'><TR><TD>Symbol</TD></TR>
         <TR><TD><a href="x">AAA</a>\n</TD><TD>A<br>B</TD><TD> <i>Oil &amp; Gas</i> </TD></TR>
@@ -145,17 +147,18 @@ def _pages() -> list[tuple]:
 
 
 def _wide_sheets() -> list[tuple]:
+    first, later = "2024-02-01", "2024-02-02"
     sheets = [
-        (1, "2024-01-02", "2024-02-01", [("Close", "A", 1.0), ("Close", "B", 2.0), ("Open", "C", 3.0)]),
-        (2, "2024-01-02", "2024-02-02", [("Close", "B", nan), ("Dividends", "C", 1.0), None]),
-        (1, "2024-01-03", "2024-02-01", [("Close", "A", 9.0), ("Close", "A", None), ("Low", "A", 1.0)]),
-        (1, "2024-01-04", "2024-02-01", [("Close", "A", 1.5), ("close", "B", 1.0), ("Low", None, 1.0)]),
-        (1, "2024-01-04 16:00", "2024-02-01", [("Close", "A", 1.6), ("Volume", "A", -7.9)]),
-        (4, "2024-01-05", "2024-02-01", [("Volume", "A", 2.0**63), ("Volume", "B", -(2.0**63))]),
-        (3, "2024-01-05", "2024-02-01", [("Adj Close", "A", 5.0), ("High", "a", inf)]),
-        (1, "2024-01-08", "2024-02-01", None),
-        (1, "2024-01-09", "2024-02-01", []),
-        (1, None, "2024-02-01", [("Close", "A", 1.0)]),
+        (1, "2024-01-02", first, [("Close", "A", 1.0), ("Close", "B", 2.0), ("Open", "C", 3.0)]),
+        (2, "2024-01-02", later, [("Close", "B", nan), ("Dividends", "C", 1.0), None]),
+        (1, "2024-01-03", first, [("Close", "A", 9.0), ("Close", "A", None), ("Low", "A", 1.0)]),
+        (1, "2024-01-04", first, [("Close", "A", 1.5), ("close", "B", 1.0), ("Low", None, 1.0)]),
+        (1, "2024-01-04 16:00", first, [("Close", "A", 1.6), ("Volume", "A", -7.9)]),
+        (4, "2024-01-05", first, [("Volume", "A", 2.0**63), ("Volume", "B", -(2.0**63))]),
+        (3, "2024-01-05", first, [("Adj Close", "A", 5.0), ("High", "a", inf)]),
+        (1, "2024-01-08", first, None),
+        (1, "2024-01-09", first, []),
+        (1, None, first, [("Close", "A", 1.0)]),
     ]
     rows = [(fetch, date and moment(date), cells, moment(at)) for fetch, date, at, cells in sheets]
     return rows + rows[:3]
@@ -198,9 +201,10 @@ def _quote_files() -> list[tuple]:
         "Date,Close,Volume",
         ",,",
     ]
+    odd_header = " ADJ CLOSE , date,close,Close,Note"
     files = [
         (1, "AAA", "2024-03-01", "\n".join(["Date,Close,Volume", *lines, ""])),
-        (3, "AAA", "2024-03-02", " ADJ CLOSE , date,close,Close,Note\r\n1,2024-01-02,2,3,x\r\n\r\n"),
+        (3, "AAA", "2024-03-02", f"{odd_header}\r\n1,2024-01-02,2,3,x\r\n\r\n"),
         (2, "AAA", "2024-03-02", "Date,Close\n2024-01-02,7"),
         (4, "FLAT", "2024-03-01", "Close,Date\n7.504,2024-01-02\n7.51,2024-01-03\n7.5,2021-01-04"),
         (5, "only", "2024-03-01", "date\n2024-01-02"),
@@ -236,6 +240,7 @@ def _zone_files() -> list[tuple]:
 def _upload_logs() -> list[tuple]:
     first, _, _, _, accented = (path for _, path, _, _ in _zone_files()[:5])
     whole = json.dumps({"uploaded": [first]})
+    retried = json.dumps({"note": 1, "uploaded": [accented, first, "unlisted", first]})
     unreadable = [
         None,
         "",
@@ -250,7 +255,7 @@ def _upload_logs() -> list[tuple]:
     ]
     logs = [
         (1, "2024-01-01", json.dumps({"uploaded": ["./data/processed/2024/.parquet"]})),
-        (1, "2024-01-02", json.dumps({"note": 1, "uploaded": [accented, first, "unlisted", first]})),
+        (1, "2024-01-02", retried),
         (2, "2024-01-01", whole),
         (2, "2024-01-01", ' {"uploaded": []}\n'),
         *((run, "2024-01-03", body) for run in (1, 3) for body in unreadable),

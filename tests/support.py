@@ -93,7 +93,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     plain = [field for field in actual.schema if not pa.types.is_list(field.type)]
     exact_first = sorted(plain, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in exact_first]
-    for name, got, wanted in zip(actual.column_names, actual.sort_by(order), expected.sort_by(order)):
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name, got, wanted in zip(actual.column_names, actual.columns, expected.columns):
         if pa.types.is_list(got.type):
             assert got.type.value_type == wanted.type.value_type, name
         else:

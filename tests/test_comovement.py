@@ -52,20 +52,22 @@ def test_statistical_factors_are_the_leading_singular_vectors(spark, awkward_dir
         weights = rows.pivot(index="component", columns="date", values="weight")
         assert list(weights.columns) == list(matrix.columns)
         assert_allclose(rows.groupby("component").variance_share.first(), shares[shares >= 1e-9])
-        assert_allclose(np.abs(weights @ vectors[: len(weights)].T), np.eye(len(weights)), atol=1e-8)
+        overlaps = np.abs(weights @ vectors[: len(weights)].T)
+        assert_allclose(overlaps, np.eye(len(weights)), atol=1e-8)
 
 
 @pytest.mark.parametrize("max_members_per_task", [1000, 8])
 def test_no_member_could_lower_the_portfolio_variance(spark, awkward_dir, max_members_per_task):
     market = Market(spark, awkward_dir)
-    found = portfolios.min_variance_weights(market.returns(), market.members(), max_members_per_task)
+    returns, members = market.returns(), market.members()
+    found = portfolios.min_variance_weights(returns, members, max_members_per_task)
     found = dict(list(found.toPandas().set_index("ticker").groupby(["list_id", "year"])))
 
-    members = specified(awkward_dir, "current_members").groupby("list_id").ticker
+    rosters = specified(awkward_dir, "current_members").groupby("list_id").ticker
     expected = {
         (list_id, year): held
         for year, matrix in yearly_matrices(specified(awkward_dir, "limited_returns")).items()
-        for list_id, tickers in members
+        for list_id, tickers in rosters
         if len(held := eligible(matrix[matrix.index.isin(tickers)]))
     }
     assert found.keys() == expected.keys()

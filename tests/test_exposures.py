@@ -42,7 +42,8 @@ def test_betas_are_the_least_squares_fit(spark, awkward_dir, histories):
             assert np.isnan(fits.r_squared[ticker])
         elif rows.return_1.std() > 1e-9:
             residuals = rows.return_1 - design_of(rows) @ expected
-            assert fits.r_squared[ticker] == pytest.approx(1 - residuals.var() / rows.return_1.var())
+            unexplained = residuals.var() / rows.return_1.var()
+            assert fits.r_squared[ticker] == pytest.approx(1 - unexplained)
 
 
 def test_betas_are_null_where_the_factors_do_not_determine_them(spark):
@@ -98,7 +99,8 @@ def test_attribution_adds_up_to_the_return(spark, awkward_dir, histories):
 
 def test_premia_regress_returns_on_the_betas_of_the_month_before(spark, market_dir):
     betas = queries.rolling_factor_betas(spark, market_dir).toPandas().dropna()
-    betas = betas.assign(period=betas.year * 12 + betas.month + 1, **betas[COEFFICIENTS].clip(-3, 3))
+    betas[COEFFICIENTS] = betas[COEFFICIENTS].clip(-3, 3)
+    betas["period"] = betas.year * 12 + betas.month + 1
     returns = specified(market_dir, "monthly_factor_panel").dropna(subset="month_return")
     returns = returns.assign(
         period=returns.year * 12 + returns.month, outcome=returns.month_return.clip(-0.5, 0.5)

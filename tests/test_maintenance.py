@@ -1,7 +1,5 @@
 """Updating stored datasets ends where a rebuild would, and touches only what changed."""
 
-import pytest
-
 from marketpanel.operators.deliveries import current_bars
 from marketpanel.operators.joins import attach_factors
 from marketpanel.operators.periods import MonthRange
@@ -98,7 +96,10 @@ def test_new_deliveries_change_the_returns_that_look_back_at_them(spark, zone):
     ]
     columns = DAILY_RETURNS.names
     assert tuples(returns.read(), *columns) == tuples(with_returns(bars), *columns)
-    assert surviving_partitions(returns, files_before) == {"year=2023/month=12", "year=2024/month=1"}
+    assert surviving_partitions(returns, files_before) == {
+        "year=2023/month=12",
+        "year=2024/month=1",
+    }
 
 
 def test_restating_factors_rewrites_only_the_years_that_changed(spark, zone):

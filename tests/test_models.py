@@ -60,7 +60,8 @@ def test_direction_matches_a_logistic_regression_on_unseen_days(spark, market_di
     found = found.toPandas().merge(days, on=["ticker", "date"])
     assert len(found) == (days.date >= CUTOFF).sum()
     assert found.went_up.isna().equals(found.target.isna())
-    assert_allclose(found.probability, 1 / (1 + np.exp(-design_of(found) @ coefficients)), atol=1e-3)
+    expected = 1 / (1 + np.exp(-design_of(found) @ coefficients))
+    assert_allclose(found.probability, expected, atol=1e-3)
 
     known = found.dropna()
     log_loss = -np.log(np.where(known.target > 0, known.probability, 1 - known.probability)).mean()
@@ -112,13 +113,15 @@ def test_garch_is_at_least_as_good_as_the_whole_grid(spark, awkward_dir):
     for fit in fits:
         squares = series[fit.ticker]
         assert min(fit.a, fit.b) >= 0 and fit.a + fit.b <= 0.999
-        assert (fit.day_count, fit.long_run_variance) == pytest.approx((len(squares), squares.mean()))
+        assert fit.day_count == len(squares)
+        assert fit.long_run_variance == pytest.approx(squares.mean())
         assert (fit.loss, fit.next_variance) == pytest.approx(recursion(squares, fit.a, fit.b))
         assert fit.loss <= recursion(squares, *grid)[0].min() + 1e-5
 
 
 def cluster(spark, folder, points: np.ndarray, partitions: int = 1, **options) -> pd.DataFrame:
-    betas = pd.DataFrame(points, columns=BETAS).assign(ticker=[f"{n:05}" for n in range(len(points))])
+    betas = pd.DataFrame(points, columns=BETAS)
+    betas["ticker"] = [f"{number:05}" for number in range(len(points))]
     betas = spark.createDataFrame(betas).repartition(partitions)
     found = styles.exposure_clusters(betas, str(folder), **options).toPandas()
     return found.sort_values("ticker", ignore_index=True)
@@ -177,7 +180,8 @@ def test_backtest_charges_for_opening_changing_and_closing_positions(spark):
             (1, "C", tuesday, 0.1, None, None),
             (2, "A", monday, 0.3, 0.10, tuesday),
         ],
-        "list_id long, ticker string, date date, prediction double, target double, target_date date",
+        "list_id long, ticker string, date date, "
+        "prediction double, target double, target_date date",
     )
     daily = WalkForward(cost_rate=0.01).trade(signals)
     # Monday opens A and B and closes B. Tuesday keeps A, opens C, and closes both.

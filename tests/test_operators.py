@@ -94,7 +94,7 @@ def test_factors_match_only_their_own_date(spark):
     ]
 
 
-def test_a_ticker_on_every_list_is_joined_by_many_tasks(spark):
+def test_salting_a_ticker_on_every_list_neither_loses_nor_doubles_rows(spark):
     listings = [*((number, "HOT") for number in range(40)), (0, "COLD"), (1, "UNPRICED")]
     rows = [(ticker, value) for ticker in ("HOT", "COLD", "UNLISTED") for value in (1, 2)]
     joined = join_members(
@@ -103,7 +103,9 @@ def test_a_ticker_on_every_list_is_joined_by_many_tasks(spark):
         lists_per_task=4,
     )
     assert tuples(joined, "list_id", "ticker", "value") == sorted(
-        (number, ticker, value) for number, listed in listings for ticker, value in rows
+        (number, ticker, value)
+        for number, listed in listings
+        for ticker, value in rows
         if ticker == listed
     )
 
@@ -119,9 +121,13 @@ def test_histories_arrive_whole_and_in_order_across_batches(spark):
     def closes_unless_three(history):
         return None if len(history["close"]) == 3 else {"closes": [str(history["close"].tolist())]}
 
-    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": "3", "spark.sql.shuffle.partitions": "1"}
+    settings = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
+        "spark.sql.shuffle.partitions": "1",
+    }
+    bars = frame(spark, rows[::-1], CLOSES)
     with configured(spark, settings):
-        found = map_histories(frame(spark, rows[::-1], CLOSES), closes_unless_three, "closes string", 2)
+        found = map_histories(bars, closes_unless_three, "closes string", min_rows=2)
         assert dict(tuples(found)) == {
             ticker: str(list(map(float, range(lengths[ticker])))) for ticker in ("A", "D", "")
         }
@@ -148,7 +154,8 @@ def test_ordered_groups_agree_with_pandas(spark, groups):
     by_key, order = expected.groupby("key").value, ["value", "id"]
 
     numbered = groups.numbered(rows, ["key"], order)
-    found = groups.shifted(groups.ranked(rows, ["key"], "value"), ["key"], order, "value", -1, "last")
+    ranked = groups.ranked(rows, ["key"], "value")
+    found = groups.shifted(ranked, ["key"], order, "value", -1, "last")
     found = found.join(numbered.drop("key", "value"), "id").toPandas().set_index("id")
     found = found.loc[expected.index]
     assert_allclose(found.position, by_key.cumcount() + 1)

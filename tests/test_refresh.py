@@ -171,7 +171,8 @@ def test_the_panel_needs_both_inputs_and_one_factor_row_per_date(spark, zone):
     zone["returns"].create()
     with pytest.raises(FileNotFoundError, match="factors"):
         build()
-    zone["factors"].write(frame(spark, [(day("2024-01-02"), *[0.0] * 5)] * 2, schemas.DAILY_FACTORS))
+    repeated = [(day("2024-01-02"), *[0.0] * 5)] * 2
+    zone["factors"].write(frame(spark, repeated, schemas.DAILY_FACTORS))
     with pytest.raises(ValueError, match="2 rows for 2024-01-02"):
         build()
 
@@ -187,7 +188,8 @@ def test_an_inherited_zone_of_wide_pandas_files_is_migrated(zone, tmp_path):
     factors.to_parquet(tmp_path / "2024/five-factors_2024_10.parquet")
 
     cli.main(["migrate", "--inherited", str(tmp_path), "--processed", zone.path])
-    assert tuples(zone["factor_panel"].read(), "ticker", "date", "volume", "return_1", "mkt_rf") == [
+    panel = zone["factor_panel"].read()
+    assert tuples(panel, "ticker", "date", "volume", "return_1", "mkt_rf") == [
         ("A", day("2024-01-01"), 5, None, None),
         ("A", day("2024-02-01"), 5, 1.0, None),
         ("A", day("2024-10-01"), 5, 0.5, 0.015),

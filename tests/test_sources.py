@@ -19,18 +19,26 @@ from marketpanel.sources.quote_files import parse_quote_files, rejections, vendo
 from tests.support import day, frame, member_page, moment, tuples
 
 NOON = moment("2024-01-02 12:00")
+TABLE = '<table class="wikitable sortable">'
 ROWS = "<tr><td>Symbol</td></tr><tr><td>A</td></tr>"
 
 
+def tickers_on(spark, pages) -> list[list[str]]:
+    rows = [(number, 1, NOON, page) for number, page in enumerate(pages)]
+    snapshots = parse_pages(frame(spark, rows, schemas.CONSTITUENT_PAGES))
+    return [tickers for _, tickers in tuples(snapshots, "page_id", "tickers")]
+
+
 def test_pages_give_their_tickers_as_written(spark):
     expected = {
-        member_page("<a>AAA</a>\n", "BRK.B\n", " CCC", "AAA", ""): ["AAA", "BRK.B", " CCC", "AAA", ""],
+        member_page("<a>AAA</a>\n", "BRK.B\n", " CCC", "AAA"): ["AAA", "BRK.B", " CCC", "AAA"],
+        member_page("", "A", ""): ["", "A", ""],
         member_page('<a title="a > b">A</a>', "1 < 2", "A<!-- </td> -->B"): ["A", "1 < 2", "AB"],
         member_page('<a title="</td><td>">A</a>', "<b title='<!--'>B</b>"): ["A", "B"],
         member_page("&lt;b&gt;", "&amp;amp;", "A&#10;B\r", "A&B"): ["<b>", "&amp;", "AB\r", "A&B"],
         f"<TABLE\nid=x title='>' Class = 'wikitable sortable' >{ROWS}</TABLE >": ["A"],
-        f'<table class="wikitable sortable"><tr></tr><track>{ROWS}</table>': ["Symbol", "A"],
-        f'<table class="wikitable sortable">{ROWS}<tr><th>H</th><td>B</td></tr></table>': ["A", "B"],
+        f"{TABLE}<tr></tr><track>{ROWS}</table>": ["Symbol", "A"],
+        f"{TABLE}{ROWS}<tr><th>H</th><td>B</td></tr></table>": ["A", "B"],
         f"<script>'{member_page('NO')}'</script>{member_page('A')}{member_page('NO')}": ["A"],
         member_page() + member_page("NO"): [],
         f'<table data-class="wikitable sortable">{ROWS}</table>': [],
@@ -39,25 +47,21 @@ def test_pages_give_their_tickers_as_written(spark):
         f"""<table title=' class="wikitable sortable"'>{ROWS}</table>""": [],
         None: [],
     }
-    rows = [(number, 1, NOON, page) for number, page in enumerate(expected)]
-    parsed = tuples(parse_pages(frame(spark, rows, schemas.CONSTITUENT_PAGES)), "page_id", "tickers")
-    assert parsed == list(enumerate(expected.values()))
+    assert tickers_on(spark, expected) == list(expected.values())
 
 
 def test_long_and_broken_pages_are_read_whole_and_never_fail(spark):
-    opening = '<table class="wikitable sortable">'
     pages = [
         member_page(*map(str, range(20_000))),
         member_page("<b>x</b>" * 50_000),
-        opening + "<tr><td>" * 20_000,
-        opening + "<tr><tr><td>" + '<a x="' * 20_000,
+        TABLE + "<tr><td>" * 20_000,
+        TABLE + "<tr><tr><td>" + '<a x="' * 20_000,
         member_page(member_page("nested")),
         "<!--<table " * 20_000,
     ]
-    rows = [(number, 1, NOON, page) for number, page in enumerate(pages)]
-    parsed = tuples(parse_pages(frame(spark, rows, schemas.CONSTITUENT_PAGES)), "page_id", "tickers")
-    assert parsed[0][1] == list(map(str, range(20_000)))
-    assert parsed[1][1] == ["x" * 50_000]
+    many_rows, long_cell, *_ = tickers_on(spark, pages)
+    assert many_rows == list(map(str, range(20_000)))
+    assert long_cell == ["x" * 50_000]
 
 
 def test_entities_decode_as_in_the_standard_library(spark):
@@ -88,8 +92,14 @@ def test_factors_become_fractions_and_damaged_lines_fall_back(spark):
 
 
 def test_rejected_quote_files_and_lines_say_why(spark):
-    body = "Date,Close,Volume\n\n20240102,1\n0000-01-01,1,1\n20240102,x,1\n20240102,1,.5\n20240102,1,2"
-    files = [(1, "A", NOON, body), (2, None, NOON, body), (3, "A", NOON, None), (4, "A", NOON, "Oops")]
+    bad_lines = ["20240102,1", "0000-01-01,1,1", "20240102,x,1", "20240102,1,.5"]
+    body = "\n".join(["Date,Close,Volume", "", *bad_lines, "20240102,1,2"])
+    files = [
+        (1, "A", NOON, body),
+        (2, None, NOON, body),
+        (3, "A", NOON, None),
+        (4, "A", NOON, "Oops"),
+    ]
     parsed = parse_quote_files(frame(spark, files, schemas.QUOTE_FILES))
     assert tuples(vendor_bars(parsed), "open", "close", "volume") == [(None, 1, 2)]
     assert tuples(rejections(parsed), "file_id", "line_no", "reason") == [
@@ -143,7 +153,8 @@ def inherited(tmp_path) -> str:
         ("daily returns_2024_2", "2024-02-02", 10),
     ]:
         bar = {"Ticker": "A", "Adj Close": 1.5, "Volume": volume}
-        pd.DataFrame(bar, pd.DatetimeIndex([date], name="Date")).to_parquet(year / f"{name}.parquet")
+        index = pd.DatetimeIndex([date], name="Date")
+        pd.DataFrame(bar, index).to_parquet(year / f"{name}.parquet")
     return str(year.parent)
 
 

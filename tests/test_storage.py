@@ -20,7 +20,8 @@ DECEMBER, JANUARY = (2023, 12), (2024, 1)
 @pytest.fixture
 def prices(spark, tmp_path) -> Dataset:
     dataset = Zone(spark, str(tmp_path / "a zone"))["prices"]
-    dataset.write(frame(spark, [delivery("A", "2023-12-29", 1.0), delivery("A", "2024-01-02", 2.0)]))
+    bars = [delivery("A", "2023-12-29", 1.0), delivery("A", "2024-01-02", 2.0)]
+    dataset.write(frame(spark, bars))
     return dataset
 
 

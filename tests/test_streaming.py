@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from marketpanel import schemas
+from marketpanel.schemas import CONSTITUENT_PAGES, DAILY_FACTORS, DELIVERIES, QUOTE_FILES
 from marketpanel.streaming.feed_monitor import FeedMonitorStream
 from marketpanel.streaming.job import StreamJob, replay
 from marketpanel.streaming.prices import PanelStream, PriceStream, QuoteBoardStream
@@ -60,7 +60,7 @@ def run_with_a_failure(spark, folder: Path, make_job, schema, first, later) -> S
 
 
 def run_bars(spark, folder: Path, make_job) -> StreamJob:
-    return run_with_a_failure(spark, folder, make_job, schemas.DELIVERIES, FIRST_BARS, LATER_BARS)
+    return run_with_a_failure(spark, folder, make_job, DELIVERIES, FIRST_BARS, LATER_BARS)
 
 
 def test_a_late_old_delivery_does_not_revive_a_withdrawn_bar(spark, tmp_path):
@@ -70,7 +70,7 @@ def test_a_late_old_delivery_does_not_revive_a_withdrawn_bar(spark, tmp_path):
 
 
 def test_a_correction_repairs_the_later_returns(spark, tmp_path):
-    factors = frame(spark, [(day("2024-01-02"), *[0.01] * 5)], schemas.DAILY_FACTORS)
+    factors = frame(spark, [(day("2024-01-02"), *[0.01] * 5)], DAILY_FACTORS)
     job = run_bars(spark, tmp_path, lambda *place: PanelStream(*place, factors))
     assert tuples(job.read(), "close", "return_1", "hml") == [
         (8, None, None),
@@ -101,7 +101,7 @@ def test_only_a_newer_usable_page_replaces_a_list(spark, tmp_path):
         (2, 2, march, member_page("OLDER")),
         (3, 3, april, "Not found"),
     ]
-    job = run_with_a_failure(spark, tmp_path, UniverseStream, schemas.CONSTITUENT_PAGES, first, later)
+    job = run_with_a_failure(spark, tmp_path, UniverseStream, CONSTITUENT_PAGES, first, later)
     assert tuples(job.read(), "list_id", "position", "ticker") == [
         (1, 1, "KEPT"),
         (1, 2, "NEW"),
@@ -112,10 +112,11 @@ def test_only_a_newer_usable_page_replaces_a_list(spark, tmp_path):
 def test_each_vendor_file_is_loaded_exactly_once(spark, tmp_path):
     landed, body = moment("2024-03-01"), "Date,Close\n2024-01-02,1\n2024-01-03,oops"
     first, later = [(1, "A", landed, body)], [(2, "A", landed, body), (3, "B", landed, None)]
-    job = run_with_a_failure(spark, tmp_path, QuoteFileStream, schemas.QUOTE_FILES, first, later)
+    job = run_with_a_failure(spark, tmp_path, QuoteFileStream, QUOTE_FILES, first, later)
     assert tuples(job.bars.read(), "file_id", "close") == [(1, 1), (2, 1)]
     assert tuples(job.quarantine.read(), "file_id", "line_no") == [(1, 3), (2, 3), (3, 1)]
-    assert tuples(job.read(), "file_id", "status") == [(1, "loaded"), (2, "loaded"), (3, "rejected")]
+    report = tuples(job.read(), "file_id", "status")
+    assert report == [(1, "loaded"), (2, "loaded"), (3, "rejected")]
 
 
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path):
