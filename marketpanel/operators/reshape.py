@@ -62,13 +62,13 @@ def columns_to_bars(wide: DataFrame) -> DataFrame:
     fields = _measure_fields(wide)
     if not fields:
         raise ValueError(f"No column is named <measure>{_SEPARATOR}<symbol>: {wide.columns}")
-    cells = []
-    for ticker, measures in fields.items():
-        cells += [F.lit(ticker), *(_typed_measure(name, measures.get(name)) for name in MEASURES)]
+    arrays = [
+        F.array(*(_typed_measure(name, own.get(name)) for own in fields.values())).alias(name)
+        for name in MEASURES
+    ]
+    cells = F.arrays_zip(F.lit(list(fields)).alias("ticker"), *arrays)
     others = [_quoted(name) for name in wide.columns if _SEPARATOR not in name]
-    bars = wide.where(F.isnotnull("date")).select(
-        *others, F.stack(F.lit(len(fields)), *cells).alias("ticker", *MEASURES)
-    )
+    bars = wide.where(F.isnotnull("date")).select(*others, F.inline(cells))
     return drop_empty_bars(null_non_finite(bars)).withColumn("date", F.col("date").cast("date"))
 
 

@@ -29,13 +29,9 @@ class PriceTable:
         self.bars.recover()
         incoming = usable_deliveries(deliveries).select(*DELIVERIES.names)
         periods = self.bars.partitions_of(incoming)
-        known = [
-            self.bars.read_partitions(periods),
-            self._withdrawals.read_partitions({period[:1] for period in periods}),
-        ]
-        candidates = incoming
-        for stored in known:
-            candidates = candidates.union(stored.select(*DELIVERIES.names))
+        stored = self.bars.read_partitions(periods).select(*DELIVERIES.names)
+        withdrawn = self._withdrawals.read_partitions({period[:1] for period in periods})
+        candidates = incoming.union(stored).union(withdrawn.select(*DELIVERIES.names))
         self._withdrawals.append(incoming.where(is_empty_bar()))
         self.bars.rewrite(periods, current_bars(candidates))
         return periods

@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.functions.numeric import percent_to_fraction
-from marketpanel.operators.deliveries import current_bars, lacks_key, newest
+from marketpanel.operators.deliveries import current_bars, lacks_key
 from marketpanel.operators.joins import attach_factors
-from marketpanel.operators.reshape import columns_to_bars, sheets_to_bars
+from marketpanel.operators.reshape import sheets_to_bars
 from marketpanel.operators.returns import with_returns
-from marketpanel.schemas import BAR_KEY, FACTORS
+from marketpanel.schemas import FACTORS
 from marketpanel.sources.factor_releases import daily_factors
 from marketpanel.sources.inherited_zone import MONTHLY_FACTORS, MONTHLY_PRICES, scan_zone
 from marketpanel.sources.inputs import Inputs
+from marketpanel.sources.landed_files import read_wide_sheets
+from marketpanel.storage import files
 from marketpanel.storage.dataset import Dataset, Partition
 from marketpanel.storage.scratch import materialize
 from marketpanel.storage.zones import Zone
@@ -80,9 +82,7 @@ def _one_row_per_date(factors: DataFrame) -> DataFrame:
 
 def transform_zone(raw: Inputs, processed: Zone) -> Dataset:
     """Build prices, returns and the panel from the wide sheets and factor text in `raw`."""
-    sheets, factors = raw.wide_sheets(), daily_factors(raw.factor_lines())
-    prices = build_prices(sheets, processed)
-    return build_factor_panel(build_returns(prices, processed), factors, processed)
+    return _transform(raw.wide_sheets(), daily_factors(raw.factor_lines()), processed)
 
 
 def transform_inherited_zone(
@@ -92,7 +92,12 @@ def transform_inherited_zone(
     factor_entries: str = MONTHLY_FACTORS,
 ) -> Dataset:
     """`transform_zone` for an inherited raw zone: wide price files, and factors as fractions."""
-    wide = scan_zone(processed.spark, root, entries=price_entries)
     factors = _one_row_per_date(scan_zone(processed.spark, root, entries=factor_entries))
-    processed["prices"].write(newest(columns_to_bars(wide), BAR_KEY, ["entry"]))
-    return build_factor_panel(build_returns(processed["prices"], processed), factors, processed)
+    sheets = read_wide_sheets(processed.spark, f"{files.escape(root)}/{price_entries}")
+    return _transform(sheets, factors, processed)
+
+
+def _transform(sheets: DataFrame, factors: DataFrame, processed: Zone) -> Dataset:
+    prices = build_prices(sheets, processed)
+    returns = build_returns(prices, processed)
+    return build_factor_panel(returns, factors, processed)

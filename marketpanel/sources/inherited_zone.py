@@ -48,10 +48,11 @@ def scan_zone(
     except Py4JJavaError as error:
         if "CANNOT_MERGE" not in str(error):
             raise
-    # pandas stores volumes as integers in one month and as floats in a month with gaps. Only a
-    # union reconciles those.
+    # pandas stores volumes as integers in one month and as floats in a month with gaps, which only
+    # a union reconciles. In an empty month it gives text columns no type at all.
     scans = (_scan(spark, files.escape(match), depth) for match in matches)
-    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), scans)
+    with_rows = [scan for scan in scans if not scan.isEmpty()]
+    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), with_rows)
 
 
 def _scan(spark: SparkSession, pattern: str, depth: int) -> DataFrame:

@@ -4,8 +4,17 @@ Downloading is left to whatever fetches the files. These readers take a path pat
 matching files in parallel and use each file's modification time, in UTC, as its time of arrival.
 """
 
+import io
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from marketpanel.schemas import WIDE_SHEETS
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -23,6 +32,7 @@ def _read_files(spark: SparkSession, pattern: str) -> DataFrame:
             F.element_at(F.split("path", "/"), -2).alias("folder"),
             F.regexp_extract("path", r"([^/]*?)(?:\.[^./]*)?\z", 1).alias("stem"),
             F.ltrim(text, F.lit(_BYTE_ORDER_MARK)).alias("text"),
+            "content",
         )
     )
 
@@ -56,3 +66,32 @@ def read_factor_releases(spark: SparkSession, pattern: str) -> DataFrame:
         F.col("arrived_at").alias("released_at"),
         F.col("col").alias("line_text"),
     )
+
+
+def read_wide_sheets(spark: SparkSession, pattern: str) -> DataFrame:
+    """`wide_sheets` from pandas Parquet files with a date index and (measure, ticker) columns.
+
+    These files have a few rows of thousands of columns, and differ in which. Spark's Parquet
+    reader slows down with the square of the width, so tasks open them with pandas instead.
+    """
+    files = _read_files(spark, pattern).select("id", "arrived_at", "content")
+    return files.mapInArrow(_sheets_in, WIDE_SHEETS)
+
+
+def _sheets_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for file_id, arrived_at, content in zip(*batch.columns):
+            wide = pd.read_parquet(io.BytesIO(content.as_py()))
+            if wide.empty:
+                continue
+            rows, width = wide.shape
+            labels = [np.tile(wide.columns.get_level_values(level), rows) for level in (0, 1)]
+            amounts = wide.to_numpy(float, na_value=np.nan).ravel()
+            cells = pa.StructArray.from_arrays([*labels, amounts], ["measure", "ticker", "amount"])
+            sheets = {
+                "fetch_id": pa.repeat(file_id, rows),
+                "date": wide.index.tz_localize(None).as_unit("us"),
+                "cells": pa.ListArray.from_arrays(np.arange(rows + 1) * width, cells),
+                "fetched_at": pa.repeat(arrived_at, rows),
+            }
+            yield pa.record_batch(sheets, schema=to_arrow_schema(WIDE_SHEETS))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketpanel import schemas
 from marketpanel.functions.html import decode_entities
+from marketpanel.operators.reshape import columns_to_bars
 from marketpanel.sources import landed_files
 from marketpanel.sources.factor_releases import daily_factors, damaged_factor_lines
 from marketpanel.sources.index_pages import parse_pages
@@ -143,7 +144,7 @@ def test_landed_files_become_rows_of_the_input_tables(spark, tmp_path):
 
 @pytest.fixture
 def inherited(tmp_path) -> str:
-    """A zone as pandas writes it, with whole volumes in one month and gaps in the other."""
+    """A zone from pandas, with a month of whole volumes, one with gaps and an empty one."""
     year = tmp_path / "old [zone] + 1%" / "2024"
     year.mkdir(parents=True)
     for name, date, volume in [
@@ -155,6 +156,7 @@ def inherited(tmp_path) -> str:
         bar = {"Ticker": "A", "Adj Close": 1.5, "Volume": volume}
         index = pd.DatetimeIndex([date], name="Date")
         pd.DataFrame(bar, index).to_parquet(year / f"{name}.parquet")
+    pd.DataFrame(bar, index)[:0].to_parquet(year / "prices_2024_3.parquet")
     return str(year.parent)
 
 
@@ -175,6 +177,14 @@ def test_scanning_by_pattern_fails_if_nothing_matches(spark, inherited, tmp_path
         scan_zone(spark)
 
 
+def test_two_level_columns_are_scanned_as_measure_and_symbol(spark, tmp_path):
+    columns = pd.MultiIndex.from_tuples([("Adj Close", "BRK.B")])
+    index = pd.DatetimeIndex(["2024-01-02"], name="Date")
+    pd.DataFrame(1.5, index, columns).to_parquet(tmp_path / "wide.parquet")
+    bars = columns_to_bars(scan_zone(spark, pattern=f"{tmp_path}/*.parquet"))
+    assert tuples(bars, "ticker", "date", "adj_close") == [("BRK.B", day("2024-01-02"), 1.5)]
+
+
 @pytest.mark.parametrize(
     "stored",
     [
