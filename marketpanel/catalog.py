@@ -17,13 +17,15 @@ _REPLACEMENT = re.compile(r"(\w+) = (\w+)")
 
 
 def queries() -> dict[str, Query]:
-    """Every function of a `queries` module. Each takes a session and the inputs' folder."""
+    """Every public function of a `queries` module. Each takes a session and the inputs' folder."""
     modules = [import_module(f"marketpanel.{package}.queries") for package in _QUERY_PACKAGES]
     return {
         name: member
         for module in modules
         for name, member in vars(module).items()
-        if inspect.isfunction(member) and member.__module__ == module.__name__
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
     }
 
 

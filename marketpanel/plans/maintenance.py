@@ -3,7 +3,9 @@
 Partitions without changes keep their files.
 """
 
+import datetime as dt
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +14,14 @@ from marketpanel.operators.deliveries import current_bars, lacks_key
 from marketpanel.operators.joins import attach_factors
 from marketpanel.operators.periods import MonthRange, filter_dates
 from marketpanel.operators.returns import with_returns
-from marketpanel.schemas import BAR_KEY, FACTORS, RETURNS
+from marketpanel.schemas import BAR_KEY, FACTORS, HORIZONS, RETURNS
 from marketpanel.storage.dataset import Dataset
-from marketpanel.storage.scratch import materialize
+from marketpanel.storage.scratch import materialize, materialize_as_table
 
 # Returns that are no further apart than this are not worth reporting as changed.
 RETURN_TOLERANCE = 1e-12
+# The longest horizon lies within this many calendar days, unless a ticker has large gaps.
+_USUAL_LOOK_BACK_DAYS = 180
 
 
 def backfill_months(prices: Dataset, deliveries: DataFrame, months: MonthRange) -> None:
@@ -26,6 +30,42 @@ def backfill_months(prices: Dataset, deliveries: DataFrame, months: MonthRange)
     prices.replace(list(months), current_bars(in_range))
 
 
+@dataclass(frozen=True)
+class _Scope:
+    """The rows that new deliveries can change, together with those that they look back at.
+
+    For most of the `affected` tickers these all lie after `start`. Only the `deep` ones, which have
+    an old correction or too few recent closes, need their whole history.
+    """
+
+    affected: DataFrame
+    deep: DataFrame
+    start: dt.date | None
+
+    @classmethod
+    def of(cls, new_deliveries: DataFrame, bars: DataFrame) -> "_Scope":
+        # As tables, both have a known size, so Spark broadcasts them if and only if they are small.
+        tickers = new_deliveries.where(~lacks_key()).groupBy("ticker")
+        affected = materialize_as_table(tickers.agg(F.min("date").alias("affected_from")))
+        typical = F.percentile_approx("affected_from", 0.5)
+        (start,) = affected.agg(F.date_sub(typical, _USUAL_LOOK_BACK_DAYS)).first()
+        shallow = (
+            filter_dates(bars, start)
+            .join(affected, "ticker")
+            .where((F.col("date") < F.col("affected_from")) & F.isnotnull("close"))
+            .groupBy("ticker")
+            .count()
+            .where(F.col("count") >= max(HORIZONS))
+        )
+        deep = materialize_as_table(affected.join(shallow, "ticker", "left_anti"))
+        return cls(affected, deep, start)
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """Those of `rows` that are in scope, with their ticker's `affected_from`."""
+        recent = filter_dates(rows, start=self.start).join(self.affected, "ticker")
+        return recent.union(filter_dates(rows, end=self.start).join(self.deep, "ticker"))
+
+
 def resync(
     stored: Dataset,
     derive: Callable[[DataFrame], DataFrame],
@@ -34,21 +74,20 @@ def resync(
 ) -> DataFrame:
     """Make `stored` equal `derive(bars)` again, now that `bars` include `new_deliveries`.
 
-    `derive` must keep one row per bar and look only backwards within a ticker. Then only the
-    delivered tickers need computing, and only rows from their earliest delivered date on can
-    differ. Returns the changed keys with their `old` and `new` values, null where there is no row.
+    `derive` must keep one row per bar and look back no further than `with_returns` does. Then only
+    the delivered tickers can differ, and only from their earliest delivered date on. Returns the
+    changed keys with their `old` and `new` values, null where there is no row.
     """
     stored.recover()
-    delivered = new_deliveries.where(~lacks_key())
-    affected = delivered.groupBy("ticker").agg(F.min("date").alias("_affected_from"))
+    scope = _Scope.of(new_deliveries, bars)
     values = F.struct(*(name for name in stored.schema.names if name not in BAR_KEY))
 
     def comparable(rows: DataFrame, name: str) -> DataFrame:
-        recent = rows.where(F.col("date") >= F.col("_affected_from"))
-        return recent.select(*BAR_KEY, values.alias(name))
+        affected = rows.where(F.col("date") >= F.col("affected_from"))
+        return affected.select(*BAR_KEY, values.alias(name))
 
-    old = comparable(stored.read().join(affected, "ticker"), "old")
-    new = comparable(derive(bars.join(affected, "ticker")), "new")
+    old = comparable(scope.select(stored.read()), "old")
+    new = comparable(derive(scope.select(bars)), "new")
     compared = old.join(new, list(BAR_KEY), "full")
     changes = materialize(compared.where(~F.col("old").eqNullSafe(F.col("new"))))
     replacements = changes.where(F.isnotnull("new")).select(*BAR_KEY, "new.*")

@@ -26,7 +26,7 @@ class Inputs:
 
     def prices_wide(self) -> DataFrame:
         """Wide downloads of a watch list. The schema is inferred, as it names the tickers."""
-        return self.spark.read.option("mergeSchema", "true").parquet(self._locate("prices_wide"))
+        return self.spark.read.option("mergeSchema", "true").parquet(self.location("prices_wide"))
 
     def quote_files(self) -> DataFrame:
         """Comma-separated price files of a second vendor, one row per file."""
@@ -48,10 +48,11 @@ class Inputs:
         """The JSON log that each upload attempt left behind."""
         return self._read("upload_logs", schemas.UPLOAD_LOGS)
 
-    def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._locate(table))
-
-    def _locate(self, table: str) -> str:
+    def location(self, table: str) -> str:
+        """Where `table` is, in the form that Spark's readers take."""
         path = f"{self.folder}/{table}.parquet"
         files.require(self.spark, path)
         return files.escape(path)
+
+    def _read(self, table: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.location(table))

@@ -39,10 +39,10 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(frame: DataFrame) -> DataFrame:
-    """`materialize` for loops of joins.
+    """Like `materialize`, but as Parquet, so that Spark plans with the result's real size.
 
-    A checkpoint inherits its plan's size estimate, which each join multiplies until planning
-    stalls. A table has its real size.
+    A checkpoint inherits its plan's estimate instead. In a loop, joins multiply that estimate until
+    planning stalls.
     """
     return save_table(frame, scratch_folder(frame.sparkSession, "table"), "rows")
 

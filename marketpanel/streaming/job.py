@@ -69,15 +69,17 @@ class BatchLog:
         return self._spark.read.schema(self._schema).parquet(files.escape(self._path)).drop("batch")
 
 
-def replay(table: DataFrame, batches: int = 3) -> DataFrame:
-    """The rows of `table` as a stream of about `batches` batches, to load history into a job.
+def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 3) -> DataFrame:
+    """The Parquet table at `path` as a stream of about `batches` batches, to load its history.
 
-    A file stream cannot split files, so the rows are first landed in files of even size.
+    It is streamed where it lies. Only if it has too few files, since a file stream cannot split
+    them, is it first copied into more.
     """
-    spark = table.sparkSession
-    landing = f"{scratch_folder(spark, 'replay')}/landing"
-    rows_per_file = math.ceil(table.count() / (batches * _FILES_PER_BATCH))
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(landing)
-    file_count = len(files.glob(spark, f"{files.escape(landing)}/*.parquet"))
-    reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(file_count / batches)).parquet(landing)
+    reader = spark.read.schema(schema)
+    table = reader.parquet(path)
+    if len(table.inputFiles()) < batches:
+        path = f"{scratch_folder(spark, 'replay')}/rows"
+        rows_per_file = math.ceil(table.count() / (batches * _FILES_PER_BATCH))
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    files_per_batch = math.ceil(len(reader.parquet(path).inputFiles()) / batches)
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch).parquet(path)

@@ -5,9 +5,17 @@ follow a live source, give the job your own folder and call its `start`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from marketpanel.market import Market
-from marketpanel.schemas import BAR_KEY, FACTORS, RETURNS
+from marketpanel.schemas import (
+    BAR_KEY,
+    CONSTITUENT_PAGES,
+    DELIVERIES,
+    FACTORS,
+    QUOTE_FILES,
+    RETURNS,
+)
 from marketpanel.sources.inputs import Inputs
 from marketpanel.storage.scratch import scratch_folder
 from marketpanel.streaming.feed_monitor import FeedMonitorStream
@@ -17,39 +25,42 @@ from marketpanel.streaming.quote_files import QuoteFileStream
 from marketpanel.streaming.universe import UniverseStream
 
 
+def _replayed(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
+    return replay(spark, Inputs(spark, data_dir).location(table), schema)
+
+
 def stream_upsert_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table after bars, corrections and withdrawals have streamed in."""
     job = PriceStream(spark, scratch_folder(spark, "stream"))
-    return job.catch_up(replay(Inputs(spark, data_dir).price_bars()))
+    return job.catch_up(_replayed(spark, data_dir, "price_bars", DELIVERIES))
 
 
 def stream_factor_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closes, returns and factors, kept right as late and corrected bars stream in."""
-    market = Market(spark, data_dir)
-    job = PanelStream(spark, scratch_folder(spark, "stream"), market.factors())
-    panel = job.catch_up(replay(market.inputs.price_bars()))
+    job = PanelStream(spark, scratch_folder(spark, "stream"), Market(spark, data_dir).factors())
+    panel = job.catch_up(_replayed(spark, data_dir, "price_bars", DELIVERIES))
     return panel.select(*BAR_KEY, "close", *RETURNS, *FACTORS)
 
 
 def stream_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live board of each ticker's latest close and its change from the close before."""
     job = QuoteBoardStream(spark, scratch_folder(spark, "stream"))
-    return job.catch_up(replay(Inputs(spark, data_dir).price_bars()))
+    return job.catch_up(_replayed(spark, data_dir, "price_bars", DELIVERIES))
 
 
 def stream_delivery_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, how many bars came, how many were late and how many lacked a close."""
     job = FeedMonitorStream(spark, scratch_folder(spark, "stream"))
-    return job.catch_up(replay(Inputs(spark, data_dir).price_bars()))
+    return job.catch_up(_replayed(spark, data_dir, "price_bars", DELIVERIES))
 
 
 def stream_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each index list's members after its page snapshots have streamed in."""
     job = UniverseStream(spark, scratch_folder(spark, "stream"))
-    return job.catch_up(replay(Inputs(spark, data_dir).constituent_pages()))
+    return job.catch_up(_replayed(spark, data_dir, "constituent_pages", CONSTITUENT_PAGES))
 
 
 def stream_quote_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load report after the vendor's price files have streamed in, each exactly once."""
     job = QuoteFileStream(spark, scratch_folder(spark, "stream"))
-    return job.catch_up(replay(Inputs(spark, data_dir).quote_files()))
+    return job.catch_up(_replayed(spark, data_dir, "quote_files", QUOTE_FILES))

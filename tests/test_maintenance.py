@@ -9,7 +9,7 @@ from marketpanel.plans.price_table import PriceTable
 from marketpanel.plans.transform import build_factor_panel, build_returns
 from marketpanel.schemas import DAILY_FACTORS, DAILY_RETURNS, FACTOR_PANEL
 from marketpanel.storage.dataset import Dataset
-from tests.support import data_files, day, delivery, frame, tuples
+from tests.support import data_files, day, delivery, frame, tuples, weekdays
 
 LATER = {"fetch_id": 2, "fetched_at": "2024-07-01"}
 HISTORY = [
@@ -102,6 +102,31 @@ def test_new_deliveries_change_the_returns_that_look_back_at_them(spark, zone):
     }
 
 
+def test_updates_reach_as_far_back_as_each_ticker_needs(spark, zone):
+    *past, today = weekdays("2023-01-02", 330)
+    closes = {
+        "DENSE": {date: 1.0 + place for place, date in enumerate(past)},
+        "SPARSE": {date: 1.0 + place for place, date in enumerate(past[::4])},
+        "NO_CLOSES": dict.fromkeys(past) | {past[0]: 5.0},
+        "JUST_ENOUGH": {past[0]: 5.0} | dict.fromkeys(past[-63:], 7.0),
+        "ONE_SHORT": {past[0]: 5.0, past[-63]: None} | dict.fromkeys(past[-62:], 7.0),
+        "CORRECTED": dict.fromkeys(past, 2.0),
+    }
+    history = [
+        delivery(ticker, date, close, volume=1)
+        for ticker, series in closes.items()
+        for date, close in series.items()
+    ]
+    changes = [delivery(ticker, today, 9.0, **LATER) for ticker in [*closes, "NEW"]]
+    changes.append(delivery("CORRECTED", past[3], 3.0, **LATER))
+
+    returns = build_returns(current_bars(frame(spark, history)), zone)
+    bars, columns = current_bars(frame(spark, history + changes)), DAILY_RETURNS.names
+    maintenance.update_returns(returns, bars, frame(spark, changes))
+    assert tuples(returns.read(), *columns) == tuples(with_returns(bars), *columns)
+    assert maintenance.update_returns(returns, bars, frame(spark, [])).isEmpty()
+
+
 def test_restating_factors_rewrites_only_the_years_that_changed(spark, zone):
     def factors(values: dict[str, float]):
         rows = [(day(date), *[value] * 5) for date, value in values.items()]

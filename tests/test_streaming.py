@@ -119,9 +119,11 @@ def test_each_vendor_file_is_loaded_exactly_once(spark, tmp_path):
     assert report == [(1, "loaded"), (2, "loaded"), (3, "rejected")]
 
 
-def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path):
-    batches = []
-    writer = replay(spark.range(100, numPartitions=1), batches=3).writeStream
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, files):
+    table, path, batches = spark.range(100, numPartitions=files), str(tmp_path / "table"), []
+    table.write.parquet(path)
+    writer = replay(spark, path, table.schema, batches=3).writeStream
     writer = writer.foreachBatch(lambda batch, _: batches.append(tuples(batch)))
     writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
     assert len(batches) == 3
