@@ -49,7 +49,8 @@ class Journal:
 
     def once(self, step: str, datasets: Sequence[Dataset], action: Callable[[], object]) -> None:
         """Run `action`, unless this run has done so and `datasets` are still as it left them."""
-        if files.exists(self.spark, self._marker(step, datasets)):
+        has_run = files.glob(self.spark, f"{files.escape(self.path)}/{step}-*")
+        if has_run and files.exists(self.spark, self._marker(step, datasets)):
             log.info("Skipping %s, which is already done", step)
             return
         log.info("Running %s", step)

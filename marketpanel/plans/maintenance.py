@@ -43,14 +43,14 @@ class _Scope:
     start: dt.date | None
 
     @classmethod
-    def of(cls, new_deliveries: DataFrame, bars: DataFrame) -> "_Scope":
+    def of(cls, new_deliveries: DataFrame, stored: DataFrame) -> "_Scope":
         # As tables, both have a known size, so Spark broadcasts them if and only if they are small.
         tickers = new_deliveries.where(~lacks_key()).groupBy("ticker")
         affected = materialize_as_table(tickers.agg(F.min("date").alias("affected_from")))
         typical = F.percentile_approx("affected_from", 0.5)
         (start,) = affected.agg(F.date_sub(typical, _USUAL_LOOK_BACK_DAYS)).first()
         shallow = (
-            filter_dates(bars, start)
+            filter_dates(stored, start)
             .join(affected, "ticker")
             .where((F.col("date") < F.col("affected_from")) & F.isnotnull("close"))
             .groupBy("ticker")
@@ -79,14 +79,15 @@ def resync(
     changed keys with their `old` and `new` values, null where there is no row.
     """
     stored.recover()
-    scope = _Scope.of(new_deliveries, bars)
+    stored_rows = stored.read()
+    scope = _Scope.of(new_deliveries, stored_rows)
     values = F.struct(*(name for name in stored.schema.names if name not in BAR_KEY))
 
     def comparable(rows: DataFrame, name: str) -> DataFrame:
         affected = rows.where(F.col("date") >= F.col("affected_from"))
         return affected.select(*BAR_KEY, values.alias(name))
 
-    old = comparable(scope.select(stored.read()), "old")
+    old = comparable(scope.select(stored_rows), "old")
     new = comparable(derive(scope.select(bars)), "new")
     compared = old.join(new, list(BAR_KEY), "full")
     changes = materialize(compared.where(~F.col("old").eqNullSafe(F.col("new"))))

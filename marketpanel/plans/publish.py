@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpanel.plans.journal import Journal, read_manifest
+from marketpanel.session import side_by_side
 from marketpanel.storage.dataset import Dataset
 from marketpanel.storage.zones import PROCESSED, UNPROCESSED, Zone
 
-# Called with the zone and the dataset after each delivery.
+# Called with the zone and the dataset after each delivery, possibly from several threads.
 Progress = Callable[[str, str], None]
 
 
@@ -31,19 +32,20 @@ def publish_zones(
     with the datasets that it has not delivered or that have changed since.
     """
     spark = processed.spark
-    pending = [
-        (zone_name, name, zone[name])
-        for zone_name, zone in ((PROCESSED, processed), (UNPROCESSED, unprocessed))
-        for name in _stored_names(zone)
-    ]
+    zones = {PROCESSED: processed, UNPROCESSED: unprocessed}
+    contents = {zone_name: _stored_names(zone) for zone_name, zone in zones.items()}
     journal = journal or Journal.resume_or_start(spark, target, "publish")
-    listings = []
-    for zone_name, name, source in pending:
-        copy = Zone(spark, f"{target}/{zone_name}")[name]
+
+    def deliver(zone_name: str, name: str) -> DataFrame:
+        source, copy = zones[zone_name][name], Zone(spark, f"{target}/{zone_name}")[name]
         journal.once(f"publish-{zone_name}-{name}", [source, copy], partial(copy.copy_from, source))
-        listings.append(_rows_by_file(zone_name, name, copy))
         if progress:
             progress(zone_name, name)
+        return _rows_by_file(zone_name, name, copy)
+
+    listings = []
+    for zone_name, names in contents.items():
+        listings += side_by_side(spark, [partial(deliver, zone_name, name) for name in names])
     return journal.finish(_manifest(listings))
 
 

@@ -85,7 +85,8 @@ class Dataset:
 
     def version(self) -> str:
         """A token that changes with every write, as Spark never reuses a file name."""
-        return hashlib.sha256("\n".join(self._data_files(self.partitions())).encode()).hexdigest()
+        data_files = files.glob(self.spark, f"{self._pattern(repeat('*'))}/*.parquet")
+        return hashlib.sha256("\n".join(data_files).encode()).hexdigest()
 
     def read(self) -> DataFrame:
         """All rows. Raises `FileNotFoundError` if the dataset was never written."""
@@ -181,10 +182,9 @@ class Dataset:
     @contextmanager
     def _emptying_unwritten(self, partitions: Collection[Partition]) -> Iterator[None]:
         """Empty those of `partitions` whose files the write inside the block does not replace."""
-        stored = self.partitions().intersection(partitions)
-        old_files = set(self._data_files(stored))
+        old_files = set(self._data_files(partitions))
         yield
-        survivors = old_files.intersection(self._data_files(stored))
+        survivors = old_files and old_files.intersection(self._data_files(partitions))
         for partition in {self._partition_at(path.rpartition("/")[0]) for path in survivors}:
             no_rows = self.spark.read.schema(self.schema).parquet()
             save_table(no_rows, self.path, self._folder(partition))
