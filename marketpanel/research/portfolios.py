@@ -31,6 +31,8 @@ from marketpanel.storage.scratch import materialize
 
 _WEIGHTS = "list_id bigint, year int, ticker string, weight double, variance double"
 _MAX_STEPS = 500
+# The search ends when a step promises less than this share of the objective.
+_NEGLIGIBLE_GAIN = 1e-22
 
 
 def min_variance_weights(
@@ -114,10 +116,10 @@ def _minimize(sums_at: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndar
         sums = sums_at(trial)
         objective = trial @ trial + sums[-1, -1]
         if objective <= least * (1 + 1e-14):
-            z, least = trial, objective
-            step = np.linalg.solve(np.eye(size) + sums[:-1, :-1], sums[:-1, -1] - z)
+            z, least, descent = trial, objective, sums[:-1, -1] - trial
+            step = np.linalg.solve(np.eye(size) + sums[:-1, :-1], descent)
         else:
             step = step / 2
-        if np.linalg.norm(step) <= 1e-11 * np.linalg.norm(z):
+        if step @ descent <= _NEGLIGIBLE_GAIN * least:
             return z
     raise ArithmeticError(f"The portfolio weights did not settle in {_MAX_STEPS} steps")

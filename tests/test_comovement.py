@@ -82,6 +82,21 @@ def test_no_member_could_lower_the_portfolio_variance(spark, awkward_dir, max_me
         assert (risk @ weights >= (weights @ risk @ weights) * (1 - 1e-8)).all()
 
 
+def test_a_perfect_hedge_is_held_in_equal_parts(spark):
+    moves = np.random.default_rng(9).normal(0, 0.02, 100)
+    signs = {f"T{number}": (-1) ** number for number in range(10)}
+    rows = [
+        (ticker, date, sign * move)
+        for ticker, sign in signs.items()
+        for date, move in zip(weekdays("2024-01-01", 100), moves)
+    ]
+    found = portfolios.min_variance_weights(
+        frame(spark, rows, "ticker string, date date, return_1 double"),
+        frame(spark, [(1, ticker) for ticker in signs], "list_id long, ticker string"),
+    )
+    assert_allclose(tuples(found, "weight", "variance"), [(0.1, (moves**2).mean() / 20)] * 10)
+
+
 def similarity_shortfall(found: pd.DataFrame, matrix: pd.DataFrame) -> float:
     """Check one year's neighbours, and return how far their mean is below the best possible."""
     units = matrix.div(np.linalg.norm(matrix, axis=1), axis=0)

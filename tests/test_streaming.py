@@ -1,18 +1,32 @@
 """The streaming jobs under late, repeated and out-of-order arrivals, and across restarts."""
 
+import math
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from marketpanel.catalog import specification
 from marketpanel.schemas import CONSTITUENT_PAGES, DAILY_FACTORS, DELIVERIES, QUOTE_FILES
 from marketpanel.streaming.feed_monitor import FeedMonitorStream
 from marketpanel.streaming.job import StreamJob, replay
 from marketpanel.streaming.prices import PanelStream, PriceStream, QuoteBoardStream
 from marketpanel.streaming.quote_files import QuoteFileStream
 from marketpanel.streaming.universe import UniverseStream
-from tests.support import arrow_table, day, delivery, frame, member_page, moment, tuples
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    day,
+    delivery,
+    frame,
+    member_page,
+    moment,
+    run_sql,
+    tuples,
+    weekdays,
+)
 
 FIRST_BARS = [
     delivery("A", "2023-11-01", 5.0),
@@ -84,6 +98,34 @@ def test_withdrawing_the_newest_quote_brings_earlier_ones_back(spark, tmp_path):
     assert tuples(job.read()) == [("A", day("2024-01-02"), 20, day("2023-12-29"), 10, 1.0)]
 
 
+def test_any_order_of_arrival_ends_like_a_batch_job(spark, tmp_path):
+    random = np.random.default_rng(10)
+    dates = weekdays("2023-11-01", 100)[::12]
+    rows = [
+        delivery(
+            f"T{random.integers(150)}",
+            dates[random.integers(len(dates))],
+            random.choice([None, None, math.nan, 0.0, 1.0, 2.0, 3.0]),
+            fetch_id,
+            f"2024-06-0{random.integers(1, 4)}",
+            volume=random.choice([None, None, 5]),
+        )
+        for fetch_id in random.permutation(2000)
+    ]
+    pq.write_table(arrow_table(rows, DELIVERIES), tmp_path / "price_bars.parquet")
+
+    job = QuoteBoardStream(spark, str(tmp_path / "output"))
+    # After a first load, each batch concerns one month, so the board must stand in for the others.
+    later = [[row for row in rows[1000:] if row["date"].month == m] for m in (2, 11, 3, 12, 1)]
+    for batch_id, batch in enumerate([rows[:1000], *later]):
+        job.process(frame(spark, batch), batch_id)
+    for stored, name in [
+        (job.read(), "stream_latest_quote"),
+        (job.prices.bars.read().select(*DELIVERIES.names), "stream_upsert_prices"),
+    ]:
+        assert_same_rows(stored.toArrow(), run_sql(str(tmp_path), specification(name)))
+
+
 def test_repeats_count_once_however_far_apart_they_arrive(spark, tmp_path):
     job = run_bars(spark, tmp_path, FeedMonitorStream)
     assert tuples(job.read(), "window_start", "bar_count", "no_close") == [
