@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from marketpanel.schemas import BAR_KEY, FACTORS
 
 _LISTS_PER_TASK = 32
+_MAX_BROADCAST_BYTES = 32 << 20
+
+
+def broadcast_if_small(frame: DataFrame, max_bytes: int = _MAX_BROADCAST_BYTES) -> DataFrame:
+    """`frame`, marked for broadcast if its rows measure at most `max_bytes` as JSON text.
+
+    A larger one is joined by a shuffle. Measuring computes `frame`, so store a costly one first.
+    """
+    (size,) = frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(frame) if (size or 0) <= max_bytes else frame
 
 
 def attach_factors(rows: DataFrame, factors: DataFrame) -> DataFrame:

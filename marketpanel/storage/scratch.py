@@ -1,15 +1,19 @@
 """Intermediate results that outlive the loss of any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketpanel.session import configured
 from marketpanel.storage.dataset import save_table
 from marketpanel.storage.files import OwnedFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Once a result is stored, nothing reads the shuffles that led to it again.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -44,7 +48,22 @@ def materialize_as_table(frame: DataFrame) -> DataFrame:
     A checkpoint inherits its plan's estimate instead. In a loop, joins multiply that estimate until
     planning stalls.
     """
-    return save_table(frame, scratch_folder(frame.sparkSession, "table"), "rows")
+    return _store(frame, scratch_folder(frame.sparkSession, "table"), "rows")
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `materialize_as_table`, whose tables last only as long as the block."""
+    folder, numbers = OwnedFolder(spark, _shared_folder(spark), "tables"), count()
+    try:
+        yield lambda frame: _store(frame, folder.path, f"rows-{next(numbers)}")
+    finally:
+        folder.remove()
+
+
+def _store(frame: DataFrame, folder: str, name: str) -> DataFrame:
+    with configured(frame.sparkSession, _RELEASE_SHUFFLES):
+        return save_table(frame, folder, name)
 
 
 @contextmanager
