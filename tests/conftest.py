@@ -1,6 +1,5 @@
 """The Spark session and the input tables that the tests share."""
 
-import os
 from collections.abc import Iterator
 
 import pytest
@@ -10,6 +9,7 @@ from marketpanel.operators.ordered_groups import MAX_GROUP_ROWS_SETTING
 from marketpanel.session import build_session, configured
 from marketpanel.storage.zones import Zone
 from tests.awkward_inputs import write_awkward_inputs
+from tests.support import scale_dir
 
 
 @pytest.fixture(scope="session")
@@ -32,13 +32,13 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the sample tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return scale_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def market_dir() -> str:
     """Sample tables with enough tickers for statistics across them."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return scale_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

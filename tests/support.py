@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import os
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +19,13 @@ from marketpanel.catalog import specification
 from marketpanel.schemas import DELIVERIES, MEASURES
 
 
+def scale_dir(scale: str) -> str:
+    """The folder of the sample tables at one `scale`, such as `sf0.01`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def day(text: str) -> dt.date:
     return dt.date.fromisoformat(text)
 
