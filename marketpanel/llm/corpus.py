@@ -5,6 +5,7 @@ that they name and return only their own, so no further column can clash with th
 """
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(Inputs(spark, data_dir).location(name))
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[Sequence[str]], *names: str) -> DataFrame:
+    """A few constant `rows` as part of the plan, so that reading them starts no Python worker."""
+    structs = [F.struct(*map(F.lit, row)) for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(structs))).toDF(*names)
+
+
 def or_empty(column: str) -> Column:
     """The string `column`, empty where it is null."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

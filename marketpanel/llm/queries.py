@@ -1,12 +1,28 @@
 """Each operator with its production settings, on its whole table in `data_dir`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from importlib import resources
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpanel.llm.corpus import read_table
+from marketpanel.llm.corpus import literal_rows, read_table
+from marketpanel.llm.decontamination import Decontaminator
 from marketpanel.llm.exact_dedup import find_copies
+from marketpanel.llm.license_texts import PHRASES, TEMPLATES
+from marketpanel.llm.licenses import scan_licenses
+from marketpanel.llm.main_text import extract_main_text, fit_weights, self_labelled
 from marketpanel.llm.near_dedup import find_near_copies
+from marketpanel.llm.piece_encoding import PieceCodec
+from marketpanel.llm.quality import fit_quality_model, grade_documents, ratings_from_flags
+from marketpanel.llm.secret_scan import find_secrets, ranked_words
 from marketpanel.llm.substring_dedup import remove_repeats
+from marketpanel.llm.url_filter import judge_urls
+from marketpanel.llm.url_rules import default_rules
+
+
+def specification(name: str) -> str:
+    """The DuckDB statement `sql/<name>.sql`, which says what the query `name` must return."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +35,18 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_copies(read_table(spark, data_dir, "documents"))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page: by a site `rule` if one fits, or else by an unwanted `pattern`."""
+    return judge_urls(read_table(spark, data_dir, "pages"), default_rules(spark)).select(
+        "page_id",
+        "host",
+        "path",
+        F.when(F.col("kind") == "site", F.col("rule")).alias("rule"),
+        "verdict",
+        F.when(F.col("kind") == "pattern", F.col("rule")).alias("pattern"),
+    )
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 100 earlier bytes, and a digest of what is left."""
     return remove_repeats(read_table(spark, data_dir, "documents")).select(
@@ -28,3 +56,67 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds an item of the benchmark."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return Decontaminator().flag(docs, benchmark)
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade from junk (0) to clean (2), and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents")
+    ratings = ratings_from_flags(read_table(spark, data_dir, "labels"))
+    return grade_documents(docs, fit_quality_model(docs, ratings))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names (its base) or quotes, and the strongest evidence."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    templates = literal_rows(spark, TEMPLATES, "label", "text")
+    quoted = F.coalesce(F.array_max("matches.containment"), F.lit(0.0))
+    return scan_licenses(read_table(spark, data_dir, "documents"), templates, PHRASES).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.word").cast("long").alias("first_word"),
+        F.array_max("mentions.word").cast("long").alias("last_word"),
+        listed(F.col("mentions.label")).alias("base_labels"),
+        listed(F.concat("mentions.label", "matches.label")).alias("labels"),
+        F.when(F.size("mentions") > 0, 1.0).otherwise(quoted).alias("score"),
+    )
+
+
+def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and a digest of the text that they decode to."""
+    return PieceCodec().round_trip(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, as plain text."""
+    pages = read_table(spark, data_dir, "pages")
+    texts = extract_main_text(pages, fit_weights(self_labelled(pages)))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets. Its base are those that their form alone gives away."""
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        return F.array_join(spans, ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
+
+    docs, base = read_table(spark, data_dir, "documents"), ("assign", "access", "hex")
+    return find_secrets(docs, ranked_words(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )

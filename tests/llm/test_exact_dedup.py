@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 
 from marketpanel.llm.exact_dedup import find_copies, first_equal
+from marketpanel.llm.queries import exact_dedup, specification
 from tests.llm.support import documents, prose
-from tests.support import tuples
+from tests.support import assert_same_rows, run_sql, tuples
 
 
 def brute_force(rows):
@@ -23,6 +24,11 @@ def brute_force(rows):
     )
 
 
+def test_the_sample_corpus_matches_its_sql(spark, market_dir):
+    expected = run_sql(market_dir, specification("exact_dedup"))
+    assert_same_rows(exact_dedup(spark, market_dir).toArrow(), expected)
+
+
 def test_only_runs_of_ascii_white_space_are_normalized(spark):
     rows = [(5, "a  b"), (3, "a\t\r\nb"), (9, "a\x0bb"), (1, " a b"), (2, "A b"), (4, "a\xa0b")]
     found = tuples(find_copies(documents(spark, rows)), "doc_id", "keep_id", "group_size")
