@@ -8,15 +8,18 @@ from collections.abc import Callable, Sequence
 
 from marketpanel import catalog
 from marketpanel.operators.periods import MonthRange
+from marketpanel.plans.compaction import TARGET_FILE_BYTES, compact
+from marketpanel.plans.file_delivery import deliver_files
 from marketpanel.plans.ingest import PRICE_HISTORY_START
 from marketpanel.plans.maintenance import backfill_months
+from marketpanel.plans.migration import FACTOR_FILES, PRICE_FILES, migrate
 from marketpanel.plans.publish import verify_lake
-from marketpanel.plans.refresh import DailyRefresh
-from marketpanel.plans.transform import transform_inherited_zone, transform_zone
+from marketpanel.plans.refresh import DailyRefresh, FileRefresh
+from marketpanel.plans.transform import transform_zone
 from marketpanel.session import build_session
-from marketpanel.sources.inherited_zone import MONTHLY_FACTORS, MONTHLY_PRICES
 from marketpanel.sources.inputs import Inputs
-from marketpanel.storage.zones import Zone
+from marketpanel.sources.landed_files import Landing, read_inherited_zone
+from marketpanel.storage.zones import UNPROCESSED, Zone
 
 _LOCATIONS = {
     "inputs": "folder of the input tables",
@@ -24,6 +27,8 @@ _LOCATIONS = {
     "unprocessed": "folder of the unprocessed zone",
     "processed": "folder of the processed zone",
     "target": "location of the published lake",
+    "zone": "folder whose files are delivered, as an absolute path or URI",
+    "dataset": "folder of a dataset that is stored by month",
 }
 
 
@@ -38,8 +43,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _refresh(options: argparse.Namespace) -> None:
     """Extract, transform and publish; continues a run that stopped."""
     spark = build_session()
-    refresh = DailyRefresh(
-        Inputs(spark, options.inputs),
+    job, source = (FileRefresh, Landing) if options.landed else (DailyRefresh, Inputs)
+    refresh = job(
+        source(spark, options.inputs),
         Zone(spark, options.unprocessed),
         Zone(spark, options.processed),
         options.target,
@@ -59,8 +65,21 @@ def _transform(options: argparse.Namespace) -> None:
 
 def _migrate(options: argparse.Namespace) -> None:
     """Build prices, returns and the panel from an inherited zone of wide pandas files."""
-    processed = Zone(build_session(), options.processed)
-    transform_inherited_zone(options.inherited, processed, options.prices, options.factors)
+    spark = build_session()
+    stored = read_inherited_zone(spark, options.inherited)
+    migrate(stored, Zone(spark, options.processed), options.prices, options.factors)
+
+
+def _deliver(options: argparse.Namespace) -> None:
+    """Copy every file of a zone to the lake unchanged, and record what arrived."""
+    zone = [(options.zone, options.zone_name, options.target)]
+    zones = build_session().createDataFrame(zone, ["folder", "zone_name", "target"])
+    deliver_files(zones, f"{options.target}/deliveries/{options.zone_name}")
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Merge the small files of a dataset."""
+    compact(build_session(), options.dataset, options.file_bytes)
 
 
 def _backfill(options: argparse.Namespace) -> None:
@@ -115,15 +134,24 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--run-date", required=True, help="first day to leave out", **as_date)
     refresh.add_argument("--start", default=PRICE_HISTORY_START, help="first day", **as_date)
     refresh.add_argument("--only", choices=["extract", "transform", "load"], help="run one stage")
+    refresh.add_argument(
+        "--landed", action="store_true", help="the inputs are downloaded pages, quotes and factors"
+    )
     refresh.add_argument(
         "--rescale-factors", action="store_true", help="divide the panel's factors by 100 again"
     )
 
     add("transform", _transform, "inputs", "processed")
 
-    migrate = add("migrate", _migrate, "inherited", "processed")
-    migrate.add_argument("--prices", default=MONTHLY_PRICES, help="pattern of the price files")
-    migrate.add_argument("--factors", default=MONTHLY_FACTORS, help="pattern of the factor files")
+    migration = add("migrate", _migrate, "inherited", "processed")
+    migration.add_argument("--prices", default=PRICE_FILES, help="pattern of the price files")
+    migration.add_argument("--factors", default=FACTOR_FILES, help="pattern of the factor files")
+
+    deliver = add("deliver", _deliver, "zone", "target")
+    deliver.add_argument("--zone-name", default=UNPROCESSED, help="its name in the lake")
+
+    compaction = add("compact", _compact, "dataset")
+    compaction.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="target size")
 
     backfill = add("backfill", _backfill, "inputs", "processed")
     backfill.add_argument("--first", required=True, type=_month, metavar="YYYY-MM")

@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 PLAIN_DECIMAL = r"-?\d++(?:\.\d++)?"
 
 
+def quoted(name: str) -> Column:
+    """The column of exactly this name, even if it has dots like `close__brk.b`."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def parse_decimal(text: Column) -> Column:
     """A plain, possibly negative decimal as a double; null for any other text."""
     return F.when(text.rlike(rf"^{PLAIN_DECIMAL}\z"), text.try_cast("double"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketpanel.operators.deliveries import before, current_bars
 from marketpanel.operators.joins import attach_factors
-from marketpanel.operators.membership import current_members, current_rosters
+from marketpanel.operators.membership import current_members, current_rosters, current_snapshots
 from marketpanel.operators.returns import with_returns
 from marketpanel.sources.factor_releases import daily_factors
 from marketpanel.sources.index_pages import parse_pages
@@ -49,15 +49,18 @@ class Market:
 
     def snapshots(self) -> DataFrame:
         """One row per stored index page, with its `tickers`."""
-        return parse_pages(self._arrived(self.inputs.constituent_pages(), "fetched_at"))
+        return parse_pages(self._pages())
 
     def rosters(self) -> DataFrame:
         """One row per index list, with the sorted `tickers` of its newest usable page."""
-        return current_rosters(self.snapshots())
+        return current_rosters(current_snapshots(self._pages()))
 
     def members(self) -> DataFrame:
         """One row per index list and ticker on its newest usable page."""
-        return current_members(self.snapshots())
+        return current_members(current_snapshots(self._pages()))
+
+    def _pages(self) -> DataFrame:
+        return self._arrived(self.inputs.constituent_pages(), "fetched_at")
 
     def _arrived(self, rows: DataFrame, arrival: str) -> DataFrame:
         return rows if self.as_of is None else rows.where(before(arrival, self.as_of))

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketpanel.functions.text import quoted
 from marketpanel.schemas import BAR_KEY, FACTORS
 
 _LISTS_PER_TASK = 32
 _MAX_BROADCAST_BYTES = 32 << 20
+_MAX_LISTED_TICKERS = 500
 
 
 def broadcast_if_small(frame: DataFrame, max_bytes: int = _MAX_BROADCAST_BYTES) -> DataFrame:
@@ -26,7 +28,7 @@ def attach_factors(rows: DataFrame, factors: DataFrame) -> DataFrame:
     `factors` has one row per date, so the calendar bounds the broadcast at 18 kB a year.
     """
     daily = F.broadcast(factors.select("date", *FACTORS))
-    return rows.join(daily, "date", "left").select(*rows.columns, *FACTORS)
+    return rows.join(daily, "date", "left").select(*map(quoted, rows.columns), *FACTORS)
 
 
 def attach_returns(bars: DataFrame, returns: DataFrame) -> DataFrame:
@@ -41,6 +43,17 @@ def restrict_to_universe(bars: DataFrame, members: DataFrame) -> DataFrame:
     return bars.join(members.select("ticker").distinct(), "ticker")
 
 
+def look_up_tickers(rows: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Join `rows` to the stored table `tickers`, which has each ticker once.
+
+    A few tickers are also named in a filter, by which a scan skips most of a file sorted by ticker.
+    """
+    names = [ticker for (ticker,) in tickers.select("ticker").take(_MAX_LISTED_TICKERS + 1)]
+    if len(names) <= _MAX_LISTED_TICKERS:
+        rows = rows.where(F.col("ticker").isin(names))
+    return rows.join(tickers, "ticker")
+
+
 def join_members(
     rows: DataFrame,
     members: DataFrame,

@@ -7,20 +7,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.functions.dates import month_of
+from marketpanel.operators.deliveries import newest
 from marketpanel.operators.joins import join_members
 from marketpanel.operators.ordered_groups import ordered_groups
-from marketpanel.sources.index_pages import PAGE_ORDER, listed_tickers
-from marketpanel.storage.scratch import materialize
+from marketpanel.sources.index_pages import PAGE_ORDER, listed_tickers, parse_pages
+from marketpanel.storage.scratch import materialize, materialize_as_table
 
 
 def newest_snapshots(snapshots: DataFrame, *also_by: Column) -> DataFrame:
     """Each list's newest snapshot that has tickers, per value of `also_by` if that is given."""
     # Filtering first would make Spark parse every page twice: to test it and to keep it.
     recency = F.when(F.size("tickers") > 0, F.struct(*PAGE_ORDER))
-    newest = snapshots.groupBy("list_id", *also_by).agg(
+    latest = snapshots.groupBy("list_id", *also_by).agg(
         F.max_by(F.struct(*PAGE_ORDER, "tickers"), recency).alias("page")
     )
-    return newest.where(F.isnotnull("page")).select("*", "page.*").drop("page")
+    return latest.where(F.isnotnull("page")).select("*", "page.*").drop("page")
+
+
+def current_snapshots(pages: DataFrame) -> DataFrame:
+    """Enough snapshots to tell today's members: older pages only where the newest gives none."""
+    latest = materialize_as_table(parse_pages(newest(pages, ["list_id"], PAGE_ORDER)))
+    failed = latest.where(F.size("tickers") == 0).select("list_id")
+    return latest.union(parse_pages(pages.join(failed, "list_id", "left_semi")))
 
 
 def current_rosters(snapshots: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
 from marketpanel.functions.numeric import whole_number
+from marketpanel.functions.text import quoted
 from marketpanel.operators.deliveries import drop_empty_bars, newest, null_non_finite
 from marketpanel.operators.joins import join_members
 from marketpanel.schemas import BAR_KEY, DELIVERY_ORDER, MEASURES
@@ -35,13 +36,8 @@ def _measure_fields(wide: DataFrame) -> dict[str, dict[str, StructField]]:
     return fields
 
 
-def _quoted(name: str) -> Column:
-    """The column of exactly this name, even if it has dots like `close__brk.b`."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def _typed_measure(measure: str, field: StructField | None) -> Column:
-    value = F.lit(None) if field is None else _quoted(field.name)
+    value = F.lit(None) if field is None else quoted(field.name)
     if measure != "volume":
         return value.cast("double")
     if field is None or isinstance(field.dataType, IntegralType):
@@ -67,7 +63,7 @@ def columns_to_bars(wide: DataFrame) -> DataFrame:
         for name in MEASURES
     ]
     cells = F.arrays_zip(F.lit(list(fields)).alias("ticker"), *arrays)
-    others = [_quoted(name) for name in wide.columns if _SEPARATOR not in name]
+    others = [quoted(name) for name in wide.columns if _SEPARATOR not in name]
     bars = wide.where(F.isnotnull("date")).select(*others, F.inline(cells))
     return drop_empty_bars(null_non_finite(bars)).withColumn("date", F.col("date").cast("date"))
 
@@ -103,10 +99,11 @@ def sheets_to_bars(sheets: DataFrame) -> DataFrame:
 def bars_to_columns(bars: DataFrame, tickers: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per date of `bars`, with a column `<value>__<symbol>` for each value and ticker.
 
-    The tickers are given rather than looked up, so the columns do not depend on the data.
+    The tickers are given rather than looked up, so the columns do not depend on the data. They
+    can be given in either case, as a symbol stands for its ticker in upper case.
     """
     cells = [
-        F.max(F.when(F.col("ticker") == ticker, F.col(value))).alias(
+        F.max(F.when(F.col("ticker") == ticker.upper(), F.col(value))).alias(
             f"{value}{_SEPARATOR}{ticker.lower()}"
         )
         for value in values

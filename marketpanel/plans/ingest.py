@@ -8,8 +8,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 
 from marketpanel.operators.deliveries import latest_deliveries
-from marketpanel.operators.joins import restrict_to_universe
-from marketpanel.operators.membership import current_members
+from marketpanel.operators.joins import broadcast_if_small
+from marketpanel.operators.membership import current_members, current_snapshots
 from marketpanel.operators.periods import filter_dates
 from marketpanel.sources.factor_releases import (
     FACTOR_HISTORY_START,
@@ -19,7 +19,7 @@ from marketpanel.sources.factor_releases import (
 from marketpanel.sources.index_pages import listed_tickers, pages_without_tickers, parse_pages
 from marketpanel.sources.quote_files import parse_quote_files, rejections, vendor_bars
 from marketpanel.storage.dataset import Dataset, save_table
-from marketpanel.storage.scratch import cached, materialize
+from marketpanel.storage.scratch import cached, materialize_as_table
 from marketpanel.storage.zones import Zone
 
 PRICE_HISTORY_START = dt.date(2010, 1, 1)
@@ -36,6 +36,23 @@ def ingest_universe(pages: DataFrame, zone: Zone) -> DataFrame:
     return listed_tickers(snapshots)
 
 
+def todays_tickers(pages: DataFrame) -> DataFrame:
+    """Each current member of any list, once. If few, they filter bars before any shuffle."""
+    members = current_members(current_snapshots(pages))
+    tickers = materialize_as_table(members.select("ticker").distinct())
+    if tickers.isEmpty():
+        raise EmptyUniverseError("No index page gives any tickers")
+    return broadcast_if_small(tickers)
+
+
+def accepted_factors(
+    lines: DataFrame, zone: Zone, start: dt.date = FACTOR_HISTORY_START
+) -> DataFrame:
+    """The daily factors from `start` on as fractions. The damaged lines are quarantined."""
+    zone.quarantine("factor_lines", damaged_factor_lines(lines))
+    return daily_factors(lines, start)
+
+
 def ingest_prices(
     pages: DataFrame,
     deliveries: DataFrame,
@@ -48,18 +65,14 @@ def ingest_prices(
     The run date itself is left out, as its session is not over. Empty bars stay. Today's members
     apply to all history; `operators.membership.point_in_time` avoids that survivorship bias.
     """
-    members = materialize(current_members(parse_pages(pages)))
-    if members.isEmpty():
-        raise EmptyUniverseError("No index page gives any tickers")
-    latest = latest_deliveries(filter_dates(deliveries, start, run_date))
-    zone["prices"].write(restrict_to_universe(latest, members))
+    wanted = filter_dates(deliveries, start, run_date).join(todays_tickers(pages), "ticker")
+    zone["prices"].write(latest_deliveries(wanted))
     return zone["prices"]
 
 
 def ingest_factors(lines: DataFrame, zone: Zone, start: dt.date = FACTOR_HISTORY_START) -> Dataset:
     """Store the daily factors from `start` on as fractions, and quarantine the damaged lines."""
-    zone.quarantine("factor_lines", damaged_factor_lines(lines))
-    zone["factors"].write(daily_factors(lines, start))
+    zone["factors"].write(accepted_factors(lines, zone, start))
     return zone["factors"]
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.operators.deliveries import current_bars, lacks_key
-from marketpanel.operators.joins import attach_factors
+from marketpanel.operators.joins import attach_factors, look_up_tickers
 from marketpanel.operators.periods import MonthRange, filter_dates
 from marketpanel.operators.returns import with_returns
 from marketpanel.schemas import BAR_KEY, FACTORS, HORIZONS, RETURNS
@@ -63,7 +63,7 @@ class _Scope:
     def select(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` that are in scope, with their ticker's `affected_from`."""
         recent = filter_dates(rows, start=self.start).join(self.affected, "ticker")
-        return recent.union(filter_dates(rows, end=self.start).join(self.deep, "ticker"))
+        return recent.union(look_up_tickers(filter_dates(rows, end=self.start), self.deep))
 
 
 def resync(
@@ -74,7 +74,7 @@ def resync(
 ) -> DataFrame:
     """Make `stored` equal `derive(bars)` again, now that `bars` include `new_deliveries`.
 
-    `derive` must keep one row per bar and look back no further than `with_returns` does. Then only
+    `derive` must give one row per bar and look back no further than `with_returns` does. Then only
     the delivered tickers can differ, and only from their earliest delivered date on. Returns the
     changed keys with their `old` and `new` values, null where there is no row.
     """
@@ -90,18 +90,23 @@ def resync(
     old = comparable(scope.select(stored_rows), "old")
     new = comparable(derive(scope.select(bars)), "new")
     compared = old.join(new, list(BAR_KEY), "full")
-    changes = materialize(compared.where(~F.col("old").eqNullSafe(F.col("new"))))
+    changes = materialize_as_table(compared.where(~F.col("old").eqNullSafe(F.col("new"))))
     replacements = changes.where(F.isnotnull("new")).select(*BAR_KEY, "new.*")
-    stored.replace_keys(changes.select(*BAR_KEY), replacements)
+    stored.apply_changes(changes.where(F.isnotnull("old")).select(*BAR_KEY), replacements)
     return changes
 
 
-def update_returns(returns: Dataset, bars: DataFrame, new_deliveries: DataFrame) -> DataFrame:
+def update_returns(returns: Dataset, deliveries: DataFrame, new_deliveries: DataFrame) -> DataFrame:
     """Update the stored returns after new deliveries, including later rows that look back at them.
 
+    `deliveries` are all of them, of which only the affected tickers' are reduced to current bars.
     Returns the keys whose returns were 'inserted', 'updated' or 'deleted', with the new returns.
     """
-    changes = resync(returns, with_returns, bars, new_deliveries)
+
+    def derive(in_scope: DataFrame) -> DataFrame:
+        return with_returns(current_bars(in_scope))
+
+    changes = resync(returns, derive, deliveries, new_deliveries)
     moved = [_differ(F.col(f"old.{name}"), F.col(f"new.{name}")) for name in RETURNS]
     change = (
         F.when(F.isnull("old"), "inserted")

@@ -1,57 +1,67 @@
 """A stored table of current bars that deliveries are merged into, in any order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpanel.operators.deliveries import current_bars, is_empty_bar, usable_deliveries
-from marketpanel.schemas import BAR_KEY, DELIVERIES, MEASURES
-from marketpanel.storage.dataset import BY_MONTH, BY_YEAR, Dataset, Layout, Partition
-from marketpanel.storage.scratch import materialize
+from marketpanel.operators.deliveries import drop_empty_bars, is_empty_bar, latest_deliveries
+from marketpanel.schemas import BAR_KEY, DELIVERIES, DELIVERY_ORDER, MEASURES
+from marketpanel.storage.dataset import BY_YEAR, Dataset, by_month_and_ticker
+from marketpanel.storage.scratch import cached, materialize_as_table
 
 
 class PriceTable:
-    """The current bars in `<path>/bars`, by month or year, with the delivery that each came from.
+    """The current bars in `<path>/bars`, by month, with the delivery that each came from.
 
     Empty deliveries are remembered in `<path>/withdrawals`, so that an older delivery which
-    arrives late cannot bring a withdrawn bar back.
+    arrives late cannot bring a withdrawn bar back. Choose `buckets`, once for the table's life, so
+    that a month's share of one bucket is about one file.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout = BY_MONTH):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 1):
+        layout = by_month_and_ticker(buckets)
         self.bars = Dataset(spark, f"{path}/bars", DELIVERIES, layout).create()
         self._withdrawals = Dataset(spark, f"{path}/withdrawals", DELIVERIES, BY_YEAR)
 
-    def merge(self, deliveries: DataFrame) -> set[Partition]:
-        """Insert, replace and delete bars, rewriting only the periods that `deliveries` concern.
+    def merge(self, deliveries: DataFrame) -> DataFrame:
+        """Append the new bars, and rewrite only partitions in which a bar is replaced or deleted.
 
-        The newest delivery always wins, so repeating a merge, or finishing one that stopped,
-        is safe. Returns those periods.
+        The newest delivery always wins, so finishing a merge that stopped is safe, and repeating
+        one changes no file. Returns the deliveries that won, with the `earlier` bar of their key.
         """
         self.bars.recover()
-        incoming = usable_deliveries(deliveries).select(*DELIVERIES.names)
-        periods = self.bars.partitions_of(incoming)
-        stored = self.bars.read_partitions(periods).select(*DELIVERIES.names)
-        withdrawn = self._withdrawals.read_partitions({period[:1] for period in periods})
-        candidates = incoming.union(stored).union(withdrawn.select(*DELIVERIES.names))
-        self._withdrawals.append(incoming.where(is_empty_bar()))
-        self.bars.rewrite(periods, current_bars(candidates))
-        return periods
+        with cached(latest_deliveries(deliveries.select(*DELIVERIES.names))) as incoming:
+            news = materialize_as_table(self._news(incoming))
+        withdrawals = news.where(is_empty_bar() & _is_newer_than("withdrawn"))
+        self._withdrawals.append(withdrawals.select(*DELIVERIES.names))
+        outdated = news.where(F.isnotnull("earlier")).select(*BAR_KEY)
+        self.bars.apply_changes(outdated, drop_empty_bars(news).select(*DELIVERIES.names))
+        return news.select(*DELIVERIES.names, "earlier")
 
     def merge_and_compare(self, deliveries: DataFrame) -> DataFrame:
         """Merge, and return the whole table with each bar's `change`.
 
         A bar is 'inserted', 'updated' if a measure differs from before, or 'unchanged'.
         """
-        self.bars.recover()
-        keys = usable_deliveries(deliveries).select(*BAR_KEY).distinct()
-        stored = self.bars.read_partitions(self.bars.partitions_of(keys))
-        earlier = stored.select(*BAR_KEY, F.struct(*MEASURES).alias("earlier"))
-        touched = materialize(keys.join(earlier, list(BAR_KEY), "left"))
-        self.merge(deliveries)
-        change = (
-            F.when(F.isnull("touched") | (F.col("earlier") == F.struct(*MEASURES)), "unchanged")
-            .when(F.isnull("earlier"), "inserted")
-            .otherwise("updated")
+        change = F.when(F.isnull("earlier"), "inserted")
+        change = change.when(F.col("earlier") != F.struct(*MEASURES), "updated")
+        changes = self.merge(deliveries).select(*BAR_KEY, change.alias("change"))
+        compared = self.bars.read().join(changes, list(BAR_KEY), "left")
+        return compared.select(*DELIVERIES.names, "change").fillna({"change": "unchanged"})
+
+    def _news(self, incoming: DataFrame) -> DataFrame:
+        """Those of `incoming`, one per key, that the table does not reflect yet."""
+        partitions, order = self.bars.partitions_of(incoming), F.struct(*DELIVERY_ORDER)
+        stored = self.bars.read_partitions(partitions).select(
+            *BAR_KEY, order.alias("stored"), F.struct(*MEASURES).alias("earlier")
         )
-        touched = touched.withColumn("touched", F.lit(True))
-        compared = self.bars.read().join(touched, list(BAR_KEY), "left")
-        return compared.select(*DELIVERIES.names, change.alias("change"))
+        withdrawn = self._withdrawals.read_partitions({partition[:1] for partition in partitions})
+        withdrawn = withdrawn.groupBy(*BAR_KEY).agg(F.max(order).alias("withdrawn"))
+        compared = incoming.join(stored, [*BAR_KEY], "left").join(withdrawn, [*BAR_KEY], "left")
+        # A merge can stop after noting a withdrawal and before deleting its bar.
+        is_half_applied = (order == F.col("withdrawn")) & F.isnotnull("stored")
+        is_newest = _is_newer_than("withdrawn") | is_half_applied
+        return compared.where(_is_newer_than("stored") & is_newest).drop("stored")
+
+
+def _is_newer_than(known: str) -> Column:
+    return F.isnull(known) | (F.struct(*DELIVERY_ORDER) > F.col(known))

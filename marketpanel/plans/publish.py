@@ -4,15 +4,18 @@ The target is any location that Spark can write, such as `abfss://files@account.
 Credentials belong in the cluster's Hadoop configuration.
 """
 
+import re
 from collections.abc import Callable
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpanel.plans.journal import Journal, read_manifest
 from marketpanel.session import side_by_side
-from marketpanel.storage.dataset import Dataset
+from marketpanel.storage import files
+from marketpanel.storage.dataset import save_table
 from marketpanel.storage.zones import PROCESSED, UNPROCESSED, Zone
 
 # Called with the zone and the dataset after each delivery, possibly from several threads.
@@ -26,27 +29,36 @@ def publish_zones(
     journal: Journal | None = None,
     progress: Progress | None = None,
 ) -> DataFrame:
-    """Copy every dataset to `<target>/<zone>/<dataset>` and return the manifest, written last.
+    """Copy all that the zones hold to `<target>/<zone>` and return the manifest, written last.
 
     The processed zone goes first, since consumers wait for it. A publish that stopped continues
-    with the datasets that it has not delivered or that have changed since.
+    with the datasets that it has not delivered or that have changed since. Anything but Parquet
+    fails the job; `file_delivery` carries files of any type.
     """
     spark = processed.spark
     zones = {PROCESSED: processed, UNPROCESSED: unprocessed}
     contents = {zone_name: _stored_names(zone) for zone_name, zone in zones.items()}
     journal = journal or Journal.resume_or_start(spark, target, "publish")
 
-    def deliver(zone_name: str, name: str) -> DataFrame:
-        source, copy = zones[zone_name][name], Zone(spark, f"{target}/{zone_name}")[name]
-        journal.once(f"publish-{zone_name}-{name}", [source, copy], partial(copy.copy_from, source))
+    def deliver(zone_name: str, name: str) -> None:
+        source, copy = zones[zone_name], Zone(spark, f"{target}/{zone_name}")
+        if name in contents[zone_name]:
+            step, both = f"publish-{zone_name}-{name}", [source[name], copy[name]]
+            journal.once(step, both, partial(copy[name].copy_from, source[name]))
+        elif table := _other_table(source, name):
+            save_table(table.rows, copy.path, name, table.partition_columns)
         if progress:
             progress(zone_name, name)
-        return _rows_by_file(zone_name, name, copy)
 
-    listings = []
-    for zone_name, names in contents.items():
-        listings += side_by_side(spark, [partial(deliver, zone_name, name) for name in names])
-    return journal.finish(_manifest(listings))
+    for zone_name, zone in zones.items():
+        names = contents[zone_name] + zone.other_tables()
+        side_by_side(spark, [partial(deliver, zone_name, name) for name in names])
+    return journal.finish(_manifest(spark, target))
+
+
+class _Table(NamedTuple):
+    rows: DataFrame
+    partition_columns: list[str]
 
 
 def _stored_names(zone: Zone) -> list[str]:
@@ -55,20 +67,42 @@ def _stored_names(zone: Zone) -> list[str]:
     raise FileNotFoundError(f"No dataset is stored in {zone.path}")
 
 
-def _rows_by_file(zone_name: str, name: str, dataset: Dataset) -> DataFrame:
-    return dataset.read().select(
+def _other_table(zone: Zone, name: str) -> _Table | None:
+    """A table whose columns and folders only its files tell. None if it has no file."""
+    location = files.escape(f"{zone.path}/{name}")
+    if not (any_file := zone.spark.read.load(location, "binaryFile").select("path").first()):
+        return None
+    rows = zone.spark.read.option("mergeSchema", "true").parquet(location)
+    folders = re.findall(r"/([^/=]+)=", any_file.path.rpartition(f"/{name}")[2])
+    return _Table(rows, folders)
+
+
+def _rows_by_file(zone_name: str, name: str, table: _Table) -> DataFrame:
+    """Each row's file, and its date and calendar partition if the table has such."""
+    periods = {"year": F.lit(None).cast("int"), "month": F.lit(0)}
+    periods |= {column: F.col(column) for column in periods if column in table.partition_columns}
+    has_date = ("date", "date") in table.rows.dtypes
+    return table.rows.select(
         F.lit(zone_name).alias("zone"),
         F.lit(name).alias("dataset"),
-        "year",
-        (F.col("month") if "month" in dataset.layout else F.lit(0)).alias("month"),
+        *(value.alias(column) for column, value in periods.items()),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_size").alias("size_bytes"),
-        "date",
+        F.col("date") if has_date else F.lit(None).cast("date").alias("date"),
     )
 
 
-def _manifest(listings: list[DataFrame]) -> DataFrame:
+def _manifest(spark: SparkSession, target: str) -> DataFrame:
     """One row per file, counted at the target, so that it shows what really arrived."""
+    listings = []
+    for zone_name in (PROCESSED, UNPROCESSED):
+        zone = Zone(spark, f"{target}/{zone_name}")
+        for name in _stored_names(zone):
+            table = _Table(zone[name].read(), list(zone[name].layout))
+            listings.append(_rows_by_file(zone_name, name, table))
+        for name in zone.other_tables():
+            if table := _other_table(zone, name):
+                listings.append(_rows_by_file(zone_name, name, table))
     rows = reduce(DataFrame.unionByName, listings)
     return rows.groupBy("zone", "dataset", "year", "month", "path", "size_bytes").agg(
         F.count("*").alias("row_count"),
@@ -78,8 +112,9 @@ def _manifest(listings: list[DataFrame]) -> DataFrame:
 
 
 def summarize_manifest(manifest: DataFrame) -> DataFrame:
-    """One row per zone, dataset and partition of a manifest. A yearly partition has month 0."""
-    return manifest.groupBy("zone", "dataset", "year", "month").agg(
+    """One row per zone, dataset and calendar partition of a manifest. A year has month 0."""
+    by_calendar = manifest.where(F.isnotnull("year"))
+    return by_calendar.groupBy("zone", "dataset", "year", "month").agg(
         F.sum("row_count").alias("row_count"),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
@@ -91,14 +126,8 @@ def summarize_manifest(manifest: DataFrame) -> DataFrame:
 def verify_lake(spark: SparkSession, target: str) -> DataFrame:
     """The files at `target` that are 'missing', 'unexpected' or 'changed' since its manifest."""
     manifest = read_manifest(spark, target)
-    zones = {name: Zone(spark, f"{target}/{name}") for name in (PROCESSED, UNPROCESSED)}
-    listings = [
-        _rows_by_file(zone_name, name, zone[name])
-        for zone_name, zone in zones.items()
-        for name in _stored_names(zone)
-    ]
     contents = F.struct("size_bytes", "row_count")
-    found = _manifest(listings).select("path", contents.alias("found"))
+    found = _manifest(spark, target).select("path", contents.alias("found"))
     compared = manifest.select("path", contents.alias("listed")).join(found, "path", "full")
     problem = (
         F.when(F.isnull("found"), "missing")

@@ -14,7 +14,7 @@ from marketpanel.operators.deliveries import bar_versions, before
 from marketpanel.operators.joins import attach_factors
 from marketpanel.operators.membership import membership_spells
 from marketpanel.operators.periods import MonthRange
-from marketpanel.plans import ingest, maintenance, publish, transform, uploads
+from marketpanel.plans import ingest, maintenance, migration, publish, transform, uploads
 from marketpanel.plans.price_table import PriceTable
 from marketpanel.plans.refresh import DailyRefresh
 from marketpanel.schemas import BAR_KEY, DELIVERIES, FACTORS
@@ -90,6 +90,12 @@ def transform_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return transform.transform_zone(Inputs(spark, data_dir), zone).read()
 
 
+def migrate_inherited_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel built from the wide monthly files of inherited raw zones, payouts included."""
+    zone = Zone(spark, scratch_folder(spark, PROCESSED), ("dividends", "capital_gains"))
+    return migration.migrate(Inputs(spark, data_dir).inherited_files(), zone).read()
+
+
 def slice_month(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 3) -> DataFrame:
     """One month of the stored returns, read from that month's files alone."""
     zone = Zone.in_scratch(spark, PROCESSED)
@@ -152,10 +158,10 @@ def incremental_returns(
     spark: SparkSession, data_dir: str, last_load: dt.datetime = LAST_LOAD
 ) -> DataFrame:
     """The returns that change when the table of `last_load` is brought up to date."""
-    then, now = Market(spark, data_dir, last_load), Market(spark, data_dir)
+    then, deliveries = Market(spark, data_dir, last_load), Inputs(spark, data_dir).price_bars()
     stored = transform.build_returns(then.bars(), Zone.in_scratch(spark, PROCESSED))
-    new_deliveries = now.inputs.price_bars().where(~before("fetched_at", last_load))
-    return maintenance.update_returns(stored, now.bars(), new_deliveries)
+    new_deliveries = deliveries.where(~before("fetched_at", last_load))
+    return maintenance.update_returns(stored, deliveries, new_deliveries)
 
 
 def restate_panel_factors(
@@ -184,7 +190,15 @@ def membership_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that each upload run delivered according to its log, stored as a table."""
     inputs, audit = Inputs(spark, data_dir), Zone.in_scratch(spark, "audit")
-    return uploads.build_upload_manifest(inputs.upload_logs(), inputs.zone_files(), audit)
+    manifest = uploads.build_upload_manifest(inputs.upload_logs(), inputs.zone_files(), audit)
+    return manifest.drop("saved_at")
+
+
+def verify_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that are missing, unexpected or changed in each upload run's lake."""
+    inputs, audit = Inputs(spark, data_dir), Zone.in_scratch(spark, "audit")
+    manifest = uploads.build_upload_manifest(inputs.upload_logs(), inputs.zone_files(), audit)
+    return uploads.lake_problems(manifest, inputs.lake_files())
 
 
 def publish_resume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,23 @@
 
 import datetime as dt
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 
-from marketpanel.operators.deliveries import drop_empty_bars
-from marketpanel.plans.ingest import PRICE_HISTORY_START, ingest_factors, ingest_prices
+from marketpanel.operators.deliveries import drop_empty_bars, latest_deliveries
+from marketpanel.operators.periods import filter_dates
+from marketpanel.plans.ingest import PRICE_HISTORY_START, accepted_factors, todays_tickers
 from marketpanel.plans.journal import Journal, fingerprint
 from marketpanel.plans.publish import Progress, publish_zones
-from marketpanel.plans.transform import build_factor_panel, build_returns
+from marketpanel.plans.transform import rebuild_processed
+from marketpanel.session import side_by_side
 from marketpanel.sources.inputs import Inputs
+from marketpanel.sources.landed_files import Landing
+from marketpanel.sources.quote_files import parse_quote_files, rejections, vendor_bars
+from marketpanel.storage import files
+from marketpanel.storage.dataset import as_stored
+from marketpanel.storage.scratch import materialize_as_table
 from marketpanel.storage.zones import Zone
 
 
@@ -18,7 +26,8 @@ from marketpanel.storage.zones import Zone
 class DailyRefresh:
     """Rebuilds both zones from `inputs` and publishes them to `target`.
 
-    The stages meet only on storage, so a scheduler can run each on its own. The run date is an
+    Whatever earlier runs left in the folders, the five datasets end up as after a first run. The
+    stages meet only on storage, so a scheduler can run each on its own. The run date is an
     argument rather than the clock's, which makes a run repeatable.
     """
 
@@ -31,7 +40,7 @@ class DailyRefresh:
     rescale_factors: bool = False
 
     @classmethod
-    def below(cls, folder: str, inputs: Inputs, run_date: dt.date) -> "DailyRefresh":
+    def below(cls, folder: str, inputs: Inputs | Landing, run_date: dt.date) -> Self:
         """A refresh that keeps its two zones and its target in one folder."""
         unprocessed = Zone(inputs.spark, f"{folder}/unprocessed")
         processed = Zone(inputs.spark, f"{folder}/processed")
@@ -39,18 +48,19 @@ class DailyRefresh:
 
     def extract(self) -> None:
         """Load the members' bars and the factors into the unprocessed zone."""
-        pages, deliveries = self.inputs.constituent_pages(), self.inputs.price_bars()
-        lines = self.inputs.factor_lines()
-        ingest_prices(pages, deliveries, self.unprocessed, self.run_date, self.start)
-        ingest_factors(lines, self.unprocessed)
+        zone, lines = self.unprocessed, self.inputs.factor_lines()
+        bars = self._newest_bars(todays_tickers(self.inputs.constituent_pages()))
+        loads = [
+            lambda: zone["prices"].replace_all(filter_dates(bars, self.start, self.run_date)),
+            lambda: zone["factors"].replace_all(accepted_factors(lines, zone)),
+        ]
+        side_by_side(zone.spark, loads)
 
     def transform(self) -> None:
         """Build the processed zone's prices, returns and panel from the unprocessed zone."""
-        raw_prices, factors = self.unprocessed["prices"], self.unprocessed["factors"]
-        prices = self.processed["prices"]
-        prices.replace(raw_prices.partitions(), drop_empty_bars(raw_prices.read()))
-        returns = build_returns(prices, self.processed)
-        build_factor_panel(returns, factors, self.processed, self.rescale_factors)
+        bars = drop_empty_bars(self.unprocessed["prices"].read())
+        factors = self.unprocessed["factors"]
+        rebuild_processed(bars, factors, self.processed, self.rescale_factors, as_stored)
 
     def load(self, journal: Journal | None = None, progress: Progress | None = None) -> DataFrame:
         """Publish both zones and return the manifest."""
@@ -59,9 +69,10 @@ class DailyRefresh:
     def run(self, progress: Progress | None = None) -> DataFrame:
         """Run the three stages and return the manifest. The first failure ends the run.
 
-        Running again with the same settings continues an unfinished run where it stopped.
+        Running again continues an unfinished run, unless a setting or an input file has changed.
         """
-        settings = fingerprint(self.inputs.folder, self.start, self.rescale_factors)
+        input_version = files.version_of(self.inputs.spark, self._input_locations())
+        settings = fingerprint(input_version, self.start, self.rescale_factors)
         name = f"refresh-{self.run_date}-{settings}"
         journal = Journal.resume_or_start(self.inputs.spark, self.target, name)
         extracted = [self.unprocessed[name] for name in ("prices", "factors")]
@@ -73,3 +84,24 @@ class DailyRefresh:
     def published(self, zone_name: str) -> Zone:
         """The copy of a zone at the target."""
         return Zone(self.inputs.spark, f"{self.target}/{zone_name}")
+
+    def _newest_bars(self, tickers: DataFrame) -> DataFrame:
+        return latest_deliveries(self.inputs.price_bars().join(tickers, "ticker"))
+
+    def _input_locations(self) -> list[str]:
+        return list(map(self.inputs.location, ("constituent_pages", "price_bars", "factor_lines")))
+
+
+@dataclass(frozen=True)
+class FileRefresh(DailyRefresh):
+    """The refresh from downloaded files alone. Rejected price files and lines are quarantined."""
+
+    inputs: Landing
+
+    def _newest_bars(self, tickers: DataFrame) -> DataFrame:
+        parsed = materialize_as_table(parse_quote_files(self.inputs.quote_files()))
+        self.unprocessed.quarantine("quote_lines", rejections(parsed))
+        return vendor_bars(parsed.join(tickers, "ticker")).drop("file_id")
+
+    def _input_locations(self) -> list[str]:
+        return list(map(self.inputs.location, ("pages", "quotes", "factors")))

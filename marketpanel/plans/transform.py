@@ -1,7 +1,7 @@
 """The transform stage: long prices, returns and the factor panel in the processed zone.
 
-Each job replaces the months or years that it has rows for and spares the others. If its input is a
-stored dataset, that must exist, and a month that was emptied there is emptied here too.
+A `build` job replaces the months or years that it has rows for and spares the others. If its input
+is a stored dataset, that must exist, and a month that was emptied there is emptied here too.
 """
 
 import logging
@@ -16,11 +16,8 @@ from marketpanel.operators.reshape import sheets_to_bars
 from marketpanel.operators.returns import with_returns
 from marketpanel.schemas import FACTORS
 from marketpanel.sources.factor_releases import daily_factors
-from marketpanel.sources.inherited_zone import MONTHLY_FACTORS, MONTHLY_PRICES, scan_zone
 from marketpanel.sources.inputs import Inputs
-from marketpanel.sources.landed_files import read_wide_sheets
-from marketpanel.storage import files
-from marketpanel.storage.dataset import Dataset, Partition
+from marketpanel.storage.dataset import Arrangement, Dataset, Partition, as_stored
 from marketpanel.storage.scratch import materialize
 from marketpanel.storage.zones import Zone
 
@@ -60,12 +57,17 @@ def build_factor_panel(
     expect that scale. Stored factors are never changed, so a rerun does not divide once more.
     """
     rows, months = _rows_and_months(returns)
+    years, arrange = {(year,) for year, _ in months}, as_stored if months else None
+    zone["factor_panel"].replace(years, _panel(rows, factors, rescale_factors), arrange)
+    return zone["factor_panel"]
+
+
+def _panel(returns: DataFrame, factors: Dataset | DataFrame, rescale_factors: bool) -> DataFrame:
     if isinstance(factors, Dataset):
         factors = _one_row_per_date(factors.read())
     if rescale_factors:
         factors = factors.withColumns({name: percent_to_fraction(F.col(name)) for name in FACTORS})
-    zone["factor_panel"].replace({(year,) for year, _ in months}, attach_factors(rows, factors))
-    return zone["factor_panel"]
+    return attach_factors(returns, factors)
 
 
 def _rows_and_months(source: Dataset | DataFrame) -> tuple[DataFrame, set[Partition]]:
@@ -80,24 +82,22 @@ def _one_row_per_date(factors: DataFrame) -> DataFrame:
     return factors
 
 
-def transform_zone(raw: Inputs, processed: Zone) -> Dataset:
-    """Build prices, returns and the panel from the wide sheets and factor text in `raw`."""
-    return _transform(raw.wide_sheets(), daily_factors(raw.factor_lines()), processed)
-
-
-def transform_inherited_zone(
-    root: str,
+def rebuild_processed(
+    bars: DataFrame,
+    factors: Dataset | DataFrame,
     processed: Zone,
-    price_entries: str = MONTHLY_PRICES,
-    factor_entries: str = MONTHLY_FACTORS,
+    rescale_factors: bool = False,
+    arrange: Arrangement | None = None,
 ) -> Dataset:
-    """`transform_zone` for an inherited raw zone: wide price files, and factors as fractions."""
-    factors = _one_row_per_date(scan_zone(processed.spark, root, entries=factor_entries))
-    sheets = read_wide_sheets(processed.spark, f"{files.escape(root)}/{price_entries}")
-    return _transform(sheets, factors, processed)
+    """Make `bars`, their returns and their panel all that the zone's three datasets hold."""
+    prices, returns, panel = (processed[name] for name in ("prices", "returns", "factor_panel"))
+    prices.replace_all(bars, arrange)
+    returns.replace_all(with_returns(prices.read()))
+    panel.replace_all(_panel(returns.read(), factors, rescale_factors), as_stored)
+    return panel
 
 
-def _transform(sheets: DataFrame, factors: DataFrame, processed: Zone) -> Dataset:
-    prices = build_prices(sheets, processed)
-    returns = build_returns(prices, processed)
-    return build_factor_panel(returns, factors, processed)
+def transform_zone(raw: Inputs, processed: Zone) -> Dataset:
+    """Build prices, returns and the panel from the wide sheets and factor text in `raw`."""
+    bars, factors = sheets_to_bars(raw.wide_sheets()), daily_factors(raw.factor_lines())
+    return rebuild_processed(bars, factors, processed)

@@ -8,6 +8,7 @@ from marketpanel.operators.ordered_groups import ordered_groups
 from marketpanel.sources.upload_logs import parse_upload_logs, unreadable_logs
 from marketpanel.storage.dataset import save_table
 from marketpanel.storage.scratch import cached, materialize
+from marketpanel.storage.task_files import list_files
 from marketpanel.storage.zones import PROCESSED, UNPROCESSED, Zone
 
 # Listed paths are `./data/<zone>/<year>/<name>`. Monthly names end in `_<year>_<month>.parquet`.
@@ -47,14 +48,15 @@ def zone_inventory(zone_files: DataFrame) -> DataFrame:
 def build_upload_manifest(logs: DataFrame, zone_files: DataFrame, audit: Zone) -> DataFrame:
     """Store and return the files that each run's newest readable log says it delivered.
 
-    `listed` tells whether the run's own listing has the file. Unreadable logs are quarantined.
+    `listed` tells whether the run's own listing has the file. `saved_at` is the log's time.
+    Unreadable logs are quarantined.
     """
     with cached(parse_upload_logs(logs)) as parsed:
         audit.quarantine("upload_logs", unreadable_logs(parsed))
         final = newest(parsed.where(F.isnotnull("paths")), ["run_id"], ["saved_at", "log_id"])
         uploaded = (
-            final.select("run_id", F.posexplode("paths").alias("index", "file_path"))
-            .groupBy(*_FILE_KEY)
+            final.select("run_id", "saved_at", F.posexplode("paths").alias("index", "file_path"))
+            .groupBy(*_FILE_KEY, "saved_at")
             .agg(F.count("*").alias("times_uploaded"), (F.min("index") + 1).alias("first_position"))
         )
         listing = _distinct_files(zone_files).withColumn("listed", F.lit(True))
@@ -65,10 +67,40 @@ def build_upload_manifest(logs: DataFrame, zone_files: DataFrame, audit: Zone) -
             "first_position",
             F.isnotnull("listed").alias("listed"),
             "size_bytes",
+            "saved_at",
         )
         return save_table(manifest, audit.path, "upload_manifest")
 
 
+def list_lakes(lakes: DataFrame) -> DataFrame:
+    """`lake_files` for rows that give the `folder` of each `run_id`'s lake."""
+    return list_files(lakes).withColumnRenamed("file_path", "target_path").drop("folder")
+
+
+def lake_problems(manifest: DataFrame, lake_files: DataFrame) -> DataFrame:
+    """The files that are 'missing' from a run's lake, 'unexpected' in it, or 'changed' since.
+
+    A file has changed if its size differs, or if it was written after the `manifest`'s log. An
+    unknown size or time proves nothing.
+    """
+    path = F.concat(F.lit("./"), "target_path").alias("file_path")
+    found = lake_files.groupBy("run_id", path).agg(
+        F.max("size_bytes").alias("found_bytes"),
+        F.max("modified_at").alias("modified_at"),
+        F.count("*").alias("sightings"),
+    )
+    expected = manifest.select(*_FILE_KEY, "saved_at", F.col("size_bytes").alias("expected_bytes"))
+    is_resized = F.col("found_bytes") != F.col("expected_bytes")
+    problem = (
+        F.when(F.isnull("sightings"), "missing")
+        .when(F.isnull("saved_at"), "unexpected")
+        .when(is_resized | (F.col("modified_at") > F.col("saved_at")), "changed")
+    )
+    compared = expected.join(found, _FILE_KEY, "full").withColumn("problem", problem)
+    problems = compared.where(F.isnotnull("problem"))
+    return problems.select(*_FILE_KEY, "problem", "expected_bytes", "found_bytes")
+
+
 def remaining_uploads(logs: DataFrame, zone_files: DataFrame, audit: Zone) -> DataFrame:
     """The files that no readable log of their run names, in the `upload_order` to send them.
 

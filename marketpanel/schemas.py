@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     DataType,
     DateType,
     DoubleType,
@@ -73,3 +74,12 @@ ZONE_FILES = _struct(
 UPLOAD_LOGS = _struct(
     log_id=LongType(), run_id=LongType(), saved_at=TimestampNTZType(), body=StringType()
 )
+LAKE_FILES = _struct(
+    run_id=LongType(),
+    target_path=StringType(),
+    size_bytes=LongType(),
+    modified_at=TimestampNTZType(),
+)
+INHERITED_FILES = _struct(
+    zone_id=LongType(), file_path=StringType(), modified_at=TimestampNTZType(), content=BinaryType()
+)

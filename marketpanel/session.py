@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# No result depends on these. They only keep the jobs quick and their scratch space small.
+# No result depends on these. They keep the jobs quick and their scratch space small, and let Spark
+# open the nanosecond timestamps that pandas writes.
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
@@ -18,6 +19,7 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -2,11 +2,14 @@
 
 Its entries are `<year>/<dataset>_<year>_<month>.parquet` and were often written by pandas: vendor
 column names, `('Close', 'BRK.B')` for two-level columns, and a nanosecond timestamp as the date.
+Spark opens those only with `spark.sql.legacy.parquet.nanosAsLong`, which `build_session` sets.
 """
 
 import re
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,24 +43,35 @@ def scan_zone(
     if not matches:
         raise FileNotFoundError(f"Nothing matches {pattern}")
 
-    # Spark refuses nanosecond timestamps unless this is set when the scan finally runs.
-    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
     depth = matches[0].count("/")
     try:
-        return _scan(spark, pattern, depth)
+        return _scan(spark, [pattern], depth)
     except Py4JJavaError as error:
         if "CANNOT_MERGE" not in str(error):
             raise
     # pandas stores volumes as integers in one month and as floats in a month with gaps, which only
-    # a union reconciles. In an empty month it gives text columns no type at all.
-    scans = (_scan(spark, files.escape(match), depth) for match in matches)
-    with_rows = [scan for scan in scans if not scan.isEmpty()]
-    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), with_rows)
+    # a union reconciles.
+    scans = (_scan(spark, paths, depth) for paths in _paths_by_schema(spark, pattern))
+    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), scans)
 
 
-def _scan(spark: SparkSession, pattern: str, depth: int) -> DataFrame:
-    """Read the entries that match `pattern`, whose full paths have `depth` slashes."""
-    rows = spark.read.option("mergeSchema", "true").parquet(pattern)
+def _paths_by_schema(spark: SparkSession, pattern: str) -> list[list[str]]:
+    """The files with rows, grouped by their column types. An empty file's types mean nothing."""
+
+    @F.arrow_udf("string")
+    def schema_of(contents: pa.Array) -> pa.Array:
+        footers = (pq.read_metadata(pa.BufferReader(content.as_buffer())) for content in contents)
+        schemas = (footer.schema.to_arrow_schema() if footer.num_rows else () for footer in footers)
+        return pa.array([", ".join(map(str, schema)) for schema in schemas], pa.string())
+
+    stored = spark.read.load(pattern, "binaryFile").groupBy(schema_of("content").alias("schema"))
+    groups = sorted(stored.agg(F.collect_list("path")).collect())
+    return [list(map(files.escape, paths)) for schema, paths in groups if schema]
+
+
+def _scan(spark: SparkSession, patterns: list[str], depth: int) -> DataFrame:
+    """Read what matches `patterns`. The full path of an entry has `depth` slashes."""
+    rows = spark.read.option("mergeSchema", "true").parquet(*patterns)
     entry = F.substring_index(F.substring_index("_metadata.file_path", "/", depth + 1), "/", -2)
     unquoted = F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B")))
     return normalize_dates(normalize_columns(rows.withColumn("entry", unquoted)))
@@ -73,7 +87,12 @@ def normalize_dates(frame: DataFrame, column: str = "date") -> DataFrame:
     return frame.withColumn(column, calendar_date(F.col(column), frame.schema[column].dataType))
 
 
+def snake_case(name: str) -> str:
+    """`Adj Close` as `adj_close`, and `Mkt-RF` as `mkt_rf`."""
+    return re.sub(r"[\s-]+", "_", name.strip()).lower()
+
+
 def _normal_name(name: str) -> str:
     if levels := _TWO_LEVEL_NAME.fullmatch(name):
-        return "__".join(filter(None, [_normal_name(levels["measure"]), levels["ticker"]]))
-    return re.sub(r"[\s-]+", "_", name.strip()).lower()
+        return "__".join(filter(None, [snake_case(levels["measure"]), levels["ticker"]]))
+    return snake_case(name)

@@ -48,6 +48,14 @@ class Inputs:
         """The JSON log that each upload attempt left behind."""
         return self._read("upload_logs", schemas.UPLOAD_LOGS)
 
+    def lake_files(self) -> DataFrame:
+        """The files that the lake really held after each upload run."""
+        return self._read("lake_files", schemas.LAKE_FILES)
+
+    def inherited_files(self) -> DataFrame:
+        """The files in the raw zones of earlier installations, with their bytes."""
+        return self._read("inherited_files", schemas.INHERITED_FILES)
+
     def location(self, table: str) -> str:
         """Where `table` is, in the form that Spark's readers take."""
         path = f"{self.folder}/{table}.parquet"

@@ -1,39 +1,64 @@
 """Turning downloaded files into rows of the input tables.
 
-Downloading is left to whatever fetches the files. These readers take a path pattern, read the
-matching files in parallel and use each file's modification time, in UTC, as its time of arrival.
+Downloading is left to whatever fetches the files. These readers take a path pattern and read the
+matching files in parallel. A downloader can stamp a name as `<id>@<time>@<name>.<type>`, with the
+time in microseconds since 1970 and the optional name URL-encoded. Any other file arrived at its
+modification time, in UTC, and gets a new id whenever it is downloaded again.
 """
 
-import io
-from collections.abc import Iterator
+from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from marketpanel.schemas import WIDE_SHEETS
+from marketpanel.storage import files
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_STAMPED = r"^-?\d+@-?\d+(@|\z)"
+
+
+@dataclass(frozen=True)
+class Landing:
+    """A folder with `pages/<list_id>/*`, `quotes/<ticker>.csv` and `factors/*`.
+
+    Asking for a part that is missing raises `FileNotFoundError`.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def constituent_pages(self) -> DataFrame:
+        """The index pages, one row per file."""
+        return read_index_pages(self.spark, self.location("pages"))
+
+    def quote_files(self) -> DataFrame:
+        """The vendor's price files, one row per file."""
+        return read_quote_files(self.spark, self.location("quotes"))
+
+    def factor_lines(self) -> DataFrame:
+        """The factor releases, one row per line."""
+        return read_factor_releases(self.spark, self.location("factors"))
+
+    def location(self, part: str) -> str:
+        """Where `part` is, in the form that Spark's readers take."""
+        files.require(self.spark, f"{self.folder}/{part}")
+        return files.escape(f"{self.folder}/{part}")
 
 
 def _read_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """One row per file. A file that is downloaded again gets a new `id`."""
-    since_epoch = F.expr("unix_micros(modificationTime) * INTERVAL '0.000001' SECOND")
+    """One row per file that matches `pattern`, or lies below a folder that does."""
+    stem = F.regexp_extract("path", r"([^/]*?)(?:\.[^./]*)?\z", 1)
+    stamp = F.when(stem.rlike(_STAMPED), F.split(stem, "@", 3))
+    micros = F.coalesce(stamp[1].cast("long"), F.unix_micros("modificationTime"))
+    since_epoch = micros * F.expr("INTERVAL '0.000001' SECOND")
     text = F.make_valid_utf8(F.col("content").cast("string"))
-    return (
-        spark.read.format("binaryFile")
-        .load(pattern)
-        .select(
-            F.xxhash64("path", "modificationTime").alias("id"),
-            (F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch).alias("arrived_at"),
-            F.element_at(F.split("path", "/"), -2).alias("folder"),
-            F.regexp_extract("path", r"([^/]*?)(?:\.[^./]*)?\z", 1).alias("stem"),
-            F.ltrim(text, F.lit(_BYTE_ORDER_MARK)).alias("text"),
-            "content",
-        )
+    return spark.read.load(pattern, "binaryFile", recursiveFileLookup=True).select(
+        F.coalesce(stamp[0].cast("long"), F.xxhash64("path", "modificationTime")).alias("id"),
+        (F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch).alias("arrived_at"),
+        "path",
+        F.when(F.isnull(stamp), stem).otherwise(F.url_decode(F.get(stamp, 2))).alias("stem"),
+        F.ltrim(text, F.lit(_BYTE_ORDER_MARK)).alias("text"),
+        "content",
     )
 
 
@@ -41,7 +66,7 @@ def read_index_pages(spark: SparkSession, pattern: str) -> DataFrame:
     """`constituent_pages` from web pages that are stored as `<list_id>/<any name>`."""
     return _read_files(spark, pattern).select(
         F.col("id").alias("page_id"),
-        F.col("folder").cast("bigint").alias("list_id"),
+        F.element_at(F.split("path", "/"), -2).cast("bigint").alias("list_id"),
         F.col("arrived_at").alias("fetched_at"),
         F.col("text").alias("html"),
     )
@@ -68,30 +93,13 @@ def read_factor_releases(spark: SparkSession, pattern: str) -> DataFrame:
     )
 
 
-def read_wide_sheets(spark: SparkSession, pattern: str) -> DataFrame:
-    """`wide_sheets` from pandas Parquet files with a date index and (measure, ticker) columns.
-
-    These files have a few rows of thousands of columns, and differ in which. Spark's Parquet
-    reader slows down with the square of the width, so tasks open them with pandas instead.
-    """
-    files = _read_files(spark, pattern).select("id", "arrived_at", "content")
-    return files.mapInArrow(_sheets_in, WIDE_SHEETS)
-
-
-def _sheets_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file_id, arrived_at, content in zip(*batch.columns):
-            wide = pd.read_parquet(io.BytesIO(content.as_py()))
-            if wide.empty:
-                continue
-            rows, width = wide.shape
-            labels = [np.tile(wide.columns.get_level_values(level), rows) for level in (0, 1)]
-            amounts = wide.to_numpy(float, na_value=np.nan).ravel()
-            cells = pa.StructArray.from_arrays([*labels, amounts], ["measure", "ticker", "amount"])
-            sheets = {
-                "fetch_id": pa.repeat(file_id, rows),
-                "date": wide.index.tz_localize(None).as_unit("us"),
-                "cells": pa.ListArray.from_arrays(np.arange(rows + 1) * width, cells),
-                "fetched_at": pa.repeat(arrived_at, rows),
-            }
-            yield pa.record_batch(sheets, schema=to_arrow_schema(WIDE_SHEETS))
+def read_inherited_zone(spark: SparkSession, root: str, zone_id: int = 0) -> DataFrame:
+    """`inherited_files` from a raw zone that has one folder per year."""
+    files.require(spark, root)
+    (full_root,) = files.glob(spark, files.escape(root))
+    return _read_files(spark, files.escape(root)).select(
+        F.lit(zone_id).cast("long").alias("zone_id"),
+        F.substr("path", F.lit(len(full_root) + 2)).alias("file_path"),
+        F.col("arrived_at").alias("modified_at"),
+        "content",
+    )

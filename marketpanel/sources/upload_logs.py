@@ -3,32 +3,31 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_END_MARK = "end of log"
+from marketpanel.functions.text import with_parsed
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_upload_logs(logs: DataFrame) -> DataFrame:
     """Replace each log's body with its `paths`, which are null if the log is unreadable.
 
-    A readable log is one well-formed JSON object whose `uploaded` is an array of strings.
-    `from_json` would take numbers for strings, so the body is read as a variant.
+    A readable log is one well-formed JSON object whose `uploaded` is an array of strings. Of a
+    repeated key the last counts. Spark would take numbers for strings, so it is read as a variant.
     """
-    # The parser stops after the first value. Reaching the mark proves that no junk follows it.
-    enclosed = F.concat(F.lit("["), "body", F.lit(f', "{_END_MARK}"]'))
-    uploaded = F.try_variant_get("document", "$[0].uploaded", "variant")
-    parsed = logs.withColumn("document", F.try_parse_json(enclosed)).select(
-        "log_id",
-        "run_id",
-        "saved_at",
-        uploaded.try_cast("array<string>").alias("paths"),
-        F.schema_of_variant(uploaded).alias("kind"),
-        F.try_variant_get("document", "$[1]", "string").alias("mark"),
-    )
+    # The parser stops after the first value. Reaching a mark that no body can hold, its own digest,
+    # proves that no junk follows it.
+    digest = F.sha2("body", 256)
+    enclosed = F.concat(F.lit("["), "body", F.lit(', {"mark": "'), digest, F.lit('"}]'))
+    document = F.from_json(enclosed, "array<struct<uploaded: variant, mark: string>>", _STRICT)
+    uploaded = F.get("document", 0)["uploaded"]
+    paths = uploaded.try_cast("array<string>")
     readable = (
-        (F.col("mark") == _END_MARK)
-        & F.col("kind").isin("ARRAY<STRING>", "ARRAY<VOID>")
-        & F.forall("paths", F.isnotnull)
+        (F.get("document", 1)["mark"] == digest)
+        & F.schema_of_variant(uploaded).isin("ARRAY<STRING>", "ARRAY<VOID>")
+        & F.forall(paths, F.isnotnull)
     )
-    return parsed.withColumn("paths", F.when(readable, F.col("paths"))).drop("kind", "mark")
+    parsed = with_parsed(logs, document=document)
+    return parsed.select("log_id", "run_id", "saved_at", F.when(readable, paths).alias("paths"))
 
 
 def unreadable_logs(parsed: DataFrame) -> DataFrame:

@@ -1,22 +1,27 @@
 """Plain Parquet datasets that are written and replaced one partition at a time."""
 
-import hashlib
-from collections.abc import Collection, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+import logging
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import repeat
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from marketpanel.functions.text import quoted
+from marketpanel.schemas import BAR_KEY, DELIVERY_ORDER
 from marketpanel.session import configured
 from marketpanel.storage import files
 
+log = logging.getLogger(__name__)
+
 # A layout maps each partition column to the SQL expression that derives it from a row.
 Layout = Mapping[str, str]
 # A partition is named by the values of the layout's columns, such as (2024, 3).
 Partition = tuple[int, ...]
+# Spreads rows, which have their partition columns, over the tasks that write them.
+Arrangement = Callable[[DataFrame], DataFrame]
 
 BY_YEAR: Layout = {"year": "year(date)"}
 BY_MONTH: Layout = {"year": "year(date)", "month": "month(date)"}
@@ -30,6 +35,8 @@ _NO_CHECKSUM_FILES = {
 }
 # Spark lists up to this many folders directly, and starts a job with a task each for more.
 _FEW_FOLDERS = 32
+# Where a row came from or was stored is no part of it.
+_BOOKKEEPING = {*DELIVERY_ORDER, *BY_MONTH}
 
 
 def by_hash(column: str, buckets: int) -> Layout:
@@ -37,10 +44,20 @@ def by_hash(column: str, buckets: int) -> Layout:
     return {"bucket": f"pmod(hash({column}), {buckets})"}
 
 
-def save_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store `frame` as the unpartitioned table `name` in `folder`, and return what is stored."""
+def by_month_and_ticker(buckets: int) -> Layout:
+    """Months that are divided into `buckets` of tickers, so that a correction rewrites just one."""
+    return {**BY_MONTH, **by_hash("ticker", buckets)} if buckets > 1 else BY_MONTH
+
+
+def as_stored(rows: DataFrame) -> DataFrame:
+    """The arrangement for rows that are read from such partitions already. It needs no shuffle."""
+    return rows
+
+
+def save_table(frame: DataFrame, folder: str, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Store `frame` as the whole table `name` in `folder`, and return what is stored."""
     path = f"{folder}/{name}"
-    frame.write.mode("overwrite").options(**_NO_CHECKSUM_FILES).parquet(path)
+    frame.write.mode("overwrite").options(**_NO_CHECKSUM_FILES).partitionBy(*by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(files.escape(path))
 
 
@@ -53,7 +70,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 class Dataset:
     """A Parquet folder with a declared schema and Hive-style partitions. One writer at a time.
 
-    Partition columns are derived on writing and come back on reading.
+    Partition columns are derived on writing and come back on reading. Rows with a column that the
+    schema does not declare are refused. Files are sorted by ticker and date, so scans can skip.
     """
 
     spark: SparkSession
@@ -70,6 +88,13 @@ class Dataset:
         files.make_folder(self.spark, self.path)
         return self
 
+    def with_stored_columns(self) -> "Dataset":
+        """This dataset with the columns that its files have, whether declared or not."""
+        if not self.partitions():
+            return self
+        stored = self.spark.read.option("mergeSchema", "true").parquet(files.escape(self.path))
+        return Dataset(self.spark, self.path, stored.drop(*self.layout).schema, self.layout)
+
     def partitions(self) -> set[Partition]:
         """The partitions that are stored."""
         folders = files.glob(self.spark, self._pattern(repeat("*")))
@@ -83,10 +108,9 @@ class Dataset:
         """Whether a row falls into one of `partitions`."""
         return _is_among(self.layout.values(), partitions)
 
-    def version(self) -> str:
-        """A token that changes with every write, as Spark never reuses a file name."""
-        data_files = files.glob(self.spark, f"{self._pattern(repeat('*'))}/*.parquet")
-        return hashlib.sha256("\n".join(data_files).encode()).hexdigest()
+    def version(self) -> int:
+        """A number that changes with every write, as Spark never reuses a file name."""
+        return files.hash_of_paths(self.spark, f"{self._pattern(repeat('*'))}/*.parquet")
 
     def read(self) -> DataFrame:
         """All rows. Raises `FileNotFoundError` if the dataset was never written."""
@@ -95,105 +119,116 @@ class Dataset:
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of `partitions`; no other file is opened. Absent partitions give no rows."""
-        stored = sorted(self.partitions().intersection(partitions))
-        if len(stored) > _FEW_FOLDERS:
-            return self.read().where(_is_among(self.layout.keys(), stored))
+        if len(partitions) > _FEW_FOLDERS and self.exists():
+            return self.read().where(_is_among(self.layout.keys(), partitions))
+        folders = (f"{self.path}/{self._folder(partition)}" for partition in set(partitions))
+        stored = [folder for folder in folders if files.exists(self.spark, folder)]
         reader = self.spark.read.schema(self._stored_schema())
         if stored:
             reader = reader.option("basePath", self.path)
-        return reader.parquet(*map(self._pattern, stored))
+        return reader.parquet(*map(files.escape, stored))
 
-    def write(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall into, and spare all others."""
-        self._save(self._laid_out(rows), "overwrite")
+    def write(self, rows: DataFrame, arrange: Arrangement | None = None) -> set[Partition]:
+        """Replace and return the partitions that `rows` fall into, and spare all others."""
+        return self._save(rows, "overwrite", arrange)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add `rows` to what is stored."""
-        self._save(self._laid_out(rows), "append")
+    def append(self, rows: DataFrame) -> set[Partition]:
+        """Add `rows` to what is stored, and return the partitions that got any."""
+        return self._save(rows, "append", None)
 
-    def replace(self, partitions: Collection[Partition], rows: DataFrame) -> None:
+    def replace(
+        self, partitions: Collection[Partition], rows: DataFrame, arrange: Arrangement | None = None
+    ) -> None:
         """Like `write`, but those of `partitions` that get no rows end up empty."""
-        with self._emptying_unwritten(partitions):
-            self.write(rows)
+        if unwritten := set(partitions) - self.write(rows, arrange):
+            no_rows = self.spark.read.schema(self.schema).parquet()
+            for partition in self.partitions_of(self.read_partitions(unwritten)):
+                save_table(no_rows, self.path, self._folder(partition))
 
-    def copy_from(self, source: "Dataset") -> None:
-        """Replace every partition that `source` has with its rows, without a shuffle.
+    def replace_all(self, rows: DataFrame, arrange: Arrangement | None = None) -> None:
+        """Make `rows` all that the dataset holds."""
+        self.replace(self.partitions(), rows, arrange)
 
-        All stored columns are copied, even those that the schema does not declare.
-        """
-        partitions = source.partitions()
-        rows = self.spark.read.parquet(files.escape(source.path)) if partitions else source.read()
-        with self._emptying_unwritten(partitions):
-            self._save(rows, "overwrite")
-
-    def rewrite(self, partitions: Collection[Partition], rows: DataFrame) -> None:
+    def copy_from(self, source: "Dataset") -> None:
+        """Hold just the rows of `source`, with all their stored columns. Needs no shuffle."""
+        source = source.with_stored_columns()
+        copy = Dataset(self.spark, self.path, source.schema, self.layout)
+        copy.replace_all(source.read(), as_stored)
+
+    def rewrite(
+        self, partitions: Collection[Partition], rows: DataFrame, arrange: Arrangement | None = None
+    ) -> None:
         """Like `replace`, for `rows` that are computed from those very `partitions`.
 
         Spark swaps partitions one by one, so a stop at the wrong moment could lose the only copy
-        of some rows. They are therefore staged first. Call `recover` before reading them.
+        of some rows. They are therefore staged first. Call `recover` before reading them. `arrange`
+        sees the staged rows before anything is replaced, and can refuse them by raising an error.
         """
-        if self.partitions().isdisjoint(partitions):
-            self.write(rows)
+        if not partitions:
             return
         stage = files.OwnedFolder(self.spark, f"{self.path}/_staged", "rewrite")
-        save_table(self._conformed(rows), stage.path, "rows")
+        staged = save_table(self._conformed(rows), stage.path, "rows")
+        if arrange:
+            staged, arrange = arrange(self._with_partition_columns(staged)), as_stored
+        folders = "\n".join(map(self._folder, partitions))
+        files.write_text(self.spark, f"{stage.path}/partitions", folders)
         files.touch(self.spark, f"{stage.path}/complete")
-        self.replace(partitions, self._staged_rows(stage.path))
+        self.replace(partitions, staged, arrange)
         files.touch(self.spark, f"{stage.path}/applied")
         stage.remove()
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Remove the stored rows that match a row of `keys` and add `rows`, by a `rewrite`.
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> set[Partition]:
+        """Rewrite and return the partitions of `keys`, with `rows` in place of those keys' rows.
 
-        The columns of `keys` must determine the partition, and `rows` must have only those keys.
+        The columns of `keys` must determine the partition.
         """
-        partitions = self.partitions_of(keys)
+        partitions, rows = self.partitions_of(keys), self._conformed(rows)
         kept = self.read_partitions(partitions).join(keys, keys.columns, "left_anti")
-        self.rewrite(partitions, self._conformed(kept).union(self._conformed(rows)))
+        self.rewrite(partitions, self._conformed(kept).union(rows.where(self.is_in(partitions))))
+        return partitions
+
+    def apply_changes(self, outdated: DataFrame, rows: DataFrame) -> None:
+        """Remove the rows with the `outdated` keys and add `rows`, which must not read them.
+
+        A partition that only gains rows keeps its files and gets a new one.
+        """
+        rewritten = self.replace_keys(outdated, rows)
+        self.append(rows.where(~self.is_in(rewritten)))
 
     def recover(self) -> None:
-        """Put the rows of an interrupted `rewrite` in place, if there are any."""
+        """Finish an interrupted `rewrite`, if there is one."""
         for marker in files.glob(self.spark, f"{files.escape(self.path)}/_staged/*/complete"):
             stage = marker.removesuffix("/complete")
             if not files.exists(self.spark, f"{stage}/applied"):
-                self.write(self._staged_rows(stage))
+                folders = files.read_text(self.spark, f"{stage}/partitions").split()
+                rows = read_table(self.spark, stage, "rows")
+                staged_for = Dataset(self.spark, self.path, rows.schema, self.layout)
+                staged_for.replace(set(map(self._partition_at, folders)), rows)
                 files.touch(self.spark, f"{stage}/applied")
-
-    def _staged_rows(self, stage: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{files.escape(stage)}/rows")
+                log.warning("Finished an interrupted rewrite; %s is no longer needed", stage)
 
     def _stored_schema(self) -> StructType:
         partition_fields = [StructField(name, IntegerType()) for name in self.layout]
         return StructType(self.schema.fields + partition_fields)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names).to(self.schema)
+        if unknown := set(rows.columns) - {*self.schema.names, *self.layout, *_BOOKKEEPING}:
+            raise ValueError(f"{self.path} has no place for the columns {sorted(unknown)}")
+        return rows.select(*map(quoted, self.schema.names)).to(self.schema)
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        derived = {name: F.expr(expression) for name, expression in self.layout.items()}
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        return self._conformed(rows).withColumns(derived).hint("rebalance", *self.layout)
+    def _with_partition_columns(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.expr(derived) for name, derived in self.layout.items()})
 
-    def _save(self, rows: DataFrame, mode: str) -> None:
+    def _save(self, rows: DataFrame, mode: str, arrange: Arrangement | None) -> set[Partition]:
+        rows, written = self._with_partition_columns(self._conformed(rows)), Observation()
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        rows = arrange(rows) if arrange else rows.hint("rebalance", *self.layout)
+        rows = rows.observe(written, F.collect_set(F.array(*self.layout)).alias("partitions"))
+        rows = rows.sortWithinPartitions(*self.layout, *(n for n in BAR_KEY if n in rows.columns))
         writer = rows.write.options(partitionOverwriteMode="dynamic", **_NO_CHECKSUM_FILES)
         with configured(rows.sparkSession, _PARALLEL_WRITE):
             writer.mode(mode).partitionBy(*self.layout).parquet(self.path)
-
-    @contextmanager
-    def _emptying_unwritten(self, partitions: Collection[Partition]) -> Iterator[None]:
-        """Empty those of `partitions` whose files the write inside the block does not replace."""
-        old_files = set(self._data_files(partitions))
-        yield
-        survivors = old_files and old_files.intersection(self._data_files(partitions))
-        for partition in {self._partition_at(path.rpartition("/")[0]) for path in survivors}:
-            no_rows = self.spark.read.schema(self.schema).parquet()
-            save_table(no_rows, self.path, self._folder(partition))
-
-    def _data_files(self, partitions: Collection[Partition]) -> list[str]:
-        if not partitions:
-            return []
-        folders = ",".join(map(self._folder, partitions))
-        return files.glob(self.spark, f"{files.escape(self.path)}/{{{folders}}}/*.parquet")
+        return set(map(tuple, written.get["partitions"]))
 
     def _folder(self, partition: Iterable[int | str]) -> str:
         return "/".join(f"{name}={value}" for name, value in zip(self.layout, partition))

@@ -2,8 +2,11 @@
 
 import re
 import uuid
+from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -39,6 +42,19 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
 
 
+def hash_of_paths(spark: SparkSession, pattern: str) -> int:
+    """A hash of the paths that match `pattern`, which themselves stay in the JVM."""
+    file_system, location = _resolve(spark, pattern)
+    matches = file_system.globStatus(location)
+    return spark._jvm.scala.Predef.genericWrapArray(matches).hashCode() if matches else 0
+
+
+def version_of(spark: SparkSession, locations: Sequence[str]) -> int | None:
+    """A hash of the names, sizes and times of all data files at or below `locations`."""
+    listing = spark.read.load(list(locations), "binaryFile", recursiveFileLookup=True)
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder `path` and its parents, unless they exist."""
     file_system, location = _resolve(spark, path)
@@ -51,6 +67,20 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, True).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """What `write_text` stored."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 class OwnedFolder:
     """A new, uniquely named folder. Only a folder made this way can be removed again."""
 

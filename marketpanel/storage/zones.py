@@ -4,8 +4,10 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from marketpanel import schemas
+from marketpanel.storage import files
 from marketpanel.storage.dataset import BY_MONTH, BY_YEAR, Dataset, save_table
 from marketpanel.storage.scratch import scratch_folder
 
@@ -13,6 +15,7 @@ log = logging.getLogger(__name__)
 
 UNPROCESSED = "unprocessed"
 PROCESSED = "processed"
+_QUARANTINE = "quarantine"
 
 _DATASETS = {
     "prices": (schemas.BARS, BY_MONTH),
@@ -25,10 +28,14 @@ _DATASETS = {
 
 @dataclass(frozen=True)
 class Zone:
-    """A folder with one subfolder per dataset, so that no scan can mistake one for another."""
+    """A folder with one subfolder per dataset, so that no scan can mistake one for another.
+
+    Its bars have the numeric `further_measures`, such as dividends, after the usual six.
+    """
 
     spark: SparkSession
     path: str
+    further_measures: tuple[str, ...] = ()
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, label: str) -> "Zone":
@@ -38,14 +45,28 @@ class Zone:
     def __getitem__(self, name: str) -> Dataset:
         """The dataset `name` of this zone, written or not."""
         schema, layout = _DATASETS[name]
+        if "volume" in schema.names:
+            end = schema.names.index("volume") + 1
+            further = [StructField(measure, DoubleType()) for measure in self.further_measures]
+            schema = StructType([*schema[:end], *further, *schema[end:]])
         return Dataset(self.spark, f"{self.path}/{name}", schema, layout)
 
     def stored_names(self) -> list[str]:
         """The names of the datasets that have been written."""
         return [name for name in _DATASETS if self[name].exists()]
 
+    def other_tables(self) -> list[str]:
+        """Whatever else is in the zone, but for private names that start with `_` or a dot."""
+
+        def names_in(prefix: str) -> list[str]:
+            entries = files.glob(self.spark, f"{files.escape(self.path)}/{prefix}[^_.]*")
+            return [prefix + entry.rpartition("/")[2] for entry in entries]
+
+        others = [name for name in names_in("") if name not in (*_DATASETS, _QUARANTINE)]
+        return others + names_in(f"{_QUARANTINE}/")
+
     def quarantine(self, name: str, rejected: DataFrame) -> None:
         """Keep the rows that a job rejected as the table `quarantine/<name>`, and log how many."""
-        folder = f"{self.path}/quarantine"
+        folder = f"{self.path}/{_QUARANTINE}"
         if count := save_table(rejected, folder, name).count():
             log.warning("Set %d rows aside in %s/%s", count, folder, name)

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketpanel.functions.numeric import finite
-from marketpanel.storage.dataset import Dataset
+from marketpanel.storage.dataset import Dataset, Layout
 from marketpanel.storage.scratch import materialize
-from marketpanel.streaming.job import BatchLog, StreamJob
+from marketpanel.streaming.job import StreamJob
 
 _BY_YEAR_OF_ARRIVAL = {"year": "year(window_start)"}
+BY_MONTH_OF_ARRIVAL = {**_BY_YEAR_OF_ARRIVAL, "month": "month(window_start)"}
+BY_DAY_OF_ARRIVAL = {**BY_MONTH_OF_ARRIVAL, "day": "day(window_start)"}
 _ARRIVALS = (
     "window_start timestamp_ntz, fetch_id bigint, ticker string, date date, no_close boolean"
 )
@@ -50,25 +52,24 @@ def hourly_counts(arrived: DataFrame) -> DataFrame:
 class FeedMonitorStream(StreamJob):
     """Keeps `hourly_counts` in a table, recounting only the hours that a batch has rows for.
 
-    A repeated row has the same download time, so it counts once however late it comes.
+    A repeated row has the same download time, so it counts once however late it comes. Arrivals
+    are kept by day, and a batch opens only its own days. Months suit a replay of many years.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, layout: Layout = BY_DAY_OF_ARRIVAL):
         super().__init__(spark, folder)
-        self.arrived = BatchLog(spark, f"{folder}/arrivals", StructType.fromDDL(_ARRIVALS))
+        self.arrived = Dataset(spark, f"{folder}/arrivals", StructType.fromDDL(_ARRIVALS), layout)
         self.counts = Dataset(
             spark, f"{folder}/hourly_counts", StructType.fromDDL(_COUNTS), _BY_YEAR_OF_ARRIVAL
         ).create()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.counts.recover()
-        self.arrived.add(arrivals(batch), batch_id)
-        hour = F.col("window_start")
-        hours = materialize(arrivals(batch).select(hour).distinct())
-        # The range lets Parquet skip older batches. The calendar bounds the broadcast.
-        bounds = hours.agg(F.min(hour).cast("string"), F.max(hour).cast("string")).first()
-        in_range = hour.between(*(F.lit(bound).cast("timestamp_ntz") for bound in bounds))
-        concerned = self.arrived.read().where(in_range).join(F.broadcast(hours), "window_start")
+        # A repeated batch is appended again, which the distinct counts do not notice.
+        periods = self.arrived.append(arrivals(batch))
+        hours = materialize(arrivals(batch).select("window_start").distinct())
+        # The calendar bounds the broadcast.
+        concerned = self.arrived.read_partitions(periods).join(F.broadcast(hours), "window_start")
         self.counts.replace_keys(hours, hourly_counts(concerned))
 
     def read(self) -> DataFrame:

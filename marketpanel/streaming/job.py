@@ -2,17 +2,18 @@
 
 import math
 from abc import ABC, abstractmethod
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from marketpanel.session import configured
-from marketpanel.storage import files
-from marketpanel.storage.dataset import save_table
+from marketpanel.storage.dataset import Dataset, Layout
 from marketpanel.storage.scratch import scratch_folder
 
 _FILES_PER_BATCH = 8
+_WHOLE: Layout = {}
 
 
 class StreamJob(ABC):
@@ -42,7 +43,7 @@ class StreamJob(ABC):
             with configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                 self.process(batch, batch_id)
 
-        writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/_checkpoint")
         if trigger:
             writer = writer.trigger(**trigger)
         return writer.foreachBatch(process).start()
@@ -54,19 +55,21 @@ class StreamJob(ABC):
 
 
 class BatchLog:
-    """An append-only table with a folder per batch, so that a repeated batch replaces itself."""
+    """An append-only table in which a repeated batch replaces itself.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        files.make_folder(spark, path)
-        self._spark, self._path, self._schema = spark, path, schema
+    Each batch has its own folder in every partition of the `layout` that it has rows for.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, layout: Layout = _WHOLE):
+        self._table = Dataset(spark, path, schema, layout).create()
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store `rows` as all that this batch contributes."""
-        save_table(rows.select(*self._schema.names), self._path, f"batch={batch_id}")
+        replace(self._table, layout={**self._table.layout, "batch": str(batch_id)}).write(rows)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self._spark.read.schema(self._schema).parquet(files.escape(self._path)).drop("batch")
+        return self._table.read().select(*self._table.schema.names)
 
 
 def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 3) -> DataFrame:
@@ -75,11 +78,14 @@ def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 3)
     It is streamed where it lies. Only if it has too few files, since a file stream cannot split
     them, is it first copied into more.
     """
-    reader = spark.read.schema(schema)
-    table = reader.parquet(path)
-    if len(table.inputFiles()) < batches:
+
+    def file_count() -> int:
+        return spark.read.load(path, "binaryFile").count()
+
+    if file_count() < batches:
+        table = spark.read.schema(schema).parquet(path)
         path = f"{scratch_folder(spark, 'replay')}/rows"
         rows_per_file = math.ceil(table.count() / (batches * _FILES_PER_BATCH))
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-    files_per_batch = math.ceil(len(reader.parquet(path).inputFiles()) / batches)
+    files_per_batch = math.ceil(file_count() / batches)
     return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch).parquet(path)

@@ -6,13 +6,13 @@ from pyspark.sql.types import StructType
 
 from marketpanel.functions.numeric import relative_change
 from marketpanel.operators.deliveries import lacks_key
-from marketpanel.operators.joins import attach_factors
+from marketpanel.operators.joins import attach_factors, look_up_tickers
 from marketpanel.operators.returns import with_returns
 from marketpanel.plans.maintenance import resync
 from marketpanel.plans.price_table import PriceTable
 from marketpanel.schemas import BAR_KEY, DELIVERIES, FACTOR_PANEL
-from marketpanel.storage.dataset import BY_YEAR, Dataset, by_hash
-from marketpanel.storage.scratch import materialize
+from marketpanel.storage.dataset import Dataset, by_hash
+from marketpanel.storage.scratch import materialize, materialize_as_table
 from marketpanel.streaming.job import BatchLog, StreamJob
 
 _BOARD = (
@@ -24,9 +24,9 @@ _BOARD = (
 class PriceStream(StreamJob):
     """Keeps the current bars by month. Deliveries without a ticker or date are quarantined."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
         super().__init__(spark, folder)
-        self.prices = PriceTable(spark, f"{folder}/prices")
+        self.prices = PriceTable(spark, f"{folder}/prices", buckets)
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", DELIVERIES)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -38,12 +38,16 @@ class PriceStream(StreamJob):
 
 
 class PanelStream(StreamJob):
-    """Keeps the factor panel by year, repairing the later returns that a changed bar affects."""
+    """Keeps the factor panel by year, repairing the later returns that a changed bar affects.
+
+    A year is divided like the `PriceTable`, so a repair rewrites only the months that it reaches.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, factors: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, factors: DataFrame, buckets: int = 1):
         super().__init__(spark, folder)
-        self.prices = PriceTable(spark, f"{folder}/prices", BY_YEAR)
-        self.panel = Dataset(spark, f"{folder}/factor_panel", FACTOR_PANEL, BY_YEAR).create()
+        self.prices = PriceTable(spark, f"{folder}/prices", buckets)
+        layout = self.prices.bars.layout
+        self.panel = Dataset(spark, f"{folder}/factor_panel", FACTOR_PANEL, layout).create()
         self._factors = materialize(factors)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -68,21 +72,22 @@ class QuoteBoardStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.board.recover()
-        months = self.prices.merge(batch)
+        self.prices.merge(batch)
+        months = self.prices.bars.partitions_of(batch.where(~lacks_key()))
         tickers = batch.where(~lacks_key()).select("ticker").distinct()
 
         # Outside the merged months the board is still right, so it stands in for that history.
-        recent = self.prices.bars.read_partitions(months)
+        recent = self.prices.bars.read_partitions(months).join(tickers, "ticker", "left_semi")
         shown = self.board.read().join(tickers, "ticker", "left_semi")
-        candidates = _quotes(recent, tickers).union(
+        candidates = _quotes(recent).union(
             _quotes_on(shown).where(~self.prices.bars.is_in(months))
         )
         updated = materialize(_board_of(candidates))
         # If a ticker's second quote is now older than it was, one was withdrawn, and a quote that
         # was not on the board may be next in line. Only those tickers need their history.
-        unsure = materialize(_fallen_back(shown, updated))
+        unsure = materialize_as_table(_fallen_back(shown, updated))
         if not unsure.isEmpty():
-            looked_up = _board_of(_quotes(self.prices.bars.read(), unsure))
+            looked_up = _board_of(_quotes(look_up_tickers(self.prices.bars.read(), unsure)))
             updated = updated.join(unsure, "ticker", "left_anti").unionByName(looked_up)
         self.board.replace_keys(tickers, updated)
 
@@ -90,8 +95,8 @@ class QuoteBoardStream(StreamJob):
         return self.board.read().drop("bucket")
 
 
-def _quotes(bars: DataFrame, tickers: DataFrame) -> DataFrame:
-    return bars.select(*BAR_KEY, "close").dropna().join(tickers, "ticker", "left_semi")
+def _quotes(bars: DataFrame) -> DataFrame:
+    return bars.select(*BAR_KEY, "close").dropna()
 
 
 def _quotes_on(board: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from marketpanel.schemas import (
 )
 from marketpanel.sources.inputs import Inputs
 from marketpanel.storage.scratch import scratch_folder
-from marketpanel.streaming.feed_monitor import FeedMonitorStream
+from marketpanel.streaming.feed_monitor import BY_MONTH_OF_ARRIVAL, FeedMonitorStream
 from marketpanel.streaming.job import replay
 from marketpanel.streaming.prices import PanelStream, PriceStream, QuoteBoardStream
 from marketpanel.streaming.quote_files import QuoteFileStream
@@ -50,7 +50,7 @@ def stream_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_delivery_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, how many bars came, how many were late and how many lacked a close."""
-    job = FeedMonitorStream(spark, scratch_folder(spark, "stream"))
+    job = FeedMonitorStream(spark, scratch_folder(spark, "stream"), BY_MONTH_OF_ARRIVAL)
     return job.catch_up(_replayed(spark, data_dir, "price_bars", DELIVERIES))
 
 

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketpanel.schemas import QUOTE_FILES
 from marketpanel.sources.quote_files import load_report, parse_quote_files, rejections, valid_lines
+from marketpanel.storage.dataset import BY_YEAR
 from marketpanel.storage.scratch import cached
 from marketpanel.streaming.job import BatchLog, StreamJob
 
 
 class QuoteFileStream(StreamJob):
-    """Appends each file's valid lines, its rejections and its row of the load report.
+    """Appends each file's valid lines, by year, its rejections and its row of the load report.
 
     `folder` is the unprocessed zone. Overlapping files both stay; `vendor_bars` shows how to pick.
     """
@@ -17,7 +18,7 @@ class QuoteFileStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         parsed = parse_quote_files(spark.createDataFrame([], QUOTE_FILES))
-        self.bars = BatchLog(spark, f"{folder}/vendor_lines", valid_lines(parsed).schema)
+        self.bars = BatchLog(spark, f"{folder}/vendor_lines", valid_lines(parsed).schema, BY_YEAR)
         self.quarantine = BatchLog(spark, f"{folder}/rejected_lines", rejections(parsed).schema)
         self.report = BatchLog(spark, f"{folder}/load_report", load_report(parsed).schema)
 

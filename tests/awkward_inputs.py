@@ -30,6 +30,7 @@ def write_awkward_inputs(folder: Path) -> None:
         "quote_files": arrow_table(_quote_files(), schemas.QUOTE_FILES),
         "zone_files": arrow_table(_zone_files(), schemas.ZONE_FILES),
         "upload_logs": arrow_table(_upload_logs(), schemas.UPLOAD_LOGS),
+        "lake_files": arrow_table(_lake_files(), schemas.LAKE_FILES),
         "prices_wide": _prices_wide(),
     }
     for name, table in tables.items():
@@ -237,6 +238,18 @@ def _zone_files() -> list[tuple]:
     return rows + rows[::4]
 
 
+def _lake_files() -> list[tuple]:
+    first, other, _, _, accented = (path[2:] for _, path, _, _ in _zone_files()[:5])
+    return [
+        (1, first, 11, None),
+        (1, first, 11, None),
+        (1, accented, None, moment("2024-01-02")),
+        (1, other, 0, None),
+        (2, first, 10, None),
+        (9, first, 10, moment("2024-01-01 00:00:01")),
+    ]
+
+
 def _upload_logs() -> list[tuple]:
     first, _, _, _, accented = (path for _, path, _, _ in _zone_files()[:5])
     whole = json.dumps({"uploaded": [first]})
@@ -248,6 +261,7 @@ def _upload_logs() -> list[tuple]:
         f"{whole} junk",
         f"{whole}, {whole}",
         f"{whole}]",
+        f'{whole}, {{"mark": "end of log"}}] junk',
         f"[{whole}]",
         whole.replace('"', "'"),
         whole.replace("uploaded", "Uploaded"),

@@ -10,14 +10,27 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from marketpanel import schemas
 from marketpanel.catalog import specification
 from marketpanel.schemas import DELIVERIES, MEASURES
 
+INPUT_SCHEMAS = {
+    "price_bars": DELIVERIES,
+    "constituent_pages": schemas.CONSTITUENT_PAGES,
+    "factor_lines": schemas.FACTOR_LINES,
+    "quote_files": schemas.QUOTE_FILES,
+    "zone_files": schemas.ZONE_FILES,
+    "upload_logs": schemas.UPLOAD_LOGS,
+    "lake_files": schemas.LAKE_FILES,
+    "inherited_files": schemas.INHERITED_FILES,
+}
+
 
 def scale_dir(scale: str) -> str:
     """The folder of the sample tables at one `scale`, such as `sf0.01`."""
@@ -51,6 +64,17 @@ def delivery(ticker, date, close=None, fetch_id=1, fetched_at="2024-06-01", **me
     }
 
 
+def history(ticker: str, closes: Sequence[float | None], start: str = "2024-01-01") -> list[dict]:
+    """One bar per weekday from `start` on. Each has a volume, so a missing close withdraws none."""
+    dates = weekdays(start, len(closes))
+    return [delivery(ticker, date, close, volume=1) for date, close in zip(dates, closes)]
+
+
+def about(rows: Iterable[tuple]) -> list:
+    """`rows`, for a comparison that allows for floating-point noise."""
+    return [pytest.approx(row) for row in rows]
+
+
 def member_page(*tickers: str) -> str:
     """An index page that lists `tickers`."""
     rows = "".join(f"<tr><td>{ticker}</td></tr>" for ticker in tickers)
@@ -62,6 +86,13 @@ def arrow_table(rows: Iterable[dict | Sequence], schema: StructType) -> pa.Table
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 
+def write_inputs(folder: Path, **tables: Iterable[dict | Sequence]) -> str:
+    """Store the rows of each named input table in `folder`."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(rows, INPUT_SCHEMAS[name]), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def frame(
     spark: SparkSession, rows: Iterable[dict | Sequence], schema: StructType | str = DELIVERIES
 ) -> DataFrame:

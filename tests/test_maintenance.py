@@ -1,5 +1,7 @@
 """Updating stored datasets ends where a rebuild would, and touches only what changed."""
 
+import pytest
+
 from marketpanel.operators.deliveries import current_bars
 from marketpanel.operators.joins import attach_factors
 from marketpanel.operators.periods import MonthRange
@@ -67,14 +69,37 @@ def test_a_merge_inserts_updates_and_deletes_in_the_months_it_concerns(spark, tm
     ]
     assert surviving_partitions(table.bars, files_before) == {
         "year=2023/month=12",
+        "year=2024/month=3",
         "year=2024/month=5",
     }
 
-    # Neither a repeat nor the older deliveries bring the withdrawn bar back.
-    merged = tuples(table.bars.read())
+    # Neither a repeat nor the older deliveries bring the withdrawn bar back, or change any file.
+    merged, all_files = tuples(table.bars.read()), data_files(tmp_path)
     for repeated in (changes, HISTORY):
         table.merge(frame(spark, repeated))
         assert tuples(table.bars.read()) == merged
+        assert data_files(tmp_path) == all_files
+
+
+def test_a_correction_rewrites_only_its_bucket_of_the_month(spark, tmp_path):
+    table = PriceTable(spark, str(tmp_path), buckets=4)
+    table.merge(frame(spark, [delivery(f"T{number}", "2024-01-02", 1.0) for number in range(40)]))
+    files_before = data_files(tmp_path)
+    table.merge(frame(spark, [delivery("T7", "2024-01-02", 2.0, **LATER)]))
+    assert (len(files_before), len(files_before & data_files(tmp_path))) == (4, 3)
+    assert tuples(table.bars.read(), "close") == [(1,)] * 39 + [(2,)]
+
+
+def test_a_merge_that_stopped_after_noting_a_withdrawal_is_finished(spark, tmp_path, monkeypatch):
+    table = PriceTable(spark, str(tmp_path))
+    table.merge(frame(spark, HISTORY[:1]))
+    withdrawal = frame(spark, [delivery("A", "2023-12-29", **LATER)])
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Dataset, "apply_changes", None)
+        table.merge(withdrawal)
+    table.merge(withdrawal)
+    assert table.bars.read().isEmpty()
+    assert len(data_files(tmp_path / "withdrawals")) == 1
 
 
 def test_new_deliveries_change_the_returns_that_look_back_at_them(spark, zone):
@@ -86,8 +111,9 @@ def test_new_deliveries_change_the_returns_that_look_back_at_them(spark, zone):
         delivery("B", "2024-04-01", 3.0, **LATER),
         delivery("B", "2024-01-02", 1.0, **LATER),
     ]
-    bars = current_bars(frame(spark, HISTORY + changes))
-    report = maintenance.update_returns(returns, bars, frame(spark, changes))
+    deliveries = frame(spark, HISTORY + changes)
+    bars = current_bars(deliveries)
+    report = maintenance.update_returns(returns, deliveries, frame(spark, changes))
 
     assert tuples(report, "ticker", "date", "change", "return_1") == [
         ("A", day("2024-02-01"), "deleted", None),

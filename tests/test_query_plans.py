@@ -3,12 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from marketpanel.market import Market
 from marketpanel.operators import queries
+from marketpanel.operators.membership import current_snapshots
 from marketpanel.operators.periods import filter_dates
+from marketpanel.plans import maintenance
+from marketpanel.plans.refresh import DailyRefresh
 from marketpanel.research import queries as research
-from tests.support import day, delivery, frame, tuples
+from marketpanel.schemas import CONSTITUENT_PAGES
+from marketpanel.sources.inputs import Inputs
+from tests.support import day, delivery, frame, member_page, moment, tuples
 
 
 @pytest.fixture
@@ -60,6 +66,45 @@ def test_fits_per_ticker_reuse_the_shuffle_of_the_returns(spark, sample_dir, pla
     assert shuffle_keys(plan) == [["ticker", "date"], ["ticker"]]
 
 
+def test_an_update_restricts_the_deliveries_before_reducing_them(
+    spark, sample_dir, zone, plan_of, monkeypatch
+):
+    reduced, current_bars = [], maintenance.current_bars
+
+    def note_and_reduce(rows):
+        reduced.append(plan_of(rows))
+        return current_bars(rows)
+
+    monkeypatch.setattr(maintenance, "current_bars", note_and_reduce)
+    deliveries = Inputs(spark, sample_dir).price_bars()
+    news = frame(spark, [delivery("NEW", "2024-01-02", 1.0)])
+    maintenance.update_returns(zone["returns"].create(), deliveries, news)
+    assert "EqualTo(ticker,NEW)" in reduced[0] and "GreaterThanOrEqual(date," in reduced[0]
+    assert not shuffle_keys(reduced[0])
+
+
+def test_the_transform_stage_shuffles_only_for_the_returns(spark, tmp_path, plan_of, monkeypatch):
+    refresh = DailyRefresh.below(str(tmp_path), Inputs(spark, str(tmp_path)), day("2024-02-01"))
+    refresh.unprocessed["prices"].write(frame(spark, [delivery("A", "2024-01-02", 1.0)]))
+    refresh.unprocessed["factors"].create()
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        shuffles.append(shuffle_keys(plan_of(writer._df)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    refresh.transform()
+    assert shuffles == [[], [["ticker"], ["year", "month"]], []]
+
+
+def test_older_pages_are_parsed_only_where_the_newest_gives_nothing(spark):
+    visits = [(1, member_page("A")), (1, member_page("B")), (2, member_page("C")), (2, "Not found")]
+    pages = [(page, own, moment("2024-01-01"), html) for page, (own, html) in enumerate(visits)]
+    parsed = current_snapshots(frame(spark, pages, CONSTITUENT_PAGES))
+    assert set(tuples(parsed, "page_id")) == {(1,), (2,), (3,)}
+
+
 def test_top_movers_are_cut_before_the_shuffle(spark, sample_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(research.top_movers(spark, sample_dir))
 

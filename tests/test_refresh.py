@@ -1,5 +1,6 @@
 """The daily refresh and its stages: what they store, report and refuse, and restarting them."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pandas as pd
@@ -15,7 +16,8 @@ from marketpanel.plans.refresh import DailyRefresh
 from marketpanel.quality.feed import validate_bars
 from marketpanel.sources.inputs import Inputs
 from marketpanel.storage.dataset import read_table
-from marketpanel.storage.zones import PROCESSED
+from marketpanel.storage.zones import PROCESSED, UNPROCESSED
+from marketpanel.streaming.quote_files import QuoteFileStream
 from tests.support import (
     arrow_table,
     data_files,
@@ -26,6 +28,7 @@ from tests.support import (
     moment,
     specified,
     tuples,
+    write_inputs,
 )
 
 NOON = moment("2024-02-01 12:00")
@@ -54,12 +57,7 @@ def refresh(spark, tmp_path) -> DailyRefresh:
     ]
     pages = [(1, 1, NOON, member_page("A", "A")), (2, 1, NOON, "Not found")]
     lines = [(1, 1, NOON, "20240103,1.50,0,0,0,0,0"), (1, 2, NOON, "20240104,n/a")]
-    for name, rows, schema in [
-        ("price_bars", bars, schemas.DELIVERIES),
-        ("constituent_pages", pages, schemas.CONSTITUENT_PAGES),
-        ("factor_lines", lines, schemas.FACTOR_LINES),
-    ]:
-        pq.write_table(arrow_table(rows, schema), tmp_path / f"{name}.parquet")
+    write_inputs(tmp_path, price_bars=bars, constituent_pages=pages, factor_lines=lines)
     return DailyRefresh.below(str(tmp_path), Inputs(spark, str(tmp_path)), day("2024-01-04"))
 
 
@@ -77,8 +75,9 @@ def stop_after(last: tuple[str, str]):
 
 def test_refreshing_twice_publishes_the_same_lake(spark, refresh):
     delivered = []
-    assert published_rows(refresh.run(lambda zone, _: delivered.append(zone))) == PUBLISHED_ROWS
-    assert delivered == ["processed"] * 3 + ["unprocessed"] * 2
+    assert published_rows(refresh.run(lambda *place: delivered.append(place))) == PUBLISHED_ROWS
+    assert [zone for zone, _ in delivered] == ["processed"] * 3 + ["unprocessed"] * 3
+    assert ("unprocessed", "quarantine/factor_lines") in delivered
 
     first_files = data_files(refresh.processed.path)
     assert published_rows(refresh.run()) == PUBLISHED_ROWS
@@ -112,6 +111,67 @@ def test_a_stopped_refresh_redoes_only_what_is_missing_or_damaged(spark, refresh
     assert cli.main(["verify", "--target", refresh.target]) == 1
 
 
+def published_closes(refresh: DailyRefresh) -> list[list[tuple]]:
+    places = [(PROCESSED, name) for name in ("prices", "returns", "factor_panel")]
+    datasets = [refresh.published(zone)[name] for zone, name in [(UNPROCESSED, "prices"), *places]]
+    return [tuples(dataset.read().dropna(subset="close"), "close") for dataset in datasets]
+
+
+def test_nothing_stays_of_earlier_members_or_dates(refresh, tmp_path):
+    closes = {"2024-01-02": 100.0, "2024-01-25": 200.0, "2024-02-01": 202.0}
+    bars = [delivery("A", *bar) for bar in closes.items()] + [delivery("OLD", "2023-06-01", 5.0)]
+    pages = [(1, 1, NOON, member_page("A", "OLD")), (2, 1, NOON, member_page("A"))]
+    refresh = replace(refresh, run_date=day("2024-03-01"))
+    write_inputs(tmp_path, price_bars=bars, constituent_pages=pages[:1])
+    refresh.run()
+
+    write_inputs(tmp_path, constituent_pages=pages)
+    replace(refresh, run_date=day("2024-01-10")).run()
+    assert published_closes(refresh) == [[(100,)]] * 4
+    replace(refresh, start=day("2024-02-01")).run()
+    assert published_closes(refresh) == [[(202,)]] * 4
+
+
+def test_a_restart_takes_up_corrected_input(refresh, tmp_path):
+    with pytest.raises(ConnectionError):
+        refresh.run(stop_after(("processed", "returns")))
+    write_inputs(tmp_path, price_bars=[delivery("A", "2023-12-29", 10.0)])
+    refresh.run()
+    assert published_closes(refresh) == [[(10,)]] * 4
+
+
+def test_streamed_tables_are_published_and_foreign_files_refused(spark, refresh, tmp_path):
+    landed = frame(spark, [(1, "A", NOON, "Date,Close\n2022-01-03,7")], schemas.QUOTE_FILES)
+    QuoteFileStream(spark, refresh.unprocessed.path).process(landed, 0)
+    listed = tuples(refresh.run(), "dataset", "year", "row_count")
+    assert {("vendor_lines", 2022, 1), ("load_report", None, 1)} <= set(listed)
+    published = read_table(spark, refresh.published(UNPROCESSED).path, "vendor_lines")
+    assert tuples(published, "close", "year", "batch") == [(7, 2022, 0)]
+
+    (tmp_path / "unprocessed/notes.txt").write_text("No table")
+    with pytest.raises(Py4JJavaError, match="notes.txt"):
+        refresh.load()
+
+
+def test_one_command_goes_from_downloaded_files_to_the_lake(spark, refresh, tmp_path):
+    for name, text in {
+        "pages/1/today.html": member_page("A"),
+        "quotes/A.csv": "Date,Close\n2024-01-03,150\noops",
+        "quotes/7@0@A.csv": "Date,Close\n2023-12-29,100\n2024-01-03,1",
+        "quotes/UNLISTED.csv": "Date,Close\n2024-01-03,1",
+        "factors/daily.txt": "20240103,1.50,0,0,0,0,0",
+    }.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    zones = ["--unprocessed", refresh.unprocessed.path, "--processed", refresh.processed.path]
+    places = ["--landed", "--inputs", str(tmp_path), *zones, "--target", refresh.target]
+    assert cli.main(["refresh", *places, "--run-date", "2024-01-04"]) == 0
+    panel = refresh.published(PROCESSED)["factor_panel"].read()
+    assert tuples(panel, "close", "return_1", "mkt_rf") == [(100, None, None), (150, 0.5, 0.015)]
+    rejected = read_table(spark, f"{refresh.unprocessed.path}/quarantine", "quote_lines")
+    assert tuples(rejected, "line_text", "reason") == [("oops", "wrong_field_count")]
+
+
 def test_stages_run_separately_and_a_failed_publish_fails(spark, refresh, tmp_path):
     def run_stage(stage: str) -> int:
         zones = ["--unprocessed", refresh.unprocessed.path, "--processed", refresh.processed.path]

@@ -62,6 +62,15 @@ def test_rows_that_lack_a_column_are_refused(spark, zone):
         zone["returns"].write(frame(spark, []))
 
 
+def test_further_measures_are_kept_if_declared_and_else_refused(spark, zone):
+    rows = frame(spark, [delivery("A", "2024-01-02", 1.0)]).withColumn("dividends", F.lit(0.5))
+    with pytest.raises(ValueError, match="dividends"):
+        zone["prices"].write(rows)
+    prices = replace(zone, further_measures=("dividends",))["prices"]
+    prices.write(rows)
+    assert tuples(prices.read(), "close", "dividends") == [(1, 0.5)]
+
+
 def test_an_emptied_month_is_emptied_in_a_copy_too(spark, prices, zone):
     zone["prices"].copy_from(prices)
     prices.replace([JANUARY], frame(spark, []))
@@ -102,6 +111,14 @@ def test_a_rewrite_that_stops_while_swapping_loses_nothing(spark, prices, monkey
     assert closes(prices) == [(*DECEMBER, 1), (*JANUARY, 9)]
 
 
+def test_recovering_also_empties_the_months_that_lost_their_rows(spark, prices, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Dataset, "write", None)
+        prices.rewrite([DECEMBER, JANUARY], prices.read_partitions([DECEMBER]))
+    prices.recover()
+    assert closes(prices) == [(*DECEMBER, 1)]
+
+
 def test_scratch_folders_lie_in_the_clusters_checkpoint_folder(spark, tmp_path):
     with (
         configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}),

@@ -18,9 +18,11 @@ from marketpanel.streaming.universe import UniverseStream
 from tests.support import (
     arrow_table,
     assert_same_rows,
+    data_files,
     day,
     delivery,
     frame,
+    history,
     member_page,
     moment,
     run_sql,
@@ -93,6 +95,18 @@ def test_a_correction_repairs_the_later_returns(spark, tmp_path):
     ]
 
 
+def test_a_batch_of_one_new_bar_writes_one_row_to_each_table(spark, tmp_path):
+    job = PanelStream(spark, str(tmp_path), frame(spark, [], DAILY_FACTORS))
+    *past, newest = history("A", [1.0] * 100 + [2.0])
+    job.process(frame(spark, past + history("B", [1.0] * 101)), 0)
+    files_before = data_files(tmp_path)
+    job.process(frame(spark, [newest]), 1)
+    assert files_before <= data_files(tmp_path)
+    new_files = data_files(tmp_path) - files_before
+    assert [pq.read_metadata(tmp_path / file).num_rows for file in new_files] == [1, 1]
+    assert tuples(job.read().where("close = 2"), "return_1") == [(1.0,)]
+
+
 def test_withdrawing_the_newest_quote_brings_earlier_ones_back(spark, tmp_path):
     job = run_bars(spark, tmp_path, QuoteBoardStream)
     assert tuples(job.read()) == [("A", day("2024-01-02"), 20, day("2023-12-29"), 10, 1.0)]
@@ -135,6 +149,14 @@ def test_repeats_count_once_however_far_apart_they_arrive(spark, tmp_path):
     ]
 
 
+def test_a_monitor_batch_opens_only_its_own_days(spark, tmp_path):
+    job = FeedMonitorStream(spark, str(tmp_path))
+    job.process(frame(spark, FIRST_BARS), 0)
+    next(tmp_path.glob("arrivals/**/day=3/*.parquet")).write_text("Damaged for the test")
+    job.process(frame(spark, LATER_BARS), 1)
+    assert tuples(job.read(), "bar_count") == [(1,), (3,), (7,)]
+
+
 def test_only_a_newer_usable_page_replaces_a_list(spark, tmp_path):
     march, april = moment("2024-03-01"), moment("2024-04-01")
     first = [(10 + index, index, march, member_page("OLD", "KEPT")) for index in (1, 2, 3)]
