@@ -1,4 +1,8 @@
-"""A walk-forward backtest of the next-return model on point-in-time index members."""
+"""A walk-forward backtest of a next-return model on point-in-time index members.
+
+Factors are published months after their day, and later revised, so no signal uses them. They serve
+only to measure afterwards how much of the result was the market's.
+"""
 
 import math
 from dataclasses import dataclass
@@ -16,8 +20,8 @@ from marketpanel.models.next_return import (
 )
 from marketpanel.operators.least_squares import solve
 from marketpanel.operators.membership import point_in_time
-from marketpanel.operators.returns import RETURN_LIMIT
-from marketpanel.schemas import BAR_KEY, TRADING_DAYS_PER_YEAR
+from marketpanel.operators.returns import RETURN_LIMIT, ticker_history, with_changes
+from marketpanel.schemas import BAR_KEY, RETURNS, TRADING_DAYS_PER_YEAR
 from marketpanel.storage.dataset import save_table
 from marketpanel.storage.scratch import materialize
 
@@ -39,18 +43,25 @@ class WalkForward:
 
     def run(self, panel: DataFrame, snapshots: DataFrame, folder: str) -> DataFrame:
         """Performance per list and year. Stores the monthly models as the table `coefficients`."""
-        days = materialize(labelled_days(panel)).withColumn("period", month_of("date"))
+        return yearly_performance(self.trade(point_in_time(self.signals(panel, folder), snapshots)))
+
+    def signals(self, panel: DataFrame, folder: str) -> DataFrame:
+        """Each day's `prediction`, beside the next day's `outcome` and `market` return.
+
+        The outcome is the whole move of the adjusted close, or of the close where that is unknown.
+        """
+        adjusted = with_changes(panel, [1], "adj_close")
+        following = {"outcome": F.coalesce("change_1", "return_1"), "market": F.col("mkt_rf")}
+        following = {name: F.lead(now).over(ticker_history()) for name, now in following.items()}
+        days = labelled_days(adjusted.withColumns(following), RETURNS, keep=list(following))
+        days = materialize(days).withColumn("period", month_of("date"))
         models = save_table(self.fit(days), folder, "coefficients")
-        # A move at the limit is probably a bad price, which nobody could have traded at.
-        tradable = days.where(F.abs("return_1") < RETURN_LIMIT)
-        signals = with_predictions(tradable, models, "period").select(
-            *BAR_KEY, "prediction", "target", "target_date"
-        )
-        return yearly_performance(self.trade(point_in_time(signals, snapshots)))
+        predicted = with_predictions(days, models, "period", RETURNS)
+        return predicted.select(*BAR_KEY, "prediction", "target_date", *following)
 
     def fit(self, days: DataFrame) -> DataFrame:
         """One model per `period`, a month number. Fitting and tuning need only monthly moments."""
-        learned_in = moments_by_period(days, month_of("target_date"))
+        learned_in = moments_by_period(days, month_of("target_date"), RETURNS)
 
         def pooled(start: int, end: int) -> np.ndarray | None:
             months = [learned_in[month] for month in range(start, end) if month in learned_in]
@@ -64,10 +75,14 @@ class WalkForward:
                 penalty = min(self.penalties, key=lambda p: _squared_error(training, validation, p))
                 coefficients = solve((training + validation)[None], penalty)[0]
                 fits.append((period, penalty, *coefficients.tolist()))
-        return model_table(days.sparkSession, "period int, penalty double", fits)
+        return model_table(days.sparkSession, "period int, penalty double", fits, RETURNS)
 
     def trade(self, signals: DataFrame) -> DataFrame:
-        """Each list's daily result. Its weights add up to 0, and their sizes to 1."""
+        """Each list's daily result. Its weights add up to 0, and their sizes to 1.
+
+        Every outcome is booked. Those that are large enough to be a bad price are also added up
+        on their own as `suspect`.
+        """
         # One page holds all members of a list, which bounds this window.
         book = Window.partitionBy("list_id", "date")
         has_choice = F.min("prediction").over(book) < F.max("prediction").over(book)
@@ -81,13 +96,18 @@ class WalkForward:
         carried_on = F.lead("date").over(holding) == F.col("target_date")
         opening = F.abs(weight - _or_zero(F.when(carried_in, F.lag(weight).over(holding))))
         closing = F.when(carried_on, 0.0).otherwise(F.abs(weight))
+        profit = weight * _or_zero(F.col("outcome"))
+        is_suspect = (weight != 0) & (F.abs("outcome") >= RETURN_LIMIT)
         return (
             positions.withColumn("traded", opening + closing)
             .groupBy("list_id", "date")
             .agg(
                 F.count_if(weight != 0).alias("positions"),
                 F.sum("traded").alias("turnover"),
-                F.sum(weight * _or_zero(F.col("target"))).alias("gross"),
+                F.sum(profit).alias("gross"),
+                F.count_if(is_suspect).alias("suspect_moves"),
+                F.sum(_or_zero(F.when(is_suspect, profit))).alias("suspect_profit"),
+                F.avg("market").alias("market"),
             )
             .withColumn("net", F.col("gross") - self.cost_rate * F.col("turnover"))
         )
@@ -103,23 +123,33 @@ def _squared_error(training: np.ndarray, validation: np.ndarray, penalty: float)
 
 
 def yearly_performance(daily: DataFrame) -> DataFrame:
-    """Compound the results of `WalkForward.trade` per list and year. Risk is after costs."""
+    """Compound the results of `WalkForward.trade` per list and year. Risk is after costs.
+
+    A day that loses everything or more ends the year at a return of -1.
+    """
+
+    def growth(result: str) -> Column:
+        return F.product(F.greatest(1 + F.col(result), F.lit(0.0)))
+
     so_far = Window.partitionBy("list_id", "year").orderBy("date")
     peak = F.greatest(F.max("wealth").over(so_far), F.lit(1.0))
     volatility = F.stddev_samp("net") * math.sqrt(TRADING_DAYS_PER_YEAR)
     return (
         daily.withColumn("year", F.year("date"))
-        .withColumn("wealth", F.product(1 + F.col("net")).over(so_far))
+        .withColumn("wealth", growth("net").over(so_far))
         .withColumn("drawdown", 1 - F.col("wealth") / peak)
         .groupBy("list_id", "year")
         .agg(
             F.count("*").alias("day_count"),
             F.avg("positions").alias("mean_positions"),
             F.avg("turnover").alias("mean_turnover"),
-            (F.product(1 + F.col("gross")) - 1).alias("gross_return"),
-            (F.product(1 + F.col("net")) - 1).alias("net_return"),
+            (growth("gross") - 1).alias("gross_return"),
+            (growth("net") - 1).alias("net_return"),
             volatility.alias("volatility"),
             F.try_divide(F.avg("net") * TRADING_DAYS_PER_YEAR, volatility).alias("sharpe_ratio"),
             F.max("drawdown").alias("max_drawdown"),
+            F.regr_slope("net", "market").alias("market_beta"),
+            F.sum("suspect_moves").alias("suspect_moves"),
+            F.sum("suspect_profit").alias("suspect_profit"),
         )
     )

@@ -1,5 +1,7 @@
 """Predicting a ticker's next daily return from its trailing returns and the day's factors."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +18,12 @@ from marketpanel.storage.dataset import save_table
 from marketpanel.storage.scratch import materialize
 
 FEATURES = (*RETURNS, *FACTORS)
-COEFFICIENTS = ("intercept", *(f"slope_{name}" for name in FEATURES))
 
 
-def labelled_days(panel: DataFrame) -> DataFrame:
-    """The panel rows that have all `FEATURES`, with the next daily return as `target`.
+def labelled_days(
+    panel: DataFrame, features: Sequence[str] = FEATURES, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The panel rows that have all `features`, with the next daily return as `target`.
 
     Features and target are limited in size. The target becomes known on `target_date`, which is
     what training must be cut off by; both are null on a ticker's last row.
@@ -33,29 +36,40 @@ def labelled_days(panel: DataFrame) -> DataFrame:
     following = panel.withColumns(
         {"target": F.lead("return_1").over(history), "target_date": F.lead("date").over(history)}
     )
-    values = [limited(F.col(name)).alias(name) for name in (*FEATURES, "target")]
-    return following.dropna(subset=list(FEATURES)).select(*BAR_KEY, *values, "target_date")
+    values = [limited(F.col(name)).alias(name) for name in (*features, "target")]
+    return following.dropna(subset=list(features)).select(*BAR_KEY, *values, "target_date", *keep)
 
 
-def moments_by_period(days: DataFrame, period: Column) -> dict[int, np.ndarray]:
+def moments_by_period(
+    days: DataFrame, period: Column, features: Sequence[str] = FEATURES
+) -> dict[int, np.ndarray]:
     """The moment matrix of the labelled days in each calendar `period`. Matrices can be added."""
-    periods = days.where(F.isnotnull("target")).groupBy(period).agg(moments(FEATURES, "target"))
+    periods = days.where(F.isnotnull("target")).groupBy(period).agg(moments(features, "target"))
     return {key: moment_matrices(np.array(sums)) for key, sums in sorted(periods.collect())}
 
 
-def model_table(spark: SparkSession, labels: str, fits: list[tuple]) -> DataFrame:
-    """A table of `fits`, each the declared `labels` followed by the `COEFFICIENTS`."""
-    schema = StructType.fromDDL(", ".join([labels, *(f"{name} double" for name in COEFFICIENTS)]))
+def model_table(
+    spark: SparkSession, labels: str, fits: list[tuple], features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """A table of `fits`, each the declared `labels`, an intercept and a slope per feature."""
+    columns = [labels, *(f"{name} double" for name in _coefficients(features))]
+    schema = StructType.fromDDL(", ".join(columns))
     rows = pa.Table.from_pylist([dict(zip(schema.names, f)) for f in fits], to_arrow_schema(schema))
     return spark.createDataFrame(rows, schema)
 
 
-def with_predictions(days: DataFrame, models: DataFrame, period: str) -> DataFrame:
+def with_predictions(
+    days: DataFrame, models: DataFrame, period: str, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Add the `prediction` of the model for each day's `period`; days without one fall out."""
-    prediction = linear_score([F.col(name) for name in COEFFICIENTS], FEATURES)
+    prediction = linear_score([F.col(name) for name in _coefficients(features)], features)
     # One row per period: the calendar bounds the broadcast.
     predicted = days.join(F.broadcast(models), period).withColumn("prediction", prediction)
-    return predicted.drop(*COEFFICIENTS)
+    return predicted.drop(*_coefficients(features))
+
+
+def _coefficients(features: Sequence[str]) -> list[str]:
+    return ["intercept", *(f"slope_{name}" for name in features)]
 
 
 def predict_next_returns(

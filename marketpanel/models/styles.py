@@ -1,11 +1,16 @@
 """Investment styles: k-means clusters of the tickers' factor exposures.
 
 MLlib's k-means starts from a sample that depends on the partitioning, and keeps its one attempt.
-Here the start is the best of many attempts on a small weighted sample that depends only on the
-data, the lightweight coreset of Bachem et al. (2018). Spark then refines it on all tickers.
+Here many starts are seeded from all tickers by k-means++, with hashes for dice. One pass over the
+tickers advances all starts by a step, and only their sums and centers leave the tasks.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,110 +20,119 @@ from marketpanel.storage.dataset import save_table
 from marketpanel.storage.scratch import materialize
 
 _BETA_LIMIT = 2
-_ATTEMPTS = 50
-_MAX_STEPS = 100
-# Refining ends once fewer than this share of the tickers would still change cluster.
-_SETTLED = 0.002
+# The starts race for at least this many steps before the cheapest may be taken.
+_MIN_STEPS = 5
+# A start has settled once no more than this share of the tickers would still change cluster.
+_SETTLED = 0.005
+# Sums are taken in whole multiples of this, so they do not depend on the order of the rows.
+_UNIT = 2.0**-24
 
 
 def exposure_clusters(
-    betas: DataFrame, folder: str, clusters: int = 5, sample_size: int = 2000
+    betas: DataFrame, folder: str, clusters: int = 5, starts: int = 50, max_steps: int = 100
 ) -> DataFrame:
     """Each ticker's `cluster` and `distance` from its center. Stores the table `centers`.
 
-    There are fewer clusters only if there are fewer distinct exposures.
+    There are fewer clusters only if there are fewer distinct exposures. Raises `ArithmeticError`
+    if the cheapest start has not settled after `max_steps`.
     """
     limited = [clipped(F.col(name), -_BETA_LIMIT, _BETA_LIMIT).alias(name) for name in BETAS]
-    points = materialize(betas.dropna(subset=list(BETAS)).select("ticker", *limited))
-    sample, weights = _coreset(points, sample_size)
-    if len(sample):
-        seeds, means = _refine(points, _best_attempt(sample, weights, min(clusters, len(sample))))
-    else:
-        seeds = means = np.zeros((1, len(BETAS)))
-
-    labelled = points.withColumn("cluster", _nearest(seeds))
+    points = betas.dropna(subset=list(BETAS)).select("ticker", *limited)
+    points = materialize(points.hint("rebalance"))
+    seeds = _seeds(points, starts, clusters)
+    dividers = _cheapest(points, seeds, max_steps) if seeds.size else np.zeros((1, len(BETAS)))
+
+    labelled = points.withColumn("cluster", _nearest(dividers))
     averages = [F.avg(name).alias(name) for name in BETAS]
     centers = labelled.groupBy("cluster").agg(F.count("*").alias("ticker_count"), *averages)
-    save_table(centers, folder, "centers")
-    distance = F.sqrt(_squared_distances(means)[F.col("cluster")])
-    return labelled.select("ticker", "cluster", distance.alias("distance"))
-
-
-def _squared_distances(centers: np.ndarray) -> Column:
-    """An array with a row's squared distance from each of `centers`."""
-    distances = [
-        " + ".join(f"pow({name} - ({value!r}d), 2)" for name, value in zip(BETAS, center))
-        for center in centers.tolist()
-    ]
-    return F.array(*map(F.expr, distances))
+    centers = save_table(centers, folder, "centers").select("cluster", F.struct(*BETAS).alias("at"))
+    distance = F.sqrt(sum((F.col(name) - F.col("at")[name]) ** 2 for name in BETAS))
+    placed = labelled.join(F.broadcast(centers), "cluster")
+    return placed.select("ticker", "cluster", distance.alias("distance"))
 
 
 def _nearest(centers: np.ndarray) -> Column:
-    distances = _squared_distances(centers)
+    distances = F.array(
+        [sum((F.col(name) - at) ** 2 for name, at in zip(BETAS, one)) for one in centers.tolist()]
+    )
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _coreset(points: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """About `size` distinct points at most, weighted to stand for all. Outliers are favoured."""
-    distinct = points.groupBy(*BETAS).agg(F.count("*").alias("copies"), F.min("ticker").alias("id"))
-    count, spread, *mean = distinct.agg(
-        F.count("*"), sum(map(F.var_pop, BETAS)), *map(F.avg, BETAS)
-    ).first()
-    chance = F.lit(1.0)
-    if count > size:
-        remoteness = _squared_distances(np.array([mean]))[0] / spread
-        chance = F.least(chance, (1 + remoteness) * (size / count / 2))
-    chosen = distinct.where(F.xxhash64("id") / 2.0**64 + 0.5 <= chance)
-    rows = sorted(chosen.select(*BETAS, F.col("copies") / chance).collect())
-    table = np.array(rows).reshape(-1, len(BETAS) + 1)
-    return table[:, :-1], table[:, -1]
-
-
-def _best_attempt(sample: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
-    """The best centers that weighted k-means++ finds for `sample`."""
-    random = np.random.default_rng(0)
-
-    def squared_distances(centers: np.ndarray) -> np.ndarray:
-        differences = sample - centers[:, None]
-        return np.einsum("kij,kij->ki", differences, differences)
-
-    def attempt() -> np.ndarray:
-        chosen, odds = [], weights
-        for _ in range(clusters):
-            chosen.append(random.choice(len(sample), p=odds / odds.sum()))
-            odds = weights * squared_distances(sample[chosen]).min(axis=0)
-        centers = sample[chosen]
-        for _ in range(_MAX_STEPS):
-            nearest = squared_distances(centers).argmin(axis=0)
-            shares = (nearest == np.arange(clusters)[:, None]) * weights
-            if not shares.any(axis=1).all():
-                break
-            previous, centers = centers, shares @ sample / shares.sum(axis=1, keepdims=True)
-            if np.array_equal(previous, centers):
-                break
-        return centers
-
-    attempts = (attempt() for _ in range(_ATTEMPTS))
-    return min(attempts, key=lambda centers: weights @ squared_distances(centers).min(axis=0))
-
-
-def _refine(points: DataFrame, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's steps on all points. Returns the centers that divide them, and the parts' means."""
-    seeds, means, is_mean = start, start, False
-    for _ in range(_MAX_STEPS):
-        distance = F.array_min(_squared_distances(means))
-        parts = points.groupBy(_nearest(means).alias("cluster")).agg(
-            F.count("*").alias("size"),
-            F.count_if(_nearest(seeds) != _nearest(means)).alias("moved"),
-            F.array(*map(F.avg, BETAS)).alias("mean"),
-            F.max(F.array(distance, *BETAS)).alias("farthest"),
-        )
-        parts = sorted(parts.collect())
-        settled = sum(part.moved for part in parts) <= _SETTLED * sum(part.size for part in parts)
-        if is_mean and settled:
+def _coordinates(batch: pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([batch[name] for name in BETAS])
+
+
+def _squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    return ((points[:, None] - centers) ** 2).sum(axis=2)
+
+
+def _seeds(points: DataFrame, starts: int, clusters: int) -> np.ndarray:
+    """For each start, centers drawn in turn with odds of their squared distance from the others."""
+    seeds = np.zeros((starts, 0, len(BETAS)))
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            coordinates, winners = _coordinates(batch), []
+            for start, centers in enumerate(seeds):
+                odds = _squared_distances(coordinates, centers).min(axis=1) if len(centers) else 1
+                # The greatest of these scores falls to each point in proportion to its odds.
+                dice = pd.util.hash_array(batch["dice"].to_numpy() + start) >> 12
+                scores = odds / -np.log((dice + 0.5) / 2**52)
+                winners.append((start, [scores.max(), *coordinates[scores.argmax()]]))
+            yield pa.record_batch(list(zip(*winners)), ["start", "winner"])
+
+    for cluster in range(clusters):
+        diced = points.withColumn("dice", F.xxhash64("ticker", F.lit(cluster)))
+        drawn = diced.mapInArrow(draw, "start long, winner array<double>").groupBy("start")
+        drawn = np.array([winner for _, winner in sorted(drawn.agg(F.max("winner")).collect())])
+        if not (len(drawn) and drawn[:, 0].all()):
             break
-        # A center that has lost all of its points starts again at the point that is served worst.
-        lost = len(means) - len(parts)
-        restarts = [max(part.farthest for part in parts)[1:]] * lost
-        seeds, means, is_mean = means, np.array([part.mean for part in parts] + restarts), not lost
-    return seeds, means
+        seeds = np.concatenate([seeds, drawn[:, None, 1:]], axis=1)
+    return seeds
+
+
+@dataclass(frozen=True)
+class _Division:
+    """For each start: the `means` of its parts, their `cost`, and the share that `moved` there."""
+
+    means: np.ndarray
+    cost: np.ndarray
+    moved: np.ndarray
+
+
+def _cheapest(points: DataFrame, seeds: np.ndarray, max_steps: int) -> np.ndarray:
+    """Lloyd's steps for all starts. Returns the centers by which the cheapest divides `points`."""
+    previous = centers = seeds
+    for step in range(max_steps):
+        division = _divide(points, centers, previous)
+        best, is_settled = division.cost.argmin(), division.moved <= _SETTLED
+        has_raced = step >= _MIN_STEPS or (step > 0 and is_settled.all())
+        if has_raced and is_settled[best] and np.isfinite(division.cost[best]):
+            return previous[best]
+        previous, centers = centers, division.means
+    raise ArithmeticError(f"The clusters did not settle in {max_steps} steps")
+
+
+def _divide(points: DataFrame, centers: np.ndarray, previous: np.ndarray) -> _Division:
+    """Give each point to its nearest of `centers`. A start that leaves one empty costs infinity."""
+    starts, clusters, _ = centers.shape
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((starts, clusters, len(BETAS) + 3), np.int64)
+        for coordinates in map(_coordinates, batches):
+            for start in range(starts):
+                distances = _squared_distances(coordinates, centers[start])
+                nearest = distances.argmin(axis=1)
+                moved = nearest != _squared_distances(coordinates, previous[start]).argmin(axis=1)
+                terms = [np.ones(len(moved)), moved, distances.min(axis=1), coordinates]
+                np.add.at(totals[start], nearest, (np.column_stack(terms) / _UNIT).astype(np.int64))
+        yield pa.record_batch({"place": np.arange(totals.size), "total": totals.ravel()})
+
+    sums = points.mapInArrow(add_up, "place long, total long").groupBy("place").sum("total")
+    totals = np.array(sorted(sums.collect()))[:, 1].reshape(starts, clusters, -1) * _UNIT
+    sizes, moved, cost = (totals[:, :, term] for term in range(3))
+    return _Division(
+        means=totals[:, :, 3:] / np.maximum(sizes, 1)[:, :, None],
+        cost=np.where(sizes.all(axis=1), cost.sum(axis=1), np.inf),
+        moved=moved.sum(axis=1) / sizes.sum(axis=1),
+    )

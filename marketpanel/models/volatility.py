@@ -30,7 +30,6 @@ _ANNUALIZE = math.sqrt(TRADING_DAYS_PER_YEAR)
 # Added before taking logarithms, so that a frozen price does not become an extreme outlier.
 _FLOOR = 0.05
 _MIN_RETURNS_PER_MONTH = 10
-_MIN_TRAINING_MONTHS = 50
 _PENALTY = 2.0
 _PASSES = 3
 # Misses beyond this, in logarithms, count only linearly, as under Huber's loss.
@@ -69,7 +68,7 @@ def monthly_volatility(returns: DataFrame) -> DataFrame:
 
 
 def fit_volatility(months: DataFrame) -> LinearModel:
-    """Fit rows of `monthly_volatility`. With too few, the model just repeats the current month.
+    """Fit rows of `monthly_volatility`. Without any, it warns and repeats the current month.
 
     One bad price makes a whole month look wild, so each pass gives less weight to the months that
     the pass before missed by far.
@@ -79,7 +78,8 @@ def fit_volatility(months: DataFrame) -> LinearModel:
     for _ in range(_PASSES):
         weighted = training.withColumn("weight", weight)
         count, sums = weighted.agg(F.count("*"), moments(_FEATURES, "goal", "weight")).first()
-        if count < _MIN_TRAINING_MONTHS:
+        if not count:
+            log.warning("No month to learn from; the forecast only repeats the current month")
             break
         (coefficients,) = solve(moment_matrices(np.array([sums])), _PENALTY / count)
         model = LinearModel.of(coefficients, _FEATURES)
@@ -95,19 +95,21 @@ def forecast(model: LinearModel) -> Column:
 def forecast_volatility(returns: DataFrame, folder: str, cutoff: dt.date) -> DataFrame:
     """Learn from the months that ended before `cutoff`, and forecast from its month on.
 
-    Stores the model in `folder`, and as the table `metrics` its mean absolute error beside that of
-    repeating the current month.
+    Stores the model in `folder`, and as the table `metrics` its number of `training_months` and
+    its mean absolute error beside that of repeating the current month.
     """
     months = materialize(monthly_volatility(returns))
     month = month_number(F.col("year"), F.col("month"))
     first_unseen = month_number(F.lit(cutoff.year), F.lit(cutoff.month))
-    model = fit_volatility(months.where(month + 1 < first_unseen))
+    training = months.where((month + 1 < first_unseen) & F.isnotnull("next_month"))
+    model = fit_volatility(training)
     model.save(returns.sparkSession, folder)
 
     scored = months.where(month >= first_unseen).select(
         "ticker", "year", "month", "this_month", "next_month", forecast(model).alias("forecast")
     )
     metrics = scored.agg(
+        F.lit(training.count()).cast("bigint").alias("training_months"),
         F.count("next_month").alias("months"),
         F.avg(F.abs(F.col("forecast") - F.col("next_month"))).alias("model_error"),
         F.avg(F.abs(F.col("this_month") - F.col("next_month"))).alias("naive_error"),

@@ -79,17 +79,19 @@ def _r_squared(matrices: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
 
 
 def with_coefficients(groups: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Replace the column `moments` with the fit: intercept and slopes as `names`, and `r_squared`.
+    """Replace the column `moments` with the fit: intercept and slopes as `names`.
 
-    All of them are null where the minimum is not unique.
+    `r_squared` and the sum of `squared_residuals` follow. All are null unless the fit is unique.
     """
-    columns = [*names, "r_squared"]
+    columns = [*names, "r_squared", "squared_residuals"]
 
     @F.pandas_udf(", ".join(f"{name} double" for name in columns))
     def fit(triangles: pd.Series) -> pd.DataFrame:
         matrices = moment_matrices(np.stack(triangles))
         coefficients = solve(matrices)
-        fitted = np.column_stack([coefficients, _r_squared(matrices, coefficients)])
+        residuals = matrices[:, -1, -1] - (coefficients * matrices[:, :-1, -1]).sum(axis=1)
+        quality = [_r_squared(matrices, coefficients), np.maximum(residuals, 0)]
+        fitted = np.column_stack([coefficients, *quality])
         return pd.DataFrame(fitted, columns=columns)
 
     # Spark would run a deterministic function again for each filter on its result.

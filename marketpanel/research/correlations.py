@@ -2,7 +2,8 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from marketpanel.operators.components import connected_components
@@ -27,6 +28,14 @@ def member_correlations(
     The matrix is cut into tiles of two blocks of members, and a task computes one tile by matrix
     products. So daily rows are never paired, and a long list spreads over many tasks.
     """
+
+    def correlate(tile: pa.Table) -> pa.Table:
+        return _tile_correlations(tile, min_days)
+
+    return _tiles(returns, rosters, min_days, block_size).applyInArrow(correlate, _PAIRS)
+
+
+def _tiles(returns: DataFrame, rosters: DataFrame, min_days: int, block_size: int) -> GroupedData:
     series = (
         limited_daily_returns(returns)
         .groupBy("ticker")
@@ -38,7 +47,7 @@ def member_correlations(
         F.floor((F.size("tickers") - 1) / block_size).alias("last_block"),
         F.posexplode("tickers").alias("slot", "ticker"),
     ).withColumn("block", F.floor(F.col("slot") / block_size))
-    tiles = (
+    return (
         join_members(series, members)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), "last_block")))
         .withColumn("row_block", F.least("block", "partner"))
@@ -46,11 +55,6 @@ def member_correlations(
         .groupBy("list_id", "row_block", "column_block")
     )
 
-    def correlate(tile: pa.Table) -> pa.Table:
-        return _tile_correlations(tile, min_days)
-
-    return tiles.applyInArrow(correlate, _PAIRS)
-
 
 def _tile_correlations(tile: pa.Table, min_days: int) -> pa.Table:
     index, days, returns = unpack(tile)
@@ -97,16 +101,30 @@ def _centered_sums(pair: np.ndarray) -> tuple[float, float, float]:
     return x @ x, y @ y, x @ y
 
 
-def correlation_clusters(correlations: DataFrame, min_correlation: float = 0.45) -> DataFrame:
+def correlation_clusters(
+    returns: DataFrame,
+    rosters: DataFrame,
+    min_correlation: float = 0.45,
+    min_days: int = 60,
+    block_size: int = 256,
+) -> DataFrame:
     """Group the tickers of `member_correlations` that chains of high correlations connect.
 
     A `cluster` is named after its least ticker. `link_count` counts a ticker's direct links.
     """
-    # A weak pair is kept as a loop on each of its tickers, so one pass gives nodes and links, and
-    # most pairs collapse before the shuffle.
-    a, b, is_link = F.col("ticker_a"), F.col("ticker_b"), F.col("correlation") >= min_correlation
-    ends = F.stack(F.lit(2), a, F.when(is_link, b).otherwise(a), b, F.when(is_link, a).otherwise(b))
-    graph = materialize(correlations.select(ends.alias("ticker", "other")).distinct())
+
+    def links_and_nodes(tile: pa.Table) -> pa.Table:
+        """Only these leave a tile: its links in both directions, and a loop on each ticker."""
+        pairs = _tile_correlations(tile, min_days)
+        links = pairs.filter(pc.greater_equal(pairs["correlation"], min_correlation))
+        nodes = pa.chunked_array(pairs["ticker_a"].chunks + pairs["ticker_b"].chunks, pa.string())
+        a, b, loops = links["ticker_a"], links["ticker_b"], nodes.unique()
+        edges = [[a, b], [b, a], [loops, loops]]
+        return pa.concat_tables([pa.table(ends, ["ticker", "other"]) for ends in edges])
+
+    tiles = _tiles(returns, rosters, min_days, block_size)
+    graph = tiles.applyInArrow(links_and_nodes, "ticker string, other string")
+    graph = materialize(graph.distinct())
 
     ticker, other = F.col("ticker"), F.col("other")
     components = connected_components(graph.where(ticker < other))

@@ -46,7 +46,13 @@ def factor_betas(panel: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
 
 
 def rolling_factor_betas(panel: DataFrame, months: int = 12, min_days: int = MIN_DAYS) -> DataFrame:
-    """`factor_betas` for each ticker and month, over the `months` that end with that one.
+    """`factor_betas` for each ticker and month, over the `months` that end with that one."""
+    fits = rolling_factor_fits(panel, months, min_days)
+    return fits.select("ticker", "year", "month", "day_count", *_COEFFICIENTS)
+
+
+def rolling_factor_fits(panel: DataFrame, months: int = 12, min_days: int = MIN_DAYS) -> DataFrame:
+    """`rolling_factor_betas` with each fit's `r_squared` and `squared_residuals`.
 
     Windows pool the moments of their months, so no daily row is read twice.
     """
@@ -62,8 +68,7 @@ def rolling_factor_betas(panel: DataFrame, months: int = 12, min_days: int = MIN
         .withColumn("moments", pooled_moments(len(FACTORS), trailing))
         .withColumn("day_count", row_count())
     )
-    fits = with_coefficients(windows.where(F.col("day_count") >= min_days), _COEFFICIENTS)
-    return fits.select("ticker", "year", "month", "day_count", *_COEFFICIENTS)
+    return with_coefficients(windows.where(F.col("day_count") >= min_days), _COEFFICIENTS)
 
 
 def return_attribution(panel: DataFrame) -> DataFrame:

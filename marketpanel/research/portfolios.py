@@ -10,6 +10,7 @@ Newton's method on z needs only sums over the members, so the members-by-members
 formed, and a list of any length can be solved.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -30,7 +31,10 @@ from marketpanel.research.vectors import (
 from marketpanel.storage.scratch import materialize
 
 _WEIGHTS = "list_id bigint, year int, ticker string, weight double, variance double"
+_KEYS = ["list_id", "year"]
 _MAX_STEPS = 500
+# A step collects 1 MB of sums for each large portfolio.
+_PORTFOLIOS_PER_PASS = 64
 # The search ends when a step promises less than this share of the objective.
 _NEGLIGIBLE_GAIN = 1e-22
 
@@ -40,20 +44,20 @@ def min_variance_weights(
 ) -> DataFrame:
     """Each member's `weight` per list and year, beside the portfolio's daily `variance`.
 
-    A portfolio is solved in one task if it has at most `max_members_per_task` members, and
-    otherwise by the whole cluster.
+    A portfolio is solved in one task if it has at most `max_members_per_task` members. Larger ones
+    take the same steps, side by side, with the whole cluster adding up their sums.
     """
-    keys = ["list_id", "year"]
     candidates = materialize(join_members(informative(yearly_vectors(returns)), members))
-    sizes = candidates.groupBy(*keys).count()
-    oversized = sizes.where(F.col("count") > max_members_per_task).select(*keys)
+    sizes = candidates.groupBy(_KEYS).count()
+    oversized = sizes.where(F.col("count") > max_members_per_task).select(_KEYS)
+    keys = list(map(tuple, oversized.collect()))
     large_portfolios = [
-        _solve_on_cluster(candidates.where((F.col("list_id") == list_id) & (F.col("year") == year)))
-        for list_id, year in oversized.collect()
+        _solve_on_cluster(candidates, keys[first : first + _PORTFOLIOS_PER_PASS])
+        for first in range(0, len(keys), _PORTFOLIOS_PER_PASS)
     ]
     if large_portfolios:
-        candidates = candidates.join(oversized, keys, "left_anti")
-    portfolios = candidates.groupBy(*keys).applyInArrow(_solve_in_task, _WEIGHTS)
+        candidates = candidates.join(oversized, _KEYS, "left_anti")
+    portfolios = candidates.groupBy(_KEYS).applyInArrow(_solve_in_task, _WEIGHTS)
     return reduce(DataFrame.unionByName, large_portfolios, portfolios)
 
 
@@ -62,7 +66,7 @@ def _solve_in_task(members: pa.Table) -> pa.Table:
     _, days, _ = unpack(members)
     # Only the products of rows matter, and QR keeps them in no more columns than there are rows.
     matrix = np.linalg.qr(year_matrix(members).T, mode="r").T
-    z = _minimize(lambda trial: _newton_sums(matrix, trial), matrix.shape[1])
+    (z,) = _minimize(lambda trials: _newton_sums(matrix, trials[0])[None], 1, matrix.shape[1])
     holdings = np.maximum(1 - matrix @ z, 0) / (matrix**2).sum(axis=1)
     variance = 1 / (2 * len(np.unique(days)) * holdings.sum())
     return (
@@ -72,30 +76,35 @@ def _solve_in_task(members: pa.Table) -> pa.Table:
     )
 
 
-def _solve_on_cluster(members: DataFrame) -> DataFrame:
-    members = materialize(members)
+def _solve_on_cluster(candidates: DataFrame, keys: list[tuple[int, int]]) -> DataFrame:
+    number = F.array_position(F.lit([list(key) for key in keys]), F.array(*_KEYS)).cast("int") - 1
+    members = materialize(candidates.withColumn("number", number).where(number >= 0))
 
-    def sums_at(z: np.ndarray) -> np.ndarray:
+    def sums_at(trials: np.ndarray) -> np.ndarray:
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = defaultdict(float)
             for batch in batches:
-                sums = _newton_sums(year_matrix(batch), z)
-                yield pa.record_batch({"year": batch["year"][:1], "values": [sums.ravel()]})
+                numbers, matrix = batch["number"].to_numpy(), year_matrix(batch)
+                for own in np.unique(numbers):
+                    totals[own] += _newton_sums(matrix[numbers == own], trials[own])
+            for own, sums in totals.items():
+                yield pa.record_batch({"number": [own], "values": [sums.ravel()]})
 
-        partials = members.mapInArrow(partial_sums, "year int, values array<double>")
-        return np.reshape(sum_arrays(partials, ["year"]).first()["values"], (len(z) + 1, -1))
+        partials = members.mapInArrow(partial_sums, "number int, values array<double>")
+        sums = sum_arrays(partials, ["number"]).toArrow().sort_by("number")["values"]
+        return np.stack(sums.to_numpy()).reshape(len(keys), DAYS_IN_YEAR + 1, -1)
 
-    z = F.lit(_minimize(sums_at, DAYS_IN_YEAR))
+    z = F.array(*map(F.lit, _minimize(sums_at, len(keys), DAYS_IN_YEAR)))[F.col("number")]
     exposure = F.aggregate("points", F.lit(0.0), lambda total, p: total + p["value"] * z[p["day"]])
     squares = F.aggregate("points", F.lit(0.0), lambda total, p: total + p["value"] * p["value"])
-    holding = F.greatest(1 - exposure, F.lit(0.0)) / squares
-    all_holdings = members.agg(F.sum(holding)).first()[0]
-    day_count = members.select(F.explode("points.day")).distinct().count()
-    return members.select(
-        "list_id",
-        "year",
+    held = members.withColumn("holding", F.greatest(1 - exposure, F.lit(0.0)) / squares)
+    days = members.select("number", F.explode("points.day")).distinct().groupBy("number").count()
+    totals = held.groupBy("number").agg(F.sum("holding").alias("total")).join(days, "number")
+    return held.join(F.broadcast(totals), "number").select(
+        *_KEYS,
         "ticker",
-        (holding / all_holdings).alias("weight"),
-        F.lit(1 / (2 * day_count * all_holdings)).alias("variance"),
+        (F.col("holding") / F.col("total")).alias("weight"),
+        (1 / (2 * F.col("count") * F.col("total"))).alias("variance"),
     )
 
 
@@ -108,18 +117,18 @@ def _newton_sums(matrix: np.ndarray, z: np.ndarray) -> np.ndarray:
     return rows.T @ rows
 
 
-def _minimize(sums_at: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    """Newton's method with step halving. The objective is convex and piecewise quadratic."""
-    z, step, least = np.zeros(size), np.zeros(size), np.inf
+def _minimize(sums_at: Callable[[np.ndarray], np.ndarray], count: int, size: int) -> np.ndarray:
+    """Newton's method with step halving, for `count` convex and piecewise quadratic objectives."""
+    (z, steps, descents), least = np.zeros((3, count, size)), np.full(count, np.inf)
     for _ in range(_MAX_STEPS):
-        trial = z + step
-        sums = sums_at(trial)
-        objective = trial @ trial + sums[-1, -1]
-        if objective <= least * (1 + 1e-14):
-            z, least, descent = trial, objective, sums[:-1, -1] - trial
-            step = np.linalg.solve(np.eye(size) + sums[:-1, :-1], descent)
-        else:
-            step = step / 2
-        if step @ descent <= _NEGLIGIBLE_GAIN * least:
+        trials = z + steps
+        for own, (trial, sums) in enumerate(zip(trials, sums_at(trials))):
+            objective = trial @ trial + sums[-1, -1]
+            if objective <= least[own] * (1 + 1e-14):
+                z[own], least[own], descents[own] = trial, objective, sums[:-1, -1] - trial
+                steps[own] = np.linalg.solve(np.eye(size) + sums[:-1, :-1], descents[own])
+            else:
+                steps[own] /= 2
+        if ((steps * descents).sum(axis=1) <= _NEGLIGIBLE_GAIN * least).all():
             return z
     raise ArithmeticError(f"The portfolio weights did not settle in {_MAX_STEPS} steps")

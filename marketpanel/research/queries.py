@@ -16,7 +16,9 @@ from marketpanel.research import (
     signals,
     similarity,
 )
+from marketpanel.research.risk_model import RiskModel
 from marketpanel.sources.index_pages import ticker_sectors
+from marketpanel.storage.scratch import scratch_folder
 
 
 def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,6 +134,13 @@ def factor_premia(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposures.factor_premia(monthly.monthly_returns(market.bars()), betas)
 
 
+def index_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each index list's predicted variance by month, split into factors and the members' own."""
+    market = Market(spark, data_dir)
+    model = RiskModel.fit(market.panel(), market.factors(), scratch_folder(spark, "model"))
+    return model.of_lists(market.snapshots())
+
+
 def member_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The covariance and correlation matrix of each index list's members."""
     market = Market(spark, data_dir)
@@ -140,7 +149,8 @@ def member_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of tickers that chains of high correlations connect, across all index lists."""
-    return correlations.correlation_clusters(member_correlations(spark, data_dir))
+    market = Market(spark, data_dir)
+    return correlations.correlation_clusters(market.returns(), market.rosters())
 
 
 def statistical_factors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,29 +1,31 @@
 """Each ticker's nearest neighbours in the whole market, by the cosine of a year's returns.
 
-A year's tickers are divided into *cells* of similar ones, and a ticker searches the cells nearest
-to it. How many it must search is measured, not fixed: some tickers search all cells, and the year
-uses the fewest that come within `tolerance` of those exact results. A small year is a single cell,
-so its results are exact. Cells are searched in tiles of bounded size, by matrix products that emit
-only the best matches.
+Spherical k-means on all of a year's tickers divides them into *cells*, whose number grows with the
+year. A ticker first searches its own cell. It then skips another only if that cell's center and
+radius prove that no resident beats its last neighbour by more than the tolerance. Tickers meet
+centers and each other in tiles of bounded size, by matrix products that emit only what is needed.
 """
 
-import math
-from collections.abc import Iterator, Mapping
-from itertools import chain
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from marketpanel.research.vectors import DAYS_IN_YEAR, informative, year_matrix, yearly_vectors
-from marketpanel.storage.scratch import materialize
+from marketpanel.research.vectors import (
+    DAYS_IN_YEAR,
+    informative,
+    sum_arrays,
+    year_matrix,
+    yearly_vectors,
+)
+from marketpanel.storage.scratch import materialize_as_table
 
-# This bounds the centers that travel with the tasks at 6 MB a year.
-_MAX_CELLS = 2048
-_TRAINING_TICKERS_PER_CELL = 10
-_TRAINING_STEPS = 5
-_AUDITED_TICKERS = 500
+_TICKER = ["year", "ticker"]
+_CELL = ["year", "cell"]
 
 
 def similar_tickers(
@@ -31,147 +33,130 @@ def similar_tickers(
     neighbors: int = 5,
     tolerance: float = 0.01,
     tile_size: int = 2000,
-    exact_up_to: int = 20_000,
+    training_steps: int = 1,
 ) -> DataFrame:
     """The `neighbors` most similar tickers per year and ticker, by `place`.
 
-    Every `similarity` is a true cosine. In years with more than `exact_up_to` tickers, their mean
-    may be about `tolerance` below that of the very best neighbours.
+    Every `similarity` is a true cosine, at most `tolerance` below the best for its place. The other
+    settings change only the work. Returns without any structure leave no cell to skip.
     """
-    vectors = materialize(informative(yearly_vectors(returns)))
-    years = vectors.groupBy("year").count()
-    large_years = dict(years.where(F.col("count") > exact_up_to).collect())
-    routed = vectors.withColumn("cells", F.array(F.lit(0)))
-    if large_years:
-        centers = _train_centers(vectors, large_years, tile_size)
-        residents = _route(vectors, centers, dict.fromkeys(centers, 1))
-        audited = _sample(vectors, {year: _AUDITED_TICKERS / n for year, n in large_years.items()})
-        audited = _route(audited, centers, dict.fromkeys(centers, _MAX_CELLS))
-        exact = _search(audited, residents, neighbors, tile_size)
-        routed = _route(vectors, centers, _cells_needed(exact, neighbors, tolerance))
-    best = _best(_search(routed, routed, neighbors, tile_size), ["year", "ticker"], neighbors)
-    return best.select("year", "ticker", "place", "neighbor", "similarity")
-
-
-def _unit_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    matrix = year_matrix(rows)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _sample(vectors: DataFrame, shares: Mapping[int, float]) -> DataFrame:
-    """About the given share of each year's tickers; the same ones on every run."""
-    share = F.create_map(*map(F.lit, chain.from_iterable(shares.items())))[F.col("year")]
-    return vectors.where(F.xxhash64("ticker", share) / 2.0**64 + 0.5 < share)
-
-
-def _train_centers(
-    vectors: DataFrame, ticker_counts: Mapping[int, int], cell_size: int
-) -> dict[int, np.ndarray]:
-    """The centers of each year's cells, by spherical k-means on a sample of bounded size."""
-    cells = {year: min(math.ceil(n / cell_size), _MAX_CELLS) for year, n in ticker_counts.items()}
-
-    def train(sample: pa.Table) -> pa.Table:
-        units = _unit_vectors(sample.sort_by("ticker"))
-        centers = np.random.default_rng(0).permutation(units)[: cells[sample["year"][0].as_py()]]
-        for _ in range(_TRAINING_STEPS):
-            np.add.at(centers, (units @ centers.T).argmax(axis=1), units)
-            centers /= np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-12)
-        return pa.table({"year": sample["year"][:1], "centers": [centers.tobytes()]})
-
-    shares = {y: _TRAINING_TICKERS_PER_CELL * cells[y] / n for y, n in ticker_counts.items()}
-    samples = _sample(vectors, shares).groupBy("year")
-    trained = samples.applyInArrow(train, "year int, centers binary")
-    return {year: np.frombuffer(data).reshape(-1, DAYS_IN_YEAR) for year, data in trained.collect()}
-
-
-def _route(
-    vectors: DataFrame, centers: Mapping[int, np.ndarray], cell_counts: Mapping[int, int]
-) -> DataFrame:
-    """Add each vector's nearest `cells`, nearest first: all of them if its year has no count."""
-
-    def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            years = batch["year"].to_numpy()
-            for year in np.unique(years):
-                rows = batch.filter(pa.array(years == year))
-                closeness = _unit_vectors(rows) @ centers.get(year, np.zeros((1, DAYS_IN_YEAR))).T
-                nearest = np.argsort(-closeness, kind="stable")[:, : cell_counts.get(year)]
-                yield rows.append_column("cells", pa.array(list(nearest.astype(np.int32))))
-
-    schema = vectors.withColumn("cells", F.lit(None).cast("array<int>")).schema
-    return materialize(vectors.mapInArrow(add_cells, schema))
-
-
-def _search(seekers: DataFrame, residents: DataFrame, neighbors: int, tile_size: int) -> DataFrame:
-    """Each seeker's best matches in every tile of its cells. `visit` is 0 for its nearest cell.
-
-    A crowded cell is cut along both its seekers and its residents.
-    """
-    seekers = seekers.select("*", F.posexplode("cells").alias("visit", "cell")).drop("cells")
-    residents = residents.withColumn("cell", F.col("cells")[0]).drop("cells")
-
-    def shards(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("year", "cell").agg(F.ceil(F.count("*") / tile_size).alias(name))
-
-    # One row per cell: the calendar and `_MAX_CELLS` bound the broadcast.
-    grid = F.broadcast(shards(seekers, "row").join(shards(residents, "column"), ["year", "cell"]))
-
-    def in_tiles(side: DataFrame, own: str, across: str) -> DataFrame:
+    search = _Search(neighbors, tolerance, tile_size)
+    vectors = informative(yearly_vectors(returns))
+    vectors = materialize_as_table(
+        vectors.mapInArrow(_dense, "year int, ticker string, values array<double>")
+    )
+    centers = materialize_as_table(search.seeds(vectors))
+    residents = search.settle(vectors, centers)
+    for _ in range(training_steps):
+        centers = materialize_as_table(sum_arrays(residents, _CELL))
+        residents = search.settle(vectors, centers)
+
+    at_home = materialize_as_table(search.best(search.matches(residents, residents)))
+    bars = at_home.where(F.col("place") == neighbors).select(*_TICKER, "similarity")
+    cells = centers.join(residents.groupBy(_CELL).agg(F.max("angle").alias("radius")), _CELL)
+    visits = materialize_as_table(search.promising(residents.join(bars, _TICKER, "left"), cells))
+    abroad = search.matches(visits.join(vectors, _TICKER), residents)
+    best = search.best(at_home.drop("place").unionByName(abroad))
+    return best.select(*_TICKER, "place", "neighbor", "similarity")
+
+
+@dataclass(frozen=True)
+class _Search:
+    neighbors: int
+    tolerance: float
+    tile_size: int
+
+    def seeds(self, vectors: DataFrame) -> DataFrame:
+        """One ticker for every `tile_size`, picked by hash, as the first center of a `cell`."""
+        years = vectors.groupBy("year").agg(F.ceil(F.count("*") / self.tile_size).alias("cells"))
+        cell = F.pmod(F.xxhash64("ticker"), F.col("cells")).alias("cell")
+        seed = F.min_by("values", F.xxhash64("ticker")).alias("values")
+        return vectors.join(years, "year").groupBy("year", cell).agg(seed)
+
+    def settle(self, vectors: DataFrame, centers: DataFrame) -> DataFrame:
+        """`vectors` with their nearest `cell` and the `angle` to its center."""
+
+        def nearest(seekers: pa.Table, cells: pa.Table, cosines: np.ndarray) -> pa.Table:
+            homes = seekers.select(_TICKER).append_column("angle", [np.arccos(cosines.max(axis=1))])
+            return homes.append_column("cell", cells["cell"].take(cosines.argmax(axis=1)))
+
+        options = self._in_tiles(vectors, centers, ["year"], nearest, "angle double, cell long")
+        homes = options.groupBy(_TICKER).agg(F.min(F.struct("angle", "cell")).alias("home"))
+        return materialize_as_table(vectors.join(homes.select(*_TICKER, "home.*"), _TICKER))
+
+    def promising(self, seekers: DataFrame, cells: DataFrame) -> DataFrame:
+        """Each seeker's other cells that could beat its `similarity`; all if it has none yet."""
+
+        def reachable(seekers: pa.Table, cells: pa.Table, cosines: np.ndarray) -> pa.Table:
+            at_best = np.cos(np.maximum(np.arccos(cosines) - cells["radius"].to_numpy(), 0))
+            to_beat = seekers["similarity"].fill_null(-np.inf).to_numpy() + self.tolerance
+            is_foreign = seekers["cell"].to_numpy()[:, None] != cells["cell"].to_numpy()
+            owners, chosen = np.nonzero(is_foreign & (at_best > to_beat[:, None]))
+            visits = seekers.select(_TICKER).take(owners)
+            return visits.append_column("cell", cells["cell"].take(chosen))
+
+        return self._in_tiles(seekers, cells, ["year"], reachable, "cell long")
+
+    def matches(self, seekers: DataFrame, residents: DataFrame) -> DataFrame:
+        """Each seeker's best matches in every tile of the `cell` that it names."""
+
+        def closest(seekers: pa.Table, others: pa.Table, cosines: np.ndarray) -> pa.Table:
+            # One more than asked for, since a ticker also finds itself.
+            kept = min(self.neighbors + 1, len(others))
+            chosen = np.argpartition(-cosines, kept - 1, axis=1)[:, :kept].ravel()
+            owners = np.repeat(np.arange(len(seekers)), kept)
+            return (
+                seekers.select(_TICKER)
+                .take(owners)
+                .append_column("neighbor", others["ticker"].take(chosen))
+                .append_column("similarity", [cosines[owners, chosen]])
+            )
+
+        columns = "neighbor string, similarity double"
+        return self._in_tiles(seekers, residents, _CELL, closest, columns)
+
+    def best(self, matches: DataFrame) -> DataFrame:
+        closest_first = Window.partitionBy(_TICKER).orderBy(F.desc("similarity"), "neighbor")
         return (
-            side.join(grid, ["year", "cell"])
-            .withColumn(own, F.pmod(F.xxhash64("ticker"), F.col(own)))
-            .withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
+            matches.where(F.col("ticker") != F.col("neighbor"))
+            .withColumn("place", F.row_number().over(closest_first))
+            .where(F.col("place") <= self.neighbors)
         )
 
-    def match(tile: pa.Table) -> pa.Table:
-        return _match_in_tile(tile, neighbors)
-
-    tiles = in_tiles(seekers, "row", "column").unionByName(
-        in_tiles(residents, "column", "row"), allowMissingColumns=True
-    )
-    return tiles.groupBy("year", "cell", "row", "column").applyInArrow(
-        match, "year int, ticker string, visit int, neighbor string, similarity double"
-    )
+    def _in_tiles(
+        self, seekers: DataFrame, others: DataFrame, keys: Sequence[str], pick: Callable, adds: str
+    ) -> DataFrame:
+        """Let `pick` choose from the cosines of `seekers` with the `others` that share `keys`."""
 
+        def shards(side: DataFrame, name: str) -> DataFrame:
+            return side.groupBy(keys).agg(F.ceil(F.count("*") / self.tile_size).alias(name))
 
-def _match_in_tile(tile: pa.Table, neighbors: int) -> pa.Table:
-    seekers = tile.filter(tile["visit"].is_valid())
-    residents = tile.filter(tile["visit"].is_null()).sort_by("ticker")
-    cosines = _unit_vectors(seekers) @ _unit_vectors(residents).T
-    # One more than asked for, since a ticker also finds itself.
-    kept = min(neighbors + 1, residents.num_rows)
-    matches = np.argpartition(-cosines, kept - 1, axis=1)[:, :kept].ravel()
-    owners = np.repeat(np.arange(seekers.num_rows), kept)
-    return (
-        seekers.select(["year", "ticker", "visit"])
-        .take(owners)
-        .append_column("neighbor", residents["ticker"].take(matches))
-        .append_column("similarity", pa.array(np.clip(cosines[owners, matches], -1, 1)))
-    )
+        def tiles(side: DataFrame, own: str, across: str) -> GroupedData:
+            placed = (
+                side.join(grid, keys)
+                .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(own)))
+                .withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
+            )
+            # Renaming gives each side columns of its own, even if both are one table.
+            return placed.toDF(*placed.columns).groupBy(*keys, "row", "column")
 
+        def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+            if not (left and right):
+                return pa.table({})
+            return pick(left, right, np.clip(_unit_rows(left) @ _unit_rows(right).T, -1, 1))
 
-def _best(matches: DataFrame, keys: list[str], neighbors: int) -> DataFrame:
-    closest_first = Window.partitionBy(*keys).orderBy(F.desc("similarity"), "neighbor")
-    return (
-        matches.where(F.col("ticker") != F.col("neighbor"))
-        .withColumn("place", F.row_number().over(closest_first))
-        .where(F.col("place") <= neighbors)
-    )
+        grid = shards(seekers, "row").join(shards(others, "column"), keys)
+        both = tiles(seekers, "row", "column").cogroup(tiles(others, "column", "row"))
+        return both.applyInArrow(compare, f"year int, ticker string, {adds}")
 
 
-def _cells_needed(exact: DataFrame, neighbors: int, tolerance: float) -> dict[int, int]:
-    """Per year, the fewest cells that give the audited tickers neighbours within `tolerance`."""
-    budgets = F.lit([2**power for power in range(_MAX_CELLS.bit_length())])
-    affordable = exact.withColumn("budget", F.explode(budgets)).where("visit < budget")
-    quality = (
-        _best(affordable, ["year", "budget", "ticker"], neighbors)
-        .groupBy("year", "budget")
-        .agg(F.count("*").alias("found"), F.avg("similarity").alias("mean"))
-    )
+def _dense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        matrix = year_matrix(batch)
+        units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+        yield batch.select(_TICKER).append_column("values", pa.array(list(units)))
 
-    def at_best(measure: str) -> Column:
-        return F.max_by(measure, "budget").over(Window.partitionBy("year"))
 
-    suffices = (F.col("found") == at_best("found")) & (F.col("mean") >= at_best("mean") - tolerance)
-    sufficient = quality.withColumn("suffices", suffices).where("suffices")
-    return dict(sufficient.groupBy("year").agg(F.min("budget")).collect())
+def _unit_rows(rows: pa.Table) -> np.ndarray:
+    matrix = pc.list_flatten(rows["values"]).to_numpy().reshape(-1, DAYS_IN_YEAR)
+    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.finfo(float).tiny)

@@ -111,16 +111,17 @@ def similarity_shortfall(found: pd.DataFrame, matrix: pd.DataFrame) -> float:
     return np.sort(cosines)[:, -places:].mean() - found.similarity.mean()
 
 
-def test_small_years_get_their_exact_neighbours(spark, awkward_dir):
-    found = similarity.similar_tickers(Market(spark, awkward_dir).returns(), tile_size=4).toPandas()
+def test_without_a_tolerance_the_neighbours_are_exact(spark, awkward_dir):
+    returns = Market(spark, awkward_dir).returns()
+    found = similarity.similar_tickers(returns, tolerance=0, tile_size=4).toPandas()
     matrices = yearly_matrices(specified(awkward_dir, "limited_returns"))
     assert set(found.year) == {2023, 2024}
     for year, rows in found.groupby("year"):
         assert similarity_shortfall(rows, eligible(matrices[year])) < 1e-12
 
 
-@pytest.mark.parametrize("sector_strength", [0.0, 2.0])
-def test_large_years_search_as_many_cells_as_the_tolerance_needs(spark, sector_strength):
+@pytest.mark.parametrize("sector_strength", [0.0, 2.0, 20.0])
+def test_skipping_cells_stays_within_the_tolerance(spark, sector_strength):
     random = np.random.default_rng(5)
     sectors = np.repeat(random.normal(0, 0.01, (12, 100)), 25, axis=0)
     values = sector_strength * sectors + random.normal(0, 0.01, (300, 100))
@@ -130,7 +131,7 @@ def test_large_years_search_as_many_cells_as_the_tolerance_needs(spark, sector_s
     returns = spark.createDataFrame(matrix.stack().rename("return_1").reset_index())
     small_year = returns.where("ticker < 'T003'").withColumn("date", F.date_sub("date", 364))
 
-    found = similarity.similar_tickers(returns.union(small_year), tile_size=30, exact_up_to=50)
+    found = similarity.similar_tickers(returns.union(small_year), tile_size=30)
     found = found.toPandas()
     assert similarity_shortfall(found[found.year == 2024], matrix) <= 0.01
     assert similarity_shortfall(found[found.year == 2023], matrix[:3]) < 1e-12

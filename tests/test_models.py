@@ -17,9 +17,13 @@ from marketpanel.models.next_return import FEATURES
 from marketpanel.research.exposures import BETAS
 from marketpanel.schemas import FACTORS
 from marketpanel.storage.dataset import read_table
-from tests.support import day, frame, specified, tuples, weekdays
+from tests.support import about, day, frame, specified, tuples, weekdays
 
 CUTOFF = dt.date(2024, 1, 1)
+SIGNALS = (
+    "list_id long, ticker string, date date, "
+    "prediction double, outcome double, target_date date, market double"
+)
 
 
 def design_of(days: pd.DataFrame) -> np.ndarray:
@@ -96,6 +100,14 @@ def test_volatility_forecast_beats_repeating_the_month(spark, market_dir, tmp_pa
     assert_allclose(earlier.sort_values(key).forecast, found[found.month < 3].forecast)
 
 
+def test_volatility_is_fitted_on_few_months_and_warns_of_none(spark, sample_dir, caplog):
+    months = volatility.monthly_volatility(Market(spark, sample_dir).returns())
+    assert len(volatility.fit_volatility(months.where("year = 2023 AND month = 6")).slopes) > 1
+    assert not caplog.text
+    assert volatility.fit_volatility(months.limit(0)).slopes == {"log_month": 1.0}
+    assert "No month to learn from" in caplog.text
+
+
 def test_garch_is_at_least_as_good_as_the_whole_grid(spark, awkward_dir):
     def recursion(squares: np.ndarray, a: np.ndarray, b: np.ndarray):
         variance, total = squares.mean(), 0
@@ -130,7 +142,7 @@ def cluster(spark, folder, points: np.ndarray, partitions: int = 1, **options) -
 def test_styles_are_found_even_if_one_is_rare(spark, tmp_path):
     style = np.repeat(range(5), [2000, 600, 300, 90, 10])
     points = 1.9 * np.eye(5)[style] + np.random.default_rng(2).normal(0, 0.03, (3000, 5))
-    found = cluster(spark, tmp_path, points, sample_size=500)
+    found = cluster(spark, tmp_path, points)
     assert len(set(zip(style, found.cluster))) == len(set(found.cluster)) == 5
 
     limited = pd.DataFrame(points.clip(-2, 2))
@@ -142,11 +154,16 @@ def test_styles_are_found_even_if_one_is_rare(spark, tmp_path):
 
 def test_styles_are_settled_and_do_not_depend_on_the_partitioning(spark, tmp_path):
     points = np.random.default_rng(4).normal(0, 0.5, (400, 5)).clip(-2, 2)
-    found = cluster(spark, tmp_path, points, sample_size=300)
+    found = cluster(spark, tmp_path, points)
     centers = pd.DataFrame(points).groupby(found.cluster).mean().to_numpy()
     nearest = np.linalg.norm(points[:, None] - centers, axis=2).argmin(axis=1)
     assert (nearest == found.cluster).mean() >= 0.99
-    assert found.cluster.equals(cluster(spark, tmp_path, points, 3, sample_size=300).cluster)
+    assert found.cluster.equals(cluster(spark, tmp_path, points, 3).cluster)
+
+
+def test_styles_that_do_not_settle_are_an_error(spark, tmp_path):
+    with pytest.raises(ArithmeticError):
+        cluster(spark, tmp_path, np.random.default_rng(4).normal(0, 0.5, (400, 5)), max_steps=2)
 
 
 def test_there_are_no_more_styles_than_distinct_exposures(spark, tmp_path):
@@ -180,8 +197,7 @@ def test_backtest_charges_for_opening_changing_and_closing_positions(spark):
             (1, "C", tuesday, 0.1, None, None),
             (2, "A", monday, 0.3, 0.10, tuesday),
         ],
-        "list_id long, ticker string, date date, "
-        "prediction double, target double, target_date date",
+        SIGNALS,
     )
     daily = WalkForward(cost_rate=0.01).trade(signals)
     # Monday opens A and B and closes B. Tuesday keeps A, opens C, and closes both.
@@ -192,6 +208,23 @@ def test_backtest_charges_for_opening_changing_and_closing_positions(spark):
     assert (year.net_return, year.max_drawdown) == pytest.approx((1.025 * 0.935 - 1, 0.065))
 
 
+@pytest.mark.parametrize("move, result", [(0.5, -0.25), (9.0, -1.0)])
+def test_backtest_books_the_whole_loss_of_a_move_against_a_short(spark, move, result):
+    monday, tuesday = weekdays("2024-01-01", 2)
+    rows = [(1, "LONG", monday, 0.1, 0.0, tuesday), (1, "SHORT", monday, -0.1, move, tuesday)]
+    year = yearly_performance(WalkForward(cost_rate=0).trade(frame(spark, rows, SIGNALS))).first()
+    assert (year.net_return, year.suspect_moves, year.suspect_profit) == (result, 1, -move / 2)
+
+
+def test_backtest_signals_have_real_outcomes_and_ignore_the_factors(spark, sample_dir, tmp_path):
+    panel = Market(spark, sample_dir).panel()
+    unreleased = panel.withColumns(dict.fromkeys(FACTORS, F.lit(None).cast("double")))
+    signals = (WalkForward().signals(rows, str(tmp_path)) for rows in (panel, unreleased))
+    now, then = (tuples(rows, "ticker", "date", "prediction", "outcome") for rows in signals)
+    assert now == about(then)
+    assert max(abs(outcome or 0) for *_, outcome in now) > 0.2
+
+
 def test_backtest_models_learn_a_signal_but_only_from_the_past(spark):
     random, dates = np.random.default_rng(8), weekdays("2023-01-02", 261)
     days = pd.DataFrame(random.normal(0, 0.02, (2600, 11)), columns=FEATURES)
