@@ -124,7 +124,7 @@ def test_without_a_tolerance_the_neighbours_are_exact(spark, awkward_dir):
 def test_skipping_cells_stays_within_the_tolerance(spark, sector_strength):
     random = np.random.default_rng(5)
     sectors = np.repeat(random.normal(0, 0.01, (12, 100)), 25, axis=0)
-    values = sector_strength * sectors + random.normal(0, 0.01, (300, 100))
+    values = (sector_strength * sectors + random.normal(0, 0.01, (300, 100))).clip(-0.2, 0.2)
     values[200:] = values[200]
     tickers = pd.Index([f"T{number:03}" for number in range(300)], name="ticker")
     matrix = pd.DataFrame(values, tickers, pd.Index(weekdays("2024-01-01", 100), name="date"))
