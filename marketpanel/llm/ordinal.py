@@ -12,6 +12,9 @@ import numpy as np
 
 from marketpanel.llm.text_features import FEATURE_BITS, SparseRows
 
+# Weights below this share of the largest are taken for noise.
+_NEGLIGIBLE = 0.01
+
 
 @dataclass(frozen=True)
 class OrdinalModel:
@@ -33,16 +36,28 @@ class OrdinalModel:
 def fit_ordinal(features: SparseRows, ratings: np.ndarray, penalty: float) -> OrdinalModel:
     """Maximize the likelihood of `ratings`, less `penalty` times the squares of scaled weights.
 
-    A feature's scale is how unevenly it occurs across the grades (Wang and Manning, "Baselines and
-    Bigrams", 2012). A few telling words can then get large weights while chance words cannot.
+    A feature's scale is at first how unevenly it occurs across the grades (Wang and Manning,
+    "Baselines and Bigrams", 2012). A second fit keeps the features that mattered, scaled by their
+    first weights. A few telling words can so get large weights, while chance words get none.
     """
     grades, levels = np.unique(ratings, return_inverse=True)
     if len(grades) == 1:
         return OrdinalModel(grades, np.zeros(0), np.zeros(0, int), np.zeros(0))
-    columns, compact = np.unique(features.columns, return_inverse=True)
-    scales = _unevenness(compact, levels[features.rows], len(grades))
-    scaled = features._replace(columns=compact, values=features.values * scales[compact])
-    cuts = len(grades) - 1
+    scales = _unevenness(features.columns, levels[features.rows], len(grades))
+    _, columns, weights = _fit(features, levels, scales, penalty)
+    sizes = np.abs(weights)
+    scales[columns] = np.sqrt(sizes) * (sizes > _NEGLIGIBLE * sizes.max(initial=0))
+    return OrdinalModel(grades, *_fit(features, levels, scales, penalty))
+
+
+def _fit(
+    features: SparseRows, levels: np.ndarray, scales: np.ndarray, penalty: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The thresholds, the columns whose scale is not 0, and their weights."""
+    columns, cuts = scales.nonzero()[0], levels.max()
+    rows, hashes, values = (part[scales[features.columns] > 0] for part in features[1:])
+    compact = (np.cumsum(scales > 0) - 1)[hashes]
+    scaled = SparseRows(features.count, rows, compact, values * scales[hashes])
 
     def thresholds_of(parameters: np.ndarray) -> np.ndarray:
         return np.cumsum([parameters[0], *np.logaddexp(0, parameters[1:cuts])])
@@ -65,12 +80,12 @@ def fit_ordinal(features: SparseRows, ratings: np.ndarray, penalty: float) -> Or
         return misfit.sum() + penalty * weights @ weights, gradient
 
     best = _minimize(loss, np.zeros(cuts + len(columns)))
-    return OrdinalModel(grades, thresholds_of(best), columns, best[cuts:] * scales)
+    return thresholds_of(best), columns, best[cuts:] * scales[columns]
 
 
 def _unevenness(columns: np.ndarray, levels: np.ndarray, level_count: int) -> np.ndarray:
     """Each column's greatest log ratio of its smoothed shares within and outside of one grade."""
-    total = np.bincount(columns)
+    total = np.bincount(columns, minlength=2**FEATURE_BITS)
     ratios = []
     for level in range(level_count):
         within = np.bincount(columns[levels == level], minlength=len(total))
