@@ -48,7 +48,10 @@ def ascii_lower(text: Column) -> Column:
 
 def stable_sample(rows: DataFrame, key: str, count: int) -> DataFrame:
     """At most `count` of `rows`, picked by a hash of `key`, so every run picks the same."""
-    return rows.orderBy(F.xxhash64(key), *rows.columns).limit(count)
+    # Thinning them to a safe surplus first keeps what meets in one task small.
+    share = (2 * count + 100) / max(rows.count(), 1)
+    thinned = rows.where(F.xxhash64(key) / 2.0**64 + 0.5 <= share)
+    return thinned.orderBy(F.xxhash64(key), *rows.columns).limit(count)
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
