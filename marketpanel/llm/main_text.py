@@ -21,7 +21,7 @@ from marketpanel.llm.markup import CLUTTER, Token, blocks_of, tokenize
 from marketpanel.storage.scratch import materialize_as_table
 
 # The chance of being content before any page is seen, and how many tokens that belief weighs.
-_PRIOR_CHANCES = {"prose": 0.9, "plain": 0.5, "link": 0.1, "open": 0.85, CLUTTER: 0.001}
+_PRIOR_CHANCES = {"prose": 0.95, "item": 0.8, "plain": 0.4, "link": 0.05, CLUTTER: 0.001}
 _PRIOR_TOKENS = 20
 # A tag that is never content costs as much as this many words of content gain.
 _TAG_COST = 2.0

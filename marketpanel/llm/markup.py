@@ -10,6 +10,7 @@ CLUTTER = "clutter"
 # HTML elements, by the part that they play here.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _PROSE = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 p pre".split())
+_ITEMS = set("dl li ol td th tr ul".split())
 _FRAME = set("aside button dialog footer form head label menu nav select".split())
 _BLOCKS = _PROSE | set(
     """address article aside body center details dialog div dl fieldset figure footer form head
@@ -17,6 +18,7 @@ _BLOCKS = _PROSE | set(
     ul""".split()
 )
 _CLOSED_BY_ITS_LIKE = set("a dd dt li option td th tr".split())
+_WRAPPERS = {"article", "div", "form"}
 _MARKS = {"main": 1, "article": 2}
 
 _MARKUP = re.compile(
@@ -57,6 +59,16 @@ class _Element(NamedTuple):
 
 def tokenize(html: str) -> list[Token]:
     """The tokens of `html`, without comments, scripts and styles. Any text is accepted."""
+    tokens = _read(html, is_wrapped=False)
+    if any(token.feature != CLUTTER and token.text and token.text.strip() for token in tokens):
+        return tokens
+    # Some sites put the whole page into a form, or into a box that is named after its sidebar.
+    unwrapped = _read(html, is_wrapped=True)
+    has_article = any(token.mark or token.feature == "<h1> prose" for token in unwrapped)
+    return unwrapped if has_article else tokens
+
+
+def _read(html: str, is_wrapped: bool) -> list[Token]:
     tokens, stack, depths = [], [_Element("", "plain", 0)], {}
     block = position = 0
     after_line_break = False
@@ -92,11 +104,12 @@ def tokenize(html: str) -> list[Token]:
             if name in _CLOSED_BY_ITS_LIKE and stack[-1].name == name:
                 close(name)
             element = _open(name, attributes, stack[-1])
+            if is_wrapped and name in _WRAPPERS and element.context != stack[-1].context:
+                element, is_wrapped = _Element(name, "plain", _MARKS.get(name, 0)), False
             if name not in _VOID and not attributes.endswith(('"/', "'/", " /")):
                 stack.append(element)
                 depths[name] = depths.get(name, 0) + 1
-        zone = CLUTTER if element.context == CLUTTER else "open"
-        tokens.append(Token(f"<{slash}{name}> {zone}", None, block, stack[-1].mark))
+        tokens.append(Token(f"<{slash}{name}> {element.context}", None, block, stack[-1].mark))
     add_text(html[position:])
     return tokens
 
@@ -124,7 +137,9 @@ def _open(name: str, attributes: str, parent: _Element) -> _Element:
         context = CLUTTER
     elif name in _PROSE:
         context = "prose"
+    elif name == "a" and parent.context != "prose":
+        context = "link"
     else:
-        context = "link" if name == "a" and parent.context == "plain" else parent.context
+        context = "item" if name in _ITEMS else parent.context
     mark = 0 if context == CLUTTER else _MARKS.get(name, 0)
     return _Element(name, context, max(mark, parent.mark))

@@ -37,6 +37,8 @@ LAYOUTS = {
     ],
     f"<table><tr><td>{LINKS}<td>{ONE}<br>\n<br>{TWO}</table>": [ONE, TWO],
     "<div>" * 20_000 + f"<p>{prose(7, 100_000)}": [prose(7, 100_000)],
+    f"<form><nav>{LINKS}</nav><h1>Title</h1><p>{ONE}</p></form>": ["Title", ONE],
+    f"<div class='ad'><p>{ONE}</p></div>": [],
     "1 < 2 and no markup": ["1 < 2 and no markup"],
     f"<p>{ONE}<script>never closed": [ONE],
     f"<nav>{LINKS}</nav>": [],
@@ -57,7 +59,7 @@ def weights(spark, market_dir):
 
 def test_words_score_positive_and_tags_negative(weights):
     assert all((weight < 0) == feature.startswith("<") for feature, weight in weights.items())
-    assert weights["<li> clutter"] < 100 * weights["<p> open"]
+    assert weights["<li> clutter"] < 100 * weights["<p> prose"]
 
 
 def test_held_out_pages_without_their_article_marks(spark, market_dir, weights):
