@@ -215,18 +215,22 @@ def _members(batch: pa.RecordBatch, rows: np.ndarray, nodes: np.ndarray) -> pa.R
 
 
 def _screen(forest: Forest, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Cells of look-alikes. Each is named by its first id, so that the trees' finds coincide."""
+    """Cells of look-alikes. Each is named by its first id, so that the trees' finds coincide.
+
+    The cells of tiles stay apart. They can all have one first id, and would rebuild their crowd.
+    """
     for batch in whole_groups(batches, "node"):
         sketches, depths = sketch_matrix(batch["sketch"]), batch["depth"].to_numpy()
         ids, nodes = batch["doc_id"].to_numpy(), batch["node"].to_numpy().view(np.uint64)
+        names = np.where(depths < forest.max_depth, ids, ids ^ nodes.view(np.int64))
         cells = [
-            ids[first + rows]
+            first + rows
             for first, end in pairwise(run_bounds(nodes).tolist())
             for rows in forest.look_alikes(sketches[first:end], nodes[first], depths[first])
         ]
         if cells:
-            names = np.repeat([cell[0] for cell in cells], [len(cell) for cell in cells])
-            yield pa.record_batch({"node": names, "doc_id": np.concatenate(cells)})
+            firsts = np.repeat([cell[0] for cell in cells], [len(cell) for cell in cells])
+            yield pa.record_batch({"node": names[firsts], "doc_id": ids[np.concatenate(cells)]})
 
 
 def _confirm(width: int, threshold: Fraction, batches: Batches) -> Iterator[pa.RecordBatch]:
