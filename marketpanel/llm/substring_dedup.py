@@ -62,7 +62,9 @@ def remove_repeats(
     if rows > ids:
         texts = texts.groupBy("doc_id").agg(F.max("data").alias("data"))
     buckets = max(shuffle_partitions(docs), (size or 0) // _TEXT_BYTES_PER_BUCKET)
-    first_length, *longer = [-(-min_bytes * thirds // 3) for thirds in (1, 2, 3)]
+    # Each longer anchor leaves half as much of a window uncovered, and so about halves the runs.
+    slack = 2 * min_bytes // 3
+    first_length, *longer = [min_bytes - (slack >> step) for step in range(slack.bit_length() + 1)]
 
     dealt = texts.mapInArrow(
         partial(_deal_runs, min_bytes, first_length, buckets), "bucket long, runs binary"
