@@ -103,7 +103,7 @@ def factor_premia(
         .where(F.col("ticker_count") >= min_tickers)
     )
     names = ["intercept", *(f"premium_{name}" for name in FACTORS)]
-    return with_coefficients(months, names).drop("r_squared")
+    return with_coefficients(months, names).drop("r_squared", "squared_residuals")
 
 
 def robust_factor_betas(
