@@ -14,6 +14,8 @@ from marketpanel.llm.text_features import FEATURE_BITS, SparseRows
 
 # Weights below this share of the largest are taken for noise.
 _NEGLIGIBLE = 0.01
+# A feature needs about this many rows before its unevenness is believed.
+_SMOOTHING = 20
 
 
 @dataclass(frozen=True)
@@ -43,11 +45,13 @@ def fit_ordinal(features: SparseRows, ratings: np.ndarray, penalty: float) -> Or
     grades, levels = np.unique(ratings, return_inverse=True)
     if len(grades) == 1:
         return OrdinalModel(grades, np.zeros(0), np.zeros(0, int), np.zeros(0))
-    scales = _unevenness(features.columns, levels[features.rows], len(grades))
+    scales = _unevenness(features, levels)
     _, columns, weights = _fit(features, levels, scales, penalty)
     sizes = np.abs(weights)
     scales[columns] = np.sqrt(sizes) * (sizes > _NEGLIGIBLE * sizes.max(initial=0))
-    return OrdinalModel(grades, *_fit(features, levels, scales, penalty))
+    matters = (scales > 0)[features.columns]
+    fewer = SparseRows(features.count, *(part[matters] for part in features[1:]))
+    return OrdinalModel(grades, *_fit(fewer, levels, scales, penalty))
 
 
 def _fit(
@@ -55,9 +59,7 @@ def _fit(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The thresholds, the columns whose scale is not 0, and their weights."""
     columns, cuts = scales.nonzero()[0], levels.max()
-    rows, hashes, values = (part[scales[features.columns] > 0] for part in features[1:])
-    compact = (np.cumsum(scales > 0) - 1)[hashes]
-    scaled = SparseRows(features.count, rows, compact, values * scales[hashes])
+    scales, by_column = scales[columns], np.zeros(len(scales))
 
     def thresholds_of(parameters: np.ndarray) -> np.ndarray:
         return np.cumsum([parameters[0], *np.logaddexp(0, parameters[1:cuts])])
@@ -65,33 +67,35 @@ def _fit(
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights = parameters[cuts:]
         bounds = np.array([-np.inf, *thresholds_of(parameters), np.inf])
-        score = scaled.times(weights)
+        by_column[columns] = weights * scales
+        score = features.times(by_column)
         over, under = score - bounds[levels], bounds[levels + 1] - score
         # sigmoid(over) - sigmoid(-under), as a product whose logarithm never cancels.
         room = -np.expm1(-(over + under))
         misfit = np.logaddexp(0, -over) + np.logaddexp(0, -under) - np.log(room)
         by_over, by_under = (1 - 1 / room - _sigmoid(-side) for side in (over, under))
 
-        by_score = (by_over - by_under)[scaled.rows]
-        by_weight = np.bincount(compact, scaled.values * by_score, len(columns))
+        by_weight = features.transposed().times(by_over - by_under)[columns] * scales
         by_threshold = np.bincount(levels, by_under)[:-1] - np.bincount(levels, by_over)[1:]
         by_step = np.cumsum(by_threshold[::-1])[::-1] * [1, *_sigmoid(parameters[1:cuts])]
         gradient = np.concatenate((by_step, by_weight + 2 * penalty * weights))
         return misfit.sum() + penalty * weights @ weights, gradient
 
     best = _minimize(loss, np.zeros(cuts + len(columns)))
-    return thresholds_of(best), columns, best[cuts:] * scales[columns]
+    return thresholds_of(best), columns, best[cuts:] * scales
 
 
-def _unevenness(columns: np.ndarray, levels: np.ndarray, level_count: int) -> np.ndarray:
+def _unevenness(features: SparseRows, levels: np.ndarray) -> np.ndarray:
     """Each column's greatest log ratio of its smoothed shares within and outside of one grade."""
-    total = np.bincount(columns, minlength=2**FEATURE_BITS)
-    ratios = []
-    for level in range(level_count):
-        within = np.bincount(columns[levels == level], minlength=len(total))
+    occurrences = features._replace(values=np.ones(len(features.values), bool)).transposed()
+    total = occurrences.times(np.ones(features.count))
+    greatest = np.zeros(len(total))
+    for level in range(levels.max() + 1):
+        within = occurrences.times((levels == level).astype(float))
         share = (within.sum() + 1) / (total.sum() + 2)
-        ratios.append(np.log((within / share + 20) / ((total - within) / (1 - share) + 20)))
-    return np.abs(ratios).max(axis=0)
+        ratio = (within / share + _SMOOTHING) / ((total - within) / (1 - share) + _SMOOTHING)
+        greatest = np.maximum(greatest, np.abs(np.log(ratio)))
+    return greatest
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

@@ -43,14 +43,13 @@ def fit_quality_model(
     sample = stable_sample(rated.join(texts, "doc_id", "left_semi"), "doc_id", max_rows)
     examples = texts.join(F.broadcast(materialize_as_table(sample)), "doc_id")
     examples = examples.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
-    table = examples.mapInArrow(
-        _featurize, "doc_id long, grade long, columns array<int>, values array<float>"
-    ).toArrow()
-    table = table.sort_by("doc_id")
+    schema = "doc_id long, grade long, columns array<int>, values array<float>"
+    table = examples.mapInArrow(_featurize, schema).toArrow().sort_by("doc_id")
+    pa.default_memory_pool().release_unused()
 
-    lengths = pc.list_value_length(table["columns"]).to_numpy()
+    rows = np.arange(len(table), dtype=np.int32).repeat(pc.list_value_length(table["columns"]))
     columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
-    features = SparseRows(len(table), np.arange(len(table)).repeat(lengths), columns, values)
+    features = SparseRows(len(table), rows, columns, values)
     return fit_ordinal(features, table["grade"].to_numpy() if table else np.array([CLEAN]), penalty)
 
 

@@ -11,6 +11,7 @@ import pyarrow as pa
 from marketpanel.llm.batches import split_words
 
 FEATURE_BITS = 20
+_CELLS_AT_ONCE = 1 << 15
 _ALPHANUMERIC = re.compile(r"[^\W_]+")
 
 
@@ -23,7 +24,15 @@ class SparseRows(NamedTuple):
     values: np.ndarray
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.count)
+        """The product with a vector, taken in parts so that it needs no copy of the matrix."""
+        product = np.zeros(self.count)
+        for start in range(0, len(self.values), _CELLS_AT_ONCE):
+            part = slice(start, start + _CELLS_AT_ONCE)
+            np.add.at(product, self.rows[part], self.values[part] * weights[self.columns[part]])
+        return product
+
+    def transposed(self) -> "SparseRows":
+        return SparseRows(2**FEATURE_BITS, self.columns, self.rows, self.values)
 
 
 def hashed_features(texts: pa.Array) -> SparseRows:
