@@ -8,6 +8,7 @@ words are ranked by their counts in the whole corpus, so prose is cheap in any o
 import re
 from collections.abc import Iterator, Mapping
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from marketpanel.llm.batches import Batches, bounded, values_of
 from marketpanel.llm.corpus import texts_of
 from marketpanel.llm.guess_cost import LONGEST_WORD, guess_bits
+from marketpanel.storage.scratch import materialize_as_table
 
 # Popular passwords and placeholders, which a guesser tries before any word of the corpus.
 COMMON_PASSWORDS = """
@@ -53,9 +55,15 @@ def ranked_words(docs: DataFrame, count: int = 30_000) -> dict[str, int]:
     """The guesser's dictionary: `COMMON_PASSWORDS`, then the corpus's `count` commonest words."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{2,}"), 0)
     counts = texts_of(docs).select(F.explode(words).alias("word")).groupBy("word").count()
-    usable = counts.where(F.length("word") <= LONGEST_WORD)
     # A secret must not make itself cheap by standing in the corpus once.
-    common = usable.where(F.col("count") > 1).orderBy(F.desc("count"), "word").take(count)
+    is_usable = (F.col("count") > 1) & (F.length("word") <= LONGEST_WORD)
+    counts = materialize_as_table(counts.where(is_usable))
+
+    # Without the least count that can still rank, every partition would send its own top words.
+    levels = counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(count)
+    ranked = zip(levels, accumulate(words for _, words in levels))
+    least = next((level["count"] for level, total in ranked if total >= count), 0)
+    common = counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word").take(count)
     in_order = dict.fromkeys([*COMMON_PASSWORDS, *(row["word"] for row in common)])
     return {word: rank for rank, word in enumerate(in_order, 1)}
 

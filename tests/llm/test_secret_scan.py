@@ -44,6 +44,11 @@ def test_the_words_of_the_corpus_are_cheap(spark):
     assert tuples(find_secrets(docs, ranked_words(docs))) == [(1, []), (2, [])]
 
 
+def test_only_the_commonest_words_rank_and_ties_go_by_spelling(spark):
+    docs = documents(spark, [(1, "zz zz zz cc bb cc bb dd dd once")])
+    assert list(ranked_words(docs, 3))[len(RANKS) :] == ["zz", "bb", "cc"]
+
+
 def test_an_empty_table(spark):
     assert ranked_words(documents(spark, [])) == RANKS
     assert find_secrets(documents(spark, []), RANKS).count() == 0
