@@ -6,8 +6,9 @@ these and so fixes every boundary's state, after which the chunks are traced bac
 A document of one chunk has only one state to start from, so it is traced where it is read.
 """
 
+import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -23,6 +24,9 @@ from marketpanel.llm.piece_lattice import PieceLattice, best_states
 from marketpanel.storage.scratch import materialize_as_table
 
 _DEFAULT_MODEL = "piece_bpe_32k.model"
+_CHUNK_BYTES = 32 << 10
+_TRACED_BYTES = 6 << 20
+_ENCODED = "doc_id long, token_ids array<int>"
 _CHUNK_KEY = ["row", "doc_id", "chunk"]
 _KEY_TYPES = "row long, doc_id long, chunk long"
 
@@ -37,14 +41,39 @@ class PieceCodec:
         path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], _DEFAULT_MODEL)
         self._model = Path(path).read_bytes()
 
-    def encode(self, docs: DataFrame, chunk_bytes: int = 32 << 10) -> DataFrame:
+    def encode(self, docs: DataFrame, chunk_bytes: int = _CHUNK_BYTES) -> DataFrame:
         """`doc_id` and the `token_ids` of each row's whole text, without start or end marks.
 
         The ids do not depend on `chunk_bytes`. A null or empty text has none. Rows without an id
         are left out, a repeated row is encoded again, and an empty table gives an empty result.
         """
+        return self._encode(docs, chunk_bytes, lambda batches: batches, _ENCODED)
+
+    def decode(self, token_ids: Column | str) -> Column:
+        """The text of a list of ids, null for a null list. An id outside the model is an error.
+
+        Encoding and decoding restore a text, unless the model normalizes it or it holds the
+        model's own mark for a space, U+2581.
+        """
+
+        @F.arrow_udf("string")
+        def decode(id_lists: pa.Array) -> pa.Array:
+            return pa.array(self._decoded(id_lists), pa.string())
+
+        return decode(token_ids)
+
+    def round_trip(self, docs: DataFrame, chunk_bytes: int = _CHUNK_BYTES) -> DataFrame:
+        """`encode`, with `n_tokens` and a digest of the decoded ids to hold against the text's."""
+        schema = f"{_ENCODED}, decoded_sha256 string"
+        checked = self._encode(docs, chunk_bytes, self._with_digests, schema)
+        return checked.withColumn("n_tokens", F.size("token_ids").cast("long"))
+
+    def _encode(
+        self, docs: DataFrame, chunk_bytes: int, finish: Callable[[Batches], Batches], schema: str
+    ) -> DataFrame:
+        """`finish` gets the batches of ids where they arise, which spares a second worker."""
         texts, is_giant = texts_of(docs), F.octet_length("text") > chunk_bytes
-        whole = texts.where(~is_giant).mapInArrow(self._trace, "doc_id long, token_ids array<int>")
+        whole = texts.where(~is_giant).mapInArrow(lambda rows: finish(self._trace(rows)), schema)
 
         # The row numbers are stored at once, so a repeated task cannot number rows differently.
         giants = texts.where(is_giant).withColumn("row", F.monotonically_increasing_id())
@@ -60,31 +89,7 @@ class PieceCodec:
         )
         in_order = F.sort_array(F.collect_list(F.struct("chunk", "ids")))
         joined = traced.groupBy("row", "doc_id").agg(F.flatten(in_order["ids"]).alias("token_ids"))
-        return whole.union(joined.drop("row"))
-
-    def decode(self, token_ids: Column | str) -> Column:
-        """The text of a list of ids, null for a null list. An id outside the model is an error.
-
-        Encoding and decoding restore a text, unless the model normalizes it or it holds the
-        model's own mark for a space, U+2581.
-        """
-
-        @F.arrow_udf("string")
-        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for lists in batches:
-                texts = [self._decode(ids.values) if ids.is_valid else None for ids in lists]
-                yield pa.array(texts, pa.string())
-
-        return decode(token_ids)
-
-    def round_trip(self, docs: DataFrame) -> DataFrame:
-        """`encode`, with `n_tokens` and a digest of the decoded ids to hold against the text's."""
-        return self.encode(docs).select(
-            "doc_id",
-            F.size("token_ids").cast("long").alias("n_tokens"),
-            "token_ids",
-            F.sha2(self.decode("token_ids"), 256).alias("decoded_sha256"),
-        )
+        return whole.union(joined.drop("row").mapInArrow(finish, schema))
 
     @cached_property
     def _lattice(self) -> PieceLattice:
@@ -94,11 +99,19 @@ class PieceCodec:
     def _pieces(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self._model)
 
-    def _decode(self, ids: pa.Array) -> str:
-        return self._pieces.decode(ids.drop_null().to_numpy().tolist())
+    def _decoded(self, id_lists: pa.Array) -> Iterator[str | None]:
+        for ids in id_lists:
+            known = ids.values.drop_null().to_numpy().tolist() if ids.is_valid else None
+            yield None if known is None else self._pieces.decode(known)
+
+    def _with_digests(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = self._decoded(batch["token_ids"])
+            digests = [hashlib.sha256(text.encode()).hexdigest() for text in texts]
+            yield batch.append_column("decoded_sha256", pa.array(digests, pa.string()))
 
     def _trace(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text", 8 << 20):
+        for batch in bounded(batches, "text", _TRACED_BYTES):
             texts = [self._lattice.normalize(text) for text in values_of(batch["text"])]
             yield batch.select(["doc_id"]).append_column("token_ids", self._lattice.encode(texts))
 
@@ -130,7 +143,7 @@ class PieceCodec:
         def reach(data: bytes, boundary: int, state: int) -> int:
             return boundary + self._lattice.states_at(data, boundary)[state][0]
 
-        for batch in bounded(batches, "data", 8 << 20):
+        for batch in bounded(batches, "data", _TRACED_BYTES):
             columns = (values_of(batch[name]) for name in ("data", "begin", "entry", "end", "exit"))
             texts = [
                 data[reach(data, begin, entry) : reach(data, end, exit_state)]
