@@ -62,7 +62,8 @@ def find_near_copies(
     )
     equal = filled.join(sets.select("digest", F.col("doc_id").alias("root")), "digest")
     similar = _Join(texts, sets.drop("digest"), forest, width, task_shingles).links()
-    components = connected_components(equal.select("doc_id", "root").union(similar))
+    links = [materialize_as_table(found.select("doc_id", "root")) for found in (equal, similar)]
+    components = connected_components(reduce(DataFrame.union, links))
 
     sizes = sketched.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     component = F.coalesce("component", "doc_id")
