@@ -15,7 +15,8 @@ from marketpanel.llm.text_features import FEATURE_BITS, SparseRows
 # Weights below this share of the largest are taken for noise.
 _NEGLIGIBLE = 0.01
 # A feature needs about this many rows before its unevenness is believed.
-_SMOOTHING = 20
+_SMOOTHING = 60
+_REFITS = 2
 
 
 @dataclass(frozen=True)
@@ -39,19 +40,19 @@ def fit_ordinal(features: SparseRows, ratings: np.ndarray, penalty: float) -> Or
     """Maximize the likelihood of `ratings`, less `penalty` times the squares of scaled weights.
 
     A feature's scale is at first how unevenly it occurs across the grades (Wang and Manning,
-    "Baselines and Bigrams", 2012). A second fit keeps the features that mattered, scaled by their
-    first weights. A few telling words can so get large weights, while chance words get none.
+    "Baselines and Bigrams", 2012). Each further fit keeps the features that mattered, scaled by
+    their last weights. A few telling words can so get large weights, while chance words get none.
     """
     grades, levels = np.unique(ratings, return_inverse=True)
     if len(grades) == 1:
         return OrdinalModel(grades, np.zeros(0), np.zeros(0, int), np.zeros(0))
     scales = _unevenness(features, levels)
-    _, columns, weights = _fit(features, levels, scales, penalty)
-    sizes = np.abs(weights)
-    scales[columns] = np.sqrt(sizes) * (sizes > _NEGLIGIBLE * sizes.max(initial=0))
-    matters = (scales > 0)[features.columns]
-    fewer = SparseRows(features.count, *(part[matters] for part in features[1:]))
-    return OrdinalModel(grades, *_fit(fewer, levels, scales, penalty))
+    for _ in range(_REFITS):
+        _, columns, weights = _fit(features, levels, scales, penalty)
+        sizes = np.abs(weights)
+        scales[columns] = np.sqrt(sizes) * (sizes > _NEGLIGIBLE * sizes.max(initial=0))
+        features = features.only(scales > 0)
+    return OrdinalModel(grades, *_fit(features, levels, scales, penalty))
 
 
 def _fit(
@@ -86,7 +87,10 @@ def _fit(
 
 
 def _unevenness(features: SparseRows, levels: np.ndarray) -> np.ndarray:
-    """Each column's greatest log ratio of its smoothed shares within and outside of one grade."""
+    """Each column's greatest log ratio of its smoothed shares within and outside of one grade.
+
+    It is 0 for a column that only one row has, which could teach nothing about any other.
+    """
     occurrences = features._replace(values=np.ones(len(features.values), bool)).transposed()
     total = occurrences.times(np.ones(features.count))
     greatest = np.zeros(len(total))
@@ -95,7 +99,7 @@ def _unevenness(features: SparseRows, levels: np.ndarray) -> np.ndarray:
         share = (within.sum() + 1) / (total.sum() + 2)
         ratio = (within / share + _SMOOTHING) / ((total - within) / (1 - share) + _SMOOTHING)
         greatest = np.maximum(greatest, np.abs(np.log(ratio)))
-    return greatest
+    return greatest * (total > 1)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

@@ -30,7 +30,7 @@ def ratings_from_flags(labels: DataFrame) -> DataFrame:
 
 
 def fit_quality_model(
-    docs: DataFrame, ratings: DataFrame, max_rows: int = 10_000, penalty: float = 0.01
+    docs: DataFrame, ratings: DataFrame, max_rows: int = 10_000, penalty: float = 0.003
 ) -> OrdinalModel:
     """Learn the whole-number `grade` of `ratings` from at most `max_rows` rated documents.
 

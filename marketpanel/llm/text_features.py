@@ -1,7 +1,8 @@
-"""Hashed features of whole texts: their words, the words' shapes, and words said twice in a row."""
+"""Hashed features of whole texts: words, their beginnings and shapes, and words said twice."""
 
 import re
 import string
+from collections.abc import Iterator
 from typing import NamedTuple
 from zlib import crc32
 
@@ -11,6 +12,10 @@ import pyarrow as pa
 from marketpanel.llm.batches import split_words
 
 FEATURE_BITS = 20
+# In characters.
+_BEGINNINGS = (4, 6)
+# Every text counts as this much longer, so that one word cannot decide on a very short one.
+_EXTRA_WORDS = 20
 _CELLS_AT_ONCE = 1 << 15
 _ALPHANUMERIC = re.compile(r"[^\W_]+")
 
@@ -31,6 +36,11 @@ class SparseRows(NamedTuple):
             np.add.at(product, self.rows[part], self.values[part] * weights[self.columns[part]])
         return product
 
+    def only(self, is_wanted: np.ndarray) -> "SparseRows":
+        """The same matrix, empty but for the columns that `is_wanted` marks."""
+        stays = is_wanted[self.columns]
+        return SparseRows(self.count, self.rows[stays], self.columns[stays], self.values[stays])
+
     def transposed(self) -> "SparseRows":
         return SparseRows(2**FEATURE_BITS, self.columns, self.rows, self.values)
 
@@ -38,23 +48,36 @@ class SparseRows(NamedTuple):
 def hashed_features(texts: pa.Array) -> SparseRows:
     """One row per text, with the square root of the share of its words that have each feature.
 
-    Shares do not depend on the text's length, and the root lets a rare but telling word count.
+    Shares hardly depend on the text's length, and the root lets a rare but telling word count.
     """
     words = split_words(texts)
     lengths = np.diff(words.offsets)
     rows = np.arange(len(texts)).repeat(lengths) << FEATURE_BITS
-    hashes = np.array([_word_features(word) for word in words.vocabulary], np.int64).reshape(-1, 2)
-    stems, shapes = (hashes % 2**FEATURE_BITS).T
     is_echo = (words.codes[1:] == words.codes[:-1]) & (rows[1:] == rows[:-1])
+    found = [rows[1:][is_echo]]
+    for names in _feature_names(words.vocabulary):
+        hashes = [crc32(name.encode()) % 2**FEATURE_BITS if name else -1 for name in names]
+        columns = np.array(hashes, np.int64)[words.codes]
+        found.append((rows | columns)[columns >= 0])
 
-    found = (rows | stems[words.codes], rows | shapes[words.codes], rows[1:][is_echo])
     cells, counts = np.unique(np.concatenate(found), return_counts=True)
     rows, columns = np.divmod(cells, 2**FEATURE_BITS)
-    return SparseRows(len(texts), rows, columns, np.sqrt(counts / lengths[rows]))
+    return SparseRows(len(texts), rows, columns, np.sqrt(counts / (lengths[rows] + _EXTRA_WORDS)))
+
+
+def _feature_names(words: list[str]) -> Iterator[list[str]]:
+    """For each kind of feature, that of every word, or an empty name where it has none.
+
+    Through its beginnings, a word that no rated text has still shares the weight of its family.
+    """
+    bare = [word.strip(string.punctuation).lower() for word in words]
+    yield bare
+    yield [f" {_shape(word)}" for word in words]
+    for length in _BEGINNINGS:
+        yield [f"{word[:length]} " if len(word) >= length else "" for word in bare]
 
 
-def _word_features(word: str) -> tuple[int, int]:
-    """Hashes of the bare word, and of its shape: `A!!` for `BUY!!`, `a,` for `now,`."""
+def _shape(word: str) -> str:
+    """`A!!` for `BUY!!`, and `a,` for `now,`."""
     letter = "A" if word.isupper() else "a"
-    shape = letter if word.isalnum() else _ALPHANUMERIC.sub(letter, word)
-    return crc32(word.strip(string.punctuation).lower().encode()), crc32(f" {shape}".encode())
+    return letter if word.isalnum() else _ALPHANUMERIC.sub(letter, word)

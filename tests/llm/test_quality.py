@@ -32,7 +32,16 @@ def test_held_out_documents_are_graded_in_order(spark):
     assert by_grade.expected_grade.is_monotonic_increasing
     assert by_grade.kept[CLEAN] > 0.99
     assert by_grade.kept[JUNK] < 0.03
-    assert by_grade.kept[TOXIC] < 0.3
+    assert by_grade.kept[TOXIC] < 0.06
+
+
+def test_an_unrated_word_is_judged_by_its_family(spark):
+    # The insults are made up for the test, and each document has one of its own.
+    rows = [(i, prose(i, 60) + (f" grumbl{prose(-i, 1)}{i}" * (i % 4 == 1))) for i in range(200)]
+    rated = [(i, TOXIC if i % 4 == 1 else CLEAN) for i in range(160)]
+    docs = documents(spark, rows)
+    graded = grade_documents(docs, fit_quality_model(docs, ratings(spark, rated)))
+    assert tuples(graded, "doc_id", "kept") == [(i, i % 4 != 1) for i in range(200)]
 
 
 def test_the_fit_recovers_weights_and_thresholds():
