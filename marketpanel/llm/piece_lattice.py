@@ -22,6 +22,8 @@ _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # UTF-8 never uses this byte, so no piece reaches across it.
 _WALL = b"\xff"
 _PAIR_CACHE_SLOTS = 2_000_003
+# SentencePiece scores an unknown character this much below the rarest piece.
+_UNKNOWN_PENALTY = 10
 
 
 class PieceLattice:
@@ -35,7 +37,8 @@ class PieceLattice:
             raise ValueError("The model must have byte fallback")
         # No path uses the unknown piece, so it stands for the start of a text.
         self._start_id = pieces.unk_id()
-        special = np.any([pieces.is_byte(ids), pieces.is_control(ids), pieces.is_unknown(ids)], 0)
+        kinds = (pieces.is_byte, pieces.is_control, pieces.is_unknown, pieces.is_unused)
+        special = np.any([is_of_kind(ids) for is_of_kind in kinds], 0)
         self._texts = [
             "" if is_special else piece.replace(_SPACE_MARK, " ")
             for piece, is_special in zip(pieces.id_to_piece(ids), special.tolist())
@@ -45,6 +48,11 @@ class PieceLattice:
         # BPE scores are negated ranks, whereas unigram scores are logarithms.
         self._is_bpe = not (self._scores % 1).any()
         self._pair_cache = np.zeros(_PAIR_CACHE_SLOTS, np.int64)
+        # A unigram path may spell out any character that is no piece itself, at a penalty.
+        self._rules_out_bytes = np.array([self._is_bpe or len(text) == 1 for text in self._texts])
+        if not self._is_bpe:
+            first_bytes = self._byte_ids[np.arange(256) >> 6 != 0b10]
+            self._scores[first_bytes] = self._scores[~special].min() - _UNKNOWN_PENALTY
 
         self._ids = {text.encode(): piece for piece, text in enumerate(self._texts) if text}
         self._lengths = np.array([len(text.encode()) or 1 for text in self._texts])
@@ -71,7 +79,7 @@ class PieceLattice:
         return pa.ListArray.from_arrays(paths.offsets.take(first_words), paths.values)
 
     def states_at(self, data: bytes, boundary: int) -> list[State]:
-        """The ways in which a path through `data` can cross `boundary`."""
+        """The ways in which a path through `data` might cross `boundary`, the last by a byte."""
         if boundary == 0:
             return [(0, self._start_id)]
         return [
@@ -79,7 +87,7 @@ class PieceLattice:
             for start in range(max(boundary - self.longest, 0), boundary)
             for end in range(boundary, min(start + self.longest, len(data)) + 1)
             if data[start:end] in self._ids
-        ] or [(0, self._byte_ids[data[boundary - 1]])]
+        ] + [(0, self._byte_ids[data[boundary - 1]])]
 
     def transfer_matrix(self, data: bytes, begin: int, end: int) -> np.ndarray:
         """The best score from each state at `begin` to each one at `end`, up to a constant."""
@@ -119,10 +127,10 @@ class PieceLattice:
         """
         scores, pieces = np.full(len(data), -np.inf), np.full(len(data), -1, np.int32)
         scores[starts], pieces[starts] = 0, entries
-        has_edge = np.zeros(len(data), bool)
+        is_known = np.zeros(len(data), bool)
 
         def relax(origins: np.ndarray, edges: np.ndarray, length: int) -> None:
-            has_edge[origins] = True
+            is_known[origins] |= self._rules_out_bytes[edges]
             totals = scores[origins] + self._scores[edges]
             wins = (totals > scores[origins + length]) & self._may_follow(pieces[origins], edges)
             ends = origins[wins] + length
@@ -139,7 +147,7 @@ class PieceLattice:
                 relax(origins[complete], edges[complete], length)
                 nodes = self._trie.get_indexer((nodes << 8) | data[origins + length])
                 length += 1
-            if len(unknown := reached[~has_edge[reached]]):
+            if len(unknown := reached[~is_known[reached]]):
                 relax(unknown, self._byte_ids[data[unknown]], 1)
             starts = starts + 1
         return scores, pieces
