@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.functions.dates import year_and_month
+from marketpanel.operators.joins import join_members
 from marketpanel.schemas import BAR_KEY, FACTORS, RETURNS
+from marketpanel.storage.scratch import materialize_as_table
 
 
 def vendor_spelling(ticker: Column) -> Column:
@@ -29,14 +31,14 @@ def universe_coverage(
         F.max("date").alias("last_date"),
     )
     # Both spellings are looked up in one join, so that the bars are summarized only once.
-    spellings = members.select(
-        "list_id",
-        F.col("ticker").alias("member"),
-        F.explode(F.array("ticker", vendor_spelling(F.col("ticker")))).alias("ticker"),
+    spelling = F.explode(F.array("ticker", vendor_spelling(F.col("ticker"))))
+    spellings = materialize_as_table(
+        members.select("list_id", F.col("ticker").alias("member"), spelling.alias("ticker"))
     )
     as_listed = F.col("ticker") == F.col("member")
     found = (
-        spellings.join(histories, "ticker", "left")
+        join_members(histories, spellings)
+        .unionByName(spellings, allowMissingColumns=True)
         .groupBy("list_id", "member")
         .agg(
             *(F.max(F.when(as_listed, F.col(name))).alias(name) for name in histories.columns[1:]),

@@ -16,8 +16,9 @@ from marketpanel.schemas import BAR_KEY, HORIZONS, TRADING_DAYS_PER_YEAR
 _TOLERANCE = 1e-12
 
 _QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
-# An estimate's rank is off by at most one in this many values.
-_QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size is off by less than 0.04% of the ranks, with 99% confidence.
+_SKETCH_SIZE = 8192
+_SKETCH_SHARDS = 256
 
 
 def rolling_volatility(returns: DataFrame, windows: tuple[int, ...] = (21, 63)) -> DataFrame:
@@ -116,20 +117,32 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
 
 
 def return_quantiles(returns: DataFrame, horizons: tuple[int, ...] = HORIZONS) -> DataFrame:
-    """Approximate quantiles of each year's returns per `horizon`, over all tickers."""
-    fractions = list(_QUANTILES.values())
+    """Approximate quantiles of each year's returns per `horizon`, over all tickers.
+
+    The tasks' sketches are merged in shards first, so that no task receives all of a year's.
+    """
     summaries = [
         F.struct(
             F.lit(horizon).alias("horizon"),
             F.count(f"return_{horizon}").alias("value_count"),
-            F.percentile_approx(f"return_{horizon}", fractions, _QUANTILE_ACCURACY).alias("values"),
+            F.kll_sketch_agg_double(f"return_{horizon}", _SKETCH_SIZE).alias("sketch"),
         )
         for horizon in horizons
     ]
-    years = returns.groupBy(F.year("date").alias("year")).agg(F.array(*summaries).alias("horizons"))
-    estimates = [F.col("values")[index].alias(name) for index, name in enumerate(_QUANTILES)]
-    return (
-        years.select("year", F.inline("horizons"))
+    sharded = returns.withColumn("shard", F.spark_partition_id() % _SKETCH_SHARDS)
+    shards = sharded.groupBy(F.year("date").alias("year"), "shard")
+    merged = (
+        shards.agg(F.array(*summaries).alias("horizons"))
+        .select("year", F.inline("horizons"))
         .where(F.col("value_count") > 0)
-        .select("year", "horizon", "value_count", *estimates)
+        .groupBy("year", "horizon")
+        .agg(
+            F.sum("value_count").alias("value_count"),
+            F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"),
+        )
     )
+    estimates = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(fraction)).alias(name)
+        for name, fraction in _QUANTILES.items()
+    ]
+    return merged.select("year", "horizon", "value_count", *estimates)
