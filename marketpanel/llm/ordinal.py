@@ -17,6 +17,8 @@ _NEGLIGIBLE = 0.01
 # A feature needs about this many rows before its unevenness is believed.
 _SMOOTHING = 60
 _REFITS = 2
+# A fit ends once a step gains less than this share. One that only picks features can be rougher.
+_TOLERANCE, _ROUGH_TOLERANCE = 1e-4, 1e-2
 
 
 @dataclass(frozen=True)
@@ -48,15 +50,15 @@ def fit_ordinal(features: SparseRows, ratings: np.ndarray, penalty: float) -> Or
         return OrdinalModel(grades, np.zeros(0), np.zeros(0, int), np.zeros(0))
     scales = _unevenness(features, levels)
     for _ in range(_REFITS):
-        _, columns, weights = _fit(features, levels, scales, penalty)
+        _, columns, weights = _fit(features, levels, scales, penalty, _ROUGH_TOLERANCE)
         sizes = np.abs(weights)
         scales[columns] = np.sqrt(sizes) * (sizes > _NEGLIGIBLE * sizes.max(initial=0))
         features = features.only(scales > 0)
-    return OrdinalModel(grades, *_fit(features, levels, scales, penalty))
+    return OrdinalModel(grades, *_fit(features, levels, scales, penalty, _TOLERANCE))
 
 
 def _fit(
-    features: SparseRows, levels: np.ndarray, scales: np.ndarray, penalty: float
+    features: SparseRows, levels: np.ndarray, scales: np.ndarray, penalty: float, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The thresholds, the columns whose scale is not 0, and their weights."""
     columns, cuts = scales.nonzero()[0], levels.max()
@@ -82,7 +84,7 @@ def _fit(
         gradient = np.concatenate((by_step, by_weight + 2 * penalty * weights))
         return misfit.sum() + penalty * weights @ weights, gradient
 
-    best = _minimize(loss, np.zeros(cuts + len(columns)))
+    best = _minimize(loss, np.zeros(cuts + len(columns)), tolerance)
     return thresholds_of(best), columns, best[cuts:] * scales
 
 
@@ -106,7 +108,7 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def _minimize(loss: Callable, point: np.ndarray, tolerance: float = 1e-4) -> np.ndarray:
+def _minimize(loss: Callable, point: np.ndarray, tolerance: float) -> np.ndarray:
     """Limited-memory BFGS, until a step gains less than `tolerance` of the loss."""
     value, gradient = loss(point)
     history = deque(maxlen=10)
