@@ -1,9 +1,10 @@
-"""Finding benchmark items in a corpus, by SimHash fingerprints of item-sized windows.
+"""Finding benchmark items in a corpus, by their exact cosine with item-sized windows.
 
 Windows start at every word. Most share so few shingles with the whole benchmark that no item could
-verify them, which one pass over the corpus proves without a shuffle. The others are fingerprinted,
-meet the items within the Hamming radius, and are verified by the exact cosine of their weighted
-shingles. A shingle weighs less the more items have it, so a common instruction convicts nobody.
+verify them, which one pass over the corpus proves without a shuffle. The others meet the items with
+which they share a telling shingle, and are verified by the exact cosine of their weighted shingles.
+Neither step can lose a window that reaches the threshold. A shingle weighs less the more items have
+it, so a common instruction convicts nobody.
 """
 
 from dataclasses import dataclass
@@ -12,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.llm.corpus import texts_of
-from marketpanel.llm.simhash import fingerprints, within_radius
 from marketpanel.operators.joins import broadcast_if_small
 from marketpanel.storage.scratch import materialize_as_table
 
@@ -23,7 +23,7 @@ _WINDOW = ["doc_id", "start", "size"]
 
 @dataclass(frozen=True)
 class Decontaminator:
-    """A window leaks an item within `radius` bits whose cosine with it reaches `threshold`.
+    """A window leaks an item of its size whose cosine with it reaches `threshold`.
 
     Words are runs of letters and digits in any case, and a shingle has `width` of them. A document
     shorter than an item is one window. Null texts, and any with fewer words than a shingle, match
@@ -33,8 +33,6 @@ class Decontaminator:
 
     threshold: float = 0.75
     width: int = 5
-    radius: int = 17
-    blocks: int = 6
 
     def flag(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """For each row, repeated ones too: `contaminated`, `n_items` and the best `similarity`."""
@@ -53,40 +51,46 @@ class Decontaminator:
         items = items.select("item_id", F.size("words").alias("size"), self._shingle_set("words"))
         terms = items.select("item_id", "size", F.explode("shingles").alias("shingle")).distinct()
         weight = F.ceil(FULL_WEIGHT / F.sqrt(F.count("*"))).alias("weight")
-        terms = materialize_as_table(terms.join(terms.groupBy("shingle").agg(weight), "shingle"))
-        prints = materialize_as_table(fingerprints(terms, ["item_id", "size"]))
+        terms = terms.join(terms.groupBy("shingle").agg(weight), "shingle")
+        item_mass = _mass().over(Window.partitionBy("item_id", "size"))
+        terms = materialize_as_table(terms.withColumn("item_mass", item_mass))
 
-        windows = materialize_as_table(self._windows(texts_of(docs), terms, prints))
+        windows = materialize_as_table(self._windows(texts_of(docs), terms))
         features = windows.select(*_WINDOW, F.explode("shingles").alias("shingle"))
         weights = broadcast_if_small(terms.select("shingle", "weight").distinct())
-        features = features.join(weights, "shingle", "left").fillna({"weight": FULL_WEIGHT})
-        candidates = within_radius(
-            fingerprints(features, _WINDOW),
-            prints.withColumnRenamed("mass", "item_mass"),
-            self.radius,
-            self.blocks,
-        )
+        weighted = features.join(weights, "shingle", "left").fillna({"weight": FULL_WEIGHT})
+        masses = weighted.groupBy(*_WINDOW).agg(_mass().alias("mass"))
+        candidates = features.join(broadcast_if_small(self._telling(terms)), ["shingle", "size"])
+        candidates = candidates.select(*_WINDOW, "item_id").distinct()
 
-        vectors = terms.groupBy("item_id", "size")
+        vectors = terms.groupBy("item_id", "size", "item_mass")
         vectors = vectors.agg(F.collect_list(F.struct("shingle", "weight")).alias("terms"))
         shared = F.filter("terms", lambda term: F.array_contains("shingles", term.shingle))
         product = F.aggregate(shared, F.lit(0.0), lambda total, term: total + term.weight**2)
         cosine = product / F.sqrt(F.col("mass").cast("double") * F.col("item_mass"))
         return (
             candidates.join(windows, _WINDOW)
+            .join(masses, _WINDOW)
             .join(broadcast_if_small(vectors), ["item_id", "size"])
             .select(*_WINDOW, "item_id", cosine.alias("similarity"))
             .where(F.col("similarity") >= self.threshold)
         )
 
-    def _windows(self, texts: DataFrame, terms: DataFrame, prints: DataFrame) -> DataFrame:
-        """The windows that could reach the threshold, with their `shingles`.
+    def _needed(self) -> Column:
+        """A cosine of `t` takes shared shingles with at least `t * t` of the item's mass."""
+        return F.floor(F.col("item_mass") * self.threshold**2)
+
+    def _telling(self, terms: DataFrame) -> DataFrame:
+        """Each item's rarest shingles: so many that all its others cannot reach the threshold."""
+        commonest_first = Window.partitionBy("item_id", "size").orderBy("weight", "shingle")
+        running = terms.withColumn("mass", _mass().over(commonest_first))
+        return running.where(F.col("mass") >= self._needed()).select("shingle", "size", "item_id")
 
-        A cosine of `t` takes shared shingles with at least `t * t` of the item's mass.
-        """
-        needed = F.floor(F.min("mass") * self.threshold**2).alias("needed")
+    def _windows(self, texts: DataFrame, terms: DataFrame) -> DataFrame:
+        """The windows that could reach the threshold, with their `shingles`."""
+        needed = F.min(self._needed()).alias("needed")
         known = terms.select("shingle", "size", "weight").distinct()
-        known = broadcast_if_small(known.join(prints.groupBy("size").agg(needed), "size"))
+        known = broadcast_if_small(known.join(terms.groupBy("size").agg(needed), "size"))
 
         words = texts.select("doc_id", _words().alias("words"))
         shingles = words.select("*", F.posexplode_outer("words")).select(
@@ -95,9 +99,8 @@ class Decontaminator:
             F.size("words").alias("length"),
             self._shingle_at("words", F.col("pos")).alias("shingle"),
         )
-        mass = F.sum(F.col("weight") * F.col("weight"))
         hits = shingles.join(known, "shingle")
-        hits = hits.withColumn("mass", mass.over(Window.partitionBy("doc_id", "size")))
+        hits = hits.withColumn("mass", _mass().over(Window.partitionBy("doc_id", "size")))
 
         first = F.greatest(F.col("pos") + self.width - F.col("size"), F.lit(0))
         last = F.greatest(F.least("pos", F.col("length") - F.col("size")), F.lit(0))
@@ -105,7 +108,7 @@ class Decontaminator:
             hits.where(F.col("mass") >= F.col("needed"))
             .withColumn("start", F.explode(F.sequence(first, last)))
             .groupBy(*_WINDOW, "needed")
-            .agg(mass.alias("mass"))
+            .agg(_mass().alias("mass"))
             .where(F.col("mass") >= F.col("needed"))
             .groupBy("doc_id")
             .agg(F.collect_list(F.struct("start", "size")).alias("places"))
@@ -129,5 +132,9 @@ class Decontaminator:
         return F.xxhash64(*(F.get(words, position + shift) for shift in range(self.width)))
 
 
+def _mass() -> Column:
+    return F.sum(F.col("weight") * F.col("weight"))
+
+
 def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

@@ -45,18 +45,28 @@ def test_the_sample_corpus_without_python(spark, market_dir):
     assert not runs_python(flags)
 
 
-def test_with_the_full_radius_no_similar_window_is_lost(spark):
+def test_no_similar_window_is_lost(spark):
     items = [(i, f"{prose(99, 8)} {prose(i, 12 + 9 * (i // 2))}") for i in range(8)]
     docs = [
         (i, f"{prose(100 + i, i % 5 * 7)} {edited(items[i % 8][1], i, i % 3)} {prose(-i, i % 4)}")
         for i in range(20, 60)
     ]
     docs.append((60, items[7][1].rsplit(" ", 3)[0]))
-    search = Decontaminator(radius=64, blocks=16)
-    leaks = search.leaks(documents(spark, docs), benchmark(spark, items))
+    leaks = Decontaminator().leaks(documents(spark, docs), benchmark(spark, items))
     assert tuples(leaks, "doc_id", "start", "item_id") == brute_force(docs, items)
 
 
+def test_edited_and_shortened_items_near_the_threshold_are_all_found(spark):
+    items = [(i, prose(i, 24 + i % 3)) for i in range(60)]
+    passages = [edited(text, i, 1) for i, text in items]
+    passages += [text.rsplit(" ", 5)[0] for _, text in items]
+    docs = [(i, f"{prose(100 + i, 3)} {one} {prose(300 + i, 6)}") for i, one in enumerate(passages)]
+    leaks = Decontaminator().leaks(documents(spark, docs), benchmark(spark, items))
+    found = tuples(leaks, "doc_id", "start", "item_id")
+    assert len({doc_id for doc_id, _, _ in found}) == len(docs)
+    assert found == brute_force(docs, items)
+
+
 def test_odd_documents_and_items(spark):
     instruction, item = prose(1, 20), prose(2, 60)
     items = [(1, item), (2, item), (3, None), (4, ""), (5, "too short"), (None, prose(3, 20))]
