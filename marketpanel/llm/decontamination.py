@@ -19,16 +19,23 @@ from marketpanel.storage.scratch import materialize_as_table
 # Of a shingle that at most one item has. Whole weights make all sums exact.
 FULL_WEIGHT = 100
 _WINDOW = ["doc_id", "start", "size"]
+# Scripts written without spaces: Thai and Lao, Burmese, Khmer, kana and Han.
+_UNSPACED = (
+    r"\x{e00}-\x{eff}\x{1000}-\x{109f}\x{1780}-\x{17ff}\x{3005}-\x{30ff}\x{31f0}-\x{31ff}"
+    r"\x{ff66}-\x{ff9f}\x{3400}-\x{9fff}\x{f900}-\x{faff}\x{20000}-\x{3ffff}"
+)
+_WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[\p{{L}}\p{{M}}\p{{N}}]\p{{M}}*"
 
 
 @dataclass(frozen=True)
 class Decontaminator:
     """A window leaks an item of its size whose cosine with it reaches `threshold`.
 
-    Words are runs of letters and digits in any case, and a shingle has `width` of them. A document
-    shorter than an item is one window. Null texts, and any with fewer words than a shingle, match
-    nothing. Rows without an id are left out. Items with the same words count as the one with the
-    least id. Without items nothing leaks, and without documents the result is empty.
+    Words are runs of letters and digits in any case, or single ones in scripts without spaces. A
+    shingle has `width` of them, and a shorter item is one shingle. A document shorter than an item
+    is one window. Null texts, and any without words, match nothing. Rows without an id are left
+    out. Items with the same words count as the one with the least id. Without items nothing leaks,
+    and without documents the result is empty.
     """
 
     threshold: float = 0.75
@@ -92,12 +99,15 @@ class Decontaminator:
         known = terms.select("shingle", "size", "weight").distinct()
         known = broadcast_if_small(known.join(terms.groupBy("size").agg(needed), "size"))
 
+        short = terms.where(F.col("size") < self.width).select("size").distinct().collect()
+        widths = [self.width, *sorted(size for (size,) in short)]
+        of_each_width = F.array([_shingle_at("words", F.col("pos"), width) for width in widths])
         words = texts.select("doc_id", _words().alias("words"))
         shingles = words.select("*", F.posexplode_outer("words")).select(
             "doc_id",
             "pos",
             F.size("words").alias("length"),
-            self._shingle_at("words", F.col("pos")).alias("shingle"),
+            F.explode(of_each_width).alias("shingle"),
         )
         hits = shingles.join(known, "shingle")
         hits = hits.withColumn("mass", _mass().over(Window.partitionBy("doc_id", "size")))
@@ -124,12 +134,14 @@ class Decontaminator:
         )
 
     def _shingle_set(self, words: str) -> Column:
-        at_each_word = F.transform(words, lambda _, position: self._shingle_at(words, position))
-        count = F.greatest(F.size(words) - self.width + 1, F.lit(0))
+        at_each_word = F.transform(words, lambda _, place: _shingle_at(words, place, self.width))
+        count = F.greatest(F.size(words) - self.width + 1, F.lit(1))
         return F.array_distinct(F.slice(at_each_word, 1, count)).alias("shingles")
 
-    def _shingle_at(self, words: str, position: Column) -> Column:
-        return F.xxhash64(*(F.get(words, position + shift) for shift in range(self.width)))
+
+def _shingle_at(words: str, position: Column, width: int) -> Column:
+    """The hash of `width` words from `position`, or of as many as are left."""
+    return F.xxhash64(*(F.get(words, position + shift) for shift in range(width)))
 
 
 def _mass() -> Column:
@@ -137,4 +149,4 @@ def _mass() -> Column:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)

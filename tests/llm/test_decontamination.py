@@ -79,10 +79,29 @@ def test_odd_documents_and_items(spark):
         (5, f"too short {prose(2, 12)} {prose(3, 20)}"),
         (6, None),
         (7, ""),
+        (8, f"{prose(2, 12)} {prose(3, 20)}"),
     ]
     rows = documents(spark, [*docs, docs[0], (None, item)])
     flags = tuples(Decontaminator().flag(rows, benchmark(spark, items)), "doc_id", "n_items")
-    assert flags == [(1, 1), (1, 1), (2, 2), (3, 1), (4, 0), (5, 0), (6, 0), (7, 0)]
+    assert flags == [(1, 1), (1, 1), (2, 2), (3, 1), (4, 0), (5, 1), (6, 0), (7, 0), (8, 0)]
+
+
+def test_items_shorter_than_a_shingle_or_without_spaces_are_found(spark):
+    # These items and documents are made up for the test.
+    items = ["Zorblat", "blue moon", "who ate it?", "one two three four"]
+    items += ["小猫今天在花园里睡觉", "แมวนอนในสวน"]
+    docs = [
+        "zorblat",
+        f"{prose(1, 9)} Blue, MOON",
+        f"Who ate it {prose(2, 9)}",
+        f"{prose(3, 7)} one two three four {prose(4, 7)}",
+        "听说小猫今天在花园里睡觉了很久",
+        "เจอแมวนอนในสวนเลย",
+        "zorblats moon blue who ate 小猫今天不在家 one two three",
+    ]
+    docs, items = documents(spark, enumerate(docs)), benchmark(spark, enumerate(items))
+    flags = tuples(Decontaminator().flag(docs, items))
+    assert flags == [*((i, True, 1, 1.0) for i in range(6)), (6, False, 0, 0.0)]
 
 
 def test_no_documents_or_no_items(spark):
