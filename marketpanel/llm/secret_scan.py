@@ -6,6 +6,7 @@ words are ranked by their counts in the whole corpus, so prose is cheap in any o
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import partial
 from itertools import accumulate
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from marketpanel.llm.batches import Batches, bounded, values_of
 from marketpanel.llm.corpus import texts_of
 from marketpanel.llm.guess_cost import LONGEST_WORD, guess_bits
+from marketpanel.operators.joins import broadcast_if_small
 from marketpanel.storage.scratch import materialize_as_table
 
 # Popular passwords and placeholders, which a guesser tries before any word of the corpus.
@@ -41,6 +43,7 @@ _FORMS = {
         r"|://[^\s/:@]+:([^\s/@]+)@"
     ),
 }
+_LETTERS = re.compile(r"[^\W\d_]+")
 
 
 class Secret(NamedTuple):
@@ -52,9 +55,16 @@ class Secret(NamedTuple):
 
 
 def ranked_words(docs: DataFrame, count: int = 30_000) -> dict[str, int]:
-    """The guesser's dictionary: `COMMON_PASSWORDS`, then the corpus's `count` commonest words."""
+    """The guesser's dictionary: `COMMON_PASSWORDS`, then the corpus's `count` commonest words.
+
+    No secret may make itself cheap, however often it is copied. So equal texts count as one, and
+    all texts that have a word in a credential's place together give it a single count.
+    """
+    parts = _distinct_texts(docs).mapInArrow(_set_values_apart, "text string, is_value boolean")
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{2,}"), 0)
-    counts = texts_of(docs).select(F.explode(words).alias("word")).groupBy("word").count()
+    uses = F.count_if(~F.col("is_value")) + F.max(F.col("is_value").cast("long"))
+    counts = parts.select("is_value", F.explode(words).alias("word"))
+    counts = counts.groupBy("word").agg(uses.alias("count"))
     # A secret must not make itself cheap by standing in the corpus once.
     is_usable = (F.col("count") > 1) & (F.length("word") <= LONGEST_WORD)
     counts = materialize_as_table(counts.where(is_usable))
@@ -84,15 +94,45 @@ def find_secrets(docs: DataFrame, ranks: Mapping[str, int], min_bits: float = 27
     )
 
 
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each `text` once. Only those whose hash repeats have to be shuffled and compared."""
+    texts = texts_of(docs).select("text", F.xxhash64("text").alias("hash"))
+    repeated = texts.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    repeated = broadcast_if_small(materialize_as_table(repeated))
+    copied = texts.join(repeated, "hash", "left_semi").distinct()
+    return texts.join(repeated, "hash", "left_anti").unionByName(copied).select("text")
+
+
+def _set_values_apart(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Each text without the words of its values in a credential's place, then those words."""
+    for batch in bounded(batches, "text"):
+        value_words = defaultdict(set)
+        for form in (_FORMS["assign"], _FORMS["credential"]):
+            for row, text in _texts_matching(batch, form):
+                for match in re.finditer(form, text, re.ASCII):
+                    value_words[row].update(_LETTERS.findall(match[match.lastindex].lower()))
+        texts = values_of(batch["text"])
+        for row, left_out in value_words.items():
+            words = _LETTERS.findall(texts[row].lower())
+            texts[row] = " ".join(word for word in words if word not in left_out)
+        values = [" ".join(words) for words in value_words.values()]
+        is_value = [False] * len(texts) + [True] * len(values)
+        yield pa.record_batch({"text": texts + values, "is_value": is_value})
+
+
+def _texts_matching(batch: pa.RecordBatch, form: str) -> Iterator[tuple[int, str]]:
+    # Arrow's matcher is far quicker, but tells only which texts have a match.
+    rows = pc.indices_nonzero(pc.match_substring_regex(batch["text"], form))
+    return zip(values_of(rows), values_of(batch["text"].take(rows)))
+
+
 def _scan(ranks: dict[str, int], min_bits: float, batches: Batches) -> Iterator[pa.RecordBatch]:
     types = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.float64()]
     secret_lists = pa.list_(pa.struct(zip(Secret._fields, types)))
     for batch in bounded(batches, "text"):
         found = [[] for _ in range(len(batch))]
         for kind, form in _FORMS.items():
-            # Arrow's matcher is far quicker, but tells only which texts have a match.
-            rows = pc.indices_nonzero(pc.match_substring_regex(batch["text"], form))
-            for row, text in zip(values_of(rows), values_of(batch["text"].take(rows))):
+            for row, text in _texts_matching(batch, form):
                 known = {(secret.value_start, secret.end) for secret in found[row]}
                 for match in re.finditer(form, text, re.ASCII):
                     start, end = match.span(match.lastindex)

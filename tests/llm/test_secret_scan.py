@@ -44,6 +44,25 @@ def test_the_words_of_the_corpus_are_cheap(spark):
     assert tuples(find_secrets(docs, ranked_words(docs))) == [(1, []), (2, [])]
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "pwd: xkqjzvbwmtrp",
+        "host {} has pwd: xkqjzvbwmtrp",
+        "host {} has pwd: xkqjzvbwmtrp, so type Xkqjzvbwmtrp",
+    ],
+)
+def test_a_copied_secret_does_not_become_a_word(spark, text):
+    docs = documents(spark, [(i, text.format(i)) for i in range(20)])
+    secrets = tuples(find_secrets(docs, ranked_words(docs)))
+    assert [len(found) for _, found in secrets] == [1] * 20
+
+
+def test_copies_of_a_text_do_not_change_the_ranks(spark):
+    docs = documents(spark, enumerate(["zz zz zz", *["bb bb once"] * 5]))
+    assert list(ranked_words(docs))[len(RANKS) :] == ["zz", "bb"]
+
+
 def test_only_the_commonest_words_rank_and_ties_go_by_spelling(spark):
     docs = documents(spark, [(1, "zz zz zz cc bb cc bb dd dd once")])
     assert list(ranked_words(docs, 3))[len(RANKS) :] == ["zz", "bb", "cc"]
