@@ -11,18 +11,19 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions.numeric import clipped, mean_growth, relative_change
 from marketpanel.schemas import BAR_KEY, HORIZONS
+from marketpanel.tasks import TASK, deal
 
 # Statistics that a few bad prices would dominate see daily returns limited to this size.
 RETURN_LIMIT = 0.2
 
 
-def ticker_history() -> WindowSpec:
-    """A ticker's rows in date order."""
-    return Window.partitionBy("ticker").orderBy("date")
+def ticker_history(*within: str) -> WindowSpec:
+    """A ticker's rows in date order, apart for each value of the columns `within`."""
+    return Window.partitionBy(*within, "ticker").orderBy("date")
 
 
-def _last_known(value: Column) -> Column:
-    so_far = ticker_history().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _last_known(value: Column, *within: str) -> Column:
+    so_far = ticker_history(*within).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.last(value, ignorenulls=True).over(so_far)
 
 
@@ -46,6 +47,46 @@ def with_returns(
     return _compare_with_past(bars, "return", mean_growth, lags, value, fill)
 
 
+def with_returns_by_year(bars: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """The rows of `with_returns`, or the `wanted` ones, in tasks that can write them by period.
+
+    Returns hardly compress, so they are computed where they are written. Only closes are shuffled
+    by ticker, to give each year the rows that it looks back at. `bars` are read several times.
+    """
+    marked = bars.withColumns(
+        {"_year": F.year("date"), "_wanted": F.lit(True) if wanted is None else wanted}
+    )
+    own = marked.where("_wanted")
+    dealt = deal(own.unionByName(_looked_back_at(marked), True), ["_year"], counted=own)
+    within = (TASK, "_year")
+    returns = _compare_with_past(dealt, "return", mean_growth, HORIZONS, "close", True, *within)
+    return returns.where("_wanted").drop(*within, "_wanted")
+
+
+def _looked_back_at(bars: DataFrame) -> DataFrame:
+    """For each `_year`, the filled closes that its wanted rows need besides their own."""
+    history = ticker_history()
+    whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def at_horizon(name: str) -> Column:
+        return F.coalesce(F.lead(name, max(HORIZONS)).over(history), F.max(name).over(whole))
+
+    closes = bars.select(
+        *BAR_KEY,
+        "_year",
+        (F.col("_year") + F.col("_wanted").cast("int")).alias("first_year"),
+        _last_known(F.nanvl("close", F.lit(None))).alias("close"),
+        F.count_if("_wanted").over(history).alias("wanted_so_far"),
+    )
+    reach = {"last_year": at_horizon("_year"), "wanted_by_then": at_horizon("wanted_so_far")}
+    needed = closes.withColumns(reach).where(
+        (F.col("wanted_so_far") < F.col("wanted_by_then"))
+        & (F.col("first_year") <= F.col("last_year"))
+    )
+    years = F.explode(F.sequence("first_year", "last_year"))
+    return needed.select(*BAR_KEY, "close", years.alias("_year"))
+
+
 def with_changes(
     bars: DataFrame, lags: Sequence[int] = HORIZONS, value: str = "close", fill: bool = True
 ) -> DataFrame:
@@ -62,15 +103,16 @@ def _compare_with_past(
     lags: Sequence[int],
     value: str,
     fill: bool,
+    *within: str,
 ) -> DataFrame:
     if any(lag < 1 for lag in lags):
         raise ValueError(f"Lags must be at least 1, got {list(lags)}")
     known = F.nanvl(F.col(value), F.lit(None))
-    price, history = F.col("_price"), ticker_history()
+    price, history = F.col("_price"), ticker_history(*within)
     comparisons = {
         f"{prefix}_{lag}": compare(price, F.lag(price, lag).over(history), lag) for lag in lags
     }
-    priced = bars.withColumn("_price", _last_known(known) if fill else known)
+    priced = bars.withColumn("_price", _last_known(known, *within) if fill else known)
     return priced.withColumns(comparisons).drop("_price")
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from marketpanel.operators.deliveries import current_bars, lacks_key
 from marketpanel.operators.joins import attach_factors, look_up_tickers
 from marketpanel.operators.periods import MonthRange, filter_dates
-from marketpanel.operators.returns import with_returns
+from marketpanel.operators.returns import ticker_history, with_returns
 from marketpanel.schemas import BAR_KEY, FACTORS, HORIZONS, RETURNS
-from marketpanel.storage.dataset import Dataset
+from marketpanel.storage.dataset import Dataset, Partition, as_stored
 from marketpanel.storage.scratch import materialize, materialize_as_table
 
 # Returns that are no further apart than this are not worth reporting as changed.
@@ -96,6 +96,60 @@ def resync(
     return changes
 
 
+def rederive(
+    stored: Dataset,
+    derive: Callable[[DataFrame, Column], DataFrame],
+    bars: Dataset,
+    new_deliveries: DataFrame,
+) -> None:
+    """Like `resync` without its report, for `bars` that are stored by the same months as `stored`.
+
+    `derive` takes bars and which of them are wanted, like `with_returns_by_year`. A partition that
+    only gains rows gets a new file. The others that the deliveries reach are computed from `bars`
+    alone, so nothing is compared or staged, and after a stop the same call completes them.
+    """
+    stored.recover()
+    delivered = new_deliveries.where(~lacks_key()).select(*BAR_KEY)
+    scope = _Scope.of(delivered, bars.read())
+    reached = stored.partitions_of(_reached_months(scope.select(bars.read()), delivered))
+    first_news = scope.affected.withColumnRenamed("affected_from", "first_news")
+    is_affected = F.coalesce(F.col("date") >= F.col("first_news"), F.lit(False))
+
+    def tally(dataset: Dataset) -> dict[Partition, tuple[int, int]]:
+        rows = dataset.read_partitions(reached).join(first_news, "ticker", "left")
+        counts = rows.groupBy(*stored.layout).agg(F.count_if(~is_affected), F.count_if(is_affected))
+        return {row[:-2]: row[-2:] for row in counts.collect()}
+
+    def derived(partitions: set[Partition], wanted: Column) -> DataFrame:
+        rows = bars.read_partitions(partitions).join(first_news, "ticker", "left").where(wanted)
+        needed = _Scope.of(rows, bars.read()).select(bars.read()).join(first_news, "ticker", "left")
+        return derive(needed, stored.is_in(partitions) & wanted).select(*stored.schema.names)
+
+    held = tally(stored)
+    growing = {part for part, (kept, _) in tally(bars).items() if held.get(part) == (kept, 0)}
+    if outdated := reached - growing:
+        stored.replace(outdated, derived(outdated, F.lit(True)), as_stored)
+    if growing:
+        stored.append(derived(growing, is_affected), as_stored)
+
+
+def _reached_months(bars: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The tickers and months, as their first `date`, that have or can look back at a delivery."""
+    marked = bars.select(*BAR_KEY, "close").unionByName(
+        delivered.withColumn("is_delivered", F.lit(True)), allowMissingColumns=True
+    )
+    months = marked.groupBy("ticker", F.trunc("date", "month").alias("date")).agg(
+        F.count("close").alias("closes"), F.max("is_delivered").alias("is_delivered")
+    )
+    history = ticker_history()
+    until_delivery = F.max(F.when(F.col("is_delivered"), F.col("so_far"))).over(history)
+    return (
+        months.withColumn("so_far", F.sum("closes").over(history))
+        .withColumn("closes_between", F.col("so_far") - F.col("closes") - until_delivery)
+        .where(F.col("closes_between") < max(HORIZONS))
+    )
+
+
 def update_returns(returns: Dataset, deliveries: DataFrame, new_deliveries: DataFrame) -> DataFrame:
     """Update the stored returns after new deliveries, including later rows that look back at them.
 

@@ -132,9 +132,9 @@ class Dataset:
         """Replace and return the partitions that `rows` fall into, and spare all others."""
         return self._save(rows, "overwrite", arrange)
 
-    def append(self, rows: DataFrame) -> set[Partition]:
+    def append(self, rows: DataFrame, arrange: Arrangement | None = None) -> set[Partition]:
         """Add `rows` to what is stored, and return the partitions that got any."""
-        return self._save(rows, "append", None)
+        return self._save(rows, "append", arrange)
 
     def replace(
         self, partitions: Collection[Partition], rows: DataFrame, arrange: Arrangement | None = None

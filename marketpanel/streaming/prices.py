@@ -1,14 +1,14 @@
 """Streams of price deliveries, kept as current bars, as the factor panel and as a quote board."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketpanel.functions.numeric import relative_change
 from marketpanel.operators.deliveries import lacks_key
 from marketpanel.operators.joins import attach_factors, look_up_tickers
-from marketpanel.operators.returns import with_returns
-from marketpanel.plans.maintenance import resync
+from marketpanel.operators.returns import with_returns_by_year
+from marketpanel.plans.maintenance import rederive
 from marketpanel.plans.price_table import PriceTable
 from marketpanel.schemas import BAR_KEY, DELIVERIES, FACTOR_PANEL
 from marketpanel.storage.dataset import Dataset, by_hash
@@ -52,13 +52,13 @@ class PanelStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.prices.merge(batch)
-        resync(self.panel, self._panel_of, self.prices.bars.read(), batch)
+        rederive(self.panel, self._panel_of, self.prices.bars, batch)
 
     def read(self) -> DataFrame:
         return self.panel.read().select(*FACTOR_PANEL.names)
 
-    def _panel_of(self, bars: DataFrame) -> DataFrame:
-        return attach_factors(with_returns(bars), self._factors)
+    def _panel_of(self, bars: DataFrame, wanted: Column) -> DataFrame:
+        return attach_factors(with_returns_by_year(bars, wanted), self._factors)
 
 
 class QuoteBoardStream(StreamJob):
