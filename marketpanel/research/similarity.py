@@ -4,6 +4,7 @@ Spherical k-means on all of a year's tickers divides them into *cells*, whose nu
 year. A ticker first searches its own cell. It then skips another only if that cell's center and
 radius prove that no resident beats its last neighbour by more than the tolerance. Tickers meet
 centers and each other in tiles of bounded size, by matrix products that emit only what is needed.
+A vector travels once to each *district* of cells in which it has any to search, not to each cell.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -15,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from marketpanel.operators.joins import broadcast_if_small
 from marketpanel.research.vectors import (
     DAYS_IN_YEAR,
     informative,
@@ -26,6 +28,9 @@ from marketpanel.storage.scratch import materialize_as_table
 
 _TICKER = ["year", "ticker"]
 _CELL = ["year", "cell"]
+_MATCH = "neighbor string, similarity double"
+# With tiles of 2,000 tickers, a task holds 70 MB of a district's vectors and as much of visitors'.
+_CELLS_PER_DISTRICT = 12
 
 
 def similar_tickers(
@@ -55,7 +60,7 @@ def similar_tickers(
     bars = at_home.where(F.col("place") == neighbors).select(*_TICKER, "similarity")
     cells = centers.join(residents.groupBy(_CELL).agg(F.max("angle").alias("radius")), _CELL)
     visits = materialize_as_table(search.promising(residents.join(bars, _TICKER, "left"), cells))
-    abroad = search.matches(visits.join(vectors, _TICKER), residents)
+    abroad = search.matches_abroad(visits, vectors, residents)
     best = search.best(at_home.drop("place").unionByName(abroad))
     return best.select(*_TICKER, "place", "neighbor", "similarity")
 
@@ -71,7 +76,7 @@ class _Search:
         years = vectors.groupBy("year").agg(F.ceil(F.count("*") / self.tile_size).alias("cells"))
         cell = F.pmod(F.xxhash64("ticker"), F.col("cells")).alias("cell")
         seed = F.min_by("values", F.xxhash64("ticker")).alias("values")
-        return vectors.join(years, "year").groupBy("year", cell).agg(seed)
+        return vectors.join(F.broadcast(years), "year").groupBy("year", cell).agg(seed)
 
     def settle(self, vectors: DataFrame, centers: DataFrame) -> DataFrame:
         """`vectors` with their nearest `cell` and the `angle` to its center."""
@@ -99,21 +104,35 @@ class _Search:
 
     def matches(self, seekers: DataFrame, residents: DataFrame) -> DataFrame:
         """Each seeker's best matches in every tile of the `cell` that it names."""
+        return self._in_tiles(seekers, residents, _CELL, self._closest, _MATCH)
 
-        def closest(seekers: pa.Table, others: pa.Table, cosines: np.ndarray) -> pa.Table:
-            # One more than asked for, since a ticker also finds itself.
-            kept = min(self.neighbors + 1, len(others))
-            chosen = np.argpartition(-cosines, kept - 1, axis=1)[:, :kept].ravel()
-            owners = np.repeat(np.arange(len(seekers)), kept)
-            return (
-                seekers.select(_TICKER)
-                .take(owners)
-                .append_column("neighbor", others["ticker"].take(chosen))
-                .append_column("similarity", [cosines[owners, chosen]])
-            )
-
-        columns = "neighbor string, similarity double"
-        return self._in_tiles(seekers, residents, _CELL, closest, columns)
+    def matches_abroad(
+        self, visits: DataFrame, vectors: DataFrame, residents: DataFrame
+    ) -> DataFrame:
+        """Each ticker's best matches in every district, among the cells that it `visits`."""
+
+        def tour(seekers: pa.Table, others: pa.Table) -> pa.Table:
+            units, homes = _unit_rows(seekers), others["cell"].to_numpy()
+            lengths = pc.list_value_length(seekers["cells"]).to_numpy()
+            visitors = np.repeat(np.arange(len(seekers)), lengths)
+            visited = pc.list_flatten(seekers["cells"]).to_numpy()
+            found = []
+            for cell in np.intersect1d(homes, visited):
+                for at_home in self._slices(np.flatnonzero(homes == cell)):
+                    hosts = others.take(at_home)
+                    host_units = _unit_rows(hosts)
+                    for guests in self._slices(visitors[visited == cell]):
+                        cosines = np.clip(units[guests] @ host_units.T, -1, 1)
+                        names = seekers.select(_TICKER).take(guests)
+                        found.append(self._closest(names, hosts, cosines))
+            return self._leading(pa.concat_tables(found)) if found else pa.table({})
+
+        district = F.floor(F.col("cell") / _CELLS_PER_DISTRICT).alias("district")
+        tours = visits.groupBy(*_TICKER, district).agg(F.collect_list("cell").alias("cells"))
+        tours = tours.withColumn("cells", F.sort_array("cells"))
+        sides = tours.join(vectors, _TICKER), residents.select("*", district)
+        size = self.tile_size * _CELLS_PER_DISTRICT
+        return _in_blocks(*sides, ["year", "district"], size, tour, _MATCH)
 
     def best(self, matches: DataFrame) -> DataFrame:
         closest_first = Window.partitionBy(_TICKER).orderBy(F.desc("similarity"), "neighbor")
@@ -123,31 +142,64 @@ class _Search:
             .where(F.col("place") <= self.neighbors)
         )
 
+    def _closest(self, seekers: pa.Table, others: pa.Table, cosines: np.ndarray) -> pa.Table:
+        # One more than asked for, since a ticker also finds itself.
+        kept = min(self.neighbors + 1, len(others))
+        chosen = np.argpartition(-cosines, kept - 1, axis=1)[:, :kept].ravel()
+        owners = np.repeat(np.arange(len(seekers)), kept)
+        return (
+            seekers.select(_TICKER)
+            .take(owners)
+            .append_column("neighbor", others["ticker"].take(chosen))
+            .append_column("similarity", [cosines[owners, chosen]])
+        )
+
+    def _leading(self, matches: pa.Table) -> pa.Table:
+        """Those of one year's `matches` that `best` would keep."""
+        order = [("ticker", "ascending"), ("similarity", "descending"), ("neighbor", "ascending")]
+        matches = matches.sort_by(order)
+        owners = matches["ticker"].combine_chunks().dictionary_encode().indices.to_numpy()
+        places = np.arange(len(owners)) - np.searchsorted(owners, owners)
+        return matches.filter(places < self.neighbors)
+
+    def _slices(self, rows: np.ndarray) -> list[np.ndarray]:
+        return np.split(rows, range(self.tile_size, len(rows), self.tile_size))
+
     def _in_tiles(
         self, seekers: DataFrame, others: DataFrame, keys: Sequence[str], pick: Callable, adds: str
     ) -> DataFrame:
         """Let `pick` choose from the cosines of `seekers` with the `others` that share `keys`."""
 
-        def shards(side: DataFrame, name: str) -> DataFrame:
-            return side.groupBy(keys).agg(F.ceil(F.count("*") / self.tile_size).alias(name))
-
-        def tiles(side: DataFrame, own: str, across: str) -> GroupedData:
-            placed = (
-                side.join(grid, keys)
-                .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(own)))
-                .withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
-            )
-            # Renaming gives each side columns of its own, even if both are one table.
-            return placed.toDF(*placed.columns).groupBy(*keys, "row", "column")
-
         def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-            if not (left and right):
-                return pa.table({})
             return pick(left, right, np.clip(_unit_rows(left) @ _unit_rows(right).T, -1, 1))
 
-        grid = shards(seekers, "row").join(shards(others, "column"), keys)
-        both = tiles(seekers, "row", "column").cogroup(tiles(others, "column", "row"))
-        return both.applyInArrow(compare, f"year int, ticker string, {adds}")
+        return _in_blocks(seekers, others, keys, self.tile_size, compare, adds)
+
+
+def _in_blocks(
+    seekers: DataFrame, others: DataFrame, keys: Sequence[str], size: int, meet: Callable, adds: str
+) -> DataFrame:
+    """Let all `seekers` `meet` the `others` that share `keys`, about `size` of each at a time."""
+
+    def shards(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(keys).agg(F.ceil(F.count("*") / size).alias(name))
+
+    def blocks(side: DataFrame, own: str, across: str) -> GroupedData:
+        placed = (
+            side.join(grid, keys)
+            .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(own)))
+            .withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
+        )
+        # Renaming gives each side columns of its own, even if both are one table.
+        return placed.toDF(*placed.columns).groupBy(*keys, "row", "column")
+
+    def meet_any(left: pa.Table, right: pa.Table) -> pa.Table:
+        return meet(left, right) if left and right else pa.table({})
+
+    grid = shards(seekers, "row").join(shards(others, "column"), keys)
+    grid = broadcast_if_small(materialize_as_table(grid))
+    both = blocks(seekers, "row", "column").cogroup(blocks(others, "column", "row"))
+    return both.applyInArrow(meet_any, f"year int, ticker string, {adds}")
 
 
 def _dense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
