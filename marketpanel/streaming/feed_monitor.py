@@ -6,8 +6,9 @@ from pyspark.sql.types import StructType
 
 from marketpanel.functions.numeric import finite
 from marketpanel.storage.dataset import Dataset, Layout
-from marketpanel.storage.scratch import materialize
+from marketpanel.storage.scratch import materialize, materialize_as_table
 from marketpanel.streaming.job import StreamJob
+from marketpanel.tasks import sized_for
 
 _BY_YEAR_OF_ARRIVAL = {"year": "year(window_start)"}
 BY_MONTH_OF_ARRIVAL = {**_BY_YEAR_OF_ARRIVAL, "month": "month(window_start)"}
@@ -66,11 +67,16 @@ class FeedMonitorStream(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.counts.recover()
         # A repeated batch is appended again, which the distinct counts do not notice.
-        periods = self.arrived.append(arrivals(batch))
+        with sized_for(batch):
+            periods = self.arrived.append(arrivals(batch))
         hours = materialize(arrivals(batch).select("window_start").distinct())
-        # The calendar bounds the broadcast.
-        concerned = self.arrived.read_partitions(periods).join(F.broadcast(hours), "window_start")
-        self.counts.replace_keys(hours, hourly_counts(concerned))
+        arrived = self.arrived.read_partitions(periods)
+        # A task holds all its distinct arrivals in memory, though they take few bytes in a file.
+        with sized_for(arrived):
+            # The calendar bounds the broadcast.
+            concerned = arrived.join(F.broadcast(hours), "window_start")
+            counts = materialize_as_table(hourly_counts(concerned))
+        self.counts.replace_keys(hours, counts)
 
     def read(self) -> DataFrame:
         return self.counts.read().drop("year")
