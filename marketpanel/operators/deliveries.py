@@ -2,8 +2,8 @@
 
 A vendor delivers the same ticker and date many times: repeats, corrections, and empty bars that
 withdraw earlier ones. One ticker can hold a large share of the deliveries, so they are only ever
-shuffled by ticker *and* date. Afterwards a ticker has at most one row per day, which is what makes
-the per-ticker windows in the rest of the library safe.
+shuffled by ticker *and* date, or month if that is measured to fit a task. Afterwards a ticker has
+at most one row per day, which is what makes the per-ticker windows in the rest of the library safe.
 """
 
 import datetime as dt
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marketpanel.functions.numeric import finite
 from marketpanel.operators.ordered_groups import SplitGroups, WholeGroups, groups_fit_tasks
 from marketpanel.schemas import BAR_KEY, DELIVERY_ORDER, MEASURES, PRICE_MEASURES
+from marketpanel.tasks import TASK, deal
 
 
 def newest(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -62,6 +63,24 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     return newest(usable_deliveries(deliveries), BAR_KEY, DELIVERY_ORDER)
 
 
+def uncrowded_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The usable deliveries; only the newest if a ticker's month has too many for one task."""
+    usable = usable_deliveries(deliveries)
+    if groups_fit_tasks(_with_month(usable), ["ticker", "_month"]):
+        return usable
+    return latest_deliveries(deliveries)
+
+
+def latest_deliveries_by_month(deliveries: DataFrame) -> DataFrame:
+    """The rows of `latest_deliveries`, in tasks that can write them by month."""
+    dealt = deal(_with_month(uncrowded_deliveries(deliveries)), ["_month"])
+    return newest(dealt, [TASK, *BAR_KEY], DELIVERY_ORDER).drop(TASK, "_month")
+
+
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_month", F.year("date") * 12 + F.month("date"))
+
+
 def current_bars(deliveries: DataFrame) -> DataFrame:
     """The newest delivery of each ticker and date, unless it withdraws the bar by being empty."""
     # Flagging before the shuffle lets Spark prune the measures that the caller does not use.

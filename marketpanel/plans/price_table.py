@@ -1,12 +1,18 @@
 """A stored table of current bars that deliveries are merged into, in any order."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketpanel.operators.deliveries import drop_empty_bars, is_empty_bar, latest_deliveries
+from marketpanel.operators.deliveries import drop_empty_bars, is_empty_bar, uncrowded_deliveries
 from marketpanel.schemas import BAR_KEY, DELIVERIES, DELIVERY_ORDER, MEASURES
-from marketpanel.storage.dataset import BY_YEAR, Dataset, by_month_and_ticker
-from marketpanel.storage.scratch import cached, materialize_as_table
+from marketpanel.storage.dataset import BY_YEAR, Dataset, Partition, by_month_and_ticker
+from marketpanel.storage.scratch import materialize_as_table
+from marketpanel.tasks import TASK
+
+# Where a delivery comes from. Of equally new ones the first wins, so that a repeat is no news.
+_STORED, _WITHDRAWN, _INCOMING = range(3)
 
 
 class PriceTable:
@@ -29,12 +35,15 @@ class PriceTable:
         one changes no file. Returns the deliveries that won, with the `earlier` bar of their key.
         """
         self.bars.recover()
-        with cached(latest_deliveries(deliveries.select(*DELIVERIES.names))) as incoming:
-            news = materialize_as_table(self._news(incoming))
-        withdrawals = news.where(is_empty_bar() & _is_newer_than("withdrawn"))
+        incoming = uncrowded_deliveries(deliveries.select(*DELIVERIES.names))
+        merged = materialize_as_table(self._merged(incoming))
+        is_incoming = F.col("source") == _INCOMING
+        withdrawals = merged.where(is_incoming & is_empty_bar())
         self._withdrawals.append(withdrawals.select(*DELIVERIES.names))
+        # A merge can stop after noting a withdrawal and before deleting its `earlier` bar.
+        news = merged.where(is_incoming | F.isnotnull("earlier"))
         outdated = news.where(F.isnotnull("earlier")).select(*BAR_KEY)
-        self.bars.apply_changes(outdated, drop_empty_bars(news).select(*DELIVERIES.names))
+        self.bars.apply_changes(outdated, _bars_of(news), _bars_of(merged))
         return news.select(*DELIVERIES.names, "earlier")
 
     def merge_and_compare(self, deliveries: DataFrame) -> DataFrame:
@@ -48,20 +57,40 @@ class PriceTable:
         compared = self.bars.read().join(changes, list(BAR_KEY), "left")
         return compared.select(*DELIVERIES.names, "change").fillna({"change": "unchanged"})
 
-    def _news(self, incoming: DataFrame) -> DataFrame:
-        """Those of `incoming`, one per key, that the table does not reflect yet."""
-        partitions, order = self.bars.partitions_of(incoming), F.struct(*DELIVERY_ORDER)
-        stored = self.bars.read_partitions(partitions).select(
-            *BAR_KEY, order.alias("stored"), F.struct(*MEASURES).alias("earlier")
+    def _merged(self, incoming: DataFrame) -> DataFrame:
+        """The winner of each incoming key, and of every key in a partition that has one stored.
+
+        Each has its `source`, and the `earlier` bar if it beats a stored one.
+        """
+        partitions = self.bars.partitions_of(incoming)
+        known = {
+            _STORED: self.bars.read_partitions(self._contested(incoming, partitions)),
+            _WITHDRAWN: self._withdrawals.read_partitions({(year,) for year, *_ in partitions}),
+        }
+        rivals = incoming.withColumn("source", F.lit(_INCOMING))
+        for source, rows in known.items():
+            rivals = rivals.union(rows.select(*DELIVERIES.names, F.lit(source)))
+
+        bar = Window.partitionBy(TASK, *BAR_KEY).orderBy(*map(F.desc, DELIVERY_ORDER), "source")
+        whole = bar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        is_stored = F.col("source") == _STORED
+        stored = F.first(F.when(is_stored, F.struct(*MEASURES)), ignorenulls=True).over(whole)
+        ranked = self.bars.dealt(rivals).withColumns(
+            {"place": F.row_number().over(bar), "earlier": F.when(~is_stored, stored)}
         )
-        withdrawn = self._withdrawals.read_partitions({partition[:1] for partition in partitions})
-        withdrawn = withdrawn.groupBy(*BAR_KEY).agg(F.max(order).alias("withdrawn"))
-        compared = incoming.join(stored, [*BAR_KEY], "left").join(withdrawn, [*BAR_KEY], "left")
-        # A merge can stop after noting a withdrawal and before deleting its bar.
-        is_half_applied = (order == F.col("withdrawn")) & F.isnotnull("stored")
-        is_newest = _is_newer_than("withdrawn") | is_half_applied
-        return compared.where(_is_newer_than("stored") & is_newest).drop("stored")
+        return ranked.where(F.col("place") == 1).select(*DELIVERIES.names, "source", "earlier")
+
+    def _contested(self, incoming: DataFrame, partitions: Collection[Partition]) -> set[Partition]:
+        """Those of `partitions` that hold a bar with the key of an incoming delivery."""
+
+        def days(rows: DataFrame, name: str) -> DataFrame:
+            months = rows.groupBy("ticker", F.trunc("date", "month").alias("date"))
+            return months.agg(F.bit_or(F.expr("shiftleft(1L, day(date))")).alias(name))
+
+        stored = days(self.bars.read_partitions(partitions), "stored")
+        both = stored.join(days(incoming, "delivered"), list(BAR_KEY))
+        return self.bars.partitions_of(both.where("stored & delivered != 0"))
 
 
-def _is_newer_than(known: str) -> Column:
-    return F.isnull(known) | (F.struct(*DELIVERY_ORDER) > F.col(known))
+def _bars_of(winners: DataFrame) -> DataFrame:
+    return drop_empty_bars(winners).select(*DELIVERIES.names)

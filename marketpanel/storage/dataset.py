@@ -5,7 +5,7 @@ from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import repeat
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -13,6 +13,7 @@ from marketpanel.functions.text import quoted
 from marketpanel.schemas import BAR_KEY, DELIVERY_ORDER
 from marketpanel.session import configured
 from marketpanel.storage import files
+from marketpanel.tasks import TASK, deal
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +29,8 @@ BY_MONTH: Layout = {"year": "year(date)", "month": "month(date)"}
 
 # Opening a file costs the same however small it is, so even a small write should use all cores.
 _PARALLEL_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+# A task sorts what it writes, and rows take many times more room in memory than in a file.
+_SCAN_SIZE_SETTING, _SCAN_SIZE = "spark.sql.files.maxPartitionBytes", "32m"
 # On a mounted folder Hadoop would put a checksum file beside every file. Parquet has its own.
 _NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -108,6 +111,10 @@ class Dataset:
         """Whether a row falls into one of `partitions`."""
         return _is_among(self.layout.values(), partitions)
 
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """`rows` with their partition columns, shuffled by `deal` to be written `as_stored`."""
+        return deal(self._with_partition_columns(rows), list(self.layout))
+
     def version(self) -> int:
         """A number that changes with every write, as Spark never reuses a file name."""
         return files.hash_of_paths(self.spark, f"{self._pattern(repeat('*'))}/*.parquet")
@@ -187,13 +194,22 @@ class Dataset:
         self.rewrite(partitions, self._conformed(kept).union(rows.where(self.is_in(partitions))))
         return partitions
 
-    def apply_changes(self, outdated: DataFrame, rows: DataFrame) -> None:
-        """Remove the rows with the `outdated` keys and add `rows`, which must not read them.
+    def apply_changes(
+        self, outdated: DataFrame, rows: DataFrame, merged: DataFrame | None = None
+    ) -> None:
+        """Remove the bars with the `outdated` keys and add `rows`, which must not read them.
 
-        A partition that only gains rows keeps its files and gets a new one.
+        A partition that only gains rows keeps its files and gets a new one. A caller that has
+        `dealt` and stored `rows` together with the bars that stay in the other partitions passes
+        them all as `merged`. Nothing is shuffled then.
         """
-        rewritten = self.replace_keys(outdated, rows)
-        self.append(rows.where(~self.is_in(rewritten)))
+        partitions = self.partitions_of(outdated)
+        is_rewritten, arrange = self.is_in(partitions), None if merged is None else as_stored
+        if partitions:
+            if merged is None:
+                merged = self._merged(partitions, outdated, rows.where(is_rewritten))
+            self.rewrite(partitions, merged.where(is_rewritten), as_stored)
+        self.append(rows.where(~is_rewritten), arrange)
 
     def recover(self) -> None:
         """Finish an interrupted `rewrite`, if there is one."""
@@ -207,6 +223,16 @@ class Dataset:
                 files.touch(self.spark, f"{stage}/applied")
                 log.warning("Finished an interrupted rewrite; %s is no longer needed", stage)
 
+    def _merged(
+        self, partitions: Collection[Partition], outdated: DataFrame, rows: DataFrame
+    ) -> DataFrame:
+        marked = self._conformed(self.read_partitions(partitions))
+        for mark, more in {"_outdated": outdated, "_new": self._conformed(rows)}.items():
+            marked = marked.unionByName(more.withColumn(mark, F.lit(True)), True)
+        is_current = F.count("_outdated").over(Window.partitionBy(TASK, *outdated.columns)) == 0
+        judged = self.dealt(marked).withColumn("_stays", is_current | F.col("_new"))
+        return judged.where("_stays").drop(TASK, "_outdated", "_new", "_stays")
+
     def _stored_schema(self) -> StructType:
         partition_fields = [StructField(name, IntegerType()) for name in self.layout]
         return StructType(self.schema.fields + partition_fields)
@@ -226,7 +252,8 @@ class Dataset:
         rows = rows.observe(written, F.collect_set(F.array(*self.layout)).alias("partitions"))
         rows = rows.sortWithinPartitions(*self.layout, *(n for n in BAR_KEY if n in rows.columns))
         writer = rows.write.options(partitionOverwriteMode="dynamic", **_NO_CHECKSUM_FILES)
-        with configured(rows.sparkSession, _PARALLEL_WRITE):
+        scan_size = rows.sparkSession.conf.get(_SCAN_SIZE_SETTING, _SCAN_SIZE)
+        with configured(rows.sparkSession, {**_PARALLEL_WRITE, _SCAN_SIZE_SETTING: scan_size}):
             writer.mode(mode).partitionBy(*self.layout).parquet(self.path)
         return set(map(tuple, written.get["partitions"]))
 
