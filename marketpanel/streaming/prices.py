@@ -74,7 +74,7 @@ class QuoteBoardStream(StreamJob):
         self.board.recover()
         self.prices.merge(batch)
         months = self.prices.bars.partitions_of(batch.where(~lacks_key()))
-        tickers = batch.where(~lacks_key()).select("ticker").distinct()
+        tickers = materialize_as_table(batch.where(~lacks_key()).select("ticker").distinct())
 
         # Outside the merged months the board is still right, so it stands in for that history.
         recent = self.prices.bars.read_partitions(months).join(tickers, "ticker", "left_semi")
@@ -106,12 +106,13 @@ def _quotes_on(board: DataFrame) -> DataFrame:
 
 def _board_of(quotes: DataFrame) -> DataFrame:
     latest_first = Window.partitionBy("ticker").orderBy(F.desc("date"))
+    # Spark applies this limit before the shuffle too, so a task sends two quotes per ticker.
+    last_two = quotes.withColumn("place", F.row_number().over(latest_first)).where("place <= 2")
     return (
-        quotes.withColumns(
+        last_two.withColumns(
             {
                 "previous_date": F.lead("date").over(latest_first),
                 "previous_close": F.lead("close").over(latest_first),
-                "place": F.row_number().over(latest_first),
             }
         )
         .where(F.col("place") == 1)
