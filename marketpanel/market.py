@@ -12,6 +12,7 @@ from marketpanel.operators.returns import with_returns
 from marketpanel.sources.factor_releases import daily_factors
 from marketpanel.sources.index_pages import parse_pages
 from marketpanel.sources.inputs import Inputs
+from marketpanel.tasks import task_count
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,11 @@ class Market:
         """One bar per ticker and date, with the `fetch_id` and `fetched_at` of its delivery."""
         return current_bars(self._arrived(self.inputs.price_bars(), "fetched_at"))
 
+    def bars_by_ticker(self) -> DataFrame:
+        """The bars, shuffled for windows per ticker over as many tasks as their number needs."""
+        tasks = task_count(self.spark, self.inputs.price_bars().count())
+        return self.bars().repartition(tasks, "ticker")
+
     def returns(self) -> DataFrame:
         """The bars with their six trailing returns."""
         return with_returns(self.bars())

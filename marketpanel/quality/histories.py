@@ -45,17 +45,29 @@ def stale_close_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
     """The stretches of at least `min_bars` bars whose close, filled where missing, never moves."""
     price, history = F.col("filled_close"), ticker_history()
     moved = ~price.eqNullSafe(F.lag(price).over(history))
+    is_filled = F.isnull("close")
+    # Nearly every bar is a run of its own, so grouping would keep them all in memory. Instead, a
+    # run's last bar subtracts the running counts at its first.
+    counted = forward_fill(bars).select(
+        *BAR_KEY,
+        price,
+        is_filled.cast("int").alias("is_filled"),
+        moved.alias("is_first"),
+        (~price.eqNullSafe(F.lead(price).over(history))).alias("is_last"),
+        F.count("*").over(history).alias("bars"),
+        F.count_if(is_filled).over(history).alias("filled"),
+    )
+    first = F.when(F.col("is_first"), F.struct("date", price, "bars", "filled", "is_filled"))
     runs = (
-        forward_fill(bars)
-        .withColumn("moved_on", F.when(moved, F.col("date")))
-        .withColumn("start_date", F.max("moved_on").over(history))
-        .where(price.isNotNull())
-        .groupBy("ticker", "start_date")
-        .agg(
-            F.max("date").alias("end_date"),
-            F.max(price).alias("close"),
-            F.count("*").alias("bar_count"),
-            F.count_if(F.isnull("close")).alias("filled_count"),
+        counted.withColumn("first", F.last(first, ignorenulls=True).over(history))
+        .where(F.col("is_last") & price.isNotNull())
+        .select(
+            "ticker",
+            F.col("first.date").alias("start_date"),
+            F.col("date").alias("end_date"),
+            F.col("first.filled_close").alias("close"),
+            F.expr("bars - first.bars + 1").alias("bar_count"),
+            F.expr("filled - first.filled + first.is_filled").alias("filled_count"),
         )
     )
     return runs.where(F.col("bar_count") >= min_bars)

@@ -37,7 +37,7 @@ def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_close_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a close is frozen or filled in, so that zero returns mean nothing."""
-    return histories.stale_close_runs(Market(spark, data_dir).bars())
+    return histories.stale_close_runs(Market(spark, data_dir).bars_by_ticker())
 
 
 def adjustment_events(spark: SparkSession, data_dir: str) -> DataFrame:
