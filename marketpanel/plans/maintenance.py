@@ -187,7 +187,8 @@ def restate_factors(panel: Dataset, factors: DataFrame) -> DataFrame:
     changed_dates = materialize(compared.where(F.col("old") != F.struct(*FACTORS)))
 
     years = panel.partitions_of(changed_dates)
-    panel.rewrite(years, attach_factors(panel.read_partitions(years).drop(*FACTORS), factors))
+    restated = attach_factors(panel.read_partitions(years).drop(*FACTORS), factors)
+    panel.rewrite(years, restated, as_stored)
 
     # The calendar bounds this broadcast, as all rows of a date carry the same factors.
     rows = panel.read_partitions(years).select(*BAR_KEY).join(F.broadcast(changed_dates), "date")

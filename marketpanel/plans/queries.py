@@ -14,12 +14,13 @@ from marketpanel.operators.deliveries import bar_versions, before
 from marketpanel.operators.joins import attach_factors
 from marketpanel.operators.membership import membership_spells
 from marketpanel.operators.periods import MonthRange
+from marketpanel.operators.returns import with_returns
 from marketpanel.plans import ingest, maintenance, migration, publish, transform, uploads
 from marketpanel.plans.price_table import PriceTable
 from marketpanel.plans.refresh import DailyRefresh
 from marketpanel.schemas import BAR_KEY, DELIVERIES, FACTORS
 from marketpanel.sources.inputs import Inputs
-from marketpanel.storage.dataset import save_table
+from marketpanel.storage.dataset import as_stored, save_table
 from marketpanel.storage.scratch import scratch_folder
 from marketpanel.storage.zones import PROCESSED, UNPROCESSED, Zone
 
@@ -170,7 +171,8 @@ def restate_panel_factors(
     """The panel rows whose factors the releases since `last_load` fill in or revise."""
     then, now = Market(spark, data_dir, last_load), Market(spark, data_dir)
     panel = Zone.in_scratch(spark, PROCESSED)["factor_panel"]
-    panel.write(attach_factors(now.returns(), then.factors()))
+    # Years are few, so each task can write its own tickers' share of them.
+    panel.write(attach_factors(with_returns(now.bars_by_ticker()), then.factors()), as_stored)
     changes = maintenance.restate_factors(panel, now.factors())
     return changes.select(*BAR_KEY, "change", *FACTORS, "old_mkt_rf")
 
