@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from marketpanel.operators.deliveries import drop_empty_bars, latest_deliveries
+from marketpanel.operators.deliveries import drop_empty_bars, latest_deliveries_by_month
 from marketpanel.operators.periods import filter_dates
 from marketpanel.plans.ingest import PRICE_HISTORY_START, accepted_factors, todays_tickers
 from marketpanel.plans.journal import Journal, fingerprint
@@ -20,6 +20,7 @@ from marketpanel.storage import files
 from marketpanel.storage.dataset import as_stored
 from marketpanel.storage.scratch import materialize_as_table
 from marketpanel.storage.zones import Zone
+from marketpanel.tasks import TASK
 
 
 @dataclass(frozen=True)
@@ -49,9 +50,9 @@ class DailyRefresh:
     def extract(self) -> None:
         """Load the members' bars and the factors into the unprocessed zone."""
         zone, lines = self.unprocessed, self.inputs.factor_lines()
-        bars = self._newest_bars(todays_tickers(self.inputs.constituent_pages()))
+        bars = self._bars_by_month(todays_tickers(self.inputs.constituent_pages()))
         loads = [
-            lambda: zone["prices"].replace_all(filter_dates(bars, self.start, self.run_date)),
+            lambda: zone["prices"].replace_all(bars, as_stored),
             lambda: zone["factors"].replace_all(accepted_factors(lines, zone)),
         ]
         side_by_side(zone.spark, loads)
@@ -85,8 +86,9 @@ class DailyRefresh:
         """The copy of a zone at the target."""
         return Zone(self.inputs.spark, f"{self.target}/{zone_name}")
 
-    def _newest_bars(self, tickers: DataFrame) -> DataFrame:
-        return latest_deliveries(self.inputs.price_bars().join(tickers, "ticker"))
+    def _bars_by_month(self, tickers: DataFrame) -> DataFrame:
+        deliveries = filter_dates(self.inputs.price_bars(), self.start, self.run_date)
+        return latest_deliveries_by_month(deliveries.join(tickers, "ticker"))
 
     def _input_locations(self) -> list[str]:
         return list(map(self.inputs.location, ("constituent_pages", "price_bars", "factor_lines")))
@@ -98,10 +100,11 @@ class FileRefresh(DailyRefresh):
 
     inputs: Landing
 
-    def _newest_bars(self, tickers: DataFrame) -> DataFrame:
+    def _bars_by_month(self, tickers: DataFrame) -> DataFrame:
         parsed = materialize_as_table(parse_quote_files(self.inputs.quote_files()))
         self.unprocessed.quarantine("quote_lines", rejections(parsed))
-        return vendor_bars(parsed.join(tickers, "ticker")).drop("file_id")
+        bars = filter_dates(vendor_bars(parsed.join(tickers, "ticker")), self.start, self.run_date)
+        return self.unprocessed["prices"].dealt(bars).drop("file_id", TASK)
 
     def _input_locations(self) -> list[str]:
         return list(map(self.inputs.location, ("pages", "quotes", "factors")))

@@ -13,7 +13,7 @@ from marketpanel.functions.numeric import percent_to_fraction
 from marketpanel.operators.deliveries import current_bars, lacks_key
 from marketpanel.operators.joins import attach_factors
 from marketpanel.operators.reshape import sheets_to_bars
-from marketpanel.operators.returns import with_returns
+from marketpanel.operators.returns import with_returns, with_returns_by_year
 from marketpanel.schemas import FACTORS
 from marketpanel.sources.factor_releases import daily_factors
 from marketpanel.sources.inputs import Inputs
@@ -92,7 +92,7 @@ def rebuild_processed(
     """Make `bars`, their returns and their panel all that the zone's three datasets hold."""
     prices, returns, panel = (processed[name] for name in ("prices", "returns", "factor_panel"))
     prices.replace_all(bars, arrange)
-    returns.replace_all(with_returns(prices.read()))
+    returns.replace_all(with_returns_by_year(prices.read()), as_stored)
     panel.replace_all(_panel(returns.read(), factors, rescale_factors), as_stored)
     return panel
 

@@ -27,8 +27,9 @@ def plan_of(capsys):
 
 
 def shuffle_keys(plan: str) -> list[list[str]]:
-    """The columns of each hash shuffle, from the first to run."""
-    shuffles = re.findall(r"Arguments: hashpartitioning\((.*), \d+\)", plan)
+    """The columns of each shuffle by hash or by task number, from the first to run."""
+    kinds = "hashpartitioning|shufflepartitionidpassthrough"
+    shuffles = re.findall(rf"Arguments: (?:{kinds})\((.*), \d+\)", plan)
     return [re.findall(r"(\w+)#", keys) for keys in shuffles]
 
 
@@ -95,7 +96,7 @@ def test_the_transform_stage_shuffles_only_for_the_returns(spark, tmp_path, plan
 
     monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
     refresh.transform()
-    assert shuffles == [[], [["ticker"], ["year", "month"]], []]
+    assert shuffles == [[], [["ticker"], ["_task"]], []]
 
 
 def test_older_pages_are_parsed_only_where_the_newest_gives_nothing(spark):
