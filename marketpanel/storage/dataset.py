@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from marketpanel.functions.text import quoted
-from marketpanel.schemas import BAR_KEY, DELIVERY_ORDER
+from marketpanel.schemas import BAR_KEY, DELIVERY_ORDER, RETURNS
 from marketpanel.session import configured
 from marketpanel.storage import files
 from marketpanel.tasks import TASK, deal
@@ -31,6 +31,11 @@ BY_MONTH: Layout = {"year": "year(date)", "month": "month(date)"}
 _PARALLEL_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
 # A task sorts what it writes, and rows take many times more room in memory than in a file.
 _SCAN_SIZE_SETTING, _SCAN_SIZE = "spark.sql.files.maxPartitionBytes", "32m"
+# Adjusted closes and returns repeat too seldom to gain from a dictionary.
+_ENCODING = {
+    "compression": "zstd",
+    **{f"parquet.enable.dictionary#{name}": "false" for name in ("adj_close", *RETURNS)},
+}
 # On a mounted folder Hadoop would put a checksum file beside every file. Parquet has its own.
 _NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -60,7 +65,8 @@ def as_stored(rows: DataFrame) -> DataFrame:
 def save_table(frame: DataFrame, folder: str, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Store `frame` as the whole table `name` in `folder`, and return what is stored."""
     path = f"{folder}/{name}"
-    frame.write.mode("overwrite").options(**_NO_CHECKSUM_FILES).partitionBy(*by).parquet(path)
+    writer = frame.write.options(**_ENCODING, **_NO_CHECKSUM_FILES)
+    writer.mode("overwrite").partitionBy(*by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(files.escape(path))
 
 
@@ -254,7 +260,7 @@ class Dataset:
         writer = rows.write.options(partitionOverwriteMode="dynamic", **_NO_CHECKSUM_FILES)
         scan_size = rows.sparkSession.conf.get(_SCAN_SIZE_SETTING, _SCAN_SIZE)
         with configured(rows.sparkSession, {**_PARALLEL_WRITE, _SCAN_SIZE_SETTING: scan_size}):
-            writer.mode(mode).partitionBy(*self.layout).parquet(self.path)
+            writer.options(**_ENCODING).mode(mode).partitionBy(*self.layout).parquet(self.path)
         return set(map(tuple, written.get["partitions"]))
 
     def _folder(self, partition: Iterable[int | str]) -> str:
