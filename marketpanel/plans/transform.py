@@ -13,12 +13,12 @@ from marketpanel.functions.numeric import percent_to_fraction
 from marketpanel.operators.deliveries import current_bars, lacks_key
 from marketpanel.operators.joins import attach_factors
 from marketpanel.operators.reshape import sheets_to_bars
-from marketpanel.operators.returns import with_returns, with_returns_by_year
-from marketpanel.schemas import FACTORS
+from marketpanel.operators.returns import with_returns_by_year
+from marketpanel.schemas import DELIVERY_ORDER, FACTORS
 from marketpanel.sources.factor_releases import daily_factors
 from marketpanel.sources.inputs import Inputs
 from marketpanel.storage.dataset import Arrangement, Dataset, Partition, as_stored
-from marketpanel.storage.scratch import materialize
+from marketpanel.storage.scratch import materialize, materialize_as_table
 from marketpanel.storage.zones import Zone
 
 log = logging.getLogger(__name__)
@@ -33,7 +33,9 @@ def build_prices(sheets: DataFrame, zone: Zone) -> Dataset:
 def build_returns(bars: Dataset | DataFrame, zone: Zone) -> Dataset:
     """Store `bars`, which are unique per ticker and date, with their six trailing returns."""
     rows, months = _rows_and_months(bars)
-    zone["returns"].replace(months, with_returns(rows))
+    if not isinstance(bars, Dataset):
+        rows = materialize_as_table(rows.drop(*DELIVERY_ORDER))
+    zone["returns"].replace(months, with_returns_by_year(rows), as_stored)
     return zone["returns"]
 
 
