@@ -54,7 +54,10 @@ class PriceTable:
         change = F.when(F.isnull("earlier"), "inserted")
         change = change.when(F.col("earlier") != F.struct(*MEASURES), "updated")
         changes = self.merge(deliveries).select(*BAR_KEY, change.alias("change"))
-        compared = self.bars.read().join(changes, list(BAR_KEY), "left")
+        changed = self.bars.partitions_of(changes)
+        compared = self.bars.read_partitions(changed).join(changes, list(BAR_KEY), "left")
+        untouched = self.bars.read_partitions(self.bars.partitions() - changed)
+        compared = compared.unionByName(untouched, allowMissingColumns=True)
         return compared.select(*DELIVERIES.names, "change").fillna({"change": "unchanged"})
 
     def _merged(self, incoming: DataFrame) -> DataFrame:
