stream_upsert_prices: plan a merge from one summary of the batch

Symptom: Streaming 4 million deliveries into the price table read 50.7 million rows.
Evidence: Each batch was scanned six times, four of them only to plan the merge, and the table of winners was read whole by each of its up to four readers.
Fix: One stored summary per ticker and month now gives the crowding test, the months, the days delivered again and the task sizes. Winners are stored apart by whether they are empty and whether their month is contested, so each reader opens only its share.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1297 -> 1206 s, shuffle 3.40 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 11.02 -> 7.22 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5390 -> 5274 s, shuffle 20.75 -> 20.79 GB, spill 0.00 -> 0.00 GB, read 67.91 -> 45.07 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 906 -> 839 MB; with hot keys, at 1 GB of input CPU 1198 -> 1212 s, shuffle 3.35 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 10.97 -> 7.24 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -8,6 +8,7 @@ at most one row per day, which is what makes the per-ticker windows in the rest
 
 import datetime as dt
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from marketpanel.functions.numeric import finite
 from marketpanel.operators.ordered_groups import SplitGroups, WholeGroups, groups_fit_tasks
 from marketpanel.schemas import BAR_KEY, DELIVERY_ORDER, MEASURES, PRICE_MEASURES
-from marketpanel.tasks import TASK, deal
+from marketpanel.storage.scratch import materialize_as_table
+from marketpanel.tasks import ROWS, TASK, deal
 
 
 def newest(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -63,17 +65,37 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     return newest(usable_deliveries(deliveries), BAR_KEY, DELIVERY_ORDER)
 
 
-def uncrowded_deliveries(deliveries: DataFrame) -> DataFrame:
+class CountedDeliveries(NamedTuple):
+    """Usable deliveries, and a stored summary from which their work is planned without a scan.
+
+    For each ticker and month, `months` has the first `date`, the number of `ROWS`, and as `days`
+    the `day_bit` of all their dates.
+    """
+
+    rows: DataFrame
+    months: DataFrame
+
+
+def day_bit() -> Column:
+    """The bit that stands for a row's date among the days of its month."""
+    return F.expr("shiftleft(1L, day(date))")
+
+
+def uncrowded_deliveries(deliveries: DataFrame) -> CountedDeliveries:
     """The usable deliveries; only the newest if a ticker's month has too many for one task."""
-    usable = usable_deliveries(deliveries)
-    if groups_fit_tasks(_with_month(usable), ["ticker", "_month"]):
-        return usable
-    return latest_deliveries(deliveries)
+    usable, keys = usable_deliveries(deliveries), ["ticker", "_month"]
+    totals = [F.min("date").alias("date"), F.bit_or(day_bit()).alias("days")]
+    months = _with_month(usable).groupBy(*keys).agg(*totals, F.count("*").alias(ROWS))
+    months = materialize_as_table(months)
+    if groups_fit_tasks(months, keys, size=ROWS):
+        return CountedDeliveries(usable, months)
+    one_per_day = months.withColumn(ROWS, F.bit_count("days"))
+    return CountedDeliveries(latest_deliveries(deliveries), one_per_day)
 
 
 def latest_deliveries_by_month(deliveries: DataFrame) -> DataFrame:
     """The rows of `latest_deliveries`, in tasks that can write them by month."""
-    dealt = deal(_with_month(uncrowded_deliveries(deliveries)), ["_month"])
+    dealt = deal(_with_month(uncrowded_deliveries(deliveries).rows), ["_month"])
     return newest(dealt, [TASK, *BAR_KEY], DELIVERY_ORDER).drop(TASK, "_month")
 
 

@@ -126,10 +126,15 @@ def _running_totals(
     )
 
 
-def groups_fit_tasks(frame: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether every group of `frame` is small enough for a single task. Runs one count."""
+def groups_fit_tasks(frame: DataFrame, keys: Sequence[str], size: str | None = None) -> bool:
+    """Whether every group of `frame` is small enough for a single task.
+
+    Runs one count, unless `frame` has a row per group already, with its `size` in that column.
+    """
     limit = int(frame.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
-    return frame.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
+    if size is None:
+        frame, size = frame.groupBy(*keys).count(), "count"
+    return frame.where(F.col(size) > limit).isEmpty()
 
 
 def ordered_groups(frame: DataFrame, keys: Sequence[str]) -> WholeGroups | SplitGroups:

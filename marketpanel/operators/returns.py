@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions.numeric import clipped, mean_growth, relative_change
 from marketpanel.schemas import BAR_KEY, HORIZONS
-from marketpanel.tasks import TASK, deal
+from marketpanel.tasks import TASK, deal, sizes_by
 
 # Statistics that a few bad prices would dominate see daily returns limited to this size.
 RETURN_LIMIT = 0.2
@@ -57,7 +57,8 @@ def with_returns_by_year(bars: DataFrame, wanted: Column | None = None) -> DataF
         {"_year": F.year("date"), "_wanted": F.lit(True) if wanted is None else wanted}
     )
     own = marked.where("_wanted")
-    dealt = deal(own.unionByName(_looked_back_at(marked), True), ["_year"], counted=own)
+    years = sizes_by(own, ["_year"])
+    dealt = deal(own.unionByName(_looked_back_at(marked), True), ["_year"], years)
     within = (TASK, "_year")
     returns = _compare_with_past(dealt, "return", mean_growth, HORIZONS, "close", True, *within)
     return returns.where("_wanted").drop(*within, "_wanted")

@@ -1,15 +1,22 @@
 """A stored table of current bars that deliveries are merged into, in any order."""
 
+from collections import Counter
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketpanel.operators.deliveries import drop_empty_bars, is_empty_bar, uncrowded_deliveries
+from marketpanel.operators.deliveries import (
+    CountedDeliveries,
+    day_bit,
+    drop_empty_bars,
+    is_empty_bar,
+    uncrowded_deliveries,
+)
 from marketpanel.schemas import BAR_KEY, DELIVERIES, DELIVERY_ORDER, MEASURES
 from marketpanel.storage.dataset import BY_YEAR, Dataset, Partition, by_month_and_ticker
 from marketpanel.storage.scratch import materialize_as_table
-from marketpanel.tasks import TASK
+from marketpanel.tasks import TASK, Sizes
 
 # Where a delivery comes from. Of equally new ones the first wins, so that a repeat is no news.
 _STORED, _WITHDRAWN, _INCOMING = range(3)
@@ -35,15 +42,16 @@ class PriceTable:
         one changes no file. Returns the deliveries that won, with the `earlier` bar of their key.
         """
         self.bars.recover()
-        incoming = uncrowded_deliveries(deliveries.select(*DELIVERIES.names))
-        merged = materialize_as_table(self._merged(incoming))
+        incoming = uncrowded_deliveries(deliveries)
+        merged = materialize_as_table(self._merged(incoming), ["is_empty", "is_contested"])
         is_incoming = F.col("source") == _INCOMING
-        withdrawals = merged.where(is_incoming & is_empty_bar())
+        withdrawals = merged.where(is_incoming & F.col("is_empty"))
         self._withdrawals.append(withdrawals.select(*DELIVERIES.names))
         # A merge can stop after noting a withdrawal and before deleting its `earlier` bar.
         news = merged.where(is_incoming | F.isnotnull("earlier"))
-        outdated = news.where(F.isnotnull("earlier")).select(*BAR_KEY)
-        self.bars.apply_changes(outdated, _bars_of(news), _bars_of(merged))
+        contested = merged.where("is_contested")
+        outdated = contested.where(F.isnotnull("earlier")).select(*BAR_KEY)
+        self.bars.apply_changes(outdated, _bars_of(news), _bars_of(contested))
         return news.select(*DELIVERIES.names, "earlier")
 
     def merge_and_compare(self, deliveries: DataFrame) -> DataFrame:
@@ -60,17 +68,18 @@ class PriceTable:
         compared = compared.unionByName(untouched, allowMissingColumns=True)
         return compared.select(*DELIVERIES.names, "change").fillna({"change": "unchanged"})
 
-    def _merged(self, incoming: DataFrame) -> DataFrame:
+    def _merged(self, incoming: CountedDeliveries) -> DataFrame:
         """The winner of each incoming key, and of every key in a partition that has one stored.
 
-        Each has its `source`, and the `earlier` bar if it beats a stored one.
+        Each has its `source`, the `earlier` bar if it beats a stored one, whether it `is_empty`,
+        and whether its partition `is_contested`.
         """
-        partitions = self.bars.partitions_of(incoming)
-        known = {
-            _STORED: self.bars.read_partitions(self._contested(incoming, partitions)),
-            _WITHDRAWN: self._withdrawals.read_partitions({(year,) for year, *_ in partitions}),
-        }
-        rivals = incoming.withColumn("source", F.lit(_INCOMING))
+        delivered = self.bars.sizes_of(incoming.months)
+        contested = self._contested(incoming.months, delivered)
+        withdrawn = self._withdrawals.read_partitions({(year,) for year, *_ in delivered})
+        known = {_STORED: self.bars.read_partitions(contested), _WITHDRAWN: withdrawn}
+        sizes = delivered + contested + self.bars.sizes_of(withdrawn)
+        rivals = incoming.rows.select(*DELIVERIES.names, F.lit(_INCOMING).alias("source"))
         for source, rows in known.items():
             rivals = rivals.union(rows.select(*DELIVERIES.names, F.lit(source)))
 
@@ -78,22 +87,30 @@ class PriceTable:
         whole = bar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         is_stored = F.col("source") == _STORED
         stored = F.first(F.when(is_stored, F.struct(*MEASURES)), ignorenulls=True).over(whole)
-        ranked = self.bars.dealt(rivals).withColumns(
+        ranked = self.bars.dealt(rivals, sizes).withColumns(
             {"place": F.row_number().over(bar), "earlier": F.when(~is_stored, stored)}
         )
-        return ranked.where(F.col("place") == 1).select(*DELIVERIES.names, "source", "earlier")
-
-    def _contested(self, incoming: DataFrame, partitions: Collection[Partition]) -> set[Partition]:
-        """Those of `partitions` that hold a bar with the key of an incoming delivery."""
-
-        def days(rows: DataFrame, name: str) -> DataFrame:
-            months = rows.groupBy("ticker", F.trunc("date", "month").alias("date"))
-            return months.agg(F.bit_or(F.expr("shiftleft(1L, day(date))")).alias(name))
+        return ranked.where(F.col("place") == 1).select(
+            *DELIVERIES.names,
+            "source",
+            "earlier",
+            is_empty_bar().alias("is_empty"),
+            self.bars.is_in(contested).alias("is_contested"),
+        )
 
-        stored = days(self.bars.read_partitions(partitions), "stored")
-        both = stored.join(days(incoming, "delivered"), list(BAR_KEY))
-        return self.bars.partitions_of(both.where("stored & delivered != 0"))
+    def _contested(self, months: DataFrame, partitions: Collection[Partition]) -> Sizes:
+        """The sizes of those `partitions` that hold a bar for one of the days in `months`."""
+        stored = self.bars.read_partitions(partitions).select(*BAR_KEY, day_bit().alias("day"))
+        both = stored.unionByName(months.select(*BAR_KEY, "days"), allowMissingColumns=True)
+        by_ticker = both.groupBy("ticker", F.trunc("date", "month").alias("date")).agg(
+            F.count("day").alias("bars"), F.expr("bit_or(day) & bit_or(days) != 0").alias("again")
+        )
+        totals = by_ticker.groupBy(*map(F.expr, self.bars.layout.values())).agg(
+            F.sum("bars"), F.bool_or("again")
+        )
+        return Counter({tuple(part): bars for *part, bars, again in totals.collect() if again})
 
 
 def _bars_of(winners: DataFrame) -> DataFrame:
-    return drop_empty_bars(winners).select(*DELIVERIES.names)
+    # Only a filter on the flag keeps the files of the empty winners closed.
+    return drop_empty_bars(winners.where("NOT is_empty")).select(*DELIVERIES.names)

@@ -13,7 +13,7 @@ from marketpanel.functions.text import quoted
 from marketpanel.schemas import BAR_KEY, DELIVERY_ORDER, RETURNS
 from marketpanel.session import configured
 from marketpanel.storage import files
-from marketpanel.tasks import TASK, deal
+from marketpanel.tasks import TASK, Sizes, deal, sizes_by
 
 log = logging.getLogger(__name__)
 
@@ -113,13 +113,17 @@ class Dataset:
         """The partitions that `rows` fall into; the calendar or the bucket count bounds them."""
         return {tuple(row) for row in rows.selectExpr(*self.layout.values()).distinct().collect()}
 
+    def sizes_of(self, rows: DataFrame) -> Sizes:
+        """How many of `rows`, or of the rows that they summarize, fall into each partition."""
+        return sizes_by(self._with_partition_columns(rows), self.layout)
+
     def is_in(self, partitions: Collection[Partition]) -> Column:
         """Whether a row falls into one of `partitions`."""
         return _is_among(self.layout.values(), partitions)
 
-    def dealt(self, rows: DataFrame) -> DataFrame:
+    def dealt(self, rows: DataFrame, sizes: Sizes | None = None) -> DataFrame:
         """`rows` with their partition columns, shuffled by `deal` to be written `as_stored`."""
-        return deal(self._with_partition_columns(rows), list(self.layout))
+        return deal(self._with_partition_columns(rows), list(self.layout), sizes)
 
     def version(self) -> int:
         """A number that changes with every write, as Spark never reuses a file name."""

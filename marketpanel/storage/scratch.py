@@ -1,7 +1,7 @@
 """Intermediate results that outlive the loss of any executor."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
 
@@ -14,6 +14,7 @@ from marketpanel.storage.files import OwnedFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Once a result is stored, nothing reads the shuffles that led to it again.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -42,13 +43,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_as_table(frame: DataFrame) -> DataFrame:
+def materialize_as_table(frame: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
     """Like `materialize`, but as Parquet, so that Spark plans with the result's real size.
 
     A checkpoint inherits its plan's estimate instead. In a loop, joins multiply that estimate until
-    planning stalls.
+    planning stalls. Rows are stored apart by the few boolean columns `flags`, so that a filter on
+    those opens only its own files.
     """
-    return _store(frame, scratch_folder(frame.sparkSession, "table"), "rows")
+    return _store(frame, scratch_folder(frame.sparkSession, "table"), "rows", flags)
 
 
 @contextmanager
@@ -61,9 +63,11 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         folder.remove()
 
 
-def _store(frame: DataFrame, folder: str, name: str) -> DataFrame:
-    with configured(frame.sparkSession, _RELEASE_SHUFFLES):
-        return save_table(frame, folder, name)
+def _store(frame: DataFrame, folder: str, name: str, flags: Sequence[str] = ()) -> DataFrame:
+    # Spark sorts the rows by their flags unless it may open more files than they can need.
+    unsorted = {_OPEN_FILES_SETTING: str(2 ** len(flags) + 1)} if flags else {}
+    with configured(frame.sparkSession, {**_RELEASE_SHUFFLES, **unsorted}):
+        return save_table(frame, folder, name, flags)
 
 
 @contextmanager

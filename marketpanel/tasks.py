@@ -4,7 +4,8 @@ Spark divides by compressed bytes, of which a narrow or repetitive row has very
 """
 
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
 
 import pyarrow as pa
@@ -15,6 +16,11 @@ from marketpanel.session import configured
 
 ROWS_PER_TASK_SETTING = "spark.marketpanel.rowsPerTask"
 TASK = "_task"
+# In a summary, how many rows each of its own stands for.
+ROWS = "_rows"
+
+# The number of rows in each period that has any, such as {(2024, 3): 1000}.
+Sizes = Counter[tuple[int, ...]]
 
 _ROWS_PER_TASK = 500_000
 
@@ -42,22 +48,28 @@ def sized_for(narrow: DataFrame) -> AbstractContextManager[None]:
     return configured(spark, settings)
 
 
-def deal(rows: DataFrame, periods: Sequence[str], counted: DataFrame | None = None) -> DataFrame:
+def sizes_by(rows: DataFrame, periods: Iterable[str]) -> Sizes:
+    """Count `rows`, or the `ROWS` that they summarize, by the columns `periods`."""
+    size = F.sum(ROWS) if ROWS in rows.columns else F.count("*")
+    counts = rows.groupBy(*periods).agg(size)
+    return Counter({row[:-1]: row[-1] for row in counts.collect()})
+
+
+def deal(rows: DataFrame, periods: Sequence[str], sizes: Sizes | None = None) -> DataFrame:
     """Shuffle `rows` once, both for windows per ticker and period and for writing by period.
 
     `periods` are integer columns, whose values the calendar bounds. Small periods share a task, and
     a large one is divided by ticker. A window needs no further shuffle if its keys include the
-    added column `TASK`. If `rows` are costly to count, pass their bulk as `counted`; only its
-    periods are then returned.
+    added column `TASK`. Passing the `sizes` of `rows`, or of their bulk, saves counting them; only
+    those periods are then returned.
     """
-    spark, counted = rows.sparkSession, rows if counted is None else counted
-    sizes = counted.groupBy(*periods).count().collect()
-    sizes.sort(key=lambda size: [value or 0 for value in size])
-    total = sum(size["count"] for size in sizes)
+    spark, sizes = rows.sparkSession, sizes_by(rows, periods) if sizes is None else sizes
+    total = sizes.total()
     tasks, limit = task_count(spark, total), rows_per_task(spark)
 
     names, places, dealt = [*(f"_of_{name}" for name in periods), "_first", "_shards"], [], 0
-    for *period, count in sizes:
+    for period in sorted(sizes, key=lambda period: [value or 0 for value in period]):
+        count = sizes[period]
         places.append(dict(zip(names, [*period, dealt * tasks // total, math.ceil(count / limit)])))
         dealt += count
     schema = pa.schema([(name, pa.int32()) for name in names])

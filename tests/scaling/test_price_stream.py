@@ -1,11 +1,15 @@
 """A merge shuffles each bar at most once, and stored bars only where one is delivered again."""
 
+import math
+
+import pytest
 from pyspark.sql import functions as F
 
+from marketpanel.operators.ordered_groups import MAX_GROUP_ROWS_SETTING
 from marketpanel.session import configured
 from marketpanel.streaming.prices import PriceStream
 from marketpanel.tasks import ROWS_PER_TASK_SETTING
-from tests.support import tuples
+from tests.support import delivery, frame, tuples
 from tests.usage import made_up_deliveries, measured
 
 
@@ -27,3 +31,32 @@ def test_a_crowded_bar_is_reduced_before_any_shuffle(spark, tmp_path, tiny_tasks
         job.process(made_up_deliveries(spark, 5000, 1).withColumns(versions), 0)
     assert usage.shuffled_rows < 100
     assert tuples(job.read(), "fetch_id") == [(4999,)]
+
+
+def test_a_merge_is_planned_from_one_pass_over_the_batch(spark, tmp_path):
+    job = PriceStream(spark, str(tmp_path))
+    with measured(spark) as usage:
+        job.process(made_up_deliveries(spark, 100, 90), 0)
+    # Once each to quarantine, to summarize, to pick the winners and to store them.
+    assert usage.read_rows < 4.5 * 100 * 90
+    assert job.read().count() == 100 * 90
+
+
+@pytest.mark.parametrize("group_rows", ["1", "1000"])
+def test_keyless_repeated_and_empty_deliveries_are_merged(spark, tmp_path, group_rows):
+    keyless = [delivery(None, "2024-01-31", 1.0), delivery("A", None, 1.0)]
+    first = [delivery(ticker, "2024-01-31", 1.0) for ticker in ("A", "B", "")]
+    first += [delivery("A", "2024-02-01", 2.0), delivery("A", "2024-03-01", fetch_id=3)]
+    later = [
+        delivery("A", "2024-01-31", math.nan, fetch_id=2),
+        delivery("", "2024-01-31", 3.0, fetch_id=2),
+        delivery("A", "2024-02-01", 9.0, fetch_id=0),
+        delivery("A", "2024-02-02", 4.0),
+        delivery("A", "2024-03-01", 9.0, fetch_id=2),
+    ]
+    job = PriceStream(spark, str(tmp_path))
+    with configured(spark, {MAX_GROUP_ROWS_SETTING: group_rows}):
+        for batch_id, batch in enumerate([[], first * 2, keyless * 2, later * 2]):
+            job.process(frame(spark, batch), batch_id)
+    assert tuples(job.read(), "ticker", "close") == [("", 3), ("A", 2), ("A", 4), ("B", 1)]
+    assert job.quarantine.read().count() == 4

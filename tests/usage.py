@@ -1,4 +1,4 @@
-"""Measuring what the jobs in a block shuffle, write and hold in memory."""
+"""Measuring what the jobs in a block read, shuffle, write and hold in memory."""
 
 import uuid
 from collections.abc import Iterator
@@ -14,6 +14,7 @@ from marketpanel.schemas import DELIVERIES, PRICE_MEASURES
 class Usage:
     """Totals over all stages. `task_memory` is the mean of a task in the hungriest stage."""
 
+    read_rows: int = 0
     shuffled_bytes: int = 0
     shuffled_rows: int = 0
     written_rows: int = 0
@@ -35,6 +36,7 @@ def measured(spark: SparkSession) -> Iterator[Usage]:
     for number in {number for job in jobs for number in job.stageIds}:
         if (info := tracker.getStageInfo(number)) and info.numCompletedTasks:
             stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            usage.read_rows += stage.inputRecords()
             usage.shuffled_bytes += stage.shuffleWriteBytes()
             usage.shuffled_rows += stage.shuffleWriteRecords()
             usage.written_rows += stage.outputRecords()
