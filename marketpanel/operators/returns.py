stream_factor_panel: plan a repair without rescanning the bars

Symptom: Streaming 4 million deliveries into the panel read 103 million rows in 189 stages.
Evidence: After each merge the repair scanned the batch twice more and the stored bars eight times, six of them only to find and count what to recompute.
Fix: The repair takes the merge's summary of the batch, finds the reached months from later bars alone, counts partitions from their footers, and opens only the partitions that each remaining step can use.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2940 -> 2651 s, shuffle 6.99 -> 6.99 GB, spill 0.00 -> 0.00 GB, read 14.78 -> 9.05 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 11676 -> 10820 s, shuffle 42.20 -> 42.23 GB, spill 0.29 -> 0.00 GB, read 88.26 -> 54.30 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 872 -> 839 MB; with hot keys, at 1 GB of input CPU 2577 -> 2504 s, shuffle 6.91 -> 6.92 GB, spill 0.00 -> 0.00 GB, read 15.25 -> 9.12 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -4,6 +4,7 @@ Horizons count a ticker's rows, not calendar days. All horizons share one shuffl
 Filter dates after these operators, not before, or the look-back is lost.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions.numeric import clipped, mean_growth, relative_change
 from marketpanel.schemas import BAR_KEY, HORIZONS
-from marketpanel.tasks import TASK, deal, sizes_by
+from marketpanel.tasks import TASK, Sizes, deal, sizes_by
 
 # Statistics that a few bad prices would dominate see daily returns limited to this size.
 RETURN_LIMIT = 0.2
@@ -47,17 +48,24 @@ def with_returns(
     return _compare_with_past(bars, "return", mean_growth, lags, value, fill)
 
 
-def with_returns_by_year(bars: DataFrame, wanted: Column | None = None) -> DataFrame:
+def with_returns_by_year(
+    bars: DataFrame, wanted: Column | None = None, sizes: Sizes | None = None
+) -> DataFrame:
     """The rows of `with_returns`, or the `wanted` ones, in tasks that can write them by period.
 
     Returns hardly compress, so they are computed where they are written. Only closes are shuffled
-    by ticker, to give each year the rows that it looks back at. `bars` are read several times.
+    by ticker, to give each year the rows that it looks back at. `bars` are read twice, and once
+    more to count the wanted ones unless their `sizes` are given, by year or by its parts.
     """
     marked = bars.withColumns(
         {"_year": F.year("date"), "_wanted": F.lit(True) if wanted is None else wanted}
     )
     own = marked.where("_wanted")
-    years = sizes_by(own, ["_year"])
+    if sizes is None:
+        sizes = sizes_by(own, ["_year"])
+    years = Counter()
+    for period, size in sizes.items():
+        years[period[:1]] += size
     dealt = deal(own.unionByName(_looked_back_at(marked), True), ["_year"], years)
     within = (TASK, "_year")
     returns = _compare_with_past(dealt, "return", mean_growth, HORIZONS, "close", True, *within)

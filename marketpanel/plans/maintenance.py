@@ -4,7 +4,8 @@ Partitions without changes keep their files.
 """
 
 import datetime as dt
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from marketpanel.operators.returns import ticker_history, with_returns
 from marketpanel.schemas import BAR_KEY, FACTORS, HORIZONS, RETURNS
 from marketpanel.storage.dataset import Dataset, Partition, as_stored
 from marketpanel.storage.scratch import materialize, materialize_as_table
+from marketpanel.tasks import Sizes
 
 # Returns that are no further apart than this are not worth reporting as changed.
 RETURN_TOLERANCE = 1e-12
@@ -44,11 +46,7 @@ class _Scope:
 
     @classmethod
     def of(cls, new_deliveries: DataFrame, stored: DataFrame) -> "_Scope":
-        # As tables, both have a known size, so Spark broadcasts them if and only if they are small.
-        tickers = new_deliveries.where(~lacks_key()).groupBy("ticker")
-        affected = materialize_as_table(tickers.agg(F.min("date").alias("affected_from")))
-        typical = F.percentile_approx("affected_from", 0.5)
-        (start,) = affected.agg(F.date_sub(typical, _USUAL_LOOK_BACK_DAYS)).first()
+        affected, start, _ = _affected_tickers(new_deliveries)
         shallow = (
             filter_dates(stored, start)
             .join(affected, "ticker")
@@ -57,6 +55,7 @@ class _Scope:
             .count()
             .where(F.col("count") >= max(HORIZONS))
         )
+        # Like `affected`, this is a table so that Spark knows its size.
         deep = materialize_as_table(affected.join(shallow, "ticker", "left_anti"))
         return cls(affected, deep, start)
 
@@ -66,6 +65,15 @@ class _Scope:
         return recent.union(look_up_tickers(filter_dates(rows, end=self.start), self.deep))
 
 
+def _affected_tickers(new_deliveries: DataFrame) -> tuple[DataFrame, dt.date | None, int | None]:
+    """Each ticker's `affected_from`, where a typical one's look-back starts, and the first year."""
+    # A table has a known size, so Spark broadcasts it if and only if it is small.
+    tickers = new_deliveries.where(~lacks_key()).groupBy("ticker")
+    affected = materialize_as_table(tickers.agg(F.min("date").alias("affected_from")))
+    start = F.date_sub(F.percentile_approx("affected_from", 0.5), _USUAL_LOOK_BACK_DAYS)
+    return affected, *affected.agg(start, F.year(F.min("affected_from"))).first()
+
+
 def resync(
     stored: Dataset,
     derive: Callable[[DataFrame], DataFrame],
@@ -98,39 +106,53 @@ def resync(
 
 def rederive(
     stored: Dataset,
-    derive: Callable[[DataFrame, Column], DataFrame],
+    derive: Callable[[DataFrame, Column, Sizes], DataFrame],
     bars: Dataset,
     new_deliveries: DataFrame,
 ) -> None:
     """Like `resync` without its report, for `bars` that are stored by the same months as `stored`.
 
-    `derive` takes bars and which of them are wanted, like `with_returns_by_year`. A partition that
-    only gains rows gets a new file. The others that the deliveries reach are computed from `bars`
-    alone, so nothing is compared or staged, and after a stop the same call completes them.
+    `derive` takes bars, which of them are wanted and how many, like `with_returns_by_year`. Of
+    `new_deliveries`, the first date of each ticker and month is enough. A partition that only gains
+    rows gets a new file. The others that the deliveries reach are computed from `bars` alone, so
+    nothing is compared or staged, and after a stop the same call completes them.
     """
     stored.recover()
-    delivered = new_deliveries.where(~lacks_key()).select(*BAR_KEY)
-    scope = _Scope.of(delivered, bars.read())
-    reached = stored.partitions_of(_reached_months(scope.select(bars.read()), delivered))
-    first_news = scope.affected.withColumnRenamed("affected_from", "first_news")
-    is_affected = F.coalesce(F.col("date") >= F.col("first_news"), F.lit(False))
-
-    def tally(dataset: Dataset) -> dict[Partition, tuple[int, int]]:
-        rows = dataset.read_partitions(reached).join(first_news, "ticker", "left")
+    delivered, all_bars = new_deliveries.where(~lacks_key()).select(*BAR_KEY), bars.read()
+    affected, start, first_year = _affected_tickers(delivered)
+    # How far a delivery reaches depends only on the bars after it, so this needs no look-back.
+    early = materialize_as_table(affected.where(F.col("affected_from") < start))
+    later_bars = _Scope(affected, early, start).select(all_bars.where(F.col("year") >= first_year))
+    reached = stored.partitions_of(_reached_months(later_bars, delivered))
+    is_affected = F.coalesce(F.col("date") >= F.col("affected_from"), F.lit(False))
+
+    def marked(dataset: Dataset, partitions: Collection[Partition]) -> DataFrame:
+        return dataset.read_partitions(partitions).join(affected, "ticker", "left")
+
+    def tally(dataset: Dataset, partitions: set[Partition]) -> dict[Partition, tuple[int, int]]:
+        if not partitions:
+            return {}
+        rows = marked(dataset, partitions)
         counts = rows.groupBy(*stored.layout).agg(F.count_if(~is_affected), F.count_if(is_affected))
         return {row[:-2]: row[-2:] for row in counts.collect()}
 
-    def derived(partitions: set[Partition], wanted: Column) -> DataFrame:
-        rows = bars.read_partitions(partitions).join(first_news, "ticker", "left").where(wanted)
-        needed = _Scope.of(rows, bars.read()).select(bars.read()).join(first_news, "ticker", "left")
-        return derive(needed, stored.is_in(partitions) & wanted).select(*stored.schema.names)
-
-    held = tally(stored)
-    growing = {part for part, (kept, _) in tally(bars).items() if held.get(part) == (kept, 0)}
-    if outdated := reached - growing:
-        stored.replace(outdated, derived(outdated, F.lit(True)), as_stored)
-    if growing:
-        stored.append(derived(growing, is_affected), as_stored)
+    def derived(scope: _Scope, sizes: Sizes) -> DataFrame:
+        last_year = max((year for year, *_ in sizes), default=None)
+        needed = scope.select(all_bars.where(F.col("year") <= last_year))
+        wanted = bars.is_read_from(sizes) & is_affected
+        return derive(needed, wanted, sizes).select(*stored.schema.names)
+
+    held = tally(stored, reached & stored.partitions())
+    due = tally(bars, {part for part, (_, stale) in held.items() if not stale})
+    growing = {part: new for part, (kept, new) in due.items() if held[part] == (kept, 0)}
+    if outdated := reached - growing.keys():
+        # These partitions are wanted whole, so what precedes a ticker's wanted bars lies elsewhere.
+        elsewhere = all_bars.where(~bars.is_read_from(outdated))
+        scope = _Scope.of(bars.read_partitions(outdated), elsewhere)
+        stored.replace(outdated, derived(scope, bars.sizes(outdated)), as_stored)
+    if gains := Counter({part: new for part, new in growing.items() if new}):
+        scope = _Scope.of(marked(bars, gains).where(is_affected), all_bars)
+        stored.append(derived(scope, gains), as_stored)
 
 
 def _reached_months(bars: DataFrame, delivered: DataFrame) -> DataFrame:

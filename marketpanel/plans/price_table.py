@@ -35,15 +35,16 @@ class PriceTable:
         self.bars = Dataset(spark, f"{path}/bars", DELIVERIES, layout).create()
         self._withdrawals = Dataset(spark, f"{path}/withdrawals", DELIVERIES, BY_YEAR)
 
-    def merge(self, deliveries: DataFrame) -> DataFrame:
+    def merge(self, deliveries: DataFrame | CountedDeliveries) -> DataFrame:
         """Append the new bars, and rewrite only partitions in which a bar is replaced or deleted.
 
         The newest delivery always wins, so finishing a merge that stopped is safe, and repeating
         one changes no file. Returns the deliveries that won, with the `earlier` bar of their key.
         """
         self.bars.recover()
-        incoming = uncrowded_deliveries(deliveries)
-        merged = materialize_as_table(self._merged(incoming), ["is_empty", "is_contested"])
+        if isinstance(deliveries, DataFrame):
+            deliveries = uncrowded_deliveries(deliveries)
+        merged = materialize_as_table(self._merged(deliveries), ["is_empty", "is_contested"])
         is_incoming = F.col("source") == _INCOMING
         withdrawals = merged.where(is_incoming & F.col("is_empty"))
         self._withdrawals.append(withdrawals.select(*DELIVERIES.names))

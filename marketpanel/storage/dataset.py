@@ -1,6 +1,7 @@
 """Plain Parquet datasets that are written and replaced one partition at a time."""
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import repeat
@@ -41,6 +42,11 @@ _NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
+# Only Spark's newer Parquet source can take a count from the files' footers.
+_COUNT_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
 # Spark lists up to this many folders directly, and starts a job with a task each for more.
 _FEW_FOLDERS = 32
 # Where a row came from or was stored is no part of it.
@@ -113,6 +119,14 @@ class Dataset:
         """The partitions that `rows` fall into; the calendar or the bucket count bounds them."""
         return {tuple(row) for row in rows.selectExpr(*self.layout.values()).distinct().collect()}
 
+    def sizes(self, partitions: Collection[Partition]) -> Sizes:
+        """How many rows those of `partitions` hold that have any. No row is read."""
+        if not partitions:
+            return Counter()
+        with configured(self.spark, _COUNT_FROM_FOOTERS):
+            stored = sizes_by(self.read_partitions(partitions), self.layout)
+        return Counter({partition: size for partition, size in stored.items() if size})
+
     def sizes_of(self, rows: DataFrame) -> Sizes:
         """How many of `rows`, or of the rows that they summarize, fall into each partition."""
         return sizes_by(self._with_partition_columns(rows), self.layout)
@@ -121,6 +135,10 @@ class Dataset:
         """Whether a row falls into one of `partitions`."""
         return _is_among(self.layout.values(), partitions)
 
+    def is_read_from(self, partitions: Collection[Partition]) -> Column:
+        """Like `is_in` for rows of this dataset. A filter on it opens only the files it needs."""
+        return _is_among(self.layout.keys(), partitions)
+
     def dealt(self, rows: DataFrame, sizes: Sizes | None = None) -> DataFrame:
         """`rows` with their partition columns, shuffled by `deal` to be written `as_stored`."""
         return deal(self._with_partition_columns(rows), list(self.layout), sizes)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketpanel.functions.numeric import relative_change
-from marketpanel.operators.deliveries import lacks_key
+from marketpanel.operators.deliveries import lacks_key, uncrowded_deliveries
 from marketpanel.operators.joins import attach_factors, look_up_tickers
 from marketpanel.operators.returns import with_returns_by_year
 from marketpanel.plans.maintenance import rederive
@@ -14,6 +14,7 @@ from marketpanel.schemas import BAR_KEY, DELIVERIES, FACTOR_PANEL
 from marketpanel.storage.dataset import Dataset, by_hash
 from marketpanel.storage.scratch import materialize, materialize_as_table
 from marketpanel.streaming.job import BatchLog, StreamJob
+from marketpanel.tasks import Sizes
 
 _BOARD = (
     "ticker string, date date, close double, "
@@ -51,14 +52,15 @@ class PanelStream(StreamJob):
         self._factors = materialize(factors)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.prices.merge(batch)
-        rederive(self.panel, self._panel_of, self.prices.bars, batch)
+        deliveries = uncrowded_deliveries(batch)
+        self.prices.merge(deliveries)
+        rederive(self.panel, self._panel_of, self.prices.bars, deliveries.months)
 
     def read(self) -> DataFrame:
         return self.panel.read().select(*FACTOR_PANEL.names)
 
-    def _panel_of(self, bars: DataFrame, wanted: Column) -> DataFrame:
-        return attach_factors(with_returns_by_year(bars, wanted), self._factors)
+    def _panel_of(self, bars: DataFrame, wanted: Column, sizes: Sizes) -> DataFrame:
+        return attach_factors(with_returns_by_year(bars, wanted, sizes), self._factors)
 
 
 class QuoteBoardStream(StreamJob):

@@ -1,10 +1,13 @@
 """The panel stream writes a repaired month once, and only if a delivery can reach it."""
 
+import math
 import shutil
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from marketpanel.operators.deliveries import current_bars
 from marketpanel.operators.returns import with_returns, with_returns_by_year
 from marketpanel.schemas import DAILY_FACTORS, DAILY_RETURNS
 from marketpanel.session import configured
@@ -47,3 +50,47 @@ def test_a_repair_writes_its_months_once_and_can_be_resumed(spark, tmp_path, mon
     assert spared == {"month=1", "month=6", "month=7"}
     columns = DAILY_RETURNS.names
     assert tuples(job.read(), *columns) == tuples(with_returns(job.prices.bars.read()), *columns)
+
+
+def test_a_batch_is_not_read_again_to_plan_the_repair(spark, tmp_path):
+    job = PanelStream(spark, str(tmp_path), frame(spark, [], DAILY_FACTORS))
+    with measured(spark) as usage:
+        job.process(made_up_deliveries(spark, 50, 180), 0)
+    # Three passes merge the bars, two find what to repair, and two compute the returns.
+    assert usage.read_rows < 7.5 * 50 * 180
+    assert job.read().count() == 50 * 180
+
+
+@pytest.mark.parametrize("buckets", [1, 2])
+def test_odd_batches_leave_the_panel_of_a_rebuild(spark, tmp_path, buckets):
+    *past, today = weekdays("2022-10-03", 350)
+    first = [delivery("DENSE", date, 1.0 + place) for place, date in enumerate(past)]
+    first += [delivery("", date, 1.0 + place) for place, date in enumerate(past[::5])]
+    first += [delivery("NO_CLOSES", date, volume=1) for date in past[1:]]
+    first += [delivery("NO_CLOSES", past[0], 5.0), delivery("ALONE", "2021-05-03", 1.0)]
+    news = [delivery(ticker, today, 9.0) for ticker in ("DENSE", "", "NO_CLOSES", "NEW")]
+    batches = [
+        [],
+        first * 2,
+        [delivery(None, today, 1.0), delivery("DENSE", None, 1.0)],
+        [delivery("ALONE", "2021-05-03", math.nan, fetch_id=2)],
+        [*news, *news, delivery("DENSE", past[50], 0.0, fetch_id=2)],
+    ]
+    job = PanelStream(spark, str(tmp_path), frame(spark, [], DAILY_FACTORS), buckets)
+    for batch_id, batch in enumerate(batches):
+        job.process(frame(spark, batch), batch_id)
+    rebuilt = with_returns(current_bars(frame(spark, sum(batches, []))))
+    assert tuples(job.read(), *DAILY_RETURNS.names) == tuples(rebuilt, *DAILY_RETURNS.names)
+
+
+def test_partitions_are_counted_without_reading_their_rows(spark, zone):
+    prices, bars = zone["prices"], made_up_deliveries(spark, 100, 90)
+    prices.write(bars)
+    prices.append(bars.where("date = '2023-03-01'"))
+    prices.replace([(2023, 2)], bars.limit(0))
+    with measured(spark) as usage:
+        few = prices.sizes([(2023, 1), (2023, 2), (2024, 1)])
+        many = prices.sizes([(year, month) for year in range(2000, 2030) for month in (2, 3)])
+    assert (few, many) == ({(2023, 1): 3100}, {(2023, 3): 3200})
+    assert usage.read_rows < 10
+    assert prices.sizes([]) == prices.sizes([(2024, 1)]) == prices.sizes([(2023, 2)]) == {}
