@@ -17,7 +17,7 @@ from marketpanel.functions.numeric import finite
 from marketpanel.operators.ordered_groups import SplitGroups, WholeGroups, groups_fit_tasks
 from marketpanel.schemas import BAR_KEY, DELIVERY_ORDER, MEASURES, PRICE_MEASURES
 from marketpanel.storage.scratch import materialize_as_table
-from marketpanel.tasks import ROWS, TASK, deal
+from marketpanel.tasks import ROWS, TASK, deal, sizes_by
 
 
 def newest(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -95,7 +95,8 @@ def uncrowded_deliveries(deliveries: DataFrame) -> CountedDeliveries:
 
 def latest_deliveries_by_month(deliveries: DataFrame) -> DataFrame:
     """The rows of `latest_deliveries`, in tasks that can write them by month."""
-    dealt = deal(_with_month(uncrowded_deliveries(deliveries).rows), ["_month"])
+    rows, months = uncrowded_deliveries(deliveries)
+    dealt = deal(_with_month(rows), ["_month"], sizes_by(months, ["_month"]))
     return newest(dealt, [TASK, *BAR_KEY], DELIVERY_ORDER).drop(TASK, "_month")
 
 

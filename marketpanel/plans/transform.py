@@ -94,7 +94,7 @@ def rebuild_processed(
     """Make `bars`, their returns and their panel all that the zone's three datasets hold."""
     prices, returns, panel = (processed[name] for name in ("prices", "returns", "factor_panel"))
     prices.replace_all(bars, arrange)
-    returns.replace_all(with_returns_by_year(prices.read()), as_stored)
+    returns.replace_all(with_returns_by_year(prices.read(), sizes=prices.sizes()), as_stored)
     panel.replace_all(_panel(returns.read(), factors, rescale_factors), as_stored)
     return panel
 

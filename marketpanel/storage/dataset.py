@@ -119,12 +119,11 @@ class Dataset:
         """The partitions that `rows` fall into; the calendar or the bucket count bounds them."""
         return {tuple(row) for row in rows.selectExpr(*self.layout.values()).distinct().collect()}
 
-    def sizes(self, partitions: Collection[Partition]) -> Sizes:
-        """How many rows those of `partitions` hold that have any. No row is read."""
-        if not partitions:
-            return Counter()
+    def sizes(self, partitions: Collection[Partition] | None = None) -> Sizes:
+        """The sizes of `partitions`, or of all, leaving out the empty ones. No row is read."""
         with configured(self.spark, _COUNT_FROM_FOOTERS):
-            stored = sizes_by(self.read_partitions(partitions), self.layout)
+            rows = self.read() if partitions is None else self.read_partitions(partitions)
+            stored = sizes_by(rows, self.layout)
         return Counter({partition: size for partition, size in stored.items() if size})
 
     def sizes_of(self, rows: DataFrame) -> Sizes:

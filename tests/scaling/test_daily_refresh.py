@@ -2,7 +2,7 @@
 
 from marketpanel.plans.refresh import DailyRefresh
 from marketpanel.sources.inputs import Inputs
-from tests.support import day, member_page, moment, write_inputs
+from tests.support import day, delivery, frame, member_page, moment, tuples, write_inputs
 from tests.usage import made_up_deliveries, measured
 
 
@@ -19,3 +19,35 @@ def test_extracting_shuffles_once_and_transforming_moves_no_returns(spark, tmp_p
     assert refresh.processed["factor_panel"].read().count() == 100 * 180
     assert extracting.shuffled_rows < 1.2 * 100 * 180
     assert transforming.shuffled_bytes < 1.7 * extracting.shuffled_bytes
+
+
+def test_no_stage_reads_the_bars_just_to_size_its_tasks(spark, tmp_path):
+    page = member_page(*(f"T{number}" for number in range(100)))
+    pages = [(1, 1, moment("2024-01-01"), page)]
+    folder = write_inputs(tmp_path, constituent_pages=pages, factor_lines=[])
+    made_up_deliveries(spark, 100, 90).write.parquet(f"{folder}/price_bars.parquet")
+    refresh = DailyRefresh.below(folder, Inputs(spark, folder), day("2024-02-01"))
+    with measured(spark) as extracting:
+        refresh.extract()
+    with measured(spark) as transforming:
+        refresh.transform()
+    assert extracting.read_rows < 2.5 * 100 * 90
+    assert transforming.read_rows < 4.5 * 100 * 90
+
+
+def test_repeated_keyless_and_missing_bars_are_refreshed(spark, tmp_path, tiny_tasks):
+    bars = [delivery("A", "2023-12-29", 1.0), delivery("A", "2024-01-02", 2.0)]
+    bars += [delivery("A", "2024-01-03"), delivery("A", None, 3.0), delivery(None, "2024-01-02")]
+    pages = [(1, 1, moment("2024-01-01"), member_page("A"))]
+    folder = write_inputs(tmp_path, price_bars=bars * 2, constituent_pages=pages, factor_lines=[])
+
+    def panel_of(refresh: DailyRefresh) -> list[tuple]:
+        refresh.transform()
+        return tuples(refresh.processed["factor_panel"].read(), "close", "return_1")
+
+    for run_date, panel in [("2023-01-01", []), ("2024-02-01", [(1, None), (2, 1)])]:
+        refresh = DailyRefresh.below(folder, Inputs(spark, folder), day(run_date))
+        refresh.extract()
+        assert panel_of(refresh) == panel
+    refresh.unprocessed["prices"].append(frame(spark, [delivery("B", None, 5.0)]))
+    assert panel_of(refresh) == [(1, None), (2, 1), (5, None)]
